@@ -1,0 +1,179 @@
+"""The three walks over JSON of unlimited depth that built-in functions cannot express.
+
+Each handles one document at a time, inside an Arrow batch; Spark does all pairing and grouping.
+"""
+
+import json
+import re
+import sys
+from collections.abc import Iterator
+from datetime import datetime
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+from lineloom.functions.times import ISO_DATE_TIME
+
+# Ship these helpers with the task, so that executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Placeholders that an expected document may hold in place of a value.
+ANY_VALUE = "{{ any(result) }}"
+ANY_DATE_TIME = "{{ is_datetime(result) }}"
+
+_LEAF = pa.struct(
+    {
+        "path": pa.string(),
+        "value_type": pa.string(),
+        "text_value": pa.string(),
+        "number_value": pa.float64(),
+    }
+)
+_DIFFERENCE = pa.struct({"path": pa.string(), "expected": pa.string(), "actual": pa.string()})
+
+
+def leaves(text: Column) -> Column:
+    """All leaves of a JSON object as (path, value_type, text_value, number_value)."""
+
+    def of_document(source):
+        found = []
+        value = _load(source, parse_int=float)
+        if isinstance(value, dict):
+            _collect_leaves(value, "$", found)
+        return found
+
+    return _per_row(of_document, pa.list_(_LEAF), text)
+
+
+def differences(expected: Column, actual: Column, ignored_keys: tuple[str, ...]) -> Column:
+    """The places where `actual` falls short of `expected`, as (path, expected, actual)."""
+
+    def of_pair(wanted, got):
+        if wanted is None or got is None:
+            return None
+        return list(_differences(_load(wanted), _load(got), "$", ignored_keys))
+
+    return _per_row(of_pair, pa.list_(_DIFFERENCE), expected, actual)
+
+
+def canonical_event(envelope: Column) -> Column:
+    """One line of JSON with sorted keys and no nulls, from an event whose facets are quoted."""
+
+    def of_event(source):
+        event = json.loads(source)
+        for owner in (event["run"], event["job"], *event.get("inputs", ()), *event.get("outputs", ())):
+            for facets in (owner or {}).values():
+                if isinstance(facets, dict):
+                    facets.update({name: _load(text, text) for name, text in facets.items()})
+        return json.dumps(_pruned(event), sort_keys=True, separators=(",", ":"))
+
+    return _per_row(of_event, pa.string(), envelope)
+
+
+def _per_row(function, result_type: pa.DataType, *texts: Column) -> Column:
+    def on_batch(*columns: pa.Array) -> pa.Array:
+        results = list(map(function, *(column.to_pylist() for column in columns)))
+        try:
+            return pa.array(results, result_type)
+        except UnicodeEncodeError:
+            return pa.array(_encodable(results), result_type)
+
+    # Being marked nondeterministic keeps the optimizer from running the helper again in filters.
+    return F.arrow_udf(on_batch, from_arrow_type(result_type)).asNondeterministic()(*texts)
+
+
+def _encodable(value):
+    """JSON escapes can spell half of a surrogate pair, which UTF-8 cannot; it becomes `?`."""
+    if isinstance(value, (list, tuple)):
+        return type(value)(map(_encodable, value))
+    return value.encode(errors="replace").decode() if isinstance(value, str) else value
+
+
+def _load(text, unreadable=None, **options):
+    def refuse(constant):
+        raise ValueError(f"{constant} is not JSON")
+
+    try:
+        return json.loads(text, parse_constant=refuse, **options)
+    except (TypeError, ValueError, RecursionError):
+        return unreadable
+
+
+def _name_of(element):
+    return element.get("name") if isinstance(element, dict) else None
+
+
+def _collect_leaves(value, path: str, found: list) -> None:
+    if isinstance(value, str):
+        found.append((path, "string", value, None))
+    elif isinstance(value, dict):
+        for key, member in value.items():
+            _collect_leaves(member, f"{path}.{key}", found)
+        if not value:
+            found.append((path, "object", None, None))
+    elif isinstance(value, list):
+        for position, element in enumerate(value):
+            name = _name_of(element)
+            _collect_leaves(element, f"{path}[{name if isinstance(name, str) else position}]", found)
+        if not value:
+            found.append((path, "list", None, None))
+    elif isinstance(value, bool):
+        found.append((path, "boolean", str(value).lower(), None))
+    else:
+        found.append((path, "null" if value is None else "number", None, value))
+
+
+def _pruned(value):
+    if isinstance(value, dict):
+        return {key: _pruned(member) for key, member in value.items() if member is not None}
+    if isinstance(value, list):
+        return [element for element in map(_pruned, value) if element is not None and element != {}]
+    return value
+
+
+def _is_date_time(value) -> bool:
+    try:
+        return bool(re.fullmatch(ISO_DATE_TIME, value, re.ASCII) and datetime.fromisoformat(value))
+    except (TypeError, ValueError):
+        return False
+
+
+def _accepts(expected, actual) -> bool:
+    if expected == ANY_DATE_TIME:
+        return _is_date_time(actual)
+    same_kind = isinstance(expected, bool) == isinstance(actual, bool)
+    return expected == ANY_VALUE or (same_kind and expected == actual)
+
+
+def _counterparts(expected: list, actual: list) -> Iterator[tuple[str, object, list]]:
+    """Pair named elements with the first of that name, and others by position."""
+    by_name = {json.dumps(_name_of(element)): [element] for element in reversed(actual)}
+    for position, element in enumerate(expected):
+        name = _name_of(element)
+        if name is None:
+            yield f"[{position}]", element, [actual[position]]
+        else:
+            yield f"[{name}]", element, by_name.get(json.dumps(name), [])
+
+
+def _differences(expected, actual, path: str, ignored_keys) -> Iterator[tuple]:
+    if isinstance(expected, dict) and isinstance(actual, dict):
+        pairs = (
+            (f".{key}", member, [actual[key]] if key in actual else [])
+            for key, member in expected.items()
+            if key not in ignored_keys
+        )
+    elif isinstance(expected, list) and isinstance(actual, list) and len(expected) == len(actual):
+        pairs = _counterparts(expected, actual)
+    else:
+        if not _accepts(expected, actual):
+            yield path, json.dumps(expected), json.dumps(actual)
+        return
+    for step, wanted, found in pairs:
+        if found:
+            yield from _differences(wanted, found[0], path + step, ignored_keys)
+        else:
+            yield path + step, json.dumps(wanted), None
