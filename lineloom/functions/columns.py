@@ -54,6 +54,11 @@ def present(*values: Column) -> Column:
     return F.array_compact(F.array(*values))
 
 
+def distinct(structs: Column) -> Column:
+    """Like `array_distinct`, which takes quadratic time on structs. No element may be null."""
+    return F.map_keys(F.map_from_entries(F.transform(structs, lambda it: F.struct(it, F.lit(0)))))
+
+
 def record(**fields: ColumnOrName) -> Column:
     """A struct with the given field names."""
     return F.struct(*named(**fields))

@@ -22,19 +22,10 @@ _SCHEMAS = "urn:lineloom/schema/1-0-0"
 
 EVENT_TYPES = ("START", "COMPLETE", "ABORT", "FAIL", "OTHER")
 END_TYPES_BY_SEVERITY = ("FAIL", "ABORT", "COMPLETE")
-EVENT_COLUMNS = (
-    "event_type",
-    "event_time",
-    "run_id",
-    "job_namespace",
-    "job_name",
-    "run_facets",
-    "job_facets",
-    "inputs",
-    "outputs",
-    "producer",
-    "schema_url",
-)
+
+HEADER_COLUMNS = ("event_type", "event_time", "run_id", "job_namespace", "job_name")
+METADATA_COLUMNS = ("run_facets", "job_facets", "inputs", "outputs")
+EVENT_COLUMNS = (*HEADER_COLUMNS, *METADATA_COLUMNS, "producer", "schema_url")
 
 
 def facet_map(facets: Mapping[str, Column] | None = None) -> Column:
@@ -132,9 +123,9 @@ def event_metadata(
 
 
 def event_columns(integration: str, **metadata: ColumnOrName) -> list[Column | str]:
-    """All `EVENT_COLUMNS`, for rows that have the first five and the given `event_metadata`."""
+    """All `EVENT_COLUMNS`, for rows with the `HEADER_COLUMNS` and the given `event_metadata`."""
     return [
-        *EVENT_COLUMNS[:5],
+        *HEADER_COLUMNS,
         *event_metadata(**metadata),
         F.lit(f"{PRODUCER}/integration/{integration}").alias("producer"),
         F.lit(f"{_SCHEMAS}/RunEvent.json").alias("schema_url"),
