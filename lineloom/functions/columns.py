@@ -60,8 +60,9 @@ def distinct(structs: Column) -> Column:
 
 
 def record(**fields: ColumnOrName) -> Column:
-    """A struct with the given field names."""
-    return F.struct(*named(**fields))
+    """A struct with the given field names, which unlike aliases also survive inside lambdas."""
+    pairs = [(F.lit(name), as_column(value)) for name, value in fields.items()]
+    return F.named_struct(*[part for pair in pairs for part in pair])
 
 
 def named(**columns: ColumnOrName) -> list[Column]:

@@ -63,9 +63,8 @@ def schema_versions(events: DataFrame) -> DataFrame:
     numbers = F.transform(F.split("version", "-"), lambda part: part.try_cast("decimal(38,0)"))
     uses = stage(
         facet_entries(events)
-        .groupBy("facet_name", version.alias("version"))
+        .groupBy("facet_name", non_empty(version).alias("version"))
         .agg(F.count("*").alias("uses"))
-        .withColumn("version", non_empty("version"))
         .withColumn("numbers", numbers)
     )
     newest = uses.groupBy("facet_name").agg(F.max("numbers").alias("newest"))

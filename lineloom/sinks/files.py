@@ -45,10 +45,14 @@ def replace_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     return dict(zip(tables, run_together(spark, writes)))
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(columns).limit(0)
+
+
 def create_table(spark: SparkSession, path: str, schema: StructType) -> None:
     """Create an empty table unless it exists."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    spark.range(0).select(columns).write.mode("ignore").parquet(path)
+    empty_table(spark, schema).write.mode("ignore").parquet(path)
 
 
 def insert_into(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from lineloom.operators.ordered import latest
-from lineloom.sinks.files import matching_paths
+from lineloom.sinks.files import empty_table, matching_paths
 
 _DELETED = "_deleted"
 
@@ -34,8 +34,7 @@ class KeyedTable:
         """The current rows, or the rows as they were before a commit."""
         whole, deltas = self._live_commits(before)
         if whole is None:
-            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(1).select(columns).limit(0)
+            return empty_table(self.spark, self.schema)
         rows = self._scan("all", [whole])
         if deltas:
             changes = self._scan("changes", deltas)
@@ -75,6 +74,10 @@ class KeyedTable:
         kept = self.read(commit).join(changed, F.struct(*self.keys) == F.col("_changed_key"), "anti")
         return self.replace(kept.unionByName(rows), commit)
 
+    def upsert_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """`upsert` in the form that `foreachBatch` calls."""
+        self.upsert(rows, commit=batch_id)
+
     def merge(
         self,
         updates: DataFrame,
