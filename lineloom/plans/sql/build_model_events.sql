@@ -9,7 +9,8 @@ SELECT invocation_id, unique_id,
     coalesce(len(parents), 0)::INT AS input_count
 FROM (
     SELECT *, unnest(['started_at', 'completed_at']) AS moment,
-        [t FOR t IN result -> '$.timing[*]' IF (t ->> '$.name') = 'execute'][1] AS timing,
+        [t FOR t IN json_extract(result, '$.timing[*]') IF (t ->> '$.name') = 'execute'][1]
+            AS timing,
         md5(concat_ws(chr(31), 'build-model', invocation_id, unique_id)) AS digest
     FROM {{executed_models}}
 )

@@ -2,12 +2,13 @@ WITH parsed AS (
     SELECT *, TRY_CAST(payload AS JSON) AS doc, doc ->> '$.eventTime' AS time_text,
         doc ->> '$.eventType' AS event_type, doc ->> '$.run.runId' AS run_id,
         doc ->> '$.job.namespace' AS job_namespace, doc ->> '$.job.name' AS job_name,
-        doc -> '$.inputs[*]' AS inputs, doc -> '$.outputs[*]' AS outputs
+        doc -> '$.inputs[*]' AS inputs, doc -> '$.outputs[*]' AS outputs,
+        regexp_extract(time_text,
+            '^(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?)(?:Z|([+-])(\d\d):?(\d\d)?)?$',
+            ['local', 'sign', 'hours', 'minutes']) AS piece
     FROM event_inbox
 ), timed AS (
-    SELECT *, regexp_extract(time_text,
-            '^(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?)(?:Z|([+-])(\d\d):?(\d\d)?)?$',
-            ['local', 'sign', 'hours', 'minutes']) AS piece,
+    SELECT *,
         CASE WHEN regexp_full_match(time_text, '\d{1,14}') THEN epoch_ms(time_text::BIGINT)
             ELSE TRY_CAST(piece.local AS TIMESTAMP) - to_minutes(if(piece.sign = '-', -1, 1) * (
                 60 * coalesce(TRY_CAST(piece.hours AS INT), 0)
