@@ -1,6 +1,7 @@
-"""Small helpers for composing column expressions."""
+"""Small helpers for composing columns and tables."""
 
 from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ ColumnOrName = Column | str
 
 
 def as_column(value: ColumnOrName) -> Column:
+    """A column as it is, and a name as the column that it names."""
     return F.col(value) if isinstance(value, str) else value
 
 
@@ -18,6 +20,7 @@ def quoted(name: str) -> Column:
 
 
 def non_empty(text: ColumnOrName) -> Column:
+    """The text, or null if it is empty."""
     return F.nullif(as_column(text), F.lit(""))
 
 
@@ -27,6 +30,12 @@ def joined(separator: str, *parts: ColumnOrName) -> Column:
     return F.concat(*pieces[1:])
 
 
+def finite(number: ColumnOrName) -> Column:
+    """The number, or null if it is NaN or infinite."""
+    number = as_column(number)
+    return F.when(F.abs(number) < float("inf"), number)
+
+
 def count_of(collection: ColumnOrName) -> Column:
     """The size of an array or map, 0 if it is null."""
     return F.greatest(F.size(collection), F.lit(0))
@@ -46,7 +55,8 @@ def first_label(cases: Iterable[tuple[str, Column]], default: str | None = None)
 
 def all_labels(cases: Mapping[str, Column]) -> Column:
     """The labels of all conditions that hold, as an array."""
-    return present(*[F.when(condition, F.lit(label)) for label, condition in cases.items()])
+    labels = [F.when(condition, label).otherwise("") for label, condition in cases.items()]
+    return F.array_remove(F.array(F.lit(""), *labels), "")
 
 
 def present(*values: Column) -> Column:
@@ -82,3 +92,8 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     document would be parsed again for each condition. It does not do so for generator output.
     """
     return rows.select("*", F.inline(F.array(record(**columns))))
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all tables, matched by column name. A column that a table lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

@@ -1,4 +1,4 @@
-"""The three walks over JSON of unlimited depth that built-in functions cannot express.
+"""The two walks over JSON of unlimited depth that built-in functions cannot express.
 
 Each handles one document at a time, inside an Arrow batch; Spark does all pairing and grouping.
 """
@@ -40,7 +40,7 @@ def leaves(text: Column) -> Column:
 
     def of_document(source):
         found = []
-        value = _load(source, parse_int=float)
+        value = load_json(source, parse_int=float)
         if isinstance(value, dict):
             _collect_leaves(value, "$", found)
         return found
@@ -54,23 +54,21 @@ def differences(expected: Column, actual: Column, ignored_keys: tuple[str, ...])
     def of_pair(wanted, got):
         if wanted is None or got is None:
             return None
-        return list(_differences(_load(wanted), _load(got), "$", ignored_keys))
+        return list(_differences(load_json(wanted), load_json(got), "$", ignored_keys))
 
     return _per_row(of_pair, pa.list_(_DIFFERENCE), expected, actual)
 
 
-def canonical_event(envelope: Column) -> Column:
-    """One line of JSON with sorted keys and no nulls, from an event whose facets are quoted."""
+def load_json(text: str | None, unreadable=None, **options):
+    """The value of a strict JSON text, or `unreadable` if it is none."""
 
-    def of_event(source):
-        event = json.loads(source)
-        for owner in (event["run"], event["job"], *event.get("inputs", ()), *event.get("outputs", ())):
-            for facets in (owner or {}).values():
-                if isinstance(facets, dict):
-                    facets.update({name: _load(text, text) for name, text in facets.items()})
-        return json.dumps(_pruned(event), sort_keys=True, separators=(",", ":"))
+    def refuse(constant):
+        raise ValueError(f"{constant} is not JSON")
 
-    return _per_row(of_event, pa.string(), envelope)
+    try:
+        return json.loads(text, parse_constant=refuse, **options)
+    except (TypeError, ValueError, RecursionError):
+        return unreadable
 
 
 def _per_row(function, result_type: pa.DataType, *texts: Column) -> Column:
@@ -92,16 +90,6 @@ def _encodable(value):
     return value.encode(errors="replace").decode() if isinstance(value, str) else value
 
 
-def _load(text, unreadable=None, **options):
-    def refuse(constant):
-        raise ValueError(f"{constant} is not JSON")
-
-    try:
-        return json.loads(text, parse_constant=refuse, **options)
-    except (TypeError, ValueError, RecursionError):
-        return unreadable
-
-
 def _name_of(element):
     return element.get("name") if isinstance(element, dict) else None
 
@@ -126,14 +114,6 @@ def _collect_leaves(value, path: str, found: list) -> None:
         found.append((path, "null" if value is None else "number", None, value))
 
 
-def _pruned(value):
-    if isinstance(value, dict):
-        return {key: _pruned(member) for key, member in value.items() if member is not None}
-    if isinstance(value, list):
-        return [element for element in map(_pruned, value) if element is not None and element != {}]
-    return value
-
-
 def _is_date_time(value) -> bool:
     try:
         return bool(re.fullmatch(ISO_DATE_TIME, value, re.ASCII) and datetime.fromisoformat(value))

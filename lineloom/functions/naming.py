@@ -32,14 +32,17 @@ _LOCATION = r"(?s)\A(?:([^:/]+):)?(?://([^/]*))?(.*)"
 
 
 def dataset(namespace: ColumnOrName, name: ColumnOrName) -> Column:
+    """The identity of a dataset."""
     return record(namespace=namespace, name=name)
 
 
 def is_named(entry: Column) -> Column:
+    """Whether a struct has both parts of an identity."""
     return entry["namespace"].isNotNull() & entry["name"].isNotNull()
 
 
 def is_file_like(namespace: ColumnOrName) -> Column:
+    """Whether a namespace is a file system or an object store."""
     namespace = as_column(namespace)
     return (namespace == "file") | namespace.rlike(FILE_SYSTEMS)
 
@@ -126,18 +129,22 @@ def profile_namespace(profile: Column) -> Column:
 def canonical_dataset(namespace: ColumnOrName, name: ColumnOrName) -> Column:
     """The one identity behind the spellings that different producers use for a dataset."""
     namespace, name = as_column(namespace), as_column(name)
-    system_in_name = F.regexp_extract(name, rf"\A{uris.SCHEME}://[^/]*", 0)
-    name = F.substr(name, F.length(system_in_name) + 1)
-    namespace = F.coalesce(non_empty(system_in_name), namespace)
-    namespace = F.regexp_replace(namespace, r"\Apostgresql://", "postgres://")
-    namespace = F.regexp_replace(namespace, "(?s)://.*@", "://")
-    as_path = _without_lone_slash(uris.without_trailing_slashes(name))
-    return dataset(
-        namespace,
-        F.when(namespace.startswith("snowflake://"), F.upper(name))
-        .when(namespace.rlike(FILE_SYSTEMS), as_path)
-        .otherwise(name),
-    )
+
+    def split_off(system_in_name: Column) -> Column:
+        system = F.coalesce(non_empty(system_in_name), namespace)
+        system = F.regexp_replace(system, r"\Apostgresql://", "postgres://")
+        return dataset(F.regexp_replace(system, "(?s)://.*@", "://"), F.substr(name, F.length(system_in_name) + 1))
+
+    def respelled(split: Column) -> Column:
+        system, rest = split["namespace"], split["name"]
+        return dataset(
+            system,
+            F.when(system.startswith("snowflake://"), F.upper(rest))
+            .when(system.rlike(FILE_SYSTEMS), _without_lone_slash(uris.without_trailing_slashes(rest)))
+            .otherwise(rest),
+        )
+
+    return let(let(F.regexp_extract(name, rf"\A{uris.SCHEME}://[^/]*", 0), split_off), respelled)
 
 
 def dataset_uri(namespace: ColumnOrName, name: ColumnOrName) -> Column:

@@ -9,18 +9,29 @@ from pyspark.sql import DataFrame
 
 from lineloom import plans, streaming
 
+Job = Callable[..., DataFrame]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of `plans` and `streaming` that take a session and a `data_dir`."""
-    jobs = {}
+
+def all_jobs() -> dict[str, Job]:
+    """The jobs over a folder of tables: the public functions that take a session and a `data_dir`."""
+    return _functions_taking("spark", "data_dir")
+
+
+def file_jobs() -> dict[str, Job]:
+    """The jobs over raw files: the public functions that take a session and an `input_path`."""
+    return _functions_taking("spark", "input_path")
+
+
+def _functions_taking(*parameters: str) -> dict[str, Job]:
+    found = {}
     for package in (plans, streaming):
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in vars(importlib.import_module(found.name)).items():
-                is_own = inspect.isfunction(function) and function.__module__ == found.name
-                if is_own and not name.startswith("_") and _takes_tables(function):
-                    jobs[name] = function
-    return jobs
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, function in vars(importlib.import_module(module.name)).items():
+                is_own = inspect.isfunction(function) and function.__module__ == module.name
+                if is_own and not name.startswith("_") and _first_parameters(function, len(parameters)) == parameters:
+                    found[name] = function
+    return found
 
 
-def _takes_tables(function: Callable) -> bool:
-    return list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+def _first_parameters(function: Callable, count: int) -> tuple[str, ...]:
+    return tuple(inspect.signature(function).parameters)[:count]

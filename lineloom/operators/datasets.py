@@ -28,6 +28,7 @@ from lineloom.operators.ordered import (
 )
 from lineloom.operators.quality_reports import checks
 from lineloom.operators.runs import run_states
+from lineloom.operators.skew import look_up
 from lineloom.session import stage
 
 OLD_DATASET = ("old_namespace", "old_name")
@@ -150,6 +151,22 @@ def version_timeline(events: DataFrame) -> DataFrame:
     return timeline.withColumn("latest_version", F.col("last_write.version")).drop("last_write")
 
 
+def version_history(events: DataFrame) -> DataFrame:
+    """Each written version of a dataset, numbered from 1, with its first writer and how many runs read it."""
+
+    def of_write(column: str) -> Column:
+        return F.max(F.when(~F.col("is_read"), F.col(column)))
+
+    figures = named(
+        version_number=of_write("written"),
+        written_at=of_write("event_time"),
+        written_by=of_write("run_id"),
+        reader_runs=F.count_if("is_read"),
+    )
+    versions = version_timeline(events).groupBy(*DATASET, F.col("version").alias("dataset_version"))
+    return versions.agg(*figures).dropna(subset="version_number")
+
+
 def version_reads(events: DataFrame) -> DataFrame:
     """How many newer versions of a dataset had been written when each run read it."""
     timeline = stage(version_timeline(events))
@@ -157,16 +174,12 @@ def version_reads(events: DataFrame) -> DataFrame:
     writes = timeline.where(~F.col("is_read")).select(*version, F.col("written").alias("number"))
     behind = F.col("written") - F.col("number")
     behind = F.when(behind >= 0, behind)
-    return (
-        timeline.where("is_read")
-        .join(writes, version, "left")
-        .select(
-            "run_id",
-            *DATASET,
-            *named(read_version="version", read_at="event_time"),
-            "latest_version",
-            *named(versions_behind=behind, stale=behind > 0),
-        )
+    return look_up(timeline.where("is_read"), writes, version, "left").select(
+        "run_id",
+        *DATASET,
+        *named(read_version="version", read_at="event_time"),
+        "latest_version",
+        *named(versions_behind=behind, stale=behind > 0),
     )
 
 
@@ -209,9 +222,9 @@ def schema_differences(events: DataFrame) -> DataFrame:
         with_previous(observations.drop("fields"), DATASET, EVENT_ORDER, ["new_schema"])
         .withColumn("old_schema", F.col("previous.new_schema"))
         .where(F.col("old_schema") != F.col("new_schema"))
-        .join(types_as("old"), "old_schema")
-        .join(types_as("new"), "new_schema")
     )
+    for side in ("old", "new"):
+        changed = look_up(changed, types_as(side), [f"{side}_schema"])
     compared = F.map_zip_with("old", "new", lambda _, old, new: record(old=old, new=new))
     old, new = F.col("field.old"), F.col("field.new")
     change = first_label([("added", old.isNull()), ("removed", new.isNull()), ("retyped", old != new)])
@@ -246,8 +259,7 @@ def health(events: DataFrame) -> DataFrame:
     runs = run_states(events).select("run_id", *JOB, "state", "ended_at")
     writes = F.col("role") == "output"
     per_job = (
-        run_datasets(events)
-        .join(runs, "run_id")
+        look_up(run_datasets(events), runs, ["run_id"])
         .groupBy(*DATASET, *JOB)
         .agg(
             *named(

@@ -1,9 +1,9 @@
 """A model of how long runs take, for spotting unusually slow ones.
 
-Durations vary by factors, so the model works on their logarithms, and it uses medians, which
-minimise the absolute error and shrug off runs that hung. The median of a job is shrunk towards
-that of jobs doing the same kind of work, and that towards the median of all runs, so a job with
-few or no past runs still gets a sensible prediction.
+Durations vary by factors, so the model works on their logarithms, and it uses quartiles, which
+shrug off runs that hung. Clusters are less busy at weekends, which one factor for all jobs accounts
+for. The typical duration of a job is shrunk towards that of jobs doing the same kind of work, and
+that towards all runs, so a job with few or no past runs still gets a sensible prediction.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,43 +11,60 @@ from pyspark.sql import functions as F
 
 from lineloom.functions.columns import named
 from lineloom.operators.events import JOB
+from lineloom.operators.skew import look_up
 from lineloom.session import stage
 
 # Logarithms are counted in steps of one percent. A microsecond and a century are under 4,000 steps
-# apart, so an exact median needs only a small histogram however many runs a job has.
+# apart, so exact quartiles need only a small histogram however many runs a job has.
 _STEPS_PER_UNIT = 100
 
 # How many runs' worth of trust the broader estimate gets against a narrower one.
 _PRIOR_RUNS = 0.25
 
 
-def _work_kind() -> Column:
-    """The leading word of a job name's last part: `load` for `nightly.load_orders`."""
-    return F.substring_index(F.substring_index("job_name", ".", -1), "_", 1).alias("work_kind")
-
-
 def measurable(runs: DataFrame) -> DataFrame:
     """Of `run_states`, the runs that succeeded and took some time."""
     return runs.where((F.col("state") == "COMPLETE") & (F.col("duration_seconds") > 0))
 
 
 def fit(runs: DataFrame) -> DataFrame:
-    """Learn from `measurable` runs. The model is a table, and models of two periods add up."""
+    """Learn from `measurable` runs. The model is a histogram, and models of two periods add up."""
     step = F.round(F.log("duration_seconds") * _STEPS_PER_UNIT).cast("int").alias("step")
-    return stage(runs.groupBy(*JOB, _work_kind(), step).agg(F.count("*").alias("runs")))
+    return stage(runs.groupBy(*JOB, *_features(), step).agg(F.count("*").alias("runs")))
 
 
 def predict(model: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add `predicted_seconds`, which depends only on a run's job; null if the model is empty."""
-    median = F.percentile("step", 0.5, F.col("runs")) / _STEPS_PER_UNIT
-    estimated = runs.select("*", _work_kind(), model.agg(median).scalar().alias("_estimate"))
-    for keys in (["work_kind"], list(JOB)):
-        level = stage(model.groupBy(*keys).agg(*named(_median=median, _runs=F.sum("runs"))))
+    """Add `predicted_seconds`, from a run's job and start alone; null if the model is empty."""
+    weekend_steps = F.when(F.col("at_weekend"), _weekend_steps(model)).otherwise(0)
+    as_on_weekdays = model.withColumn("step", F.col("step") - weekend_steps)
+    quartiles = F.percentile("step", [0.25, 0.5, 0.75], F.col("runs"))
+    typical = (quartiles[0] + 2 * quartiles[1] + quartiles[2]) / 4
+
+    estimated = runs.select("*", *_features(), as_on_weekdays.agg(typical).scalar().alias("_estimate"))
+    for keys in (["work_kind"], JOB):
+        level = as_on_weekdays.groupBy(*keys).agg(*named(_typical=typical, _runs=F.sum("runs")))
         trust = F.col("_runs") / (F.col("_runs") + _PRIOR_RUNS)
-        refined = trust * F.col("_median") + (1 - trust) * F.col("_estimate")
+        refined = trust * F.col("_typical") + (1 - trust) * F.col("_estimate")
         estimated = (
-            estimated.join(level, keys, "left")
+            look_up(estimated, level, keys, "left")
             .withColumn("_estimate", F.coalesce(refined, "_estimate"))
-            .drop("_median", "_runs")
+            .drop("_typical", "_runs")
         )
-    return estimated.select(*runs.columns, F.exp("_estimate").alias("predicted_seconds"))
+    predicted = F.exp((F.col("_estimate") + weekend_steps) / _STEPS_PER_UNIT)
+    return estimated.select(*runs.columns, predicted.alias("predicted_seconds"))
+
+
+def _features() -> list[Column]:
+    """The kind of work, such as `load` for the job `nightly.load_orders`, and the kind of day."""
+    last_part = F.substring_index("job_name", ".", -1)
+    return named(work_kind=F.substring_index(last_part, "_", 1), at_weekend=F.weekday("started_at") >= 5)
+
+
+def _weekend_steps(model: DataFrame) -> int:
+    """How much longer the median job takes at weekends; 0 if no job ran on both kinds of day."""
+    on_weekdays, at_weekends = (
+        F.percentile(F.when(F.col("at_weekend") == wanted, F.col("step")), 0.5, F.col("runs"))
+        for wanted in (False, True)
+    )
+    per_job = model.groupBy(*JOB).agg((at_weekends - on_weekdays).alias("steps"))
+    return round(per_job.agg(F.median("steps")).first()[0] or 0)

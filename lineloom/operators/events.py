@@ -5,15 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lineloom.functions.canonical_json import canonical_json
 from lineloom.functions.columns import named, non_empty, record
-from lineloom.functions.json_trees import canonical_event
+from lineloom.functions.facets import FACETS, merge_facets
 from lineloom.functions.times import iso_text
-from lineloom.operators.ordered import latest, running_sum, with_previous, with_running
+from lineloom.operators.ordered import latest, latest_present, running_sum, with_previous, with_running
+from lineloom.operators.skew import look_up
 
 JOB = ("job_namespace", "job_name")
 DATASET = ("namespace", "name")
 ROLES = ("input", "output")
 
+# Events equal in these are one event, sent or derived more than once.
+EVENT_KEY = ("run_id", "event_type", "event_time")
+
 # What makes one event, and one dataset entry, later than another. 'input' sorts before 'output'.
 EVENT_ORDER = ("event_time", "event_id")
 ENTRY_ORDER = (*EVENT_ORDER, "role", "position")
@@ -93,6 +98,35 @@ def compact(events: DataFrame) -> DataFrame:
     )
 
 
+def without_doubles(events: DataFrame) -> DataFrame:
+    """One event per `EVENT_KEY`, from events that producers sent and events derived from raw metadata.
+
+    Derived events have no `received_at`. One whose run has sent an event of the same type is taken
+    for that event, whatever its time, and supplies the facets and datasets which that event lacks.
+    """
+    is_sent, kind = F.isnotnull("received_at"), ["run_id", "event_type"]
+    sent_times = events.where(is_sent).groupBy(*kind).agg(F.max("event_time").alias("_sent_time"))
+    derived = look_up(events.where(~is_sent), sent_times, kind, "left")
+    derived = derived.withColumn("event_time", F.coalesce("_sent_time", "event_time")).drop("_sent_time")
+
+    rest = [column for column in events.columns if column not in EVENT_KEY]
+    versions = named(
+        _sent=latest_present(F.when(is_sent, F.struct(*rest)), ["received_at", "event_id"]),
+        _derived=latest_present(F.when(~is_sent, F.struct(*rest)), ["producer", *JOB]),
+    )
+
+    def merged(column: str) -> Column:
+        sent, derived = F.col("_sent")[column], F.col("_derived")[column]
+        if column in ("run_facets", "job_facets"):
+            return merge_facets(derived, sent)
+        if column in ("inputs", "outputs"):
+            return F.coalesce(F.when(F.size(sent) > 0, sent), derived, F.array())
+        return F.coalesce(sent, derived)
+
+    paired = events.where(is_sent).unionByName(derived).groupBy(*EVENT_KEY).agg(*versions)
+    return paired.select(*EVENT_KEY, *[merged(column).alias(column) for column in rest])
+
+
 def producers(events: DataFrame) -> DataFrame:
     """Per producer URI its integration and release, and how much it sent."""
 
@@ -130,28 +164,22 @@ def source_activity(events: DataFrame) -> DataFrame:
     )
 
 
-def canonical_json() -> Column:
+def event_json() -> Column:
     """An event row as one line of JSON: facets embedded, keys sorted and nulls dropped."""
 
     def entries(role: str) -> Column:
-        return F.transform(
-            f"{role}s",
-            lambda entry: record(
-                namespace=entry["namespace"],
-                name=entry["name"],
-                facets=entry["facets"],
-                **{f"{role}Facets": entry[f"{role}_facets"]},
-            ),
+        layout = f"array<struct<namespace:string,name:string,facets:{FACETS},{role}Facets:{FACETS}>>"
+        return F.col(f"{role}s").cast(layout)
+
+    return canonical_json(
+        record(
+            eventType="event_type",
+            eventTime=iso_text("event_time"),
+            run=record(runId="run_id", facets="run_facets"),
+            job=record(namespace="job_namespace", name="job_name", facets="job_facets"),
+            inputs=entries("input"),
+            outputs=entries("output"),
+            producer="producer",
+            schemaURL="schema_url",
         )
-
-    envelope = record(
-        eventType="event_type",
-        eventTime=iso_text("event_time"),
-        run=record(runId="run_id", facets="run_facets"),
-        job=record(namespace="job_namespace", name="job_name", facets="job_facets"),
-        inputs=entries("input"),
-        outputs=entries("output"),
-        producer="producer",
-        schemaURL="schema_url",
     )
-    return canonical_event(F.to_json(envelope, {"ignoreNullFields": "true"}))

@@ -1,8 +1,8 @@
 """Running a suite of data quality expectations over any table.
 
-Every expectation is a figure that must lie within bounds. However long the suite, the table is
-scanned at most twice: once for plain aggregates, and once for the columns whose figures depend on
-how often each value occurs.
+Every expectation is a figure that must lie within bounds. However long the suite, a column is read
+at most twice: once for plain aggregates, and once if a figure depends on how often each of its
+values occurs. Only the values of columns with a quantile are also put in order.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lineloom.functions.columns import named, quoted, record, translate
-from lineloom.operators.profiling import exact_profile, finite, finite_number
+from lineloom.functions.columns import finite, named, quoted, record, translate, union_all
+from lineloom.operators.profiling import exact_profile, finite_number
 from lineloom.operators.quality_reports import quantile_metric
 
 # The figures that an expectation can bound, by the name under which they are asserted in events.
@@ -102,33 +102,17 @@ def run_suite(rows: DataFrame, suite: Sequence[Expectation]) -> DataFrame:
     """
     if not suite:
         raise ValueError("the suite has no expectations")
-    numbered = dict(enumerate(suite, start=1))
-    sound = {number: it for number, it in numbered.items() if it.problem(rows.schema) is None}
-    counted = {number: it for number, it in sound.items() if it.figure in _OF_VALUE_COUNTS}
-    plain = {number: it for number, it in numbered.items() if number not in counted}
-
-    def outcome(number: int, observed: Column) -> Column:
-        return _outcome(number, numbered[number], observed, numbered[number].problem(rows.schema))
-
-    parts = []
-    if plain:
-        nothing = F.max(F.lit(None).cast("double"))
-        outcomes = [
-            outcome(number, _plain_figure(it, rows.schema) if number in sound else nothing)
-            for number, it in plain.items()
-        ]
-        parts.append(rows.agg(F.array(*outcomes).alias("outcomes")))
-    if counted:
-        values = {_subject(number, it): _values(it, rows.schema) for number, it in counted.items()}
-        fractions = {f"at_{number}": it.fraction for number, it in counted.items() if it.figure == "quantile"}
-        profile = exact_profile(rows.select(*named(**values)), fractions)
-        outcomes = [
-            F.when(F.col("column_name") == _subject(number, it), outcome(number, _profiled(number, it)))
-            for number, it in counted.items()
-        ]
-        parts.append(profile.select(F.array_compact(F.array(*outcomes)).alias("outcomes")))
-    united = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return united.select(F.inline("outcomes"))
+    ranked_columns = {expectation.column for expectation in suite if expectation.figure == "quantile"}
+    plain, counted, ranked = {}, {}, {}
+    for number, expectation in enumerate(suite, start=1):
+        if expectation.problem(rows.schema) or expectation.figure not in _OF_VALUE_COUNTS:
+            plain[number] = expectation
+        elif expectation.column in ranked_columns:
+            ranked[number] = expectation
+        else:
+            counted[number] = expectation
+    passes = [(_from_aggregates, plain), (_from_value_counts, counted), (_from_value_counts, ranked)]
+    return union_all(observe(rows, share) for observe, share in passes if share).select(F.inline("outcomes"))
 
 
 def outcome_figures(outcomes: DataFrame) -> DataFrame:
@@ -145,7 +129,33 @@ def outcome_assertions() -> Column:
     return record(assertions=in_order["assertion"])
 
 
+def _from_aggregates(rows: DataFrame, suite: Mapping[int, Expectation]) -> DataFrame:
+    outcomes = [
+        _outcome(number, expectation, _plain_figure(expectation, rows.schema), expectation.problem(rows.schema))
+        for number, expectation in suite.items()
+    ]
+    return rows.agg(F.array(*outcomes).alias("outcomes"))
+
+
+def _from_value_counts(rows: DataFrame, suite: Mapping[int, Expectation]) -> DataFrame:
+    values, fractions, outcomes = {}, {}, []
+    for number, expectation in suite.items():
+        # Expectations that count the same values share one profiled column.
+        subject, figure = f"of {expectation.column}", expectation.figure
+        if figure == "outside_count":
+            subject, figure = f"outside {number}", "distinct_count"
+        elif figure == "quantile":
+            figure = f"quantile_{number}"
+            fractions[figure] = expectation.fraction
+        values[subject] = _values(expectation, rows.schema)
+        outcomes.append(F.when(F.col("column_name") == subject, _outcome(number, expectation, F.col(figure))))
+    profile = exact_profile(rows.select(*named(**values)), fractions)
+    return profile.select(F.array_compact(F.array(*outcomes)).alias("outcomes"))
+
+
 def _plain_figure(expectation: Expectation, schema: T.StructType) -> Column:
+    if expectation.problem(schema):
+        return F.max(F.lit(None).cast("double"))
     if expectation.figure == "row_count":
         return F.count("*")
     if expectation.figure == "null_count":
@@ -153,11 +163,6 @@ def _plain_figure(expectation: Expectation, schema: T.StructType) -> Column:
     return _OF_NUMBERS[expectation.figure](finite_number(schema[expectation.column]))
 
 
-def _subject(number: int, expectation: Expectation) -> str:
-    """A name for the values to count, shared by the expectations that count the same values."""
-    return f"outside {number}" if expectation.figure == "outside_count" else f"of {expectation.column}"
-
-
 def _values(expectation: Expectation, schema: T.StructType) -> Column:
     value = quoted(expectation.column)
     if isinstance(schema[expectation.column].dataType, (T.FloatType, T.DoubleType)):
@@ -167,12 +172,7 @@ def _values(expectation: Expectation, schema: T.StructType) -> Column:
     return value
 
 
-def _profiled(number: int, expectation: Expectation) -> Column:
-    columns = {"quantile": f"at_{number}", "outside_count": "distinct_count"}
-    return F.col(columns.get(expectation.figure, expectation.figure))
-
-
-def _outcome(number: int, expectation: Expectation, observed: Column, problem: str | None) -> Column:
+def _outcome(number: int, expectation: Expectation, observed: Column, problem: str | None = None) -> Column:
     observed = observed.cast("double")
     success = observed.isNotNull()
     if expectation.at_least is not None:

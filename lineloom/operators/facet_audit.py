@@ -5,17 +5,31 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lineloom.functions.columns import all_labels, first_label, named, non_empty, record
+from lineloom.functions.columns import first_label, named, non_empty, record, translate, with_computed
 from lineloom.functions.documents import document, json_of, with_documents
-from lineloom.operators.facet_specs import COMMON_FIELDS, KNOWN_FACETS, STANDARD_FACETS, FacetSpec
+from lineloom.operators.facet_specs import COMMON_FIELDS, KNOWN_FACETS, STANDARD_FACETS, FacetSpec, missing_fields
+from lineloom.operators.skew import look_up
 from lineloom.session import stage
 
 # Custom facets are named {prefix}_{name}, so that two producers' facets cannot collide.
 CUSTOM_FACET_NAME = r"\A[a-z][A-Za-z0-9]*+(?:_[a-z][A-Za-z0-9]*+)++\z"
 
 # A schema version is MODEL-REVISION-ADDITION; this is what a difference in each part means.
+SCHEMA_VERSION = r"/(\d+-\d+-\d+)/"
 VERSION_PART_IMPACT = ("breaking", "maybe", "compatible")
 
+# A schema URL cannot change its meaning if it holds a schema version, a release or a commit.
+PINNED_URL = r"/(?:\d+-\d+-\d+|v?\d+(?:\.\d+)+|[0-9a-f]{40})/"
+
+# The type that a schema URL points to ends in the entity which the facet is attached to.
+TYPE_ENDINGS = {
+    "run": "RunFacet",
+    "job": "JobFacet",
+    "dataset": "DatasetFacet",
+    "input": "DatasetFacet",
+    "output": "DatasetFacet",
+}
+
 
 def facet_entries(events: DataFrame) -> DataFrame:
     """Every entry of every facet map as (`event_id`, `producer`, `place`, `facet_name`, `facet_json`)."""
@@ -39,40 +53,38 @@ def facet_entries(events: DataFrame) -> DataFrame:
 def faulty_facets(events: DataFrame, specs: Iterable[FacetSpec] = KNOWN_FACETS) -> DataFrame:
     """The `facet_entries` that lack required fields, which `missing_fields` lists."""
     facet = document("facet")
-
-    def missing(fields) -> Column:
-        return all_labels({field.path: field.is_missing(facet) for field in fields if field.required})
-
     by_name = {
-        spec.name: F.when(F.col("facet_name") == spec.name, missing(spec.fields.values()))
+        spec.name: F.when(F.col("facet_name") == spec.name, missing_fields(facet, spec.fields.values()))
         for spec in specs
         if any(field.required for field in spec.fields.values())
     }
-    missing_fields = F.concat(missing(COMMON_FIELDS), F.coalesce(*by_name.values(), F.array()))
-    only_if_any = F.filter(F.array(missing_fields), lambda fields: F.size(fields) > 0)
-    return (
-        with_documents(facet_entries(events), facet="facet_json")
-        .withColumn("missing_fields", F.explode(only_if_any))
-        .drop("facet")
-    )
+    missing = F.concat(missing_fields(facet, COMMON_FIELDS), F.coalesce(*by_name.values(), F.array()))
+    parsed = with_documents(facet_entries(events), facet="facet_json")
+    return with_computed(parsed, missing_fields=missing).where(F.size("missing_fields") > 0).drop("facet")
+
+
+def schema_urls(events: DataFrame) -> DataFrame:
+    """The `uses` of each (`place`, `facet_name`, `schema_url`). Equal texts are counted, then parsed once."""
+    texts = facet_entries(events).groupBy("place", "facet_name", "facet_json").agg(F.count("*").alias("uses"))
+    schema_url = json_of("facet_json")["_schemaURL"].text.alias("schema_url")
+    return texts.groupBy("place", "facet_name", schema_url).agg(F.sum("uses").alias("uses"))
 
 
 def schema_versions(events: DataFrame) -> DataFrame:
     """The uses of each schema version of each facet, and its compatibility with the newest."""
-    version = F.regexp_extract(json_of("facet_json")["_schemaURL"].text, r"/(\d+-\d+-\d+)/", 1)
+    version = non_empty(F.regexp_extract("schema_url", SCHEMA_VERSION, 1))
     numbers = F.transform(F.split("version", "-"), lambda part: part.try_cast("decimal(38,0)"))
     uses = stage(
-        facet_entries(events)
-        .groupBy("facet_name", non_empty(version).alias("version"))
-        .agg(F.count("*").alias("uses"))
+        schema_urls(events)
+        .groupBy("facet_name", version.alias("version"))
+        .agg(F.sum("uses").alias("uses"))
         .withColumn("numbers", numbers)
     )
     newest = uses.groupBy("facet_name").agg(F.max("numbers").alias("newest"))
     differences = [
-        (impact, F.col("numbers")[part] != F.col("newest")[part])
-        for part, impact in enumerate(VERSION_PART_IMPACT)
+        (impact, F.col("numbers")[part] != F.col("newest")[part]) for part, impact in enumerate(VERSION_PART_IMPACT)
     ]
-    return uses.join(newest, "facet_name").select(
+    return look_up(uses, newest, ["facet_name"]).select(
         "facet_name",
         F.coalesce("version", F.lit("unknown")).alias("version"),
         "uses",
@@ -80,6 +92,19 @@ def schema_versions(events: DataFrame) -> DataFrame:
     )
 
 
+def schema_url_usage(events: DataFrame) -> DataFrame:
+    """The `schema_urls`, and whether each is pinned to a version and names its type by the convention."""
+    type_name = F.regexp_replace(F.substring_index("schema_url", "/", -1), r"\.json\z", "")
+    convention = F.concat(F.lit(r"\A[A-Z][A-Za-z0-9]*"), translate("place", TYPE_ENDINGS), F.lit(r"\z"))
+    verdicts = named(
+        type_name=type_name,
+        is_pinned=F.col("schema_url").rlike(PINNED_URL),
+        is_well_named=F.rlike(type_name, convention),
+    )
+    given = schema_urls(events).dropna(subset="schema_url")
+    return given.select("place", "facet_name", "schema_url", *verdicts, "uses")
+
+
 def key_usage(events: DataFrame) -> DataFrame:
     """Per place and facet name: whether it is standard, custom or invalid, and who uses it."""
     name = F.col("facet_name")

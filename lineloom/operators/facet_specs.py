@@ -1,11 +1,14 @@
 """What the known facets look like. Users describe their own with a `FacetSpec` of the same kind."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lineloom.functions.columns import all_labels
 from lineloom.functions.documents import Json
 
 PLACES = ("run", "job", "dataset", "input", "output")
@@ -49,13 +52,15 @@ class Field:
     also: str | None = None
 
     def value(self, facet: Json) -> Column:
+        """The field in a parsed facet; null if it is absent or of another type."""
         reader = _STRICT_READERS.get(self.type)
         places = self._places(facet)
         return F.coalesce(*[getattr(at, reader) if reader else at.read(self.type) for at in places])
 
     def is_missing(self, facet: Json) -> Column:
         """Whether the field is absent or null; a value of the wrong type is not missing."""
-        return ~F.array_contains(F.array(*[at.is_present for at in self._places(facet)]), True)
+        is_nested = "<" in self.type
+        return reduce(and_, [~at.is_present if is_nested else at.text.isNull() for at in self._places(facet)])
 
     def _places(self, facet: Json) -> list[Json]:
         return [facet.at(path) for path in (self.path, self.also) if path]
@@ -78,6 +83,17 @@ class FacetSpec:
         return [self.fields[name].value(facet).alias(name) for name in wanted or self.fields]
 
 
+def missing_fields(facet: Json, fields: Iterable[Field]) -> Column:
+    """The paths of those required `fields` that a parsed facet lacks."""
+    return all_labels({field.path: field.is_missing(facet) for field in fields if field.required})
+
+
+def spec_from_config(config: Mapping) -> FacetSpec:
+    """Read a spec written as `{"name": ..., "place": ..., "fields": {column: {"path": ..., "type": ...}}}`."""
+    fields = {column: Field(**field) for column, field in config["fields"].items()}
+    return FacetSpec(config["name"], config["place"], fields)
+
+
 def _spec(name: str, place: str, /, **fields: Field | str) -> FacetSpec:
     typed = {key: Field(field) if isinstance(field, str) else field for key, field in fields.items()}
     return FacetSpec(name, place, typed)
@@ -198,9 +214,8 @@ KNOWN_FACETS = (
     ),
     _spec("storage", "dataset", storage_layer=_required("storageLayer"), file_format="fileFormat"),
     _spec("tableProvider", "dataset", storage_layer="provider", file_format="format"),
-    _spec(
-        "stats", "dataset", row_count=Field("rowCount", "bigint"), size_bytes=Field("size", "bigint")
-    ),
+    _spec("stats", "dataset", row_count=Field("rowCount", "bigint"), size_bytes=Field("size", "bigint")),
+    _spec("dataQualityAssertions", "dataset", assertions=_required("assertions", _ASSERTIONS)),
     _spec(
         "dataQualityMetrics",
         "input",
@@ -220,6 +235,7 @@ KNOWN_FACETS = (
 
 
 def known_facet(place: str, name: str) -> FacetSpec:
+    """The spec of one of the `KNOWN_FACETS`."""
     for spec in KNOWN_FACETS:
         if (spec.place, spec.name) == (place, name):
             return spec

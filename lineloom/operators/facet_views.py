@@ -4,20 +4,25 @@ A facet replaces its predecessor whole. So the latest text is picked first and p
 which parses one text per entity instead of one per event.
 """
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lineloom.functions.columns import all_labels, named, record, translate
+from lineloom.functions.columns import ColumnOrName, named, record, translate
 from lineloom.functions.documents import Json, document, json_of, with_documents
 from lineloom.operators.events import DATASET, ENTRY_ORDER, EVENT_ORDER, JOB, ROLES, dataset_entries
-from lineloom.operators.facet_specs import FACET_ALIASES, FacetSpec, known_facet
+from lineloom.operators.facet_specs import FACET_ALIASES, KNOWN_FACETS, FacetSpec, known_facet, missing_fields
 from lineloom.operators.ordered import latest, latest_present
 
 ERROR_FACETS = ("spark.exception", "lineage.error", "bigQuery_error")
 
+# What identifies the owner of a facet: in a table of all places, where unused columns are '', and by place.
+ENTITY_COLUMNS = ("entity_kind", "run_id", *DATASET)
 ENTITY_KEYS = {
     "run": ("run_id",),
     "job": JOB,
@@ -37,37 +42,33 @@ class FacetView(NamedTuple):
 def current_facets(events: DataFrame) -> DataFrame:
     """The current text of every facet of every run, job, dataset, input and output."""
 
-    def owner(kind, facets, run_id=None, namespace=None, name=None, role="", position=None):
-        identity = dict(run_id=run_id, namespace=namespace, name=name)
-        return record(
-            entity_kind=F.lit(kind),
-            **{key: F.lit("") if value is None else value for key, value in identity.items()},
-            role=F.lit(role),
-            position=F.lit(0) if position is None else position,
-            facets=facets,
-        )
+    def owner(kind: str, facets: ColumnOrName, **identity: ColumnOrName) -> Column:
+        unused = {**dict.fromkeys(("run_id", *DATASET, "role"), F.lit("")), "position": F.lit(0)}
+        return record(entity_kind=F.lit(kind), **(unused | identity), facets=facets)
 
     def owners_in(role: str) -> Column:
         def of_entry(entry: Column, position: Column) -> Column:
-            where = (entry["namespace"], entry["name"], role, position)
+            where = {"namespace": entry["namespace"], "name": entry["name"], "role": F.lit(role), "position": position}
             return F.array(
-                owner("dataset", entry["facets"], None, *where),
-                owner(role, entry[f"{role}_facets"], "run_id", *where),
+                owner("dataset", entry["facets"], **where),
+                owner(role, entry[f"{role}_facets"], run_id="run_id", **where),
             )
 
         return F.coalesce(F.flatten(F.transform(f"{role}s", of_entry)), F.array())
 
-    own = F.array(owner("run", "run_facets", "run_id"), owner("job", "job_facets", None, *JOB))
-    entity = ("entity_kind", "run_id", *DATASET)
+    own = F.array(
+        owner("run", "run_facets", run_id="run_id"),
+        owner("job", "job_facets", namespace="job_namespace", name="job_name"),
+    )
     standard_name = translate("key", FACET_ALIASES)
     texts = (
         events.select(*EVENT_ORDER, F.inline(F.concat(own, *map(owners_in, ROLES))))
         .dropna(subset=DATASET)
         .select("*", F.explode("facets").alias("key", "facet_json"))
         .where(F.isnotnull("facet_json") & F.try_element_at("facets", standard_name).isNull())
-        .select(*entity, F.coalesce(standard_name, "key").alias("facet_name"), "facet_json", *ENTRY_ORDER)
+        .select(*ENTITY_COLUMNS, F.coalesce(standard_name, "key").alias("facet_name"), "facet_json", *ENTRY_ORDER)
     )
-    keys = [*entity, "facet_name"]
+    keys = [*ENTITY_COLUMNS, "facet_name"]
     return latest(texts, keys, ENTRY_ORDER).select(*keys, "facet_json", "event_id")
 
 
@@ -86,17 +87,38 @@ def current_texts(events: DataFrame, spec: FacetSpec) -> DataFrame:
     return latest(texts.dropna(subset="facet_json"), keys, order).select(*keys, "event_time", "facet_json")
 
 
+def _is_usable(facet: Json, spec: FacetSpec) -> Column:
+    return facet.is_object & (F.size(missing_fields(facet, spec.fields.values())) == 0)
+
+
 def typed_view(texts: DataFrame, spec: FacetSpec) -> FacetView:
     """Give `current_texts` the columns of their spec."""
     facet, own = document("facet"), [*ENTITY_KEYS[spec.place], "event_time"]
-    required = {field.path: field.is_missing(facet) for field in spec.fields.values() if field.required}
-    checked = with_documents(texts, facet="facet_json").withColumn(
-        "missing_fields", all_labels(required).cast("array<string>")
-    )
-    usable = facet.is_object & (F.size("missing_fields") == 0)
+    parsed = with_documents(texts, facet="facet_json")
+    missing = missing_fields(facet, spec.fields.values()).alias("missing_fields")
     return FacetView(
-        checked.where(usable).select(*own, *spec.columns(facet)),
-        checked.where(~usable).select(*own, "missing_fields", "facet_json"),
+        parsed.where(_is_usable(facet, spec)).select(*own, *spec.columns(facet)),
+        parsed.where(~_is_usable(facet, spec)).select(*own, missing, "facet_json"),
+    )
+
+
+def typed_facets(current: DataFrame, place: str, specs: Iterable[FacetSpec] = KNOWN_FACETS) -> DataFrame:
+    """The `current_facets` of one place that have a spec, with one struct column for each spec.
+
+    A row fills only the column of its `facet_name`, in which odd characters become underscores.
+    If its text is no object or lacks a required field, it has that text as `rejected_json` instead.
+    """
+    specs = [spec for spec in specs if spec.place == place and spec.name not in FACET_ALIASES]
+    facet, typed = document("facet"), {}
+    for spec in specs:
+        applies = (F.col("facet_name") == spec.name) & _is_usable(facet, spec)
+        typed[re.sub(r"\W", "_", spec.name)] = F.when(applies, F.struct(*spec.columns(facet)))
+    known = current.where((F.col("entity_kind") == place) & F.col("facet_name").isin([spec.name for spec in specs]))
+    rejected_json = F.when(reduce(and_, map(F.isnull, typed)), F.col("facet_json")).alias("rejected_json")
+    return (
+        with_documents(known, facet="facet_json")
+        .withColumns(typed)
+        .select(*ENTITY_COLUMNS, "facet_name", "event_id", *typed, rejected_json)
     )
 
 

@@ -1,81 +1,87 @@
 """Graph traversal by repeated joins. Every walk runs to its fixed point, cycles included.
 
 Each pass is staged in the shared folder, so plans stay short and a lost executor costs at most
-the pass that was running.
+the pass that was running. A pass covers twice as many hops as the one before wherever that is
+affordable, so long chains take a logarithmic number of passes. Around hubs, longer steps would
+find each pair many times over; the size of that join is therefore counted before it is run.
 """
 
-from functools import reduce
+import itertools
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineloom.functions.columns import named
-from lineloom.session import stage
+from lineloom.functions.columns import named, union_all
+from lineloom.session import run_together, stage, stage_as_table, stage_together
 
-# Staged passes are merged into one table after this many, to keep the anti-join's plan small.
-_MAX_LOOSE_PASSES = 16
+# After this many passes their results are merged, to keep plans and size estimates small.
+_PASSES_PER_MERGE = 8
 
-# A stride doubles only while a pass joins with at most this many paths per edge and hop gained.
-_MAX_PATHS_PER_EDGE_AND_HOP = 2
+# A join for longer steps may give this many rows per row at hand, or be this small anyway.
+_MAX_JOIN_GROWTH = 4
+_SMALL_JOIN_ROWS = 1_000_000
+
+
+class _JoinSize(NamedTuple):
+    steps: int
+    result: float
+
+    def is_affordable(self, rows_at_hand: int) -> bool:
+        return self.result <= max(_SMALL_JOIN_ROWS, _MAX_JOIN_GROWTH * rows_at_hand)
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """(`origin`, `node`, `hops`) for all nodes connected over distinct (`source`, `target`) edges.
 
-    A shortest path of up to 2n hops is one of exactly n hops followed by one of up to n, so on
-    sparse graphs the distance covered doubles with each pass. Around hubs, where that join would
-    find each pair many times, the stride stops growing.
+    A shortest path of up to 2n hops is one of exactly n hops followed by one of up to n, so the
+    paths found so far serve as the steps of the next pass.
     """
-    edges = stage(edges.select(*named(origin="source", node="target", hops=F.lit(1))))
-    edge_count = path_count = edges.count()
-    passes, steps, stride, distance = [edges], edges, 1, 1
-    frontier = edges
-    while True:
-        found = _extend(frontier, steps, passes)
+    known = frontier = steps = stage(_as_steps(edges))
+    distance = stride = 1
+    for number in itertools.count(1):
+        found = _new_paths(frontier, steps, known)
         distance += stride
-        new, farthest = found.agg(F.count("*"), F.count_if(F.col("hops") == distance)).first()
-        if not farthest:
-            return _union(passes)
-        frontier = found.where(F.col("hops") == distance)
-        path_count += new
-        if path_count <= _MAX_PATHS_PER_EDGE_AND_HOP * edge_count * distance:
-            steps, stride = _union(passes), distance
+        known, frontier = known.unionByName(found), found.where(F.col("hops") == distance)
+        if number % _PASSES_PER_MERGE == 0:
+            known, frontier, steps = map(stage_as_table, (known, frontier, steps))
+        size = _join_size(frontier, known)
+        if not size.result:
+            return known
+        if size.is_affordable(size.steps):
+            steps, stride = known, distance
 
 
 def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """(`origin`, `node`, `hops`) for all nodes reachable from distinct (`origin`, `node`) seeds.
 
-    Seeds are at 0 hops. The walk is breadth first and touches only what the seeds reach.
+    Seeds are at 0 hops, and only paths from seeds are kept. The frontier holds the paths of the
+    last `stride` distances, and each step is a walk of exactly `stride` edges.
     """
-    steps = stage(edges.select(*named(origin="source", node="target", hops=F.lit(1))))
-    frontier = stage(seeds.select("origin", "node", F.lit(0).alias("hops")))
-    passes = [frontier]
-    while not frontier.isEmpty():
-        frontier = _extend(frontier, steps, passes)
-    return _union(passes)
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _extend(frontier: DataFrame, steps: DataFrame, passes: list[DataFrame]) -> DataFrame:
-    """Take one step from the frontier; add the pairs not seen before to `passes` and return them."""
-    onward = steps.select(*named(node="origin", _next="node", _step="hops"))
-    found = stage(
-        frontier.join(onward, "node")
-        .groupBy("origin", F.col("_next").alias("node"))
-        .agg(F.min(F.col("hops") + F.col("_step")).alias("hops"))
-        .join(_union(passes), ["origin", "node"], "anti")
-    )
-    if len(passes) >= _MAX_LOOSE_PASSES:
-        passes[:] = [stage(_union(passes))]
-    passes.append(found)
-    return found
+    spark = edges.sparkSession
+    seeds = seeds.select("origin", "node", F.lit(0).alias("hops"))
+    frontier, steps = stage_together(seeds, _without_loops(_as_steps(edges)))
+    known, edge_count, distance, stride = frontier, steps.count(), 0, 1
+    for number in itertools.count(1):
+        # Every pass reads all steps, so the longer a walk has lasted, the more a longer step is worth.
+        found, doubled = run_together(
+            spark, [partial(_new_paths, frontier, steps, known), partial(_doubled, steps, number * edge_count)]
+        )
+        distance += stride
+        known = known.unionByName(found)
+        if found.where(F.col("hops") == distance).isEmpty():
+            return known
+        if doubled is None:
+            frontier = found
+        else:
+            frontier, steps, stride = frontier.unionByName(found), doubled, 2 * stride
+        if number % _PASSES_PER_MERGE == 0:
+            known, frontier, steps = map(stage_as_table, (known, frontier, steps))
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
-    """Follow `next` from every `node` to the end of its chain, in a logarithmic number of passes.
+    """Follow `next` from every `node` to the end of its chain, by pointer jumping.
 
     `links` has one row per node. The result has `node`, the `end` reached, the `hops` followed and
     an `outcome`: 'root' if the end has no `next`, 'external' if it is no node at all, and 'cycle',
@@ -90,26 +96,64 @@ def chain_ends(links: DataFrame) -> DataFrame:
         )
     )
     is_open = F.col("outcome").isNull()
-    settled = [state.where(~is_open)]
-    climbing = state.where(is_open)
-    while True:
-        ahead = _union([climbing, *settled]).select(
-            *named(end="node", _end="end", _hops="hops", _outcome="outcome")
-        )
-        outcome = F.when(F.col("_hops").isNull(), "external").otherwise(F.col("_outcome"))
+    settled, climbing = state.where(~is_open), state.where(is_open)
+    for number in itertools.count(1):
+        ahead = climbing.unionByName(settled).select(*named(end="node", _end="end", _hops="hops", _outcome="outcome"))
         state = stage(
             climbing.join(ahead, "end", "left").select(
                 "node",
                 F.coalesce("_end", "end").alias("end"),
                 (F.col("hops") + F.coalesce("_hops", F.lit(0))).alias("hops"),
-                outcome.alias("outcome"),
+                F.when(F.isnull("_hops"), "external").otherwise(F.col("_outcome")).alias("outcome"),
             )
         )
-        settled.append(state.where(~is_open))
-        climbing = state.where(is_open)
+        settled, climbing = settled.unionByName(state.where(~is_open)), state.where(is_open)
         arrived, remaining = state.agg(F.count_if(~is_open), F.count_if(is_open)).first()
         # On a chain that ends, the open node nearest to the end arrives in every pass.
         if not arrived or not remaining:
-            break
-    looping = climbing.select("node", F.lit("cycle").alias("outcome"))
-    return _union(settled).unionByName(looping, allowMissingColumns=True)
+            return union_all([settled, climbing.select("node", F.lit("cycle").alias("outcome"))])
+        if number % _PASSES_PER_MERGE == 0:
+            settled, climbing = map(stage_as_table, (settled, climbing))
+
+
+def _as_steps(edges: DataFrame) -> DataFrame:
+    return edges.select(*named(origin="source", node="target", hops=F.lit(1)))
+
+
+def _without_loops(steps: DataFrame) -> DataFrame:
+    return steps.where(F.col("origin") != F.col("node"))
+
+
+def _followed_by(paths: DataFrame, steps: DataFrame) -> DataFrame:
+    """The shortest way between each pair that is one of `paths` and then one of `steps`."""
+    onward = steps.select(*named(node="origin", _next="node", _step="hops"))
+    return (
+        paths.join(onward, "node")
+        .groupBy("origin", F.col("_next").alias("node"))
+        .agg(F.min(F.col("hops") + F.col("_step")).alias("hops"))
+    )
+
+
+def _new_paths(frontier: DataFrame, steps: DataFrame, known: DataFrame) -> DataFrame:
+    """The pairs that one more step from the frontier connects for the first time, staged."""
+    return stage(_followed_by(frontier, steps).join(known, ["origin", "node"], "anti"))
+
+
+def _doubled(steps: DataFrame, rows_at_hand: int) -> DataFrame | None:
+    """Staged steps of twice the length, or None if there would be too many."""
+    if not _join_size(steps, steps).is_affordable(rows_at_hand):
+        return None
+    return stage(_without_loops(_followed_by(steps, steps)))
+
+
+def _join_size(paths: DataFrame, steps: DataFrame) -> _JoinSize:
+    """How large the join in `_followed_by` would be, counted from the rows that meet at each node."""
+    arriving = paths.select("node", F.lit(True).alias("arrives"))
+    leaving = steps.select(*named(node="origin", arrives=F.lit(False)))
+    per_node = (
+        arriving.unionByName(leaving)
+        .groupBy("node")
+        .agg(*named(paths=F.count_if("arrives"), steps=F.count_if(~F.col("arrives"))))
+    )
+    totals = per_node.agg(F.sum("steps"), F.sum(F.col("paths").cast("double") * F.col("steps")))
+    return _JoinSize(*[total or 0 for total in totals.first()])

@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lineloom.functions.columns import named, record, with_computed
+from lineloom.functions.columns import distinct, named, present, record, union_all, with_computed
 from lineloom.functions.naming import canonical_dataset, dataset_uri, is_file_like, is_named
 from lineloom.operators import graph
 from lineloom.operators.events import DATASET, EVENT_ORDER, JOB, ROLES, dataset_entries
 from lineloom.operators.ordered import latest
 from lineloom.operators.runs import failing_jobs, run_states
-from lineloom.operators.skew import fan_out_join
-from lineloom.session import stage
+from lineloom.operators.skew import fan_out_join, look_up
+from lineloom.session import stage, stage_together
 
 SOURCE = ("source_namespace", "source_name")
 TARGET = ("target_namespace", "target_name")
@@ -23,6 +23,11 @@ def _dataset_as(prefix: str, struct: str | None = None) -> list[Column]:
     return [F.col(f"{struct}.{part}" if struct else part).alias(f"{prefix}_{part}") for part in DATASET]
 
 
+def _listed(role: str) -> Column:
+    """The identities among an event's inputs or outputs, read without their facets."""
+    return F.filter(F.arrays_zip(*named(namespace=f"{role}s.namespace", name=f"{role}s.name")), is_named)
+
+
 def run_datasets(events: DataFrame) -> DataFrame:
     """The distinct (`run_id`, `role`, `namespace`, `name`) over all events of each run."""
     return dataset_entries(events).select("run_id", "role", *DATASET).distinct()
@@ -35,21 +40,20 @@ def run_records(events: DataFrame) -> DataFrame:
     assembled from its distinct facts, however many events repeat them.
     """
 
-    def fact(kind: str, key: Column, name: Column | None = None, text: Column | None = None):
+    def fact(kind: str, key: Column, name: Column | None = None, text: Column | None = None) -> Column:
         nothing = F.lit(None).cast("string")
         name, text = (nothing if value is None else value for value in (name, text))
         return record(kind=F.lit(kind), key=key, name=name, text=text)
 
     def datasets_in(role: str) -> Column:
-        listed = F.arrays_zip(*named(namespace=f"{role}s.namespace", name=f"{role}s.name"))
-        return F.transform(F.filter(listed, is_named), lambda it: fact(role, it["namespace"], it["name"]))
+        return F.transform(_listed(role), lambda it: fact(role, it["namespace"], it["name"]))
 
     def facets_in(column: str) -> Column:
         return F.transform(F.map_entries(column), lambda it: fact(column, it["key"], text=it["value"]))
 
     lists = [*map(datasets_in, ROLES), *map(facets_in, ("run_facets", "job_facets"))]
-    facts = F.flatten(F.array_compact(F.array(F.array(fact("event", F.lit(""))), *lists)))
-    distinct = (
+    facts = F.flatten(present(F.array(fact("event", F.lit(""))), *lists))
+    distinct_facts = (
         events.select("run_id", *EVENT_ORDER, F.inline(facts))
         .groupBy("run_id", "kind", "key", "name")
         .agg(*named(text=F.max_by("text", F.struct(*EVENT_ORDER)), mentions=F.count("*")))
@@ -58,7 +62,7 @@ def run_records(events: DataFrame) -> DataFrame:
     def gathered(kind: str, **fields: str) -> Column:
         return F.array_sort(F.collect_list(F.when(F.col("kind") == kind, record(**fields))))
 
-    return distinct.groupBy("run_id").agg(
+    return distinct_facts.groupBy("run_id").agg(
         *named(
             events=F.sum(F.when(F.col("kind") == "event", F.col("mentions"))),
             inputs=gathered("input", namespace="key", name="name"),
@@ -86,7 +90,7 @@ def current_job_edges(events: DataFrame) -> DataFrame:
         *JOB, "run_id", F.coalesce("started_at", "first_seen").alias("started_at")
     )
     newest = latest(runs, JOB, ["started_at", "run_id"])
-    return newest.join(run_datasets(events), "run_id").select(
+    return look_up(run_datasets(events), newest, ["run_id"]).select(
         *JOB, "role", *_dataset_as("dataset"), "run_id", "started_at"
     )
 
@@ -101,7 +105,7 @@ def flows(touched: DataFrame, unit: Sequence[str]) -> DataFrame:
 def dataset_flows(events: DataFrame) -> DataFrame:
     """Which dataset feeds which, in how many runs, and when those runs were last heard of."""
     last_heard = events.groupBy("run_id").agg(F.max("event_time").alias("last_seen"))
-    touched = stage(run_datasets(events).join(last_heard, "run_id"))
+    touched = stage(look_up(run_datasets(events), last_heard, ["run_id"]))
     return (
         flows(touched, ["run_id", "last_seen"])
         .groupBy(*SOURCE, *TARGET)
@@ -139,14 +143,10 @@ def root_sources(events: DataFrame) -> DataFrame:
 
 def failure_reach(events: DataFrame) -> DataFrame:
     """For each job whose last ended run failed: its outputs and everything downstream of them."""
-    runs = stage(run_states(events).select("run_id", *JOB, "state", "ended_at"))
-    touched = stage(run_datasets(events))
-    written = touched.where(F.col("role") == "output").join(runs, "run_id")
-    seeds = (
-        written.select(*JOB, *DATASET)
-        .distinct()
-        .join(failing_jobs(runs), list(JOB))
-        .select(*named(origin=F.struct(*JOB, "failed_run_id"), node=F.struct(*DATASET)))
+    runs, touched = stage_together(run_states(events).select("run_id", *JOB, "state", "ended_at"), run_datasets(events))
+    written = look_up(touched.where(F.col("role") == "output"), runs, ["run_id"]).select(*JOB, *DATASET).distinct()
+    seeds = look_up(written, failing_jobs(runs), JOB).select(
+        *named(origin=F.struct(*JOB, "failed_run_id"), node=F.struct(*DATASET))
     )
     return graph.reachable(seeds, _graph_edges(touched)).select(
         "origin.job_namespace",
@@ -166,21 +166,15 @@ def with_canonical_names(rows: DataFrame) -> DataFrame:
 def dataset_aliases(events: DataFrame) -> DataFrame:
     """Each spelling of a dataset with its canonical identity and that identity's `spellings`."""
     identity = ["canonical_namespace", "canonical_name"]
-    listed = [F.arrays_zip(*named(namespace=f"{role}s.namespace", name=f"{role}s.name")) for role in ROLES]
-    once_per_event = F.array_distinct(F.flatten(F.array_compact(F.array(*listed))))
-    spellings = (
-        events.select(F.inline(once_per_event))
-        .dropna()
-        .groupBy(*DATASET)
-        .agg(F.count("*").alias("events"))
-    )
+    once_per_event = distinct(F.flatten(present(*map(_listed, ROLES))))
+    spellings = events.select(F.inline(once_per_event)).groupBy(*DATASET).agg(F.count("*").alias("events"))
     aliases = stage(
         with_computed(spellings, canonical=canonical_dataset(*DATASET)).select(
             *DATASET, *_dataset_as("canonical", "canonical"), "events"
         )
     )
     counts = aliases.groupBy(*identity).agg(F.count("*").alias("spellings"))
-    return aliases.join(counts, identity).select(
+    return look_up(aliases, counts, identity).select(
         *DATASET, *identity, dataset_uri(*identity).alias("uri"), "events", "spellings"
     )
 
@@ -190,13 +184,11 @@ def combined_flows(**units: DataFrame) -> DataFrame:
 
     Each keyword becomes a column that counts that tool's units of work behind an edge.
     """
-    first, *others = (
+    mentions = union_all(
         rows.select(F.lit(kind).alias("kind"), F.col("unit").cast("string"), "role", *DATASET)
         for kind, rows in units.items()
     )
-    for rows in others:
-        first = first.unionByName(rows)
-    touched = stage(with_canonical_names(first.dropna(subset=DATASET)).distinct())
+    touched = stage(with_canonical_names(mentions.dropna(subset=DATASET)).distinct())
     return (
         flows(touched, ["kind", "unit"])
         .groupBy(*SOURCE, *TARGET)

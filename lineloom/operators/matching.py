@@ -11,6 +11,7 @@ from lineloom.functions.columns import first_label, named
 from lineloom.functions.documents import document, with_documents
 from lineloom.functions.json_trees import differences, leaves
 from lineloom.operators.ordered import running_sum, with_running
+from lineloom.operators.skew import look_up
 from lineloom.session import stage
 
 # Keys whose values differ from one execution of a job to the next.
@@ -22,20 +23,16 @@ def flatten(rows: DataFrame, key: str, text: str) -> DataFrame:
     return rows.select(key, leaves(F.col(text)).alias("leaves")).select(key, F.inline("leaves"))
 
 
-def match_by_job(
-    expected: DataFrame, inbox: DataFrame, ignored_keys: tuple[str, ...] = VOLATILE_KEYS
-) -> DataFrame:
+def match_by_job(expected: DataFrame, inbox: DataFrame, ignored_keys: tuple[str, ...] = VOLATILE_KEYS) -> DataFrame:
     """Judge each expected document against the first received event of its type and job."""
     first = _headers(inbox).groupBy("event_type", "job_name").agg(F.min("inbox_id").alias("inbox_id"))
     wanted = _expectations(expected).withColumn("job_name", F.col("named_job"))
-    return _judge(wanted.join(stage(first), ["event_type", "job_name"], "left"), inbox, ignored_keys)
+    return _judge(look_up(wanted, first, ["event_type", "job_name"], "left"), inbox, ignored_keys)
 
 
-def match_in_order(
-    expected: DataFrame, inbox: DataFrame, ignored_keys: tuple[str, ...] = VOLATILE_KEYS
-) -> DataFrame:
+def match_in_order(expected: DataFrame, inbox: DataFrame, ignored_keys: tuple[str, ...] = VOLATILE_KEYS) -> DataFrame:
     """Judge each expected document against the event that its job sent at that position."""
-    sent = stage(_headers(inbox).join(expected.select("job_name").distinct(), "job_name", "semi"))
+    sent = stage(look_up(_headers(inbox), expected.select("job_name").distinct(), ["job_name"], "semi"))
     numbered = with_running(sent, ["job_name"], ["inbox_id"], number=running_sum(F.lit(1))).select(
         "job_name", "inbox_id", *named(event_pos=F.col("number") - 1, sent_type="event_type")
     )
@@ -74,7 +71,7 @@ def _judge(
     found = differences(F.when(fault.isNull(), F.col("document")), F.col("payload"), ignored_keys)
     outcome = F.coalesce(fault, F.when(F.size("differences") == 0, "match").otherwise("mismatch"))
     return (
-        pairs.join(inbox.select("inbox_id", "payload"), "inbox_id", "left")
+        look_up(pairs, inbox.select("inbox_id", "payload"), ["inbox_id"], "left")
         .withColumn("differences", found)
         .select("expected_id", "job_name", "event_pos", "inbox_id", outcome.alias("outcome"), "differences")
     )

@@ -1,12 +1,12 @@
 """Data quality metrics for the columns of any table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lineloom.functions.columns import named, quoted, record
+from lineloom.functions.columns import finite, named, quoted, record
 from lineloom.operators.events import SKETCH_BITS
 from lineloom.operators.ordered import BLOCK, in_blocks
 from lineloom.operators.quality_reports import quantile_metric
@@ -14,6 +14,9 @@ from lineloom.session import stage
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
+# A quantile sketch of this size has a rank error of about 0.1 percent.
+QUANTILE_SKETCH_SIZE = 2048
+
 # The columns of a profile, by the metric that they are in a data quality facet.
 _PROFILE_METRICS = {
     "nullCount": "null_count",
@@ -25,11 +28,6 @@ _PROFILE_METRICS = {
 }
 
 
-def finite(number: Column) -> Column:
-    """The number, or null if it is NaN or infinite."""
-    return F.when(F.abs(number) < float("inf"), number)
-
-
 def finite_number(field: T.StructField) -> Column:
     """A column's finite values as doubles; all null if it is not numeric."""
     if not isinstance(field.dataType, T.NumericType):
@@ -139,30 +137,41 @@ def _exact_quantiles(counts: DataFrame, quantiles: Mapping[str, float]) -> DataF
     return ranked.groupBy("column").agg(*[interpolated(at).alias(name) for name, at in places.items()])
 
 
-def approximate_profile(
-    rows: DataFrame, quantiles: Mapping[str, float] = QUARTILES, rank_error: float = 0.002
-) -> DataFrame:
+def approximate_profile(rows: DataFrame, quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
     """One row per column with exact counts, estimated distinct values and estimated quantiles.
 
-    Each task sends only fixed-size sketches, so no data is shuffled.
+    Each task sends only small sketches, so no data is shuffled.
     """
-
-    def of_column(field: T.StructField) -> Column:
-        value = quoted(field.name)
-        digest = F.when(value.isNotNull(), F.xxhash64(*_value_slots(field).values()))
-        estimates = F.lit(None).cast("array<double>")
-        if quantiles and isinstance(field.dataType, T.NumericType):
-            fractions = list(quantiles.values())
-            estimates = F.percentile_approx(finite_number(field), fractions, int(1 / rank_error))
+    # Sketch aggregates run without code generation, so their inputs are computed beforehand.
+    inputs = {}
+    for at, field in enumerate(rows.schema):
+        inputs[f"digest_{at}"] = F.when(quoted(field.name).isNotNull(), F.xxhash64(*_value_slots(field).values()))
+        inputs[f"number_{at}"] = finite_number(field)
+
+    def sketches(at: int, field: T.StructField) -> Column:
+        numbers = F.lit(None).cast("binary")
+        if isinstance(field.dataType, T.NumericType):
+            numbers = F.kll_sketch_agg_double(f"number_{at}", QUANTILE_SKETCH_SIZE)
         return record(
             column_name=F.lit(field.name),
             row_count=F.count("*"),
-            null_count=F.count_if(value.isNull()),
-            distinct_count=F.hll_sketch_estimate(F.hll_sketch_agg(digest, SKETCH_BITS)),
-            **{name: estimates[at] for at, name in enumerate(quantiles)},
+            null_count=F.count("*") - F.count(f"digest_{at}"),
+            values=F.hll_sketch_agg(f"digest_{at}", SKETCH_BITS),
+            numbers=numbers,
         )
 
-    return rows.agg(F.array(*map(of_column, rows.schema)).alias("columns")).select(F.inline("columns"))
+    has_numbers = F.kll_sketch_get_n_double("numbers") > 0
+    estimates = {
+        name: F.when(has_numbers, F.kll_sketch_get_quantile_double("numbers", F.lit(float(fraction))))
+        for name, fraction in quantiles.items()
+    }
+    return (
+        rows.select(*named(**inputs))
+        .agg(F.array(*[sketches(at, field) for at, field in enumerate(rows.schema)]).alias("columns"))
+        .select(F.inline("columns"))
+        .withColumns({"distinct_count": F.hll_sketch_estimate("values"), **estimates})
+        .drop("values", "numbers")
+    )
 
 
 def profile_figures(profile: DataFrame, quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
@@ -172,7 +181,7 @@ def profile_figures(profile: DataFrame, quantiles: Mapping[str, float] = QUARTIL
         return record(column_name=column_name, metric=metric, value=F.col(source).cast("double"))
 
     column_name = F.col("column_name")
-    figures: Sequence[Column] = [
+    figures = [
         figure(F.lit(""), F.lit("rowCount"), "row_count"),
         *[figure(column_name, F.lit(metric), source) for metric, source in _PROFILE_METRICS.items()],
         *[figure(column_name, quantile_metric(F.lit(at)), name) for name, at in quantiles.items()],

@@ -15,6 +15,7 @@ from lineloom.functions.times import micros_between, seconds_between
 from lineloom.operators.events import EVENT_ORDER, JOB
 from lineloom.operators.graph import chain_ends
 from lineloom.operators.ordered import latest, latest_present, with_previous
+from lineloom.operators.skew import look_up
 from lineloom.session import stage
 
 STATE_COLUMNS = ("run_id", *JOB, "state", "started_at", "ended_at")
@@ -153,19 +154,15 @@ def parent_links(events: DataFrame) -> DataFrame:
         )
     )
     parents = runs.select(*named(parent_run_id="run_id", parent_state="state"))
-    return (
-        runs.dropna(subset="parent_run_id")
-        .join(parents, "parent_run_id", "left")
-        .select(
-            "run_id",
-            "parent_run_id",
-            "parent_namespace",
-            "parent_job_name",
-            *named(parent_is_uuid=is_uuid("parent_run_id"), orphan=F.isnull("parent_state")),
-            "state",
-            "parent_state",
-            F.coalesce("parent_namespace", "job_namespace").alias("effective_namespace"),
-        )
+    return look_up(runs.dropna(subset="parent_run_id"), parents, ["parent_run_id"], "left").select(
+        "run_id",
+        "parent_run_id",
+        "parent_namespace",
+        "parent_job_name",
+        *named(parent_is_uuid=is_uuid("parent_run_id"), orphan=F.isnull("parent_state")),
+        "state",
+        "parent_state",
+        F.coalesce("parent_namespace", "job_namespace").alias("effective_namespace"),
     )
 
 
@@ -178,6 +175,27 @@ def roots(events: DataFrame) -> DataFrame:
     )
 
 
+def trees(events: DataFrame) -> DataFrame:
+    """Per root run with children: its job, and the size, failures and time span of its whole hierarchy.
+
+    A hierarchy has finished when all its runs have ended. An external root has no events and no job.
+    """
+    state = F.col("state")
+    root_job = {column: F.max(F.when(F.col("depth") == 0, F.col(column))) for column in JOB}
+    figures = named(
+        is_external=F.bool_or(F.col("outcome") == "external"),
+        **root_job,
+        runs=F.count("*"),
+        failed=F.count_if(state == "FAIL"),
+        running=F.count_if(state == "RUNNING"),
+        levels=F.max("depth"),
+        started_at=F.min("started_at"),
+        finished_at=F.when(F.count_if(state == "RUNNING") == 0, F.max("ended_at")),
+    )
+    members = roots(events).dropna(subset="root_run_id").join(run_states(events), "run_id")
+    return members.groupBy("root_run_id").agg(*figures).where(F.col("levels") > 0)
+
+
 def schedule_adherence(events: DataFrame) -> DataFrame:
     """How late each scheduled run started, and how its interval meets the job's next one."""
     text = F.col("run_facets")["nominalTime"]

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineloom.session import stage
@@ -13,6 +13,7 @@ DEFAULT_HOT_KEY_ROWS = 20_000
 
 
 def shuffle_width(rows: DataFrame) -> int:
+    """The number of partitions that the session's shuffles have."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -50,9 +51,19 @@ def by_key_size(
     return transform(ordinary, False).unionByName(transform(heavy, True))
 
 
-def fan_out_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], slice_rows: int = 200
-) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows`, of which one key may hold a large share, to a table with one row per key.
+
+    Adaptive execution splits a hot partition only if both sides enter the join through a shuffle.
+    A table that has just been aggregated by `keys` would skip that shuffle; joining on the keys'
+    hash as well keeps it in the plan.
+    """
+    key_hash = F.xxhash64(*keys)
+    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+
+
+def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], slice_rows: int = 200) -> DataFrame:
     """An inner join in which a key may have many rows on both sides.
 
     Adaptive execution sees only the size of a join's input, which stays small while its output
@@ -65,7 +76,7 @@ def fan_out_join(
     width = shuffle_width(left)
     slices = F.least(F.ceil(F.coalesce("_hot_rows", F.lit(1)) / slice_rows), F.lit(width))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         sized = side.join(F.broadcast(wide), F.struct(*keys) == F.col("_hot_key"), "left")
         return sized.select(*side.columns, salt.alias("_salt")).repartition(width, *keys, "_salt")
 

@@ -1,15 +1,16 @@
 """Jobs that bring all raw sources together."""
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineloom.functions.columns import named, record
-from lineloom.functions.facets import EVENT_COLUMNS, HEADER_COLUMNS
+from lineloom.functions.columns import ColumnOrName, named, record, union_all
+from lineloom.functions.facets import HEADER_COLUMNS
 from lineloom.operators import lineage
-from lineloom.operators.ordered import latest
+from lineloom.operators.events import EVENT_KEY, ROLES, without_doubles
 from lineloom.session import output_folder, run_together, stage
 from lineloom.sinks import files
 from lineloom.sources import (
@@ -23,32 +24,19 @@ from lineloom.sources import (
     validations,
     warehouse,
 )
-from lineloom.sources.tables import SCHEMAS, read_table, spread
+from lineloom.sources.tables import SCHEMAS, in_layout, read_table, spread, table_path
 
 Tables = Callable[[str], DataFrame]
 
-# Events equal in these are one event, sent or derived more than once.
-EVENT_KEY = ("run_id", "event_type", "event_time")
-
 
 def cross_source_lineage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one dataset graph from scheduled SQL, warehouse jobs, engine plans and model builds."""
     table = partial(read_table, spark, data_dir)
-
-    def units(datasets: DataFrame, unit: str) -> DataFrame:
-        return datasets.select("role", *named(unit=unit, namespace="dataset_namespace", name="dataset_name"))
-
-    sql_tasks = extractors.sql_tasks(spread(table("task_instances"), "instance_id"))
-    jobs = warehouse.latest_jobs(table("warehouse_jobs"), "inputs", "output", "row_count", "size_bytes")
-    ends = F.array(*[record(role=F.lit(role), name=f"{role}_name") for role in ("input", "output")])
-    models = build_runs.model_edges(build_artifacts.nodes(_checked_builds(table))).select(
-        F.inline(ends), *named(unit=F.to_json(F.array(*build_artifacts.NODE)), namespace="dataset_namespace")
-    )
     edges = lineage.combined_flows(
-        tasks=units(extractors.sql_lineage(sql_tasks, table("db_columns")), "instance_id"),
-        warehouse_jobs=units(warehouse.lineage(jobs, table("db_columns")), "job_id"),
-        executions=units(commands.node_datasets(table("command_log")), "execution_id"),
-        model_builds=models,
+        tasks=_as_units(_task_datasets(table), "instance_id"),
+        warehouse_jobs=_as_units(_warehouse_datasets(table), "job_id"),
+        executions=_as_units(commands.node_datasets(table("command_log")), "execution_id"),
+        model_builds=_as_units(_model_datasets(table), F.to_json(F.array(*build_artifacts.NODE))),
     )
     return files.replace_table(edges, f"{output_folder(spark, output_dir)}/combined_edges")
 
@@ -60,44 +48,62 @@ def all_sources_backfill(
 
     Each source is first converted into a folder of its own. Running the same `load` again skips the
     sources that are done, and the merge adds only missing events, so a stopped backfill resumes
-    where it was. To pick up new raw data, run it under another `load` name.
+    where it was. To pick up new raw data, run it under another `load` name. The merged table is
+    `run_events.parquet`, so `output_dir` can serve as the `data_dir` of the jobs over events.
     """
     folder = output_folder(spark, output_dir)
-    converted = f"{folder}/converted/{load}"
-
-    def convert(source: str) -> None:
-        if not files.is_complete(spark, f"{converted}/source={source}"):
-            events = _CONVERTERS[source](partial(read_table, spark, data_dir))
-            arrival = [column for column in ("event_id", "received_at") if column in events.columns]
-            files.replace_table(events.select(*arrival, *EVENT_COLUMNS), f"{converted}/source={source}")
-
-    run_together(spark, [partial(convert, source) for source in _CONVERTERS])
-    events = spark.read.schema(f"{SCHEMAS['run_events']}, source string").parquet(converted)
-    events = events.withColumn("event_type", F.coalesce("event_type", F.lit("OTHER")))
-    is_whole = F.concat(*[F.col(column).cast("string") for column in HEADER_COLUMNS]).isNotNull()
-    files.replace_table(events.where(~is_whole).hint("rebalance"), f"{folder}/incomplete_events/{load}")
-
-    # An event that a producer sent beats one derived here, and of those the last to arrive.
-    preference = ["received_at", "event_id", "source", "job_name"]
-    merged = latest(events.where(is_whole), EVENT_KEY, preference).withColumns(
-        dict(event_id=F.xxhash64(*EVENT_KEY), received_at=F.coalesce("received_at", "event_time"))
-    )
-    path = f"{folder}/run_events.parquet"
-    stored = files.insert_into(
-        files.by_event_date(files.not_yet_stored(merged, path, EVENT_KEY)), path, [files.EVENT_DATE]
-    )
-    return stored.select(
+    converted = _convert_sources(spark, data_dir, f"{folder}/converted/{load}").fillna("OTHER", "event_type")
+    is_whole = reduce(and_, map(F.isnotnull, HEADER_COLUMNS))
+    files.replace_table(converted.where(~is_whole).hint("rebalance"), f"{folder}/incomplete_events/{load}")
+
+    # Sources number their events independently, so the merged table gives them ids of its own.
+    arrival = {"event_id": F.xxhash64(*EVENT_KEY), "received_at": F.coalesce("received_at", "event_time")}
+    merged = without_doubles(converted.where(is_whole)).withColumns(arrival)
+    path = table_path(folder, "run_events")
+    missing = files.not_yet_stored(merged, path, EVENT_KEY)
+    return files.insert_into(files.by_event_date(missing), path, [files.EVENT_DATE]).select(
         "source",
         *HEADER_COLUMNS,
         *named(
-            input_count=F.array_size("inputs"),
-            output_count=F.array_size("outputs"),
+            input_count=F.size("inputs"),
+            output_count=F.size("outputs"),
             run_facet_names=F.array_join(F.sort_array(F.map_keys("run_facets")), ","),
             job_facet_names=F.array_join(F.sort_array(F.map_keys("job_facets")), ","),
         ),
     )
 
 
+def _as_units(datasets: DataFrame, unit: ColumnOrName) -> DataFrame:
+    return datasets.select("role", *named(unit=unit, namespace="dataset_namespace", name="dataset_name"))
+
+
+def _task_datasets(table: Tables) -> DataFrame:
+    parsed = extractors.sql_tasks(spread(table("task_instances"), "instance_id"))
+    return extractors.sql_lineage(parsed, table("db_columns"))
+
+
+def _warehouse_datasets(table: Tables) -> DataFrame:
+    return warehouse.mentions(warehouse.latest_jobs(table("warehouse_jobs"), *warehouse.LINEAGE))
+
+
+def _model_datasets(table: Tables) -> DataFrame:
+    ends = F.array(*[record(role=F.lit(role), dataset_name=f"{role}_name") for role in ROLES])
+    return build_runs.model_edges(build_artifacts.nodes(_checked_builds(table))).select("*", F.inline(ends))
+
+
+def _convert_sources(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """The events of all sources with their `source`; those already under `path` are not converted again."""
+
+    def convert(source: str) -> None:
+        if not files.is_complete(spark, f"{path}/source={source}"):
+            events = _CONVERTERS[source](partial(read_table, spark, data_dir))
+            files.replace_table(in_layout(events, "run_events"), f"{path}/source={source}")
+
+    run_together(spark, [partial(convert, source) for source in _CONVERTERS])
+    converted = spark.read.schema(f"{SCHEMAS['run_events']}, source string").parquet(path)
+    return converted.unionByName(read_table(spark, data_dir, "run_events").withColumn("source", F.lit("run_events")))
+
+
 def _checked_builds(table: Tables) -> DataFrame:
     return stage(build_artifacts.invocations(spread(table("build_artifacts"), "invocation_id")))
 
@@ -115,15 +121,14 @@ def _from_tasks(table: Tables) -> DataFrame:
     registered = stage(tasks.registered_runs(table("run_events")))
     waiting = tasks.start_events(instances.where(F.isnull("end_date")))
     waiting = waiting.join(registered, ["job_name", "parent_run_id"], "anti")
-    events = tasks.end_events(instances, registered).unionByName(waiting, allowMissingColumns=True)
-    jobs = stage(warehouse.latest_jobs(table("warehouse_jobs"), *warehouse.FIGURES, "inputs", "output"))
+    events = union_all([tasks.end_events(instances, registered), waiting])
+    jobs = stage(warehouse.latest_jobs(table("warehouse_jobs"), *warehouse.LINEAGE))
     return tasks.with_metadata(events, extractors.Extractors().metadata(instances, jobs, table("db_columns")))
 
 
 def _from_warehouse(table: Tables) -> DataFrame:
     """Only the jobs that no task ran; the others are part of their task's run."""
-    scheduled = table("task_instances").where(F.col("operator_class").isin(*extractors.WAREHOUSE_OPERATORS))
-    scheduled = scheduled.select(F.get("query_ids", 0).alias("job_id")).distinct()
+    scheduled = extractors.warehouse_job_ids(table("task_instances")).select("job_id").distinct()
     jobs = stage(warehouse.latest_jobs(table("warehouse_jobs")).join(scheduled, "job_id", "anti"))
     return warehouse.as_events(jobs, table("db_columns"))
 
@@ -134,7 +139,6 @@ def _from_validations(table: Tables) -> DataFrame:
 
 
 _CONVERTERS: dict[str, Callable[[Tables], DataFrame]] = {
-    "run_events": lambda table: table("run_events"),
     "event_inbox": _from_inbox,
     "scheduler_log": _from_scheduler_log,
     "task_instances": _from_tasks,

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineloom.operators import datasets, registry
+from lineloom.operators import datasets, name_audit, registry
 from lineloom.session import output_folder
 from lineloom.sources.tables import read_table
 
@@ -48,6 +48,16 @@ def resolve_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.current_names(read_table(spark, data_dir, "run_events"))
 
 
+def dataset_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which producers name which datasets against the convention of their system, and in what way."""
+    return name_audit.misnamed_datasets(read_table(spark, data_dir, "run_events"))
+
+
+def dataset_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions of each dataset in the order they were written, with their writer and readers."""
+    return datasets.version_history(read_table(spark, data_dir, "run_events"))
+
+
 def stale_version_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset versions that runs read, and whether newer ones had been written by then."""
     return datasets.version_reads(read_table(spark, data_dir, "run_events"))

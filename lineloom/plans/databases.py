@@ -13,9 +13,8 @@ from lineloom.sources.tables import read_table, spread
 def table_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalogued table with its columns in order, as `name:type` pairs."""
     pairs = F.transform("fields", lambda field: F.concat_ws("", field["name"], F.lit(":"), field["type"]))
-    return catalogue.table_fields(read_table(spark, data_dir, "db_columns")).select(
-        *catalogue.TABLE, *named(field_count=F.size("fields"), fields=F.array_join(pairs, ","))
-    )
+    tables = catalogue.table_fields(read_table(spark, data_dir, "db_columns"))
+    return tables.withColumn("fields", F.array_join(pairs, ","))
 
 
 def query_log_lineage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -32,6 +31,11 @@ def query_log_lineage(spark: SparkSession, data_dir: str, output_dir: str | None
     return stored["query_tables"].unionByName(errors)
 
 
+def query_table_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which table is filled from which according to the query history, ad hoc queries included."""
+    return query_history.table_flows(_query_log(spark, data_dir))
+
+
 def table_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each table is read and written according to the query history, with its rank."""
     return query_history.usage(_query_log(spark, data_dir))
@@ -45,14 +49,15 @@ def warehouse_job_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_job_lineage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the datasets of finished warehouse jobs, and set running and invalid jobs aside."""
-    fetches = read_table(spark, data_dir, "warehouse_jobs")
-    jobs = stage(warehouse.latest_jobs(fetches, "inputs", "output", "row_count", "size_bytes"))
+    fetches, db_columns = (read_table(spark, data_dir, name) for name in ("warehouse_jobs", "db_columns"))
+    jobs = stage(warehouse.latest_jobs(fetches, *warehouse.LINEAGE))
     stored = replace_tables(
         output_folder(spark, output_dir),
-        warehouse_datasets=warehouse.lineage(jobs, read_table(spark, data_dir, "db_columns")),
+        warehouse_lineage=warehouse.lineage(jobs, db_columns),
+        warehouse_datasets=warehouse.described_tables(jobs, db_columns),
         unusable_jobs=jobs.where(~warehouse.is_finished()).select("job_id", *named(reason="job_class")),
     )
-    return stored["warehouse_datasets"].drop("fields")
+    return stored["warehouse_lineage"]
 
 
 def billed_bytes_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +70,11 @@ def validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return validations.metrics(validations.with_results(read_table(spark, data_dir, "validation_results")))
 
 
+def validation_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every expectation that each validation checked, with its outcome and the value that it saw."""
+    return validations.assertion_rows(validations.with_results(read_table(spark, data_dir, "validation_results")))
+
+
 def validation_run_events(
     spark: SparkSession,
     data_dir: str,

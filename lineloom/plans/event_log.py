@@ -4,9 +4,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineloom.functions.columns import count_of, named
+from lineloom.functions.columns import count_of, named, with_computed
 from lineloom.operators import events, matching
-from lineloom.session import output_folder, stage
+from lineloom.operators.skew import look_up
+from lineloom.session import output_folder, run_together, stage
 from lineloom.sinks.files import EVENT_DATE, by_event_date, replace_table
 from lineloom.sources import inbox
 from lineloom.sources.tables import read_table, spread
@@ -65,12 +66,18 @@ def export_canonical_events(spark: SparkSession, data_dir: str, output_dir: str
     """
     folder = output_folder(spark, output_dir)
     stored = spread(read_table(spark, data_dir, "run_events"), "event_id")
-    documents = stage(stored.select("event_id", "run_id", events.canonical_json().alias("event_json")))
-    digest = F.sha2("event_json", 256).alias("digest")
-    documents.select("event_json").write.mode("overwrite").text(f"{folder}/export")
-    index = replace_table(documents.select("event_id", "run_id", digest), f"{folder}/export_index")
-    lines = spark.read.text(f"{folder}/export").toDF("event_json").select(digest, "event_json")
-    return index.join(lines.dropDuplicates(["digest"]), "digest").drop("digest")
+    documents = stage(stored.select("event_id", "run_id", events.event_json().alias("event_json")))
+    digest = F.unhex(F.sha2("event_json", 256)).alias("digest")
+    _, index = run_together(
+        spark,
+        [
+            lambda: documents.select("event_json").write.mode("overwrite").text(f"{folder}/export"),
+            lambda: replace_table(documents.select("event_id", "run_id", digest), f"{folder}/export_index"),
+        ],
+    )
+    lines = spark.read.text(f"{folder}/export").toDF("event_json")
+    distinct_lines = with_computed(lines, digest=digest).dropDuplicates(["digest"])
+    return look_up(index, distinct_lines, ["digest"]).drop("digest")
 
 
 def events_by_job_prefix(spark: SparkSession, data_dir: str, prefix: str = "billing") -> DataFrame:

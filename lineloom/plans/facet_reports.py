@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lineloom.functions.columns import named, union_all
 from lineloom.operators import facet_audit, facet_views
-from lineloom.operators.facet_specs import FacetSpec, Field
+from lineloom.operators.facet_specs import PLACES, FacetSpec, Field
 from lineloom.session import output_folder, stage
-from lineloom.sinks.files import replace_table
+from lineloom.sinks.files import replace_table, replace_tables
 from lineloom.sources.tables import read_table, spread
 
 # The columns that describe a run's context, by the facet they come from.
@@ -22,6 +23,7 @@ RUN_CONTEXT = {
     "spark.output.stats": ("output_rows", "output_bytes"),
 }
 
+# The facet that `custom_facet_view` reads unless it is given another.
 PLATFORM_COST = FacetSpec(
     "platform_cost",
     "run",
@@ -38,6 +40,18 @@ def latest_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     return facet_views.current_facets(_spread_events(spark, data_dir))
 
 
+def typed_facet_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the current values of all known facets as typed tables, and count the usable and rejected ones."""
+    current = stage(latest_facets(spark, data_dir))
+    typed = {f"typed_{place}_facets": facet_views.typed_facets(current, place) for place in PLACES}
+    stored = replace_tables(output_folder(spark, output_dir), **typed)
+    return (
+        union_all(table.select("entity_kind", "facet_name", "rejected_json") for table in stored.values())
+        .groupBy("entity_kind", "facet_name")
+        .agg(*named(typed=F.count_if(F.isnull("rejected_json")), rejected=F.count("rejected_json")))
+    )
+
+
 def facet_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the facets that lack required fields, and list those fields."""
     faulty = facet_audit.faulty_facets(_spread_events(spark, data_dir)).hint("rebalance")
@@ -48,7 +62,12 @@ def facet_validation(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def facet_schema_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema versions in use for each facet, and how far each is behind the newest."""
-    return facet_audit.schema_versions(_spread_events(spark, data_dir))
+    return facet_audit.schema_versions(read_table(spark, data_dir, "run_events"))
+
+
+def facet_schema_url_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which facets point to a schema that may still change, or to a type that breaks the naming convention."""
+    return facet_audit.schema_url_usage(read_table(spark, data_dir, "run_events"))
 
 
 def facet_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from lineloom.functions.columns import named
 from lineloom.functions.uris import clean_connection_uri
 from lineloom.operators.events import JOB
+from lineloom.operators.skew import look_up
 from lineloom.session import output_folder, stage
 from lineloom.sinks.files import insert_new, replace_table, replace_tables
 from lineloom.sources import extractors, query_history, scheduler, tasks, warehouse
 from lineloom.sources.extractors import Extractor, Extractors
 from lineloom.sources.tables import read_table, spread
 
+# The extractors that `task_extractor_coverage` registers unless it is given others.
 CUSTOM_EXTRACTORS = {
     "FolderCopyOperator": extractors.locations_in_code,
     "PythonOperator": extractors.locations_in_code,
@@ -33,7 +35,7 @@ def scheduler_log_events(
     records, is_wanted = scheduler.usable_records(log), F.lit(True)
     if after is not None:
         is_wanted = F.col("storage_id") > after
-        records = stage(records.join(records.where(is_wanted).select("run_id").distinct(), "run_id", "semi"))
+        records = stage(look_up(records, records.where(is_wanted).select("run_id").distinct(), ["run_id"], "semi"))
     events = scheduler.as_events(scheduler.with_attempts(records).where(is_wanted))
     insert_new(scheduler.bad_records(log.where(is_wanted)), f"{folder}/bad_records", ["storage_id"])
     stored = insert_new(events, f"{folder}/scheduler_events", ["storage_id"])
@@ -100,7 +102,7 @@ def task_warehouse_lineage(spark: SparkSession, data_dir: str, output_dir: str |
     """The warehouse job behind each warehouse task; also writes those tasks' metadata."""
     instances = read_table(spark, data_dir, "task_instances")
     fetches = read_table(spark, data_dir, "warehouse_jobs")
-    jobs = stage(warehouse.latest_jobs(fetches, *warehouse.FIGURES, "inputs", "output"))
+    jobs = stage(warehouse.latest_jobs(fetches, *warehouse.LINEAGE))
     metadata = extractors.warehouse_metadata(instances, jobs, read_table(spark, data_dir, "db_columns"))
     replace_table(metadata, f"{output_folder(spark, output_dir)}/warehouse_task_metadata")
     return extractors.warehouse_tasks(instances, jobs).select(

@@ -1,12 +1,11 @@
 """Jobs that measure data quality, and jobs that report on the measurements in stored events."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineloom.functions.columns import named
+from lineloom.functions.columns import finite, named, union_all
 from lineloom.functions.facets import facet_map
 from lineloom.operators import describe, expectations, profiling, quality_reports
 from lineloom.operators.expectations import Expectation
@@ -14,6 +13,7 @@ from lineloom.session import output_folder, stage
 from lineloom.sinks.files import replace_table
 from lineloom.sources.tables import read_table, spread, table_path
 
+# The suite that `quality_suite_run` runs unless it is given another.
 LINEITEM_SUITE = (
     Expectation("row_count", at_least=1000),
     Expectation("row_count", at_least=60_000, at_most=60_000),
@@ -80,7 +80,7 @@ def describe_tables(
         )
         for name in tables
     ]
-    stored = replace_table(reduce(DataFrame.unionByName, records), f"{output_folder(spark, output_dir)}/datasets")
+    stored = replace_table(union_all(records), f"{output_folder(spark, output_dir)}/datasets")
     return stored.select("*", F.posexplode("fields").alias("position", "field")).select(
         "table_name",
         *named(ordinal=F.col("position") + 1, field_name="field.name", field_type="field.type"),
@@ -96,7 +96,7 @@ def joined_table_check(spark: SparkSession, data_dir: str) -> DataFrame:
     per_customer = (
         tables["orders"]
         .groupBy(F.col("o_custkey").alias("c_custkey"))
-        .agg(*named(pairs=F.count("*"), price=F.sum(profiling.finite(F.col("o_totalprice")))))
+        .agg(*named(pairs=F.count("*"), price=F.sum(finite("o_totalprice"))))
         .join(tables["customer"], "c_custkey")
     )
     figures = per_customer.agg(

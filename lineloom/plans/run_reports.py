@@ -68,6 +68,11 @@ def run_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.roots(read_table(spark, data_dir, "run_events"))
 
 
+def run_tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each scheduled run has finished with everything it launched, and how much of that failed."""
+    return runs.trees(read_table(spark, data_dir, "run_events"))
+
+
 def nominal_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late scheduled runs start, and where their intervals leave gaps or overlap."""
     return runs.schedule_adherence(read_table(spark, data_dir, "run_events"))

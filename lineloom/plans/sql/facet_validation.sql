@@ -1,22 +1,8 @@
-SELECT DISTINCT event_id, facet_name, missing_field
+WITH entries AS {{facet_entries}}
+SELECT DISTINCT event_id, facet_name, field AS missing_field
 FROM (
-    SELECT *, unnest(['_producer', '_schemaURL'] || CASE facet_name
-        WHEN 'nominalTime' THEN ['nominalStartTime']
-        WHEN 'parent' THEN ['run.runId', 'job.namespace', 'job.name']
-        WHEN 'parentRun' THEN ['run.runId', 'job.namespace', 'job.name']
-        WHEN 'documentation' THEN ['description']
-        WHEN 'sourceCodeLocation' THEN ['type', 'url']
-        WHEN 'sourceCode' THEN ['language', 'sourceCode']
-        WHEN 'sql' THEN ['query']
-        WHEN 'lifecycleStateChange' THEN ['lifecycleStateChange']
-        WHEN 'version' THEN ['datasetVersion']
-        WHEN 'storage' THEN ['storageLayer']
-        WHEN 'dataQualityMetrics' THEN ['columnMetrics']
-        WHEN 'dataQualityAssertions' THEN ['assertions']
-        WHEN 'outputStatistics' THEN ['rowCount']
-        WHEN 'spark.output.stats' THEN ['rowCount', 'size']
-        ELSE [] END) AS missing_field
-    FROM {{facet_entries}}
+    SELECT *, unnest(['_producer', '_schemaURL']) AS field FROM entries
+    UNION ALL BY NAME
+    SELECT * FROM entries JOIN {{required_fields}} USING (facet_name)
 )
-WHERE (facet ->> ('$.' || missing_field)) IS NULL
-    AND (missing_field <> 'sourceCode' OR (facet ->> '$.source') IS NULL)
+WHERE (facet ->> ('$.' || field)) IS NULL AND (field <> 'sourceCode' OR (facet ->> '$.source') IS NULL)

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineloom.functions.columns import named
+from lineloom.functions.columns import finite, named, union_all
 from lineloom.operators.expectations import Expectation, run_suite
-from lineloom.operators.profiling import finite
 from lineloom.session import output_folder, stage
 from lineloom.sinks import text
 from lineloom.sinks.files import create_table, insert_new, replace_table, replace_tables
@@ -36,13 +35,8 @@ def account_balances(spark: SparkSession, data_dir: str, output_dir: str | None
     balance = balance.withColumn("balance", F.coalesce("received", F.lit(0)) - F.coalesce("sent", F.lit(0)))
     models |= replace_tables(folder, balance=balance)
 
-    received, sent, balanced = (
-        run_suite(rows, [Expectation("null_count", column, 0, 0) for column in rows.columns]).withColumn(
-            "model", F.lit(name)
-        )
-        for name, rows in models.items()
-    )
-    replace_table(received.unionByName(sent).unionByName(balanced), f"{folder}/model_tests")
+    outcomes = [_not_null_tests(rows).withColumn("model", F.lit(name)) for name, rows in models.items()]
+    replace_table(union_all(outcomes), f"{folder}/model_tests")
     amounts = [F.col(name).cast("double") for name in ("received", "sent", "balance")]
     return models["balance"].select(*keys, *amounts)
 
@@ -191,10 +185,14 @@ def csv_range_to_parquet(
     return replace_table(in_range, f"{folder}/parts_in_range")
 
 
+def _not_null_tests(rows: DataFrame) -> DataFrame:
+    return run_suite(rows, [Expectation("null_count", column, 0, 0) for column in rows.columns])
+
+
 def _time(literal: str) -> Column:
     return F.lit(literal).cast("timestamp")
 
 
 def _cents(amount: str) -> Column:
     """A finite amount to the nearest cent, as a decimal so that sums are exact in any order."""
-    return finite(F.col(amount)).cast("decimal(26,2)")
+    return finite(amount).cast("decimal(26,2)")

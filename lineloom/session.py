@@ -1,9 +1,11 @@
 """Session settings, and the shared folder in which intermediate results outlive executors."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -15,21 +17,23 @@ REQUIRED_SETTINGS = {
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
+# Split a hot join key even where the next aggregate then needs a shuffle of its own.
+SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 # Only speed and housekeeping depend on these.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+_choosing_folder = threading.Lock()
+
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; `settings` override them."""
     builder = SparkSession.builder.appName("lineloom")
     if master:
@@ -38,22 +42,31 @@ def build_session(
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session. The table readers do this themselves."""
+    """Prepare a session that was started elsewhere. The table readers do this themselves."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    set_unless_given(spark, SKEW_SETTINGS)
     return spark
 
 
+def set_unless_given(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those settings for which the session has no value of its own."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`; only a local session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="lineloom-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    with _choosing_folder:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if folder is None:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="lineloom-")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
     return folder
 
 
@@ -63,15 +76,27 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, for plans that use them several times.
-
-    Staging also gives the rows a shuffle of their own in a later join, without which adaptive
-    execution cannot split that join's skewed partitions.
-    """
+    """Compute `rows` once into a checkpoint in the shared folder, for plans that use them several times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def stage_together(*tables: DataFrame) -> list[DataFrame]:
+    """`stage` independent tables side by side."""
+    return run_together(tables[0].sparkSession, [partial(stage, rows) for rows in tables])
+
+
+def stage_as_table(rows: DataFrame) -> DataFrame:
+    """Like `stage`, but as a Parquet table, whose size later plans know rather than estimate.
+
+    A checkpoint keeps the estimate of the plan behind it, which a loop of joins squares in each pass.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/stage-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Submit independent Spark actions at once and return their results in order."""
     with ThreadPoolExecutor() as pool:

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,11 +42,12 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 def replace_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     """Store independent tables side by side, each in the folder of its name."""
     spark = next(iter(tables.values())).sparkSession
-    writes = [lambda name=name: replace_table(tables[name], f"{folder}/{name}") for name in tables]
+    writes = [partial(replace_table, rows, f"{folder}/{name}") for name, rows in tables.items()]
     return dict(zip(tables, run_together(spark, writes)))
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows, which the optimizer knows to be empty."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(1).select(columns).limit(0)
 
@@ -56,17 +58,22 @@ def create_table(spark: SparkSession, path: str, schema: StructType) -> None:
 
 
 def insert_into(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Append all `rows` to a table."""
     rows.write.mode("append").parquet(path, partitionBy=list(partition_by))
     return read_back(rows.sparkSession, path, rows.schema)
 
 
+def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Those rows whose key is not among `others`. Nulls in a key equal each other."""
+    taken = others.select(F.struct(*key).alias("_taken_key"))
+    return rows.join(taken, F.struct(*key) == F.col("_taken_key"), "anti")
+
+
 def not_yet_stored(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
     """Those rows whose key the table lacks. Only the table's key columns are read."""
     if not matching_paths(rows.sparkSession, path, "[^_.]*"):
         return rows
-    stored = read_back(rows.sparkSession, path, rows.select(*key).schema)
-    stored = stored.select(F.struct(*key).alias("_stored_key"))
-    return rows.join(stored, F.struct(*key) == F.col("_stored_key"), "anti")
+    return without_keys(rows, read_back(rows.sparkSession, path, rows.select(*key).schema), key)
 
 
 def insert_new(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
@@ -74,6 +81,19 @@ def insert_new(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
     return insert_into(not_yet_stored(rows, path, key), path)
 
 
+def batch_folder(path: str, batch_id: int) -> str:
+    """A batch's own part of a table that a stream appends to; a replayed batch replaces just that part."""
+    return f"{path}/batch={batch_id}"
+
+
+def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """All that has been written to the `batch_folder`s of a table."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if not matching_paths(spark, path, "batch=*"):
+        return empty_table(spark, schema)
+    return read_back(spark, path, schema).select(*schema.names)
+
+
 def by_event_date(events: DataFrame) -> DataFrame:
     """Add the partition column and cluster by it; a busy day is split over several tasks."""
     return events.withColumn(EVENT_DATE, F.to_date("event_time")).hint("rebalance", EVENT_DATE)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from lineloom.operators.ordered import latest
-from lineloom.sinks.files import empty_table, matching_paths
+from lineloom.sinks.files import empty_table, matching_paths, without_keys
 
 _DELETED = "_deleted"
 
@@ -38,17 +38,22 @@ class KeyedTable:
         rows = self._scan("all", [whole])
         if deltas:
             changes = self._scan("changes", deltas)
-            changed = changes.select(F.struct(*self.keys).alias("_changed_key"))
-            kept = rows.join(changed, F.struct(*self.keys) == F.col("_changed_key"), "anti")
+            kept = without_keys(rows, changes, self.keys)
             if len(deltas) > 1:
                 changes = latest(changes, self.keys, ["_commit"])
             rows = kept.unionByName(changes.where(F.col(_DELETED).isNull()))
         return rows.select(*self.schema.names)
 
     def last_commit(self) -> int | None:
+        """The number of the last complete commit, or None while the table has never been written."""
         whole, deltas = self._live_commits(None)
         return max(deltas, default=whole)
 
+    def superseded_folders(self) -> list[str]:
+        """The commits that neither a read nor a replay of the last commit needs, for the owner to clear."""
+        oldest_needed, _ = self._live_commits(self.last_commit())
+        return [self._folder(kind, number) for kind, number in self._commits() if number < (oldest_needed or 0)]
+
     def replace(self, rows: DataFrame, commit: int | None = None) -> None:
         """Make `rows` the table's content."""
         self._write(rows.select(*self.schema.names), "all", commit)
@@ -62,38 +67,28 @@ class KeyedTable:
         """
         rows = rows.select(*self.schema.names)
         whole, deltas = self._live_commits(commit)
-        if whole is None:
-            return self.replace(rows, commit)
         changes = rows
         if deleted is not None:
             gone = deleted.select(*self.keys, F.lit(True).alias(_DELETED))
             changes = rows.unionByName(gone, allowMissingColumns=True)
-        if len(deltas) < self.max_deltas:
-            return self._write(changes, "changes", commit)
-        changed = changes.select(F.struct(*self.keys).alias("_changed_key"))
-        kept = self.read(commit).join(changed, F.struct(*self.keys) == F.col("_changed_key"), "anti")
-        return self.replace(kept.unionByName(rows), commit)
+        if whole is None:
+            self.replace(rows, commit)
+        elif len(deltas) < self.max_deltas:
+            self._write(changes, "changes", commit)
+        else:
+            self.replace(without_keys(self.read(commit), changes, self.keys).unionByName(rows), commit)
 
     def upsert_batch(self, rows: DataFrame, batch_id: int) -> None:
         """`upsert` in the form that `foreachBatch` calls."""
         self.upsert(rows, commit=batch_id)
 
-    def merge(
-        self,
-        updates: DataFrame,
-        when_matched: Mapping[str, Column] | None = None,
-        when_new: Mapping[str, Column] | None = None,
-    ) -> None:
-        """Upsert `updates`, first setting columns by whether the table has the key already."""
-        when_matched, when_new = when_matched or {}, when_new or {}
+    def merge(self, updates: DataFrame, when_matched: Mapping[str, Column]) -> None:
+        """Upsert `updates`, first setting some columns in those whose key the table has already."""
         stored = self.read().select(F.struct(*self.keys).alias("_stored_key"))
         paired = updates.join(stored, F.struct(*self.keys) == F.col("_stored_key"), "left")
-        matched = F.col("_stored_key").isNotNull()
         assignments = {
-            name: F.when(matched, when_matched.get(name, F.col(name))).otherwise(
-                when_new.get(name, F.col(name))
-            )
-            for name in {**when_matched, **when_new}
+            name: F.when(F.isnotnull("_stored_key"), value).otherwise(F.col(name))
+            for name, value in when_matched.items()
         }
         self.upsert(paired.withColumns(assignments))
 
@@ -106,25 +101,28 @@ class KeyedTable:
         rows = self.read()
         self.upsert(rows.limit(0), deleted=rows.where(condition))
 
+    def _folder(self, kind: str, number: int) -> str:
+        return f"{self.path}/{kind}/_commit={number}"
+
+    def _commits(self) -> list[tuple[str, int]]:
+        """The kind and number of every complete commit."""
+        markers = matching_paths(self.spark, self.path, "{all,changes}/_commit=*/_SUCCESS")
+        found = [re.search(r"(\w+)/_commit=(\d+)/_SUCCESS$", marker) for marker in markers]
+        return [(match[1], int(match[2])) for match in found]
+
     def _live_commits(self, before: int | None) -> tuple[int | None, list[int]]:
         """The last commit that holds all rows, and the commits of changes after it."""
-        commits = {"all": [], "changes": []}
-        for marker in matching_paths(self.spark, self.path, "{all,changes}/_commit=*/_SUCCESS"):
-            kind, number = re.search(r"(\w+)/_commit=(\d+)/_SUCCESS$", marker).groups()
-            if before is None or int(number) < before:
-                commits[kind].append(int(number))
-        if not commits["all"]:
-            return None, []
-        whole = max(commits["all"])
-        return whole, [number for number in commits["changes"] if number > whole]
+        commits = [(kind, number) for kind, number in self._commits() if before is None or number < before]
+        whole = max((number for kind, number in commits if kind == "all"), default=None)
+        return whole, [number for _, number in commits if whole is not None and number > whole]
 
     def _scan(self, kind: str, commits: list[int]) -> DataFrame:
         schema = StructType([*self.schema, StructField(_DELETED, BooleanType())]).add("_commit", "long")
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{kind}")
-        return reader.parquet(*[f"{self.path}/{kind}/_commit={number}" for number in commits])
+        return reader.parquet(*[self._folder(kind, number) for number in commits])
 
     def _write(self, rows: DataFrame, kind: str, commit: int | None) -> None:
         if commit is None:
             last = self.last_commit()
             commit = 0 if last is None else last + 1
-        rows.write.mode("overwrite").parquet(f"{self.path}/{kind}/_commit={commit}")
+        rows.write.mode("overwrite").parquet(self._folder(kind, commit))

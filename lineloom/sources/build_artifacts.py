@@ -4,18 +4,25 @@ The three documents of an invocation lie in one row, so they are matched up by n
 row, without a shuffle, and then exploded into one row per node.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineloom.functions.columns import first_label, joined, named, record
+from lineloom.functions.columns import first_label, joined, named, record, with_computed
 from lineloom.functions.documents import Json, document, with_documents
 from lineloom.functions.naming import profile_namespace
 from lineloom.functions.times import iso_time
+from lineloom.session import configure
+from lineloom.sources.tables import in_layout
 
 # The oldest and the newest schema version of each document that this reader was written for.
 SUPPORTED_VERSIONS = {"manifest": (2, 4), "run_results": (2, 4), "catalog": (1, 1)}
 COMMANDS = ("run", "build", "test")
 
+# All that is kept of a profile, whose other keys hold credentials.
+PROFILE_KEYS = ("type", "account", "host", "port", "method")
+
 # What BigQuery, Snowflake and Redshift call a table's row count and size in the catalog.
 ROW_COUNT_STATS = ("num_rows", "row_count", "rows")
 SIZE_STATS = ("num_bytes", "bytes", "size")
@@ -46,9 +53,51 @@ INVOCATION_COLUMNS = (
 NODE = ("invocation_id", "unique_id")
 
 
+def read_target_folders(spark: SparkSession, path: str, project_name: str, profile: Mapping) -> DataFrame:
+    """One row of `build_artifacts` for each invocation whose documents lie in a folder below `path`."""
+    names = "{" + ",".join(SUPPORTED_VERSIONS) + "}.json"
+    files = configure(spark).read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter=names)
+    texts = {
+        f"{name}_json": F.max(F.when(F.col("_metadata.file_name") == f"{name}.json", F.col("value")))
+        for name in SUPPORTED_VERSIONS
+    }
+    folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
+    folders = files.groupBy(folder).agg(*named(modified_at=F.max("_metadata.file_modification_time"), **texts))
+
+    results = document("results")
+    finished_at = F.coalesce(results["metadata"]["generated_at"].time, "modified_at")
+    elapsed = F.make_dt_interval(secs=F.coalesce(results["elapsed_time"].number, F.lit(0)))
+    described = with_documents(folders, results="run_results_json").select(
+        *texts,
+        *named(
+            invocation_id=F.coalesce(results["metadata"]["invocation_id"].text, "folder"),
+            project_name=F.lit(project_name),
+            started_at=finished_at - elapsed,
+            finished_at=finished_at,
+            profile=record(**{key: F.lit(profile.get(key)) for key in PROFILE_KEYS}),
+        ),
+    )
+    return in_layout(described.dropDuplicates(["invocation_id"]), "build_artifacts")
+
+
 def invocations(artifacts: DataFrame) -> DataFrame:
     """Each invocation with its `status`, whether it is `accepted`, and if so its `nodes`."""
     parsed = with_documents(artifacts, **{name: f"{name}_json" for name in SUPPORTED_VERSIONS})
+    described = parsed.withColumns(
+        {
+            "adapter": F.lower("profile.type"),
+            "dataset_namespace": profile_namespace(F.col("profile")),
+            "command": document("run_results")["args"]["which"].text,
+            "tool_version": document("run_results")["metadata"]["dbt_version"].text,
+        }
+    )
+    accepted = F.col("status").isin("ok", "newer")
+    all_nodes = F.concat(_manifest_nodes(), _manifest_sources())
+    checked = with_computed(described.withColumn("status", _status()), nodes=F.when(accepted, all_nodes))
+    return checked.select(*INVOCATION_COLUMNS, "status", accepted.alias("accepted"), "nodes")
+
+
+def _status() -> Column:
     unreadable = too_old = too_new = F.lit(False)
     for name, (oldest, newest) in SUPPORTED_VERSIONS.items():
         needed = F.isnotnull("catalog_json") if name == "catalog" else F.lit(True)
@@ -57,64 +106,64 @@ def invocations(artifacts: DataFrame) -> DataFrame:
         unreadable |= needed & ~document(name).is_object
         too_old |= needed & (version.isNull() | (version < oldest))
         too_new |= version > newest
-    status = first_label(
-        [
-            ("unreadable", unreadable),
-            ("bad_version", too_old),
-            ("bad_profile", F.isnull("dataset_namespace")),
-            ("bad_command", F.isnull("command") | ~F.col("command").isin(*COMMANDS)),
-            ("newer", too_new),
-        ],
-        "ok",
-    )
-    context = dict(
-        adapter=F.lower("profile.type"),
-        dataset_namespace=profile_namespace(F.col("profile")),
-        command=document("run_results")["args"]["which"].text,
-        tool_version=document("run_results")["metadata"]["dbt_version"].text,
-    )
-    accepted = F.col("status").isin("ok", "newer")
-    all_nodes = F.concat(_section("nodes"), _section("sources"))
-    return (
-        parsed.withColumns(context)
-        .withColumn("status", status)
-        .select(*INVOCATION_COLUMNS, "status", *named(accepted=accepted, nodes=F.when(accepted, all_nodes)))
-    )
+    cases = [
+        ("unreadable", unreadable),
+        ("bad_version", too_old),
+        ("bad_profile", F.isnull("dataset_namespace")),
+        ("bad_command", F.isnull("command") | ~F.col("command").isin(*COMMANDS)),
+        ("newer", too_new),
+    ]
+    return first_label(cases, "ok")
 
 
-def _section(section: str) -> Column:
-    """What the documents say about each id among the manifest's `nodes` or `sources`."""
+def _by_id(place: Json, schema: str) -> Column:
+    return F.coalesce(place.read(schema), F.create_map().cast(schema))
 
-    def read(place: Json, schema: str) -> Column:
-        empty = F.array() if schema.startswith("array") else F.create_map()
-        return F.coalesce(place.read(schema), empty.cast(schema))
 
-    described = F.map_zip_with(
-        read(document("manifest")[section], MANIFEST_NODES),
-        read(document("catalog")[section], CATALOG_NODES),
+def _descriptions(section: str) -> Column:
+    """By id, the `node` in a section of the manifest and its entry in the `catalog`."""
+    return F.map_zip_with(
+        _by_id(document("manifest")[section], MANIFEST_NODES),
+        _by_id(document("catalog")[section], CATALOG_NODES),
         lambda _, node, entry: record(node=node, catalog=entry),
     )
-    # Sources are never executed. Reversing the results lets the first of a repeated id win.
-    source = F.lit(None).cast("variant") if section == "sources" else None
-    results = read(document("run_results" if source is None else source)["results"], RESULTS)
+
+
+def _node(unique_id: Column, is_source: bool, described: Column, result: Column, parents: Column) -> Column:
+    return record(
+        unique_id=unique_id,
+        is_source=F.lit(is_source),
+        node=described["node"],
+        catalog=described["catalog"],
+        result=result,
+        parents=parents,
+    )
+
+
+def _manifest_nodes() -> Column:
+    """Every id that the manifest's nodes, the catalog's nodes, the results or the parent map hold."""
+    results = F.coalesce(document("run_results")["results"].read(RESULTS), F.array().cast(RESULTS))
+    # Of a repeated key a map keeps the last, so reversing lets the first result of an id win.
     results = F.reverse(F.filter(results, lambda result: result["unique_id"].isNotNull()))
-    executed = F.map_zip_with(
+    runs = F.map_zip_with(
         F.map_from_entries(F.transform(results, lambda result: F.struct(result["unique_id"], result))),
-        read(document("manifest" if source is None else source)["parent_map"], PARENT_MAP),
+        _by_id(document("manifest")["parent_map"], PARENT_MAP),
         lambda _, result, parents: record(result=result, parents=parents),
     )
 
-    def combined(unique_id: Column, known: Column, run: Column) -> Column:
-        return record(
-            unique_id=unique_id,
-            is_source=F.lit(section == "sources"),
-            node=known["node"],
-            catalog=known["catalog"],
-            result=run["result"],
-            parents=run["parents"],
-        )
+    def combined(unique_id: Column, described: Column, run: Column) -> Column:
+        return _node(unique_id, False, described, run["result"], run["parents"])
+
+    return F.map_values(F.map_zip_with(_descriptions("nodes"), runs, combined))
+
 
-    return F.map_values(F.map_zip_with(described, executed, combined))
+def _manifest_sources() -> Column:
+    """The sources, which are never executed and have no parents."""
+
+    def source(unique_id: Column, described: Column) -> Column:
+        return _node(unique_id, True, described, F.lit(None), F.lit(None))
+
+    return F.map_values(F.transform_values(_descriptions("sources"), source))
 
 
 def nodes(checked: DataFrame) -> DataFrame:
@@ -149,29 +198,35 @@ def execution_time(moment: str) -> Column:
 
 def fields() -> Column:
     """A node's (name, type, description) columns: the catalog's if it lists the node."""
+    in_catalog = F.isnotnull("catalog")
+
+    def listed(side: str) -> Column:
+        # Wrapped, a column that is listed without details differs from one that is not listed.
+        return F.transform_values(F.coalesce(f"{side}.columns", F.create_map()), lambda _, it: record(column=it))
 
     def field(name: Column, found: Column, declared: Column) -> Column:
-        in_catalog = F.isnotnull("catalog")
-        kind = F.when(in_catalog, found["type"]).otherwise(declared["data_type"])
-        described = record(name=name, type=kind, description=declared["description"])
+        kind = F.when(in_catalog, found["column"]["type"]).otherwise(declared["column"]["data_type"])
+        described = record(name=name, type=kind, description=declared["column"]["description"])
         exists = F.when(in_catalog, found.isNotNull()).otherwise(declared.isNotNull())
-        return F.when(exists, record(index=found["index"], field=described))
+        return F.when(exists, record(index=found["column"]["index"], field=described))
 
-    found, declared = (F.coalesce(f"{side}.columns", F.create_map()) for side in ("catalog", "node"))
-    return F.sort_array(F.array_compact(F.map_values(F.map_zip_with(found, declared, field))))["field"]
+    by_name = F.map_zip_with(listed("catalog"), listed("node"), field)
+    return F.sort_array(F.array_compact(F.map_values(by_name)))["field"]
 
 
 def output_statistics() -> dict[str, Column]:
     """A node's `row_count` and `size_bytes` from the catalog, where zero means not known."""
 
-    def first_known(names: tuple[str, ...]) -> Column:
-        values = [Json(F.col("catalog.stats")[name]["value"]) for name in names]
-        return F.coalesce(
-            *[F.when(it.number != 0, F.coalesce(it.whole, it.number.try_cast("bigint"))) for it in values]
-        )
+    def known(name: str) -> Column:
+        # Only a JSON number reads as a decimal, which holds all 64 bits of a count exactly.
+        number = F.to_json(F.col("catalog.stats")[name]["value"]).try_cast("decimal(38,18)")
+        return F.nullif(number, F.lit(0)).try_cast("bigint")
 
     unit = F.when(F.col("adapter") == "redshift", REDSHIFT_BLOCK_BYTES).otherwise(1)
-    return dict(row_count=first_known(ROW_COUNT_STATS), size_bytes=F.try_multiply(first_known(SIZE_STATS), unit))
+    return {
+        "row_count": F.coalesce(*map(known, ROW_COUNT_STATS)),
+        "size_bytes": F.try_multiply(F.coalesce(*map(known, SIZE_STATS)), unit),
+    }
 
 
 def dataset_fields(all_nodes: DataFrame) -> DataFrame:

@@ -4,7 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineloom.functions import facets
-from lineloom.functions.columns import count_of, first_label, joined, named, non_empty, present, record
+from lineloom.functions.columns import (
+    count_of,
+    first_label,
+    joined,
+    named,
+    non_empty,
+    present,
+    record,
+    translate,
+    union_all,
+)
 from lineloom.functions.ids import stable_uuid
 from lineloom.sources import build_artifacts as artifacts
 from lineloom.sources.build_artifacts import NODE
@@ -70,6 +80,7 @@ def malformed_parents(checked: DataFrame) -> DataFrame:
 
 
 def rejected_invocations(checked: DataFrame) -> DataFrame:
+    """The `invocations` that were not accepted, with the `reason`."""
     return checked.where(~F.col("accepted")).select("invocation_id", F.col("status").alias("reason"))
 
 
@@ -131,7 +142,7 @@ def model_events(all_nodes: DataFrame) -> DataFrame:
     gathered_inputs, _ = facets.gather_datasets(F.lit("input"), entry("input_name", "fields"))
     inputs = model_edges(all_nodes).groupBy(*NODE).agg(gathered_inputs)
     statistics = facets.output_statistics(*artifacts.output_statistics().values())
-    end_type = F.when(F.col("result.status") == "success", MODEL_ENDS["success"]).otherwise(MODEL_ENDS["error"])
+    end_type = translate("result.status", MODEL_ENDS)
     runs = executed_models(all_nodes).select(
         *NODE,
         "dataset_namespace",
@@ -229,12 +240,12 @@ def assertion_events(tested: DataFrame) -> DataFrame:
 def all_events(checked: DataFrame) -> DataFrame:
     """The enclosing, model and test events of staged `invocations`, with their `run_kind`."""
     all_nodes = artifacts.nodes(checked)
-    enclosing, models, tests = (
+    by_kind = {
+        "invocation": wrapper_events(checked),
+        "model": model_events(all_nodes),
+        "test": assertion_events(assertions(all_nodes)),
+    }
+    return union_all(
         events.select(F.lit(kind).alias("run_kind"), "invocation_id", *facets.EVENT_COLUMNS)
-        for kind, events in (
-            ("invocation", wrapper_events(checked)),
-            ("model", model_events(all_nodes)),
-            ("test", assertion_events(assertions(all_nodes))),
-        )
+        for kind, events in by_kind.items()
     )
-    return enclosing.unionByName(models).unionByName(tests)

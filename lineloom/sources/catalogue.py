@@ -9,11 +9,12 @@ TABLE = ("data_source", "table_catalog", "table_schema", "table_name")
 
 
 def table_fields(db_columns: DataFrame) -> DataFrame:
-    """One row per table, with its `fields` as (name, type) in the order of their positions.
+    """One row per table, with its `field_count` and its `fields` as (name, type) in their order.
 
-    Repeated crawls are reduced first, so a group holds no more than a table has columns.
+    Repeated crawls are reduced first, so a group holds no more than a table has columns. For a
+    caller that does not use `fields`, the optimizer leaves out gathering them.
     """
     field = record(position="ordinal_position", field=record(name="column_name", type="udt_name"))
     in_order = F.sort_array(F.collect_list(field))["field"]
     columns = db_columns.select(*TABLE, "column_name", "ordinal_position", "udt_name").distinct()
-    return columns.groupBy(*TABLE).agg(in_order.alias("fields"))
+    return columns.groupBy(*TABLE).agg(F.count("*").cast("int").alias("field_count"), in_order.alias("fields"))

@@ -4,9 +4,9 @@ An extractor is a function from the task instances of its operator classes to th
 row per `instance_id` with the four columns of `facets.event_metadata`.
 """
 
+import pkgutil
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +21,11 @@ from lineloom.functions.columns import (
     present,
     record,
     translate,
+    union_all,
 )
 from lineloom.functions.naming import location_dataset, name_part
+from lineloom.functions.sql_text import sql_tables
+from lineloom.operators.skew import look_up
 from lineloom.session import stage
 from lineloom.sources import query_history, warehouse
 from lineloom.sources.catalogue import TABLE, table_fields
@@ -69,24 +72,19 @@ def sql_lineage(tasks: DataFrame, db_columns: DataFrame) -> DataFrame:
         table_schema=as_stored(name_part("table_name", 2)),
         table_name=as_stored(name_part("table_name", 1)),
     )
-    fields = F.when(F.col("role") == "output", F.col("fields"))
-    return (
-        query_history.table_mentions(tasks, *own, "is_snowflake", "database")
-        .select(*own, "role", *table)
-        .distinct()
-        .join(stage(table_fields(db_columns)), list(TABLE))
-        .select(
-            "instance_id",
-            "role",
-            *named(
-                dataset_namespace="data_source",
-                dataset_name=joined(".", *TABLE[1:]),
-                field_count=count_of(fields),
-                external_query_id="external_query_id",
-                source_uri=joined("/", "data_source", "table_catalog"),
-                fields=fields,
-            ),
-        )
+    is_output = F.col("role") == "output"
+    mentions = query_history.table_mentions(tasks, *own, "is_snowflake", "database").select(*own, "role", *table)
+    return look_up(mentions.distinct(), table_fields(db_columns), TABLE).select(
+        "instance_id",
+        "role",
+        *named(
+            dataset_namespace="data_source",
+            dataset_name=joined(".", *TABLE[1:]),
+            field_count=F.when(is_output, F.col("field_count")).otherwise(0),
+            external_query_id="external_query_id",
+            source_uri=joined("/", "data_source", "table_catalog"),
+            fields=F.when(is_output, F.col("fields")),
+        ),
     )
 
 
@@ -108,36 +106,38 @@ def sql_metadata(tasks: DataFrame, lineage: DataFrame) -> DataFrame:
     return tasks.join(datasets, "instance_id", "left").select("instance_id", *metadata)
 
 
+def warehouse_job_ids(instances: DataFrame) -> DataFrame:
+    """The warehouse tasks with their SQL and the `job_id` that each recorded, if any."""
+    tasks = instances.where(F.col("operator_class").isin(*WAREHOUSE_OPERATORS))
+    return tasks.select("instance_id", "sql_text", *named(job_name=job_name(), job_id=F.get("query_ids", 0)))
+
+
 def warehouse_tasks(instances: DataFrame, jobs: DataFrame) -> DataFrame:
     """The warehouse tasks, each with the `outcome` and figures of its job in `latest_jobs`."""
     outcome = F.when(F.isnull("job_id"), "no_job_id").otherwise(F.coalesce("job_class", F.lit("not_found")))
-    return (
-        instances.where(F.col("operator_class").isin(*WAREHOUSE_OPERATORS))
-        .select("instance_id", "sql_text", *named(job_name=job_name(), job_id=F.get("query_ids", 0)))
-        .join(jobs.drop("sql_text"), "job_id", "left")
-        .withColumns(
-            dict(
-                outcome=outcome,
-                input_count=count_of(F.when(warehouse.is_finished(), F.col("inputs"))),
-                output_name=F.when(warehouse.is_finished(), F.col("output.dataset_name")),
-            )
-        )
-        .drop("inputs", "output")
-    )
+    found = {
+        "outcome": outcome,
+        "input_count": count_of(F.when(warehouse.is_finished(), F.col("inputs"))),
+        "output_name": F.when(warehouse.is_finished(), F.col("output.dataset_name")),
+    }
+    tasks = look_up(warehouse_job_ids(instances), jobs.drop("sql_text"), ["job_id"], "left")
+    return tasks.withColumns(found).drop("inputs", "output")
 
 
 def warehouse_metadata(instances: DataFrame, jobs: DataFrame, db_columns: DataFrame) -> DataFrame:
     """The metadata of warehouse tasks; those without a usable job document get an error facet."""
     unusable = ~F.col("outcome").isin(*warehouse.FINISHED_CLASSES)
-    error = record(clientError=F.concat(F.lit("no usable job document: "), "outcome"))
+    error = record(
+        clientError=F.concat(F.lit("no usable job document: "), "outcome"), parserError=sql_tables("sql_text")["error"]
+    )
     metadata = facets.event_metadata(
         run_facets=facets.facet_map({**warehouse.job_run_facets(), "bigQuery_error": F.when(unusable, error)}),
         job_facets=facets.facet_map({"sql": facets.sql("sql_text")}),
         inputs="inputs",
         outputs="outputs",
     )
-    datasets = warehouse.job_datasets(jobs, db_columns)
-    return warehouse_tasks(instances, jobs).join(datasets, "job_id", "left").select("instance_id", *metadata)
+    tasks = look_up(warehouse_tasks(instances, jobs), warehouse.job_datasets(jobs, db_columns), ["job_id"], "left")
+    return tasks.select("instance_id", *metadata)
 
 
 def _code_facets(withhold_code: bool) -> Column:
@@ -172,6 +172,11 @@ def locations_in_code(instances: DataFrame) -> DataFrame:
     return instances.select("instance_id", *metadata)
 
 
+def extractors_from_config(config: Mapping[str, str]) -> dict[str, Extractor]:
+    """Load extractors named as `{operator class: "package.module:function"}`."""
+    return {operator: pkgutil.resolve_name(function) for operator, function in config.items()}
+
+
 @dataclass(frozen=True)
 class Extractors:
     """The built-in extractors, and the `custom` ones that replace them by operator class."""
@@ -192,6 +197,7 @@ class Extractors:
         )
 
     def lacks_lineage(self) -> Column:
+        """Whether the datasets of an instance stay unknown."""
         return self.kind().isin("code_only", "none")
 
     def coverage(self, instances: DataFrame) -> DataFrame:
@@ -208,13 +214,14 @@ class Extractors:
         )
 
     def without_lineage(self, instances: DataFrame) -> DataFrame:
+        """The metadata of the instances whose datasets stay unknown."""
         return unknown_metadata(instances.where(self.lacks_lineage()), self.withhold_code)
 
     def custom_metadata(self, instances: DataFrame) -> DataFrame:
         """The metadata that the custom extractors find."""
         nothing = instances.limit(0).select("instance_id", *facets.event_metadata())
         found = [extract(instances.where(F.col("operator_class") == name)) for name, extract in self.custom.items()]
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found, nothing)
+        return union_all([nothing, *found])
 
     def metadata(self, instances: DataFrame, jobs: DataFrame, db_columns: DataFrame) -> DataFrame:
         """The metadata of all instances, given the warehouse's `latest_jobs` and the catalogue."""

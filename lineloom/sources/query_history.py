@@ -7,6 +7,8 @@ from lineloom.functions.columns import named, record, with_computed
 from lineloom.functions.naming import name_part
 from lineloom.functions.sql_text import sql_tables
 from lineloom.operators.events import ROLES
+from lineloom.operators.lineage import flows
+from lineloom.operators.skew import look_up
 from lineloom.session import stage
 
 
@@ -29,6 +31,20 @@ def unreadable(parsed: DataFrame, *columns: str) -> DataFrame:
     return failed.dropna(subset="reason")
 
 
+def table_flows(query_log: DataFrame) -> DataFrame:
+    """Per database, which table feeds which: in how many queries, by how many users, and when last."""
+    query = ("query_id", "user_name", "executed_at")
+    # Most queries only read, and a text without the word INTO need not be taken apart to know that.
+    candidates = query_log.where(F.col("sql_text").rlike("(?i)into"))
+    mentions = table_mentions(with_tables(candidates, F.col("default_schema")), *query, "data_source")
+    touched = mentions.select("role", *named(query=F.struct(*query), namespace="data_source", name="table_name"))
+    edge = named(data_source="source_namespace", source_table="source_name", target_table="target_name")
+    figures = named(
+        queries=F.count("*"), users=F.count_distinct("query.user_name"), last_seen=F.max("query.executed_at")
+    )
+    return flows(stage(touched.distinct()), ["query"]).groupBy(*edge).agg(*figures)
+
+
 def usage(query_log: DataFrame) -> DataFrame:
     """Per table: the queries that read and wrote it, its users, and its rank by reads."""
     parsed = with_tables(query_log, F.col("default_schema"))
@@ -49,6 +65,6 @@ def usage(query_log: DataFrame) -> DataFrame:
         schema_name=name_part("table_name", 2),
         bare_name=name_part("table_name", 1),
     )
-    return tables.join(ranks, ["data_source", "reads"]).select(
+    return look_up(tables, ranks, ["data_source", "reads"]).select(
         "data_source", "table_name", *parts, *figures, "read_rank"
     )

@@ -1,6 +1,7 @@
 """Declared layouts of the metadata tables, and their batch and streaming readers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lineloom.functions.columns import quoted
 from lineloom.functions.facets import FACETS, INPUTS, OUTPUTS
@@ -67,9 +68,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows.withColumns({column: quoted(column).cast("timestamp") for column in zoneless})
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, max_files: int | None = None
-) -> DataFrame:
+def in_layout(rows: DataFrame, name: str) -> DataFrame:
+    """Give `rows` the columns and types of a declared table; the columns that they lack are null."""
+    layout, given = StructType.fromDDL(SCHEMAS[name]), set(rows.columns)
+    values = [F.col(column) if column in given else F.lit(None) for column in layout.names]
+    return rows.select(*[value.cast(field.dataType).alias(field.name) for value, field in zip(values, layout)])
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read a metadata table as a stream of its files, at most `max_files` in a batch."""
     reader = configure(spark).readStream.schema(SCHEMAS[name])
     if max_files:
@@ -79,9 +85,11 @@ def stream_table(
 
 
 def spread(rows: DataFrame, *row_id: str) -> DataFrame:
-    """Deal a scan with fewer splits than cores over all cores, ahead of heavy per-row work.
+    """Deal a scan of a few small files over all cores, ahead of heavy per-row work.
 
-    A large table already has enough splits and is returned as it is, without a shuffle.
+    Such a file is often a single row group, which one task reads however it is split. A table of
+    many files or many splits is returned as it is, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *row_id)
+    is_parallel = rows.rdd.getNumPartitions() > cores or len(rows.inputFiles()) >= cores / 2
+    return rows if is_parallel else rows.repartition(cores, *row_id)

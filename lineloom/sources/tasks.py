@@ -7,6 +7,7 @@ from lineloom.functions import facets, uris
 from lineloom.functions.columns import joined, named, non_empty, present, record, translate
 from lineloom.functions.documents import json_of
 from lineloom.functions.ids import stable_uuid
+from lineloom.operators.skew import look_up
 
 DEFAULT_NAMESPACE = "default"
 
@@ -90,9 +91,7 @@ def registered_runs(events: DataFrame) -> DataFrame:
     )
 
 
-def end_events(
-    instances: DataFrame, registered: DataFrame, namespace: str = DEFAULT_NAMESPACE
-) -> DataFrame:
+def end_events(instances: DataFrame, registered: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """The end event of each finished instance, and a START for those not in `registered_runs`."""
     start = F.coalesce("start_date", "end_date")
     end_type = F.when(F.col("state").isin(*COMPLETED_STATES), "COMPLETE").otherwise("FAIL")
@@ -106,9 +105,9 @@ def end_events(
         run_facets=F.when(is_start, _start_facets(start, "end_date")),
         job_facets=F.when(is_start, _location_facets()),
     )
+    finished = _identified(instances.dropna(subset="end_date"), namespace)
     return (
-        _identified(instances.dropna(subset="end_date"), namespace)
-        .join(registered, ["job_name", "parent_run_id"], "left")
+        look_up(finished, registered, ["job_name", "parent_run_id"], "left")
         .withColumn("run_id", F.coalesce("registered_run_id", "run_id"))
         .select("*", F.inline(moments))
         .select(

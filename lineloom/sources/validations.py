@@ -138,6 +138,23 @@ def assertions() -> Column:
     )
 
 
+def assertion_rows(validations: DataFrame) -> DataFrame:
+    """One row per element of `with_results`, with the number that it observed or found unexpected."""
+    config, result = F.col("outcome.expectation_config"), Json("outcome.result")
+    return validations.select("*", F.posexplode("results").alias("position", "outcome")).select(
+        "validation_id",
+        "position",
+        "validated_at",
+        "suite_name",
+        *named(
+            assertion=config["expectation_type"],
+            column_name=config["kwargs"]["column"],
+            success=Json("outcome.success").flag,
+            observed=F.coalesce(result["observed_value"].number, result["unexpected_count"].number),
+        ),
+    )
+
+
 def dataset_outcomes(validations: DataFrame) -> DataFrame:
     """Per validation and checked dataset, how many assertions there were and how many failed."""
     failed = let(assertions(), lambda listed: count_of(F.filter(listed, lambda it: ~it["success"])))

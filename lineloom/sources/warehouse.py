@@ -9,6 +9,7 @@ from lineloom.functions.documents import Json, json_of
 from lineloom.functions.ids import stable_uuid
 from lineloom.functions.times import event_time
 from lineloom.operators.ordered import latest
+from lineloom.operators.skew import look_up
 from lineloom.sources.catalogue import TABLE, table_fields
 
 NAMESPACE = "bigquery"
@@ -28,10 +29,13 @@ JOB_SCHEMA = f"""struct<
         referencedTables:array<{_TABLE}>,
         queryPlan:array<struct<recordsWritten:string,shuffleOutputBytes:string>>>>>"""
 
+# Sets of columns to ask `latest_jobs` for.
 FIGURES = ("billed_bytes", "row_count", "size_bytes")
+LINEAGE = (*FIGURES, "inputs", "output")
 
 
 def is_finished() -> Column:
+    """Whether a row of `latest_jobs` is a job that ended and left a usable document."""
     return F.col("job_class").isin(*FINISHED_CLASSES)
 
 
@@ -85,40 +89,50 @@ def _table(table: Column) -> Column:
     return F.when(name.isNotNull(), record(dataset_name=name, **dict(zip(TABLE[1:], parts))))
 
 
-def lineage(jobs: DataFrame, db_columns: DataFrame) -> DataFrame:
-    """The datasets of the finished `latest_jobs`, with `fields` where the catalogue has them."""
+def mentions(jobs: DataFrame) -> DataFrame:
+    """One row per finished job of `latest_jobs`, `role` and table. Outputs carry the job's figures."""
     roles = F.array(
         record(role=F.lit("input"), tables="inputs"),
         record(role=F.lit("output"), tables=present(F.col("output"))),
     )
-    catalogued = table_fields(db_columns.where(F.col("data_source") == NAMESPACE))
-    is_output = F.col("role") == "output"
+    figures = [F.when(F.col("role") == "output", F.col(name)).alias(name) for name in ("row_count", "size_bytes")]
     return (
         jobs.where(is_finished())
         .select("job_id", "row_count", "size_bytes", F.inline(roles))
-        .select("job_id", "row_count", "size_bytes", "role", F.inline("tables"))
-        .join(catalogued, list(TABLE[1:]), "left")
-        .select(
-            "job_id",
-            "role",
-            F.lit(NAMESPACE).alias("dataset_namespace"),
-            "dataset_name",
-            F.array_size("fields").alias("field_count"),
-            *[F.when(is_output, F.col(name)).alias(name) for name in ("row_count", "size_bytes")],
-            "fields",
-        )
+        .select("job_id", "role", F.lit(NAMESPACE).alias("dataset_namespace"), F.inline("tables"), *figures)
     )
 
 
+def _with_fields(tables: DataFrame, db_columns: DataFrame) -> DataFrame:
+    """Add `fields` and `field_count`, which are null for a table that the catalogue lacks."""
+    catalogued = table_fields(db_columns.where(F.col("data_source") == NAMESPACE)).drop("data_source")
+    return look_up(tables, catalogued, TABLE[1:], "left")
+
+
+def lineage(jobs: DataFrame, db_columns: DataFrame) -> DataFrame:
+    """The `mentions` with each table's number of columns."""
+    return _with_fields(mentions(jobs), db_columns).select(
+        "job_id", "role", "dataset_namespace", "dataset_name", "field_count", "row_count", "size_bytes"
+    )
+
+
+def described_tables(jobs: DataFrame, db_columns: DataFrame) -> DataFrame:
+    """Each mentioned table once, with its ordered `fields` and what the jobs wrote to it in all."""
+    identity = ("dataset_namespace", "dataset_name")
+    written = {"rows_written": F.try_sum("row_count"), "bytes_written": F.try_sum("size_bytes")}
+    tables = mentions(jobs).groupBy(*identity, *TABLE[1:]).agg(*named(**written))
+    return _with_fields(tables, db_columns).select(*identity, "fields", *written)
+
+
 def job_datasets(jobs: DataFrame, db_columns: DataFrame) -> DataFrame:
-    """Per `job_id`, its `lineage` as the `inputs` and `outputs` of an event."""
+    """Per `job_id`, its `mentions` as the `inputs` and `outputs` of an event."""
     entry = facets.dataset_entry(
         "dataset_namespace",
         "dataset_name",
         {"dataSource": facets.data_source("dataset_namespace"), "schema": facets.schema("fields")},
         {"outputStatistics": facets.output_statistics("row_count", "size_bytes")},
     )
-    return lineage(jobs, db_columns).groupBy("job_id").agg(*facets.gather_datasets("role", entry))
+    return _with_fields(mentions(jobs), db_columns).groupBy("job_id").agg(*facets.gather_datasets("role", entry))
 
 
 def job_run_facets() -> dict[str, Column]:

@@ -1,74 +1,18 @@
 """Streams of raw payloads: loading them into the event table, and forwarding them unchanged."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
-from functools import partial, reduce
-from typing import Protocol
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineloom.functions.columns import named
+from lineloom.functions.columns import named, union_all
 from lineloom.plans.event_log import store_payloads
 from lineloom.session import output_folder, run_together
-from lineloom.sinks.files import replace_table
+from lineloom.sinks.delivery import FolderSink, Sink
+from lineloom.sinks.files import batch_folder, read_batches
 from lineloom.sources.tables import SCHEMAS, spread, stream_table
-from lineloom.streaming.runner import batch_folder, read_batches, run_stream
-
-RECORD_SCHEMA = "inbox_id bigint, record_key string, payload string"
-
-
-class Sink(Protocol):
-    """A destination for records of `RECORD_SCHEMA`."""
-
-    def write(self, records: DataFrame, batch_id: int) -> None:
-        """Deliver a batch. After a stop, the last batch is offered again under the same id."""
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All records delivered so far, each once."""
-
-
-@dataclass(frozen=True)
-class FolderSink:
-    """Keeps records as Parquet files, exactly once."""
-
-    path: str
-
-    def write(self, records: DataFrame, batch_id: int) -> None:
-        replace_table(records, batch_folder(self.path, batch_id))
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return read_batches(spark, self.path, RECORD_SCHEMA)
-
-
-@dataclass(frozen=True)
-class KafkaSink:
-    """Publishes records at least once, with their inbox id as a header. Needs Spark's Kafka package."""
-
-    servers: str
-    topic: str
-
-    def write(self, records: DataFrame, batch_id: int) -> None:
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.topic}
-        self.as_messages(records).write.format("kafka").options(**options).save()
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic, "includeHeaders": True}
-        return self.as_records(spark.read.format("kafka").options(**options).load())
-
-    @staticmethod
-    def as_messages(records: DataFrame) -> DataFrame:
-        header = F.struct(*named(key=F.lit("inbox_id"), value=F.col("inbox_id").cast("string").cast("binary")))
-        return records.select(*named(key="record_key", value="payload", headers=F.array(header)))
-
-    @staticmethod
-    def as_records(messages: DataFrame) -> DataFrame:
-        columns = named(
-            inbox_id=F.map_from_entries("headers")["inbox_id"].cast("string").cast("bigint"),
-            record_key=F.col("key").cast("string"),
-            payload=F.col("value").cast("string"),
-        )
-        return messages.select(*columns).dropDuplicates(["inbox_id"])
+from lineloom.streaming.runner import run_stream
 
 
 def fan_out(payloads: DataFrame, sinks: Mapping[str, Sink], checkpoint: str, every: str | None = None) -> None:
@@ -97,8 +41,7 @@ def stream_fan_out_events(
     folder = output_folder(spark, output_dir)
     sinks = sinks or {name: FolderSink(f"{folder}/{name}") for name in ("archive", "topic")}
     fan_out(stream_table(spark, data_dir, "event_inbox", max_files), sinks, f"{folder}/checkpoints/fan_out", every)
-    delivered = [sink.read(spark).select(F.lit(name).alias("sink"), "*") for name, sink in sinks.items()]
-    return reduce(DataFrame.unionByName, delivered)
+    return union_all(sink.read(spark).select(F.lit(name).alias("sink"), "*") for name, sink in sinks.items())
 
 
 def ingest(payloads: DataFrame, folder: str, every: str | None = None) -> None:

@@ -8,10 +8,10 @@ from lineloom.functions.columns import named
 from lineloom.functions.facets import END_TYPES_BY_SEVERITY
 from lineloom.operators.runs import STATE_COLUMNS, first_time_of, run_states
 from lineloom.session import output_folder, run_together, stage
-from lineloom.sinks.files import replace_table
+from lineloom.sinks.files import batch_folder, read_batches, replace_table
 from lineloom.sinks.keyed_table import KeyedTable
 from lineloom.sources.tables import stream_table
-from lineloom.streaming.runner import batch_folder, read_batches, run_stream
+from lineloom.streaming.runner import run_stream
 
 # The repeats of one start or end are first thinned out in this many separate groups.
 REPEAT_GROUPS = 64
@@ -85,6 +85,7 @@ class TimeoutMonitor:
 
     @staticmethod
     def run_times(events: DataFrame) -> DataFrame:
+        """Per run its first start, its first end and its last event time."""
         return events.groupBy("run_id").agg(
             *named(
                 started_at=first_time_of("START"),

@@ -2,10 +2,9 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
-from lineloom.sinks.files import empty_table, matching_paths, read_back
+from lineloom.session import set_unless_given
 
 # Events count however late they come, so no watermark ever clears state. RocksDB keeps it on disk
 # rather than on the heap, and uploads only each batch's changes.
@@ -24,23 +23,7 @@ def run_stream(
 
     After a stop, the last batch comes again under the same id, so `on_batch` must be idempotent.
     """
-    settings = stream.sparkSession.conf
-    for key, value in STATE_SETTINGS.items():
-        if settings.get(key, None) is None:
-            settings.set(key, value)
+    set_unless_given(stream.sparkSession, STATE_SETTINGS)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
     writer.option("checkpointLocation", checkpoint).start().awaitTermination()
-
-
-def batch_folder(path: str, batch_id: int) -> str:
-    """A batch's own part of an append-only table; a replayed batch replaces just that part."""
-    return f"{path}/batch={batch_id}"
-
-
-def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """All that has been written to the `batch_folder`s of a table."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    if not matching_paths(spark, path, "batch=*"):
-        return empty_table(spark, schema)
-    return read_back(spark, path, schema).select(*schema.names)

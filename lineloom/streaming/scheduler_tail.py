@@ -1,17 +1,18 @@
 """Tailing an orchestrator's log with a saved cursor."""
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lineloom.session import output_folder, run_together, stage
-from lineloom.sinks.files import replace_table
+from lineloom.sinks.files import batch_folder, replace_table
 from lineloom.sinks.keyed_table import KeyedTable
 from lineloom.sources import scheduler
 from lineloom.sources.tables import SCHEMAS, stream_table
-from lineloom.streaming.runner import batch_folder, run_stream
+from lineloom.streaming.runner import run_stream
 
 DEFAULT_PAGE_RECORDS = 100_000_000
 
@@ -70,12 +71,13 @@ class LogTail:
         attempts = stage(scheduler.with_attempts(records))
         position = self.position()
         new = attempts if position is None else attempts.where(F.col("storage_id") > position)
+        events_path, bad_path = (batch_folder(f"{self.folder}/tailed_{it}", page) for it in ("events", "bad_records"))
         run_together(
             spark,
             [
-                lambda: replace_table(scheduler.as_events(new), batch_folder(f"{self.folder}/tailed_events", page)),
-                lambda: replace_table(scheduler.bad_records(log), batch_folder(f"{self.folder}/tailed_bad_records", page)),
-                lambda: self.unfinished.replace(scheduler.unfinished_records(attempts), page),
+                partial(replace_table, scheduler.as_events(new), events_path),
+                partial(replace_table, scheduler.bad_records(log), bad_path),
+                partial(self.unfinished.replace, scheduler.unfinished_records(attempts), page),
             ],
         )
         saved = F.lit(page_end).cast("bigint").alias("storage_id")

@@ -1,5 +1,6 @@
 """Row-by-row Python for the jobs whose results SQL cannot state. Each gives the expected rows."""
 
+import itertools
 import json
 import re
 from collections import Counter, defaultdict
@@ -89,6 +90,18 @@ def query_log_lineage(data: Data):
         yield from ((query_id, *pair) for pair in ({("error", "")} if found is None else found))
 
 
+def query_table_flows(data: Data):
+    edges = defaultdict(list)
+    for query in data.by("query_log", "query_id").values():
+        found = tables_in(query["sql_text"], query["default_schema"]) or ()
+        for (first_role, source), (second_role, target) in itertools.product(found, found):
+            if (first_role, second_role) == ("input", "output"):
+                edges[query["data_source"], source, target].append(query)
+    for edge, queries in edges.items():
+        users = {query["user_name"] for query in queries} - {None}
+        yield *edge, len(queries), len(users), max(query["executed_at"] for query in queries)
+
+
 def table_usage(data: Data):
     queries, uses = data.by("query_log", "query_id"), defaultdict(list)
     for query_id, role, name in query_log_lineage(data):

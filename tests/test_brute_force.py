@@ -57,7 +57,11 @@ def test_export_holds_every_event_in_canonical_form(spark, data_dir):
                 "eventType": row["event_type"],
                 "eventTime": f"{row['event_time']:%Y-%m-%dT%H:%M:%S.%fZ}",
                 "run": {"runId": row["run_id"], "facets": embedded(row["run_facets"])},
-                "job": {"namespace": row["job_namespace"], "name": row["job_name"], "facets": embedded(row["job_facets"])},
+                "job": {
+                    "namespace": row["job_namespace"],
+                    "name": row["job_name"],
+                    "facets": embedded(row["job_facets"]),
+                },
                 "inputs": entries(row, "input"),
                 "outputs": entries(row, "output"),
                 "producer": row["producer"],
@@ -139,10 +143,8 @@ def test_source_activity_keeps_its_error_bounds(spark, data_dir):
 
 
 def test_duration_model_beats_the_median_on_held_out_runs(spark, data_dir):
-    runs = [
-        run for run in Data(data_dir).rows("run_state")
-        if run["state"] == "COMPLETE" and (run["duration_seconds"] or 0) > 0
-    ]
+    runs = Data(data_dir).rows("run_state")
+    runs = [run for run in runs if run["state"] == "COMPLETE" and (run["duration_seconds"] or 0) > 0]
     past = [run for run in runs if run["started_at"].isoformat() < "2024-03-13"]
     median = statistics.median(run["duration_seconds"] for run in past)
     result = rows_of(run_reports.run_duration_model(spark, data_dir))
