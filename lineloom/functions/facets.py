@@ -52,27 +52,32 @@ def facet_if(needed: ColumnOrName, /, **fields: ColumnOrName) -> Column:
 
 
 def parent(run_id: ColumnOrName, namespace: ColumnOrName, job_name: ColumnOrName) -> Column:
+    """The run that launched this one."""
     return facet_if(run_id, run=record(runId=run_id), job=record(namespace=namespace, name=job_name))
 
 
 def nominal_time(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The interval for which a run was scheduled."""
     return facet_if(start, nominalStartTime=iso_text(start), nominalEndTime=iso_text(end))
 
 
 def sql(query: ColumnOrName) -> Column:
+    """The SQL text that a job runs."""
     return facet_if(query, query=query)
 
 
 def schema(fields: ColumnOrName) -> Column:
-    """`fields` is an array of structs with a name, a type and perhaps a description."""
+    """The columns of a dataset, from an array of structs with a name, a type and perhaps a description."""
     return facet_if(fields, fields=fields)
 
 
 def data_source(name: ColumnOrName, uri: ColumnOrName | None = None) -> Column:
+    """The system that holds a dataset; its name serves as its URI unless one is given."""
     return record(name=name, uri=name if uri is None else uri)
 
 
 def output_statistics(row_count: ColumnOrName, size: ColumnOrName) -> Column:
+    """The rows and bytes that a run wrote to an output."""
     return facet_if(row_count, rowCount=row_count, size=size)
 
 

@@ -13,6 +13,7 @@ _WORD_START = r"[\s\-_]?((?<=.)[A-Z](?=[a-z\s\-_])|(?<=[^A-Z])[A-Z]|((?<=[\s\-_]
 
 
 def is_uuid(text: ColumnOrName) -> Column:
+    """Whether a text is 8-4-4-4-12 hex digits of either case."""
     return as_column(text).rlike(_UUID)
 
 

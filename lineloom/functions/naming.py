@@ -78,7 +78,7 @@ def table_location(warehouse: Column, database: Column, table: Column) -> Column
 
 def metastore_dataset(metastore_uris: Column, database: Column, table: Column) -> Column:
     """A table named after the first of the metastores that know it."""
-    address = uris.host_and_port(F.substring_index(metastore_uris, ",", 1))
+    address = F.regexp_extract(metastore_uris, r"\A[^,/]*//(?:[^,/]*@)?([^,/?#]*)", 1)
     return dataset(F.concat(F.lit("hive://"), non_empty(address)), joined(".", database, table))
 
 

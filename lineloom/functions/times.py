@@ -36,8 +36,10 @@ def iso_text(time: ColumnOrName) -> Column:
 
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Whole microseconds from `start` to `end`; negative if the end comes first."""
     return F.unix_micros(as_column(end)) - F.unix_micros(as_column(start))
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Seconds with their fraction from `start` to `end`."""
     return micros_between(start, end) / 1e6

@@ -41,10 +41,12 @@ def piece(uri: ColumnOrName, name: str) -> Column:
 
 
 def is_whole_uri(text: ColumnOrName) -> Column:
+    """Whether a text starts with `scheme://`."""
     return as_column(text).rlike(rf"\A{SCHEME}://")
 
 
 def host_and_port(uri: ColumnOrName) -> Column:
+    """The authority of a URI without its user."""
     return F.concat(piece(uri, "host"), piece(uri, "port"))
 
 
@@ -54,6 +56,7 @@ def database_of(uri: ColumnOrName) -> Column:
 
 
 def without_trailing_slashes(path: ColumnOrName) -> Column:
+    """A path without the slashes at its end; the root becomes empty."""
     return F.rtrim(as_column(path), F.lit("/"))
 
 

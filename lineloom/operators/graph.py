@@ -3,7 +3,8 @@
 Each pass is staged in the shared folder, so plans stay short and a lost executor costs at most
 the pass that was running. A pass covers twice as many hops as the one before wherever that is
 affordable, so long chains take a logarithmic number of passes. Around hubs, longer steps would
-find each pair many times over; the size of that join is therefore counted before it is run.
+find each pair many times over. The size of each join is therefore counted before it is run, and
+the rows of a hub are dealt over many tasks.
 """
 
 import itertools
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineloom.functions.columns import named, union_all
+from lineloom.operators.skew import fan_out_join, hot_key_rows, join_sizes
 from lineloom.session import run_together, stage, stage_as_table, stage_together
 
 # After this many passes their results are merged, to keep plans and size estimates small.
@@ -26,10 +28,11 @@ _SMALL_JOIN_ROWS = 1_000_000
 
 class _JoinSize(NamedTuple):
     steps: int
-    result: float
+    rows: float
+    rows_at_one_node: float
 
     def is_affordable(self, rows_at_hand: int) -> bool:
-        return self.result <= max(_SMALL_JOIN_ROWS, _MAX_JOIN_GROWTH * rows_at_hand)
+        return self.rows <= max(_SMALL_JOIN_ROWS, _MAX_JOIN_GROWTH * rows_at_hand)
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -41,16 +44,16 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     known = frontier = steps = stage(_as_steps(edges))
     distance = stride = 1
     for number in itertools.count(1):
-        found = _new_paths(frontier, steps, known)
-        distance += stride
-        known, frontier = known.unionByName(found), found.where(F.col("hops") == distance)
-        if number % _PASSES_PER_MERGE == 0:
-            known, frontier, steps = map(stage_as_table, (known, frontier, steps))
         size = _join_size(frontier, known)
-        if not size.result:
+        if not size.rows:
             return known
         if size.is_affordable(size.steps):
             steps, stride = known, distance
+        found = _new_paths(frontier, steps, known, size)
+        distance += stride
+        known, frontier = known.unionByName(found), found.where(F.col("hops") == distance)
+        if number % _PASSES_PER_MERGE == 0:
+            known, frontier, steps = map(stage_as_table, (known, frontier, steps))
 
 
 def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
@@ -124,36 +127,31 @@ def _without_loops(steps: DataFrame) -> DataFrame:
     return steps.where(F.col("origin") != F.col("node"))
 
 
-def _followed_by(paths: DataFrame, steps: DataFrame) -> DataFrame:
+def _onward(steps: DataFrame) -> DataFrame:
+    return steps.select(*named(node="origin", _next="node", _step="hops"))
+
+
+def _followed_by(paths: DataFrame, steps: DataFrame, at_most: _JoinSize | None) -> DataFrame:
     """The shortest way between each pair that is one of `paths` and then one of `steps`."""
-    onward = steps.select(*named(node="origin", _next="node", _step="hops"))
-    return (
-        paths.join(onward, "node")
-        .groupBy("origin", F.col("_next").alias("node"))
-        .agg(F.min(F.col("hops") + F.col("_step")).alias("hops"))
-    )
+    if at_most and at_most.rows_at_one_node <= hot_key_rows(paths):
+        longer = paths.join(_onward(steps), "node")
+    else:
+        longer = fan_out_join(paths, _onward(steps), ["node"])
+    hops = F.min(F.col("hops") + F.col("_step")).alias("hops")
+    return longer.groupBy("origin", F.col("_next").alias("node")).agg(hops)
 
 
-def _new_paths(frontier: DataFrame, steps: DataFrame, known: DataFrame) -> DataFrame:
+def _new_paths(frontier: DataFrame, steps: DataFrame, known: DataFrame, at_most: _JoinSize | None = None) -> DataFrame:
     """The pairs that one more step from the frontier connects for the first time, staged."""
-    return stage(_followed_by(frontier, steps).join(known, ["origin", "node"], "anti"))
+    return stage(_followed_by(frontier, steps, at_most).join(known, ["origin", "node"], "anti"))
 
 
 def _doubled(steps: DataFrame, rows_at_hand: int) -> DataFrame | None:
     """Staged steps of twice the length, or None if there would be too many."""
-    if not _join_size(steps, steps).is_affordable(rows_at_hand):
-        return None
-    return stage(_without_loops(_followed_by(steps, steps)))
+    size = _join_size(steps, steps)
+    return stage(_without_loops(_followed_by(steps, steps, size))) if size.is_affordable(rows_at_hand) else None
 
 
 def _join_size(paths: DataFrame, steps: DataFrame) -> _JoinSize:
-    """How large the join in `_followed_by` would be, counted from the rows that meet at each node."""
-    arriving = paths.select("node", F.lit(True).alias("arrives"))
-    leaving = steps.select(*named(node="origin", arrives=F.lit(False)))
-    per_node = (
-        arriving.unionByName(leaving)
-        .groupBy("node")
-        .agg(*named(paths=F.count_if("arrives"), steps=F.count_if(~F.col("arrives"))))
-    )
-    totals = per_node.agg(F.sum("steps"), F.sum(F.col("paths").cast("double") * F.col("steps")))
+    totals = join_sizes(paths, _onward(steps), ["node"]).agg(F.sum("_right_rows"), F.sum("_rows"), F.max("_rows"))
     return _JoinSize(*[total or 0 for total in totals.first()])

@@ -30,15 +30,17 @@ class Running(NamedTuple):
 
 
 def running_sum(value: Column) -> Running:
-    """`value` must not be null."""
+    """The sum so far of a value that is never null."""
     return Running(value, F.sum, lambda before, own: F.coalesce(before, F.lit(0)) + own)
 
 
 def running_max(value: Column) -> Running:
+    """The greatest value so far, nulls aside."""
     return Running(value, F.max, F.greatest)
 
 
 def running_min(value: Column) -> Running:
+    """The least value so far, nulls aside."""
     return Running(value, F.min, F.least)
 
 

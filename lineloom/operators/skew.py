@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lineloom.functions.columns import named
 from lineloom.session import stage
 
 # Keys with at most this many rows are never treated as hot.
@@ -17,33 +18,33 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> DataFrame | None:
-    """The largest keys above `min_rows` as (`_hot_key`, `_hot_rows`), or None if there are none.
+def hot_key_rows(rows: DataFrame) -> int:
+    """The number of rows above which the session may treat a key as hot."""
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Of a table of keys and their `_rows`, the hot ones as the struct `_hot_key`; None if there are none.
 
     At most one key per shuffle partition is returned, so the result is safe to broadcast, and
     every key left out has no more rows than an average partition.
     """
-    if min_rows is None:
-        min_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     largest = stage(
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_hot_rows"))
-        .where(F.col("_hot_rows") > min_rows)
-        .orderBy(F.desc("_hot_rows"))
-        .limit(shuffle_width(rows))
-        .select(F.struct(*keys).alias("_hot_key"), "_hot_rows")
+        sizes.where(F.col("_rows") > hot_key_rows(sizes))
+        .orderBy(F.desc("_rows"))
+        .limit(shuffle_width(sizes))
+        .withColumn("_hot_key", F.struct(*keys))
+        .drop(*keys)
     )
     return None if largest.isEmpty() else largest
 
 
-def by_key_size(
-    rows: DataFrame, keys: Sequence[str], transform: Callable[[DataFrame, bool], DataFrame]
-) -> DataFrame:
+def by_key_size(rows: DataFrame, keys: Sequence[str], transform: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
     """Apply `transform(part, hot)` to the ordinary and to the hot keys, and unite the results.
 
     `rows` is read up to three times, so it should be a scan or a staged table.
     """
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), keys)
     if hot is None:
         return transform(rows, False)
     is_hot = F.struct(*keys) == F.col("_hot_key")
@@ -63,23 +64,37 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], slice_rows: int = 200) -> DataFrame:
-    """An inner join in which a key may have many rows on both sides.
+def join_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key its `_left_rows`, its `_right_rows`, and the `_rows` that an inner join would give."""
+    on_left, on_right = (side.select(*keys, F.lit(at == 0).alias("_is_left")) for at, side in enumerate((left, right)))
+    return (
+        on_left.unionByName(on_right)
+        .groupBy(*keys)
+        .agg(*named(_left_rows=F.count_if("_is_left"), _right_rows=F.count_if(~F.col("_is_left"))))
+        .withColumn("_rows", F.col("_left_rows").cast("double") * F.col("_right_rows"))
+    )
+
+
+def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides, each of which is read twice.
 
     Adaptive execution sees only the size of a join's input, which stays small while its output
-    multiplies. So the left rows of a wide key are salted into slices, and its right rows are
-    repeated for each slice. `left` is read twice.
+    multiplies. So a key with a large output has its larger side salted into slices, and its
+    smaller side repeated for each slice.
     """
-    wide = hot_keys(left, keys, slice_rows)
+    # A key without partners gives no rows, but its task would still have to read all of its own.
+    sizes = join_sizes(left, right, keys).withColumn("_rows", F.greatest("_rows", "_left_rows", "_right_rows"))
+    wide = hot_keys(sizes, keys)
     if wide is None:
         return left.join(right, list(keys))
     width = shuffle_width(left)
-    slices = F.least(F.ceil(F.coalesce("_hot_rows", F.lit(1)) / slice_rows), F.lit(width))
+    slices = F.least(F.ceil(F.coalesce("_rows", F.lit(1)) / hot_key_rows(left)), F.lit(width))
+    left_is_larger = F.col("_left_rows") >= F.col("_right_rows")
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
+    def salted(side: DataFrame, is_left: bool) -> DataFrame:
+        one_slice, every_slice = F.array(F.pmod(F.xxhash64(*side.columns), slices)), F.sequence(F.lit(0), slices - 1)
+        salt = F.explode(F.when(left_is_larger == is_left, one_slice).otherwise(every_slice))
         sized = side.join(F.broadcast(wide), F.struct(*keys) == F.col("_hot_key"), "left")
         return sized.select(*side.columns, salt.alias("_salt")).repartition(width, *keys, "_salt")
 
-    one_slice = salted(left, F.pmod(F.xxhash64(*left.columns), slices))
-    every_slice = salted(right, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return one_slice.join(every_slice, [*keys, "_salt"]).drop("_salt")
+    return salted(left, True).join(salted(right, False), [*keys, "_salt"]).drop("_salt")

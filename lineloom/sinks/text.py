@@ -17,7 +17,8 @@ _CSV_OPTIONS = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write CSV without a header, in place of earlier output. Empty text is quoted; null is not."""
-    rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    # A first value that starts with the comment sign is quoted, so this one is not read as a byte order mark.
+    rows.write.mode("overwrite").options(**_CSV_OPTIONS, comment="\ufeff").csv(path)
 
 
 def read_csv(

@@ -177,6 +177,7 @@ def nodes(checked: DataFrame) -> DataFrame:
 
 
 def is_model() -> Column:
+    """Whether a row of `nodes` is a model of the manifest."""
     return F.col("unique_id").startswith("model.") & ~F.col("is_source") & F.isnotnull("node")
 
 

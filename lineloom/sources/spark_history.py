@@ -1,9 +1,9 @@
 """The event logs that Spark keeps for its history server, as `command_log` and `stage_metrics`.
 
 A log shows a plan only as display text. That names the folders which a plan scans and writes, and
-the class of any other command, but not that command's table. A scan that lists more folders than
-fit into `spark.sql.maxMetadataStringLength` gets one more node without paths, which is later
-reported among the nodes that could not be named.
+the class of any other command, but not that command's table. Spark also leaves out the folders of a
+scan that exceed `spark.sql.maxMetadataStringLength`, so applications should raise that setting. What
+was left out becomes a node without paths, which is reported among the nodes that cannot be named.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -123,7 +123,8 @@ def _scanned_folders() -> Column:
 
     def of_scan(location: Column) -> Column:
         listed = F.split(F.regexp_extract(_decoded(location), r"(?s)\[(.*)\]", 1), ", ")
-        left_out = F.when(F.array_contains(listed, "..."), record(paths=F.array()))
-        return present(record(paths=F.array_remove(listed, "...")), left_out)
+        paths = F.array_remove(listed, "...")
+        left_out = F.when(F.size(paths) < F.size(listed), record(paths=F.array()))
+        return present(F.when(F.size(paths) > 0, record(paths=paths)), left_out)
 
     return F.flatten(F.transform(F.regexp_extract_all("sparkPlanInfo", F.lit(_FILE_SCAN), 1), of_scan))

@@ -19,6 +19,7 @@ CODE_OPERATORS = {"BashOperator": "bash", "PythonOperator": "python"}
 
 
 def job_name() -> Column:
+    """A task is a job of its own, named after its workflow and itself."""
     return joined(".", "dag_id", "task_id")
 
 

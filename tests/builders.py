@@ -1,5 +1,6 @@
 """Small tables and rows for tests."""
 
+import inspect
 import itertools
 import json
 import os
@@ -9,7 +10,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,7 +28,7 @@ def uuid(number: int) -> str:
 
 
 def arrow_table(schema: str, rows: list) -> pa.Table:
-    layout = to_arrow_schema(StructType.fromDDL(schema))
+    layout = to_arrow_schema(StructType.fromDDL(schema), timestamp_utc=False)
     records = [row if isinstance(row, dict) else dict(zip(layout.names, row)) for row in rows]
     return pa.Table.from_pylist(records, layout)
 
@@ -36,6 +37,12 @@ def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows), StructType.fromDDL(schema))
 
 
+def evaluate(spark: SparkSession, expression: Column, texts: list[str | None]) -> list:
+    """The value of an expression over the column `text`, for each of the texts in their order."""
+    rows = frame(spark, "text string", [(text,) for text in texts])
+    return [row.asDict(recursive=True)["value"] for row in rows.select(expression.alias("value")).collect()]
+
+
 def facets(**by_name) -> list[tuple]:
     """A facet map; values other than text and None are written as JSON."""
     return [
@@ -64,6 +71,31 @@ def event(run: str, event_type: str | None, minutes: float, job: str = "job", **
     }
 
 
+def payload(**changes) -> str:
+    """A valid event document; a member set to `...` is left out."""
+    document = {
+        "eventType": "START",
+        "eventTime": "2024-03-04T00:00:00Z",
+        "run": {"runId": uuid(1)},
+        "job": {"namespace": "ns", "name": "job"},
+        "producer": "tests",
+        "schemaURL": "schema",
+    }
+    return json.dumps({key: value for key, value in (document | changes).items() if value is not ...})
+
+
+def inbox(*payloads: str | None, first_id: int = 1) -> list[tuple]:
+    return [(number, at(number), "gate", text) for number, text in enumerate(payloads, start=first_id)]
+
+
+def fields_of(facet_map: dict[str, str]) -> dict[str, dict]:
+    """Written facets without their `_producer` and `_schemaURL`, which each must have."""
+    parsed = {name: json.loads(text) for name, text in facet_map.items()}
+    for fields in parsed.values():
+        del fields["_producer"], fields["_schemaURL"]
+    return parsed
+
+
 class Tables:
     """A folder of input tables to fill, and a folder for a job's output."""
 
@@ -82,7 +114,14 @@ class Tables:
         return read_table(self.spark, self.data_dir, name)
 
     def run(self, job, **options) -> DataFrame:
-        return job(self.spark, self.data_dir, self.output_dir, **options)
+        if "output_dir" in inspect.signature(job).parameters:
+            options["output_dir"] = self.output_dir
+        return job(self.spark, self.data_dir, **options)
 
     def stored(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.output_dir}/{name}")
+
+    def all_output(self) -> str:
+        """Everything in the stored tables, as one text to search in."""
+        files = [path for path in Path(self.output_dir).rglob("*.parquet") if path.is_file()]
+        return str([pq.ParquetFile(path).read().to_pylist() for path in files])

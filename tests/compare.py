@@ -1,5 +1,7 @@
 """Comparing results regardless of row order, and opening a folder of tables in DuckDB."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable
 from pathlib import Path
@@ -18,6 +20,13 @@ def open_tables(data_dir) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def executed_plan(result: DataFrame) -> str:
+    """The formatted physical plan; after an action on `result`, the one that was finally run."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with times as naive UTC."""
     if isinstance(result, DataFrame):

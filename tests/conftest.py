@@ -35,16 +35,26 @@ def rough_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def hot_keys(spark):
-    """Treat keys of a few rows as hot, and keep small partitions apart as large ones would be."""
-    settings = {HOT_KEY_ROWS_SETTING: "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
+def settings(spark):
+    """A function that changes session settings for the length of one test."""
+    changed = []
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            changed.append(key)
+            spark.conf.set(key, value)
+
+    yield change
+    for key in changed:
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def hot_keys(settings):
+    """Treat keys of a few rows as hot, and keep small partitions apart as large ones would be."""
+    settings({HOT_KEY_ROWS_SETTING: "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 @pytest.fixture(params=["sample", "rough"])
 def data_dir(request) -> str:
     """The sample tables, and a damaged, skewed copy that is run on the paths for hot keys."""
