@@ -88,9 +88,7 @@ def dataset_entry(
     role_facets: Mapping[str, Column] | None = None,
 ) -> Column:
     """An element of an event's inputs or outputs; `role_facets` describe this read or write."""
-    return record(
-        namespace=namespace, name=name, facets=facet_map(facets), role_facets=facet_map(role_facets)
-    )
+    return record(namespace=namespace, name=name, facets=facet_map(facets), role_facets=facet_map(role_facets))
 
 
 def gather_datasets(role: ColumnOrName, entry: ColumnOrName) -> list[Column]:
@@ -107,6 +105,11 @@ def gather_datasets(role: ColumnOrName, entry: ColumnOrName) -> list[Column]:
     return named(inputs=gathered("input").cast(INPUTS), outputs=gathered("output").cast(OUTPUTS))
 
 
+def moment(event_type: Column | str, event_time: ColumnOrName) -> Column:
+    """The type, as a column or a literal, and the time of one of the events that a row gives rise to."""
+    return record(event_type=F.lit(event_type), event_time=event_time)
+
+
 def event_metadata(
     run_facets: ColumnOrName | None = None,
     job_facets: ColumnOrName | None = None,

@@ -104,9 +104,7 @@ def sql_tables(sql: ColumnOrName, default_schema: Column | None = None) -> Colum
 
         return let(
             error,
-            lambda error: record(
-                inputs=tables("inputs", error), outputs=tables("outputs", error), error=error
-            ),
+            lambda error: record(inputs=tables("inputs", error), outputs=tables("outputs", error), error=error),
         )
 
     return let(let(let(_masked(sql), _flat_pieces), scan), conclude)
@@ -146,9 +144,7 @@ def _flat_pieces(masked: Column) -> Column:
         groups = F.array_compact(F.transform(_matches(state["rest"], _INNERMOST), as_statement))
         peeled = let(
             F.regexp_replace(state["rest"], _INNERMOST, _GROUP),
-            lambda rest: record(
-                rest=rest, cut=F.concat(state["cut"], groups), more=rest.rlike(_INNERMOST)
-            ),
+            lambda rest: record(rest=rest, cut=F.concat(state["cut"], groups), more=rest.rlike(_INNERMOST)),
         )
         return F.when(state["more"], peeled).otherwise(state)
 

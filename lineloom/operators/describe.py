@@ -1,6 +1,6 @@
 """Describing stored tables as datasets."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,12 +11,8 @@ from lineloom.functions.naming import location_dataset
 
 def schema_fields(schema: StructType) -> Column:
     """A Spark schema as (name, type) of its top-level columns, with plain type names."""
-    return F.array(
-        *[
-            record(name=F.lit(field.name), type=F.lit(field.dataType.typeName().removesuffix("_ntz")))
-            for field in schema
-        ]
-    )
+    types = {field.name: field.dataType.typeName().removesuffix("_ntz") for field in schema}
+    return F.array(*[record(name=F.lit(name), type=F.lit(kind)) for name, kind in types.items()])
 
 
 def located_at(path: str) -> list[Column]:
@@ -25,22 +21,22 @@ def located_at(path: str) -> list[Column]:
     return named(namespace=identity["namespace"], name=identity["name"])
 
 
-def stored_dataset(rows: DataFrame, path: str) -> DataFrame:
-    """One record for the table read from `path`: its identity, `fields`, size and `facets`.
+def stored_size(spark: SparkSession, path: str) -> DataFrame:
+    """One row with the `size_bytes` of a table's data files, from their listing alone."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.agg(F.coalesce(F.sum("length"), F.lit(0)).alias("size_bytes"))
 
-    The size comes from the file listing, without opening the files.
-    """
-    files = rows.sparkSession.read.format("binaryFile").load(path)
-    figures = rows.agg(F.count("*").alias("row_count")).unionByName(
-        files.agg(F.sum("length").alias("size_bytes")), allowMissingColumns=True
-    )
+
+def stored_dataset(rows: DataFrame, path: str) -> DataFrame:
+    """One record for the table read from `path`: its identity, `fields`, size and `facets`."""
     described = {
         "schema": facets.schema("fields"),
         "dataSource": facets.data_source("namespace"),
         "stats": facets.output_statistics("row_count", "size_bytes"),
     }
+    size_bytes = stored_size(rows.sparkSession, path).scalar().alias("size_bytes")
     return (
-        figures.agg(*[F.coalesce(F.max(name), F.lit(0)).alias(name) for name in figures.columns])
-        .select(*located_at(path), schema_fields(rows.schema).alias("fields"), *figures.columns)
+        rows.agg(F.count("*").alias("row_count"))
+        .select(*located_at(path), schema_fields(rows.schema).alias("fields"), "row_count", size_bytes)
         .withColumn("facets", facets.facet_map(described))
     )

@@ -133,13 +133,13 @@ def producers(events: DataFrame) -> DataFrame:
     def segment_after(marker: str) -> Column:
         return non_empty(F.regexp_extract("producer", f"/{marker}/([^/]*)", 1))
 
-    figures = dict(
-        events=F.count("*"),
-        runs=F.count_distinct("run_id"),
-        jobs=F.count_distinct(*JOB),
-        first_seen=F.min("event_time"),
-        last_seen=F.max("event_time"),
-    )
+    figures = {
+        "events": F.count("*"),
+        "runs": F.count_distinct("run_id"),
+        "jobs": F.count_distinct(*JOB),
+        "first_seen": F.min("event_time"),
+        "last_seen": F.max("event_time"),
+    }
     software = named(integration=segment_after("integration"), release=segment_after("tree"))
     return events.groupBy("producer").agg(*named(**figures)).select("producer", *software, *figures)
 

@@ -105,11 +105,11 @@ def _required(path: str, kind: str = "string", also: str | None = None) -> Field
 
 COMMON_FIELDS = (_required("_producer"), _required("_schemaURL"))
 
-_PARENT = dict(
-    parent_run_id=_required("run.runId"),
-    parent_namespace=_required("job.namespace"),
-    parent_job_name=_required("job.name"),
-)
+_PARENT = {
+    "parent_run_id": _required("run.runId"),
+    "parent_namespace": _required("job.namespace"),
+    "parent_job_name": _required("job.name"),
+}
 _SCHEMA_FIELDS = "array<struct<name:string,type:string,description:string>>"
 _ASSERTIONS = "array<struct<assertion:string,expectationType:string,success:boolean,column:string>>"
 _COLUMN_METRICS = (

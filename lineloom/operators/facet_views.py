@@ -168,7 +168,7 @@ def errors(events: DataFrame) -> DataFrame:
 def unknown_source_ranking(events: DataFrame) -> DataFrame:
     """The operators and plan nodes whose lineage producers could not work out, with their reach."""
     facets = F.col("run_facets")
-    texts = dict(operators=facets["unknownSourceAttribute"], plan=facets["spark_unknown"])
+    texts = {"operators": facets["unknownSourceAttribute"], "plan": facets["spark_unknown"]}
     reporting = events.where(F.coalesce(*texts.values()).isNotNull())
     items = known_facet("run", "unknownSourceAttribute").fields["items"].value(document("operators"))
     output, inputs = known_facet("run", "spark_unknown").columns(document("plan"))

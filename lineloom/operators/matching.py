@@ -64,9 +64,7 @@ def _expectations(expected: DataFrame) -> DataFrame:
     return with_documents(expected, event="document").select(*expected.columns, *headers)
 
 
-def _judge(
-    pairs: DataFrame, inbox: DataFrame, ignored_keys: tuple[str, ...], *faults: tuple[str, Column]
-) -> DataFrame:
+def _judge(pairs: DataFrame, inbox: DataFrame, ignored_keys: tuple[str, ...], *faults: tuple[str, Column]) -> DataFrame:
     fault = first_label([("invalid", ~F.col("readable")), ("missing", F.isnull("inbox_id")), *faults])
     found = differences(F.when(fault.isNull(), F.col("document")), F.col("payload"), ignored_keys)
     outcome = F.coalesce(fault, F.when(F.size("differences") == 0, "match").otherwise("mismatch"))

@@ -51,7 +51,19 @@ def _value_slots(field: T.StructField) -> dict[str, Column]:
         text = F.to_json(value, {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
     elif not isinstance(kind, (T.FloatType, T.DoubleType)):
         text = value.cast("string")
-    return dict(number=number, whole=whole, text=text)
+    return {"number": number, "whole": whole, "text": text}
+
+
+def _value_counts(rows: DataFrame) -> DataFrame:
+    """The `rows` of each value of each `column`. `tie` tells apart the values that are no `finite` number."""
+    cells = [record(column=F.lit(at), **_value_slots(field)) for at, field in enumerate(rows.schema)]
+    is_null = F.isnull("number") & F.isnull("whole") & F.isnull("text")
+    return (
+        rows.select(F.inline(F.array(*cells)))
+        .groupBy("column", "number", "whole", "text")
+        .agg(F.count("*").alias("rows"))
+        .select("column", "rows", *named(is_null=is_null, finite=finite("number"), tie=F.hash("whole", "text")))
+    )
 
 
 def exact_profile(rows: DataFrame, quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
@@ -61,37 +73,23 @@ def exact_profile(rows: DataFrame, quantiles: Mapping[str, float] = QUARTILES) -
     before the shuffle. All metrics follow from those counts. `repeated_count` is the number of
     values that occur more than once. Sums, extremes and quantiles cover finite numbers.
     """
-    cells = [record(column=F.lit(at), **_value_slots(field)) for at, field in enumerate(rows.schema)]
-    counts = (
-        rows.select(F.inline(F.array(*cells)))
-        .groupBy("column", "number", "whole", "text")
-        .agg(F.count("*").alias("rows"))
-        .select(
-            "column",
-            "rows",
-            *named(
-                is_null=F.isnull("number") & F.isnull("whole") & F.isnull("text"),
-                finite=finite(F.col("number")),
-                tie=F.hash("whole", "text"),
-            ),
-        )
-    )
+    counts = _value_counts(rows)
     if quantiles:
         counts = stage(in_blocks(counts, ["column"], ["finite", "tie"]))
 
     is_null, occurrences = F.col("is_null"), F.col("rows")
-    totals = dict(
-        row_count=F.sum(occurrences),
-        null_count=F.sum(F.when(is_null, occurrences)),
-        value_count=F.sum(F.when(~is_null, occurrences)),
-        distinct_count=F.count_if(~is_null),
-        repeated_count=F.count_if(~is_null & (occurrences > 1)),
-    )
-    figures = dict(
-        sum_value=F.sum(F.col("finite") * occurrences),
-        min_value=F.min("finite"),
-        max_value=F.max("finite"),
-    )
+    totals = {
+        "row_count": F.sum(occurrences),
+        "null_count": F.sum(F.when(is_null, occurrences)),
+        "value_count": F.sum(F.when(~is_null, occurrences)),
+        "distinct_count": F.count_if(~is_null),
+        "repeated_count": F.count_if(~is_null & (occurrences > 1)),
+    }
+    figures = {
+        "sum_value": F.sum(F.col("finite") * occurrences),
+        "min_value": F.min("finite"),
+        "max_value": F.max("finite"),
+    }
     names = F.posexplode(F.array(*map(F.lit, rows.columns))).alias("column", "column_name")
     summary = counts.groupBy("column").agg(*named(**totals, **figures))
     profile = rows.sparkSession.range(1, numPartitions=1).select(names).join(summary, "column", "left")

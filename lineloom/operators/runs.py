@@ -112,9 +112,7 @@ def job_statistics(runs: DataFrame) -> DataFrame:
 def duration_quantiles(runs: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Per job, from `run_states`: the approximate median and tail of successful runs' durations."""
     percents = (50, 90, 99)
-    quantiles = F.percentile_approx(
-        "duration_seconds", [percent / 100 for percent in percents], int(1 / rank_error)
-    )
+    quantiles = F.percentile_approx("duration_seconds", [percent / 100 for percent in percents], int(1 / rank_error))
     return (
         runs.where((F.col("state") == "COMPLETE") & (F.col("duration_seconds") >= 0))
         .groupBy(*JOB)
@@ -170,9 +168,7 @@ def roots(events: DataFrame) -> DataFrame:
     """The top of every run's hierarchy and its depth, or the outcome 'cycle' if it has none."""
     parent_id = json_of(_latest_parent_facet())["run"]["runId"].text
     links = events.groupBy(F.col("run_id").alias("node")).agg(parent_id.alias("next"))
-    return chain_ends(links).select(
-        *named(run_id="node", outcome="outcome", root_run_id="end", depth="hops")
-    )
+    return chain_ends(links).select(*named(run_id="node", outcome="outcome", root_run_id="end", depth="hops"))
 
 
 def trees(events: DataFrame) -> DataFrame:

@@ -1,48 +1,46 @@
 """Jobs that bring all raw sources together."""
 
-from collections.abc import Callable
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineloom.functions.columns import ColumnOrName, named, record, union_all
+from lineloom.functions.columns import named, union_all
 from lineloom.functions.facets import HEADER_COLUMNS
 from lineloom.operators import lineage
-from lineloom.operators.events import EVENT_KEY, ROLES, without_doubles
-from lineloom.session import output_folder, run_together, stage
+from lineloom.operators.events import EVENT_KEY, without_doubles
+from lineloom.session import output_folder, run_together
 from lineloom.sinks import files
-from lineloom.sources import (
-    build_artifacts,
-    build_runs,
-    commands,
-    extractors,
-    inbox,
-    scheduler,
-    tasks,
-    validations,
-    warehouse,
-)
-from lineloom.sources.tables import SCHEMAS, in_layout, read_table, spread, table_path
+from lineloom.sources.command_rules import CommandRule
+from lineloom.sources.extractors import Extractor, Extractors
+from lineloom.sources.platform import Platform
+from lineloom.sources.tables import SCHEMAS, in_layout, table_path
 
-Tables = Callable[[str], DataFrame]
 
-
-def cross_source_lineage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def cross_source_lineage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, extra_rules: Sequence[CommandRule] = ()
+) -> DataFrame:
     """Write one dataset graph from scheduled SQL, warehouse jobs, engine plans and model builds."""
-    table = partial(read_table, spark, data_dir)
+    platform = Platform(spark, data_dir, extra_rules=extra_rules)
     edges = lineage.combined_flows(
-        tasks=_as_units(_task_datasets(table), "instance_id"),
-        warehouse_jobs=_as_units(_warehouse_datasets(table), "job_id"),
-        executions=_as_units(commands.node_datasets(table("command_log")), "execution_id"),
-        model_builds=_as_units(_model_datasets(table), F.to_json(F.array(*build_artifacts.NODE))),
+        tasks=platform.task_datasets(),
+        warehouse_jobs=platform.warehouse_datasets(),
+        executions=platform.execution_datasets(),
+        model_builds=platform.model_datasets(),
     )
     return files.replace_table(edges, f"{output_folder(spark, output_dir)}/combined_edges")
 
 
 def all_sources_backfill(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, load: str = "initial"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    load: str = "initial",
+    custom: Mapping[str, Extractor] | None = None,
+    extra_rules: Sequence[CommandRule] = (),
+    withhold_code: bool = False,
 ) -> DataFrame:
     """Convert every raw source into run events, and merge them into one table without doubles.
 
@@ -50,15 +48,17 @@ def all_sources_backfill(
     sources that are done, and the merge adds only missing events, so a stopped backfill resumes
     where it was. To pick up new raw data, run it under another `load` name. The merged table is
     `run_events.parquet`, so `output_dir` can serve as the `data_dir` of the jobs over events.
+    Raw rows from which no event can be made are left to the quarantine of their source's own job.
     """
     folder = output_folder(spark, output_dir)
-    converted = _convert_sources(spark, data_dir, f"{folder}/converted/{load}").fillna("OTHER", "event_type")
+    platform = Platform(spark, data_dir, Extractors(custom or {}, withhold_code), extra_rules)
+    events = _all_events(platform, f"{folder}/converted/{load}").fillna("OTHER", "event_type")
     is_whole = reduce(and_, map(F.isnotnull, HEADER_COLUMNS))
-    files.replace_table(converted.where(~is_whole).hint("rebalance"), f"{folder}/incomplete_events/{load}")
+    files.replace_table(events.where(~is_whole).hint("rebalance"), f"{folder}/incomplete_events/{load}")
 
     # Sources number their events independently, so the merged table gives them ids of its own.
     arrival = {"event_id": F.xxhash64(*EVENT_KEY), "received_at": F.coalesce("received_at", "event_time")}
-    merged = without_doubles(converted.where(is_whole)).withColumns(arrival)
+    merged = without_doubles(events.where(is_whole)).withColumns(arrival)
     path = table_path(folder, "run_events")
     missing = files.not_yet_stored(merged, path, EVENT_KEY)
     return files.insert_into(files.by_event_date(missing), path, [files.EVENT_DATE]).select(
@@ -73,77 +73,23 @@ def all_sources_backfill(
     )
 
 
-def _as_units(datasets: DataFrame, unit: ColumnOrName) -> DataFrame:
-    return datasets.select("role", *named(unit=unit, namespace="dataset_namespace", name="dataset_name"))
-
-
-def _task_datasets(table: Tables) -> DataFrame:
-    parsed = extractors.sql_tasks(spread(table("task_instances"), "instance_id"))
-    return extractors.sql_lineage(parsed, table("db_columns"))
-
-
-def _warehouse_datasets(table: Tables) -> DataFrame:
-    return warehouse.mentions(warehouse.latest_jobs(table("warehouse_jobs"), *warehouse.LINEAGE))
-
-
-def _model_datasets(table: Tables) -> DataFrame:
-    ends = F.array(*[record(role=F.lit(role), dataset_name=f"{role}_name") for role in ROLES])
-    return build_runs.model_edges(build_artifacts.nodes(_checked_builds(table))).select("*", F.inline(ends))
-
-
-def _convert_sources(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """The events of all sources with their `source`; those already under `path` are not converted again."""
+def _all_events(platform: Platform, path: str) -> DataFrame:
+    """The stored and the converted events with their `source`. Sources already under `path` are not redone."""
+    converters = {
+        "event_inbox": platform.inbox_events,
+        "scheduler_log": platform.scheduler_events,
+        "task_instances": platform.task_events,
+        "warehouse_jobs": platform.warehouse_events,
+        "build_artifacts": platform.build_events,
+        "validation_results": platform.validation_events,
+        "command_log": platform.execution_events,
+    }
 
     def convert(source: str) -> None:
-        if not files.is_complete(spark, f"{path}/source={source}"):
-            events = _CONVERTERS[source](partial(read_table, spark, data_dir))
-            files.replace_table(in_layout(events, "run_events"), f"{path}/source={source}")
-
-    run_together(spark, [partial(convert, source) for source in _CONVERTERS])
-    converted = spark.read.schema(f"{SCHEMAS['run_events']}, source string").parquet(path)
-    return converted.unionByName(read_table(spark, data_dir, "run_events").withColumn("source", F.lit("run_events")))
-
-
-def _checked_builds(table: Tables) -> DataFrame:
-    return stage(build_artifacts.invocations(spread(table("build_artifacts"), "invocation_id")))
-
-
-def _from_inbox(table: Tables) -> DataFrame:
-    return inbox.accepted_events(inbox.validate(table("event_inbox")))
-
-
-def _from_scheduler_log(table: Tables) -> DataFrame:
-    return scheduler.as_events(scheduler.with_attempts(scheduler.usable_records(table("scheduler_log"))))
-
-
-def _from_tasks(table: Tables) -> DataFrame:
-    instances = table("task_instances")
-    registered = stage(tasks.registered_runs(table("run_events")))
-    waiting = tasks.start_events(instances.where(F.isnull("end_date")))
-    waiting = waiting.join(registered, ["job_name", "parent_run_id"], "anti")
-    events = union_all([tasks.end_events(instances, registered), waiting])
-    jobs = stage(warehouse.latest_jobs(table("warehouse_jobs"), *warehouse.LINEAGE))
-    return tasks.with_metadata(events, extractors.Extractors().metadata(instances, jobs, table("db_columns")))
-
-
-def _from_warehouse(table: Tables) -> DataFrame:
-    """Only the jobs that no task ran; the others are part of their task's run."""
-    scheduled = extractors.warehouse_job_ids(table("task_instances")).select("job_id").distinct()
-    jobs = stage(warehouse.latest_jobs(table("warehouse_jobs")).join(scheduled, "job_id", "anti"))
-    return warehouse.as_events(jobs, table("db_columns"))
-
-
-def _from_validations(table: Tables) -> DataFrame:
-    parsed = validations.with_datasets(validations.with_results(table("validation_results")))
-    return validations.as_events(stage(parsed))
-
+        if not files.is_complete(platform.spark, f"{path}/source={source}"):
+            files.replace_table(in_layout(converters[source](), "run_events"), f"{path}/source={source}")
 
-_CONVERTERS: dict[str, Callable[[Tables], DataFrame]] = {
-    "event_inbox": _from_inbox,
-    "scheduler_log": _from_scheduler_log,
-    "task_instances": _from_tasks,
-    "warehouse_jobs": _from_warehouse,
-    "build_artifacts": lambda table: build_runs.all_events(_checked_builds(table)),
-    "validation_results": _from_validations,
-    "command_log": lambda table: commands.as_events(table("command_log"), table("stage_metrics")),
-}
+    run_together(platform.spark, [partial(convert, source) for source in converters])
+    converted = platform.spark.read.schema(f"{SCHEMAS['run_events']}, source string").parquet(path)
+    stored = in_layout(platform.table("run_events"), "run_events").withColumn("source", F.lit("run_events"))
+    return union_all([converted, stored])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineloom.operators.events import JOB
-from lineloom.session import output_folder, stage
+from lineloom.session import output_folder, run_together, stage
 from lineloom.sinks.files import insert_new, replace_table, replace_tables
 from lineloom.sources import build_artifacts, build_runs
 from lineloom.sources.build_artifacts import NODE
@@ -35,12 +35,15 @@ def build_model_events(spark: SparkSession, data_dir: str, output_dir: str | Non
     folder = output_folder(spark, output_dir)
     checked = stage(_invocations(spark, data_dir))
     nodes = build_artifacts.nodes(checked)
-    replace_tables(
-        folder,
-        rejected_invocations=build_runs.rejected_invocations(checked),
-        rejected_models=build_runs.rejected_models(nodes),
+    stored, *_ = run_together(
+        spark,
+        [
+            lambda: insert_new(build_runs.model_events(nodes), f"{folder}/model_events", _EVENT_KEY),
+            lambda: replace_table(build_runs.rejected_invocations(checked), f"{folder}/rejected_invocations"),
+            lambda: replace_table(build_runs.rejected_models(nodes), f"{folder}/rejected_models"),
+        ],
     )
-    return insert_new(build_runs.model_events(nodes), f"{folder}/model_events", _EVENT_KEY).select(
+    return stored.select(
         *NODE, "event_type", "event_time", "job_name", "run_id", "dataset_namespace", "output_name", "input_count"
     )
 
@@ -52,8 +55,13 @@ def build_test_events(
     folder = output_folder(spark, output_dir)
     nodes = build_artifacts.nodes(stage(_invocations(spark, data_dir)))
     tested = stage(build_runs.assertions(nodes, include_sources))
-    replace_table(build_runs.rejected_tests(nodes), f"{folder}/rejected_tests")
-    insert_new(build_runs.assertion_events(tested), f"{folder}/test_events", _EVENT_KEY)
+    run_together(
+        spark,
+        [
+            lambda: insert_new(build_runs.assertion_events(tested), f"{folder}/test_events", _EVENT_KEY),
+            lambda: replace_table(build_runs.rejected_tests(nodes), f"{folder}/rejected_tests"),
+        ],
+    )
     return tested.select(
         "invocation_id",
         "test_id",

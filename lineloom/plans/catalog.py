@@ -1,6 +1,6 @@
 """Jobs that keep a catalog of jobs and datasets from stored events."""
 
-from collections.abc import Callable
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,23 +9,36 @@ from lineloom.operators import datasets, name_audit, registry
 from lineloom.session import output_folder
 from lineloom.sources.tables import read_table
 
-SECOND_LOAD_FROM = "2024-03-10"
+# The arrival times at which the registry jobs begin a new load unless they are given others.
+LOAD_BOUNDARIES = ("2024-03-10",)
 
 
 def job_registry_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, split_at: str = SECOND_LOAD_FROM
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    since: str | None = None,
+    split_at: Sequence[str] = LOAD_BOUNDARIES,
 ) -> DataFrame:
-    """Merge the events received before and after a time into the stored registry of jobs."""
+    """Merge all events, or those received `since` a time, load by load into the registry of jobs."""
     path = f"{output_folder(spark, output_dir)}/job_registry"
-    return _in_two_loads(registry.merge_jobs, read_table(spark, data_dir, "run_events"), path, split_at)
+    for load in _loads(read_table(spark, data_dir, "run_events"), since, split_at):
+        jobs = registry.merge_jobs(load, path)
+    return jobs
 
 
 def dataset_registry_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, split_at: str = SECOND_LOAD_FROM
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    since: str | None = None,
+    split_at: Sequence[str] = LOAD_BOUNDARIES,
 ) -> DataFrame:
-    """Merge the events received before and after a time into the stored registry of datasets."""
+    """Merge all events, or those received `since` a time, load by load into the registry of datasets."""
     path = f"{output_folder(spark, output_dir)}/dataset_registry"
-    return _in_two_loads(registry.merge_datasets, read_table(spark, data_dir, "run_events"), path, split_at)
+    for load in _loads(read_table(spark, data_dir, "run_events"), since, split_at):
+        known = registry.merge_datasets(load, path)
+    return known
 
 
 def dataset_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +86,12 @@ def dataset_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.health(read_table(spark, data_dir, "run_events"))
 
 
-def _in_two_loads(
-    merge: Callable[[DataFrame, str], DataFrame], events: DataFrame, path: str, split_at: str
-) -> DataFrame:
-    is_early = F.col("received_at") < F.lit(split_at).cast("timestamp")
-    merge(events.where(is_early), path)
-    return merge(events.where(~is_early), path)
+def _loads(events: DataFrame, since: str | None, split_at: Sequence[str]) -> Iterator[DataFrame]:
+    """The events from `since` on, cut at the given arrival times into at least one load."""
+    received_at = F.col("received_at")
+    rest = events if since is None else events.where(received_at >= F.to_timestamp(F.lit(since)))
+    for boundary in split_at:
+        is_before = received_at < F.to_timestamp(F.lit(boundary))
+        yield rest.where(is_before)
+        rest = rest.where(~is_before)
+    yield rest

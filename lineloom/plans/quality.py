@@ -39,7 +39,7 @@ def quality_suite_run(
     suite: Sequence[Expectation] = LINEITEM_SUITE,
 ) -> DataFrame:
     """Run a suite of expectations over a table, and store the outcome as that dataset's facets."""
-    outcomes = stage(expectations.run_suite(read_table(spark, data_dir, table), suite))
+    outcomes = stage(expectations.run_suite(spread(read_table(spark, data_dir, table)), suite))
     assertions = outcomes.agg(expectations.outcome_assertions()).scalar()
     measured = quality_reports.as_metrics_facet(expectations.outcome_figures(outcomes), [])
     facets = facet_map({"dataQualityMetrics": F.col("metrics"), "dataQualityAssertions": F.col("assertions")})
@@ -54,11 +54,12 @@ def profile_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "lineitem"
 ) -> DataFrame:
     """Exact metrics for every column of a table, also stored as its data quality facet."""
-    rows = read_table(spark, data_dir, table)
-    profile = stage(profiling.exact_profile(spread(rows)))
-    dataset = quality_reports.as_metrics_facet(profiling.profile_figures(profile), []).select(
-        *describe.located_at(table_path(data_dir, table)),
-        facet_map({"dataQualityMetrics": F.col("metrics")}).alias("input_facets"),
+    path = table_path(data_dir, table)
+    profile = stage(profiling.exact_profile(spread(read_table(spark, data_dir, table))))
+    size = named(column_name=F.lit(""), metric=F.lit("bytes"), value="size_bytes")
+    figures = profiling.profile_figures(profile).unionByName(describe.stored_size(spark, path).select(*size))
+    dataset = quality_reports.as_metrics_facet(figures, []).select(
+        *describe.located_at(path), facet_map({"dataQualityMetrics": F.col("metrics")}).alias("input_facets")
     )
     replace_table(dataset, f"{output_folder(spark, output_dir)}/profile")
     return profile.drop("repeated_count")
@@ -74,13 +75,12 @@ def describe_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tables: Sequence[str] = DESCRIBED_TABLES
 ) -> DataFrame:
     """Write a dataset record for each of some stored tables, and list their columns and sizes."""
-    records = [
-        describe.stored_dataset(read_table(spark, data_dir, name), table_path(data_dir, name)).withColumn(
-            "table_name", F.lit(name)
-        )
-        for name in tables
-    ]
-    stored = replace_table(union_all(records), f"{output_folder(spark, output_dir)}/datasets")
+
+    def record_of(table: str) -> DataFrame:
+        dataset = describe.stored_dataset(read_table(spark, data_dir, table), table_path(data_dir, table))
+        return dataset.withColumn("table_name", F.lit(table))
+
+    stored = replace_table(union_all(map(record_of, tables)), f"{output_folder(spark, output_dir)}/datasets")
     return stored.select("*", F.posexplode("fields").alias("position", "field")).select(
         "table_name",
         *named(ordinal=F.col("position") + 1, field_name="field.name", field_type="field.type"),

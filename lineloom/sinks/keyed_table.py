@@ -58,9 +58,7 @@ class KeyedTable:
         """Make `rows` the table's content."""
         self._write(rows.select(*self.schema.names), "all", commit)
 
-    def upsert(
-        self, rows: DataFrame, deleted: DataFrame | None = None, commit: int | None = None
-    ) -> None:
+    def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, commit: int | None = None) -> None:
         """Insert or replace `rows` and remove the keys of `deleted`, which must be other keys.
 
         A stream passes its batch id as `commit`, so that a replayed batch replaces itself.

@@ -21,9 +21,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**_CSV_OPTIONS, comment="\ufeff").csv(path)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str, multi_line: bool = True
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str, multi_line: bool = True) -> DataFrame:
     """Read CSV without a header. Without `multi_line` values, large files are read in parallel."""
     # The reader turns any value equal to `nullValue` into null, so that must be one no value has.
     options = {**_CSV_OPTIONS, "multiLine": multi_line, "nullValue": uuid.uuid4().hex}

@@ -248,13 +248,13 @@ def as_tables(all_nodes: DataFrame) -> dict[str, DataFrame]:
     test = named(test_name="node.test_metadata.name", column_name="node.test_metadata.kwargs.column_name")
     columns = all_nodes.select(*NODE, F.explode("catalog.columns").alias("column_name", "column"))
     stats = all_nodes.select(*NODE, F.explode("catalog.stats").alias("stat", "entry"))
-    return dict(
-        nodes=in_manifest.where(~F.col("is_source")).select(*identity, "node.compiled_sql"),
-        sources=in_manifest.where("is_source").select(*identity),
-        parent_edges=all_nodes.select(*NODE, F.posexplode("parents").alias("position", "parent")),
-        results=all_nodes.dropna(subset="result").select(*NODE, "result.status", "result.failures"),
-        timings=all_nodes.select(*NODE, F.inline("result.timing")).withColumns(times),
-        test_metadata=in_manifest.select(*NODE, *test).dropna(subset="test_name"),
-        catalog_columns=columns.select(*NODE, "column_name", "column.*"),
-        catalog_stats=stats.select(*NODE, "stat", Json("entry.value").text.alias("value")),
-    )
+    return {
+        "nodes": in_manifest.where(~F.col("is_source")).select(*identity, "node.compiled_sql"),
+        "sources": in_manifest.where("is_source").select(*identity),
+        "parent_edges": all_nodes.select(*NODE, F.posexplode("parents").alias("position", "parent")),
+        "results": all_nodes.dropna(subset="result").select(*NODE, "result.status", "result.failures"),
+        "timings": all_nodes.select(*NODE, F.inline("result.timing")).withColumns(times),
+        "test_metadata": in_manifest.select(*NODE, *test).dropna(subset="test_name"),
+        "catalog_columns": columns.select(*NODE, "column_name", "column.*"),
+        "catalog_stats": stats.select(*NODE, "stat", Json("entry.value").text.alias("value")),
+    }

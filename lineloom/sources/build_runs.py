@@ -48,10 +48,6 @@ def _job_name(phase: str) -> Column:
     return F.concat(name, F.when(F.col("command") == "build", f".build.{phase}").otherwise(""))
 
 
-def _moment(event_type: Column | str, event_time: Column | str) -> Column:
-    return record(event_type=F.lit(event_type), event_time=event_time)
-
-
 def _parent_parts() -> Column:
     parts = F.split("parent_id", "/")
     return F.when(F.size(parts) == 3, parts)
@@ -59,8 +55,8 @@ def _parent_parts() -> Column:
 
 def wrapper_events(checked: DataFrame) -> DataFrame:
     """The run that encloses each of the `invocations`, below the run that launched it."""
-    finished = F.col("accepted") & F.isnotnull("finished_at")
-    moments = present(_moment("START", "started_at"), F.when(finished, _moment("COMPLETE", "finished_at")))
+    end = F.when(F.col("accepted") & F.isnotnull("finished_at"), facets.moment("COMPLETE", "finished_at"))
+    moments = present(facets.moment("START", "started_at"), end)
     launcher = ("parent_namespace", "parent_job_name", "parent_run_id")
     parent = facets.parent("parent_run_id", "parent_namespace", "parent_job_name")
     run_facets = facets.facet_map({"parent": parent, "dbt_version": _version_facet()})
@@ -92,9 +88,7 @@ def _results(all_nodes: DataFrame, kind: str, command: str) -> DataFrame:
 
 def executed_models(all_nodes: DataFrame) -> DataFrame:
     """The `nodes` that are models which ran, successfully or not."""
-    return _results(all_nodes, "model", "run").where(
-        F.isnotnull("node") & F.col("result.status").isin(*MODEL_ENDS)
-    )
+    return _results(all_nodes, "model", "run").where(F.isnotnull("node") & F.col("result.status").isin(*MODEL_ENDS))
 
 
 def rejected_models(all_nodes: DataFrame) -> DataFrame:
@@ -132,18 +126,18 @@ def model_statistics(all_nodes: DataFrame) -> DataFrame:
     return built.select(*NODE, "dataset_name", *named(**artifacts.output_statistics())).dropna(subset="row_count")
 
 
-def model_events(all_nodes: DataFrame) -> DataFrame:
-    """A START and an end event for each executed model. A failed model has written no output."""
+def _dataset_entry(name: str, fields: Column | str, **role_facets: Column) -> Column:
+    """A model or source as an input or output; null if it has no whole name."""
+    described = {"dataSource": facets.data_source("dataset_namespace"), "schema": facets.schema(fields)}
+    return F.when(F.isnotnull(name), facets.dataset_entry("dataset_namespace", name, described, role_facets))
 
-    def entry(name: str, fields: Column | str, **role_facets: Column) -> Column:
-        described = {"dataSource": facets.data_source("dataset_namespace"), "schema": facets.schema(fields)}
-        return F.when(F.isnotnull(name), facets.dataset_entry("dataset_namespace", name, described, role_facets))
 
-    gathered_inputs, _ = facets.gather_datasets(F.lit("input"), entry("input_name", "fields"))
-    inputs = model_edges(all_nodes).groupBy(*NODE).agg(gathered_inputs)
+def _model_runs(all_nodes: DataFrame) -> DataFrame:
+    """One row per executed model, with everything for its events but the inputs."""
     statistics = facets.output_statistics(*artifacts.output_statistics().values())
-    end_type = translate("result.status", MODEL_ENDS)
-    runs = executed_models(all_nodes).select(
+    start = facets.moment("START", artifacts.execution_time("started_at"))
+    end = facets.moment(translate("result.status", MODEL_ENDS), artifacts.execution_time("completed_at"))
+    return executed_models(all_nodes).select(
         *NODE,
         "dataset_namespace",
         "dataset_name",
@@ -153,14 +147,17 @@ def model_events(all_nodes: DataFrame) -> DataFrame:
             job_name=_job_name("run"),
             run_facets=_child_run_facets(),
             job_facets=facets.facet_map({"sql": facets.sql("node.compiled_sql")}),
-            output=entry("dataset_name", artifacts.fields(), outputStatistics=statistics),
+            output=_dataset_entry("dataset_name", artifacts.fields(), outputStatistics=statistics),
             input_count=count_of(artifacts.data_parents()),
-            moments=F.array(
-                _moment("START", artifacts.execution_time("started_at")),
-                _moment(end_type, artifacts.execution_time("completed_at")),
-            ),
+            moments=F.array(start, end),
         ),
     )
+
+
+def model_events(all_nodes: DataFrame) -> DataFrame:
+    """A START and an end event for each executed model. A failed model has written no output."""
+    gathered_inputs, _ = facets.gather_datasets(F.lit("input"), _dataset_entry("input_name", "fields"))
+    inputs = model_edges(all_nodes).groupBy(*NODE).agg(gathered_inputs)
     has_output = F.col("event_type") != "FAIL"
     event = facets.event_columns(
         "builds",
@@ -171,7 +168,8 @@ def model_events(all_nodes: DataFrame) -> DataFrame:
     )
     output_name = F.when(has_output, F.col("dataset_name")).alias("output_name")
     return (
-        runs.join(inputs, list(NODE), "left")
+        _model_runs(all_nodes)
+        .join(inputs, list(NODE), "left")
         .select("*", F.inline("moments"))
         .select(*NODE, *event, "dataset_namespace", output_name, "input_count")
     )
@@ -222,12 +220,9 @@ def assertion_events(tested: DataFrame) -> DataFrame:
     """A START and a COMPLETE event for each run of `assertions`, which their input carries."""
     assertion = record(assertion="assertion", success="success", column="column_name")
     run = ("invocation_id", "project_name", "tool_version", "run_id", "job_name", "dataset_namespace", "dataset_name")
-    runs = tested.groupBy(*run).agg(
-        *named(
-            assertions=F.sort_array(F.collect_list(record(id="test_id", it=assertion)))["it"],
-            moments=F.array(_moment("START", F.min("tested_from")), _moment("COMPLETE", F.max("tested_until"))),
-        )
-    )
+    in_order = F.sort_array(F.collect_list(record(test_id="test_id", assertion=assertion)))
+    moments = F.array(facets.moment("START", F.min("tested_from")), facets.moment("COMPLETE", F.max("tested_until")))
+    runs = tested.groupBy(*run).agg(*named(assertions=in_order["assertion"], moments=moments))
     entry = facets.dataset_entry(
         "dataset_namespace", "dataset_name", role_facets={"dataQualityAssertions": record(assertions="assertions")}
     )

@@ -202,11 +202,11 @@ class Extractors:
 
     def coverage(self, instances: DataFrame) -> DataFrame:
         """Per operator class: what serves it, and how much it is used."""
-        use = dict(
-            instances=F.count("*"),
-            tasks=F.count_distinct("dag_id", "task_id"),
-            last_scheduled=F.max("execution_date"),
-        )
+        use = {
+            "instances": F.count("*"),
+            "tasks": F.count_distinct("dag_id", "task_id"),
+            "last_scheduled": F.max("execution_date"),
+        }
         return (
             instances.groupBy(F.coalesce("operator_class", F.lit("")).alias("operator_class"))
             .agg(*named(**use))

@@ -20,9 +20,7 @@ def with_tables(queries: DataFrame, default_schema: Column) -> DataFrame:
 def table_mentions(parsed: DataFrame, *columns: str) -> DataFrame:
     """One row of `columns`, `role` and `table_name` for each table of each `with_tables` row."""
     by_role = F.array(*[record(role=F.lit(role), names=f"tables.{role}s") for role in ROLES])
-    return parsed.select(*columns, F.inline(by_role)).select(
-        *columns, "role", F.explode("names").alias("table_name")
-    )
+    return parsed.select(*columns, F.inline(by_role)).select(*columns, "role", F.explode("names").alias("table_name"))
 
 
 def unreadable(parsed: DataFrame, *columns: str) -> DataFrame:
@@ -49,12 +47,12 @@ def usage(query_log: DataFrame) -> DataFrame:
     """Per table: the queries that read and wrote it, its users, and its rank by reads."""
     parsed = with_tables(query_log, F.col("default_schema"))
     mentions = table_mentions(parsed, "query_id", "data_source", "user_name", "executed_at").distinct()
-    figures = dict(
-        reads=F.count_if(F.col("role") == "input"),
-        writes=F.count_if(F.col("role") == "output"),
-        users=F.count_distinct("user_name"),
-        last_used=F.max("executed_at"),
-    )
+    figures = {
+        "reads": F.count_if(F.col("role") == "input"),
+        "writes": F.count_if(F.col("role") == "output"),
+        "users": F.count_distinct("user_name"),
+        "last_used": F.max("executed_at"),
+    }
     tables = stage(mentions.groupBy("data_source", "table_name").agg(*named(**figures)))
     # Ranks are counted over the distinct read counts; n mentions give at most sqrt(2n) + 1 of them.
     most_read_first = Window.partitionBy("data_source").orderBy(F.desc("reads"))

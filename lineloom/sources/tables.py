@@ -77,8 +77,8 @@ def in_layout(rows: DataFrame, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read a metadata table as a stream of its files, at most `max_files` in a batch."""
-    reader = configure(spark).readStream.schema(SCHEMAS[name])
+    """Read a metadata table as a stream of the files in all its partitions, at most `max_files` in a batch."""
+    reader = configure(spark).readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # The file source takes only folders and patterns; as a pattern the name may be either.

@@ -25,13 +25,13 @@ def job_name() -> Column:
 
 def _identified(instances: DataFrame, namespace: str) -> DataFrame:
     return instances.withColumns(
-        dict(
-            job_namespace=F.lit(namespace),
-            job_name=job_name(),
-            run_id=stable_uuid("task", "dag_id", "task_id", "dag_run_id", "instance_id"),
-            parent_run_id=F.col("dag_run_id"),
-            external_trigger=F.coalesce("external_trigger", F.lit(False)),
-        )
+        {
+            "job_namespace": F.lit(namespace),
+            "job_name": job_name(),
+            "run_id": stable_uuid("task", "dag_id", "task_id", "dag_run_id", "instance_id"),
+            "parent_run_id": F.col("dag_run_id"),
+            "external_trigger": F.coalesce("external_trigger", F.lit(False)),
+        }
     )
 
 
@@ -65,7 +65,7 @@ def start_events(instances: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> Da
     `lineage_id` is what a task hands to the jobs it launches, so that they can name their parent.
     """
     starts = _identified(instances, namespace).withColumns(
-        dict(event_type=F.lit("START"), event_time=F.col("execution_date"))
+        {"event_type": F.lit("START"), "event_time": F.col("execution_date")}
     )
     event = facets.event_columns(
         "tasks",
@@ -96,10 +96,8 @@ def end_events(instances: DataFrame, registered: DataFrame, namespace: str = DEF
     """The end event of each finished instance, and a START for those not in `registered_runs`."""
     start = F.coalesce("start_date", "end_date")
     end_type = F.when(F.col("state").isin(*COMPLETED_STATES), "COMPLETE").otherwise("FAIL")
-    moments = present(
-        F.when(F.isnull("registered_run_id"), record(event_type=F.lit("START"), event_time=start)),
-        record(event_type=end_type, event_time="end_date"),
-    )
+    missing_start = F.when(F.isnull("registered_run_id"), facets.moment("START", start))
+    moments = present(missing_start, facets.moment(end_type, "end_date"))
     is_start = F.col("event_type") == "START"
     event = facets.event_columns(
         "tasks",

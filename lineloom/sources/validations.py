@@ -55,10 +55,21 @@ def with_datasets(validations: DataFrame) -> DataFrame:
     These are `dataset_names` under one `dataset_namespace` and `source_uri`. A validation of a
     custom query has checked every table that the query reads.
     """
+    source = F.when(F.isnotnull("file_path"), _file_source()).when(F.isnotnull("source_url"), _database_source())
+    return (
+        validations.select("*", F.inline(F.array(source)))
+        .withColumn("job_name", F.coalesce("job_name", joined(".", "suite_name", "batch_id")))
+        .drop("source_url", "file_path")
+    )
 
-    def system(uri: str) -> Column:
-        return joined("://", non_empty(uris.piece(uri, "scheme")), non_empty(uris.piece(uri, "host")))
 
+def _file_source() -> Column:
+    scheme, host, path = (uris.piece("file_path", name) for name in ("scheme", "host", "path"))
+    system = F.coalesce(joined("://", non_empty(scheme), non_empty(host)), F.lit("file"))
+    return record(dataset_namespace=system, source_uri=system, dataset_names=F.array(path))
+
+
+def _database_source() -> Column:
     scheme, host = uris.piece("source_url", "scheme"), uris.piece("source_url", "host")
     is_bigquery = scheme == "bigquery"
 
@@ -66,28 +77,14 @@ def with_datasets(validations: DataFrame) -> DataFrame:
         schema = F.when(is_bigquery, joined(".", host, uris.database_of("source_url"))).otherwise(schema)
         return F.when(table.isNotNull(), F.concat_ws(".", schema, table))
 
-    queried = F.transform(
-        sql_tables("custom_sql")["inputs"], lambda name: dataset_name(name_part(name, 2), name_part(name, 1))
-    )
+    inputs = sql_tables("custom_sql")["inputs"]
+    queried = F.transform(inputs, lambda name: dataset_name(name_part(name, 2), name_part(name, 1)))
     given = present(dataset_name(F.col("table_schema"), F.col("table_name")))
-    file_system = F.coalesce(system("file_path"), F.lit("file"))
-    file = record(
-        dataset_namespace=file_system,
-        source_uri=file_system,
-        dataset_names=F.array(uris.piece("file_path", "path")),
-    )
-    database = record(
+    return record(
         dataset_namespace=F.when(is_bigquery, scheme).otherwise(joined("://", scheme, host)),
         source_uri=F.when(is_bigquery, scheme).when(uris.is_whole_uri("source_url"), uris.bare_url("source_url")),
         dataset_names=F.when(F.isnull("custom_sql"), given).otherwise(F.array_distinct(queried)),
     )
-    source = F.when(F.isnotnull("file_path"), file).when(F.isnotnull("source_url"), database)
-    job_name = F.coalesce("job_name", joined(".", "suite_name", "batch_id"))
-    return (
-        validations.select("*", F.inline(F.array(source)))
-        .withColumn("job_name", job_name)
-        .drop("source_url", "file_path")
-    )
 
 
 def metrics(validations: DataFrame) -> DataFrame:
@@ -187,19 +184,17 @@ def as_events(validations: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> Dat
         job_facets=facets.facet_map({"sql": facets.sql("custom_sql")}),
         inputs=inputs,
     )
-    identity = dict(
-        event_type=F.lit("COMPLETE"),
-        event_time=F.col("validated_at"),
-        run_id=stable_uuid("validation", "validation_id"),
-        job_namespace=F.lit(namespace),
-    )
+    identity = {
+        "event_type": F.lit("COMPLETE"),
+        "event_time": F.col("validated_at"),
+        "run_id": stable_uuid("validation", "validation_id"),
+        "job_namespace": F.lit(namespace),
+    }
     measured = as_metrics_facet(metrics(validations), ["validation_id"])
     return validations.join(measured, "validation_id", "left").withColumns(identity).select("validation_id", *event)
 
 
 def rejected(validations: DataFrame) -> DataFrame:
     """The validations whose results are unreadable or that name no dataset, with the `reason`."""
-    reason = first_label(
-        [("unreadable_results", F.isnull("results")), ("no_dataset", count_of("dataset_names") == 0)]
-    )
+    reason = first_label([("unreadable_results", F.isnull("results")), ("no_dataset", count_of("dataset_names") == 0)])
     return validations.select("validation_id", "results_json", reason.alias("reason")).dropna(subset="reason")

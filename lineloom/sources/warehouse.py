@@ -61,15 +61,15 @@ def latest_jobs(fetches: DataFrame, *wanted: str) -> DataFrame:
     last_stage = F.try_element_at(statistics["queryPlan"], F.lit(-1))
     rows, size = _figure(last_stage["recordsWritten"]), _figure(last_stage["shuffleOutputBytes"])
     inputs = F.array_compact(F.transform(statistics["referencedTables"], _table))
-    columns = dict(
-        billed_bytes=F.when(has_plan, _figure(statistics["totalBytesBilled"])),
-        row_count=F.when(size.isNotNull(), rows),
-        size_bytes=F.when(rows.isNotNull(), size),
-        inputs=F.map_values(F.map_from_arrays(inputs["dataset_name"], inputs)),
-        output=_table(query["destinationTable"]),
-        sql_text=query["query"],
-        created_at=event_time(job["statistics"]["creationTime"]),
-    )
+    columns = {
+        "billed_bytes": F.when(has_plan, _figure(statistics["totalBytesBilled"])),
+        "row_count": F.when(size.isNotNull(), rows),
+        "size_bytes": F.when(rows.isNotNull(), size),
+        "inputs": F.map_values(F.map_from_arrays(inputs["dataset_name"], inputs)),
+        "output": _table(query["destinationTable"]),
+        "sql_text": query["query"],
+        "created_at": event_time(job["statistics"]["creationTime"]),
+    }
     described = with_computed(fetches, job=json_of("document").read(JOB_SCHEMA)).select(
         "job_id",
         "fetched_at",
@@ -146,15 +146,13 @@ def job_run_facets() -> dict[str, Column]:
 
 def as_events(jobs: DataFrame, db_columns: DataFrame) -> DataFrame:
     """A START and a COMPLETE event for each finished job, named after the table that it wrote."""
-    moments = present(
-        facets.facet_if("created_at", event_type=F.lit("START"), event_time="created_at"),
-        record(event_type=F.lit("COMPLETE"), event_time="fetched_at"),
-    )
-    identity = dict(
-        run_id=stable_uuid("warehouse-job", "job_id"),
-        job_namespace=F.lit(NAMESPACE),
-        job_name=F.concat_ws(".", F.lit("query"), "output.dataset_name"),
-    )
+    start = F.when(F.isnotnull("created_at"), facets.moment("START", "created_at"))
+    moments = present(start, facets.moment("COMPLETE", "fetched_at"))
+    identity = {
+        "run_id": stable_uuid("warehouse-job", "job_id"),
+        "job_namespace": F.lit(NAMESPACE),
+        "job_name": F.concat_ws(".", F.lit("query"), "output.dataset_name"),
+    }
     event = facets.event_columns(
         "warehouse",
         run_facets=facets.facet_map(job_run_facets()),

@@ -24,7 +24,7 @@ def window_counts(
     """The events, and those of them that arrived late, per window, namespace and event type."""
     event_type = F.coalesce("event_type", F.lit("OTHER")).alias("event_type")
     is_late = seconds_between("event_time", "received_at") > late_after_seconds
-    counts = dict(events=F.count("*"), late_events=F.count_if(is_late))
+    counts = {"events": F.count("*"), "late_events": F.count_if(is_late)}
     return (
         events.groupBy(F.window("event_time", length, slide), "job_namespace", event_type)
         .agg(*named(**counts))

@@ -52,8 +52,8 @@ def facets(**by_name) -> list[tuple]:
 
 
 def dataset(name: str | None, namespace: str | None = "db", role_facets=None, **own) -> dict:
-    entry = dict(namespace=namespace, name=name, facets=facets(**own))
-    return entry | dict(input_facets=role_facets, output_facets=role_facets)
+    entry = {"namespace": namespace, "name": name, "facets": facets(**own)}
+    return entry | {"input_facets": role_facets, "output_facets": role_facets}
 
 
 def event(run: str, event_type: str | None, minutes: float, job: str = "job", **columns) -> dict:

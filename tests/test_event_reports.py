@@ -98,6 +98,17 @@ def test_registry_loads_may_repeat_and_come_in_any_order(tables):
     )
 
 
+def test_a_registry_goes_on_from_a_time_without_reading_earlier_events(tables):
+    def versioned(minutes: float, name: str, version: str) -> dict:
+        return event("run", "OTHER", minutes, outputs=[dataset(name, version={"datasetVersion": version})])
+
+    tables.add("run_events", [versioned(1, "a", "1"), versioned(2, "b", "1")])
+    tables.run(catalog.dataset_registry_upsert, split_at=())
+    tables.add("run_events", [versioned(3, "a", "skipped"), versioned(DAY, "b", "2")])
+    known = tables.run(catalog.dataset_registry_upsert, since="2024-03-05", split_at=())
+    assert rows_of(known, "name", "first_seen", "dataset_version") == [("a", at(1), "1"), ("b", at(2), "2")]
+
+
 def test_a_users_facet_becomes_a_table_and_incomplete_ones_are_quarantined(tables):
     fields = {"team": Field("owner.team", required=True), "tier": Field("tier", "bigint")}
     spec = FacetSpec("team_owner", "dataset", fields)

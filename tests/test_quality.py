@@ -102,6 +102,7 @@ def test_outcomes_and_profiles_are_stored_as_facets_of_the_table(tables):
     quantiles = {"0.25": 1.5, "0.5": 2, "0.75": 2.5}
     expected = {"nullCount": 1, "distinctCount": 2, "sum": 4, "count": 2, "min": 1, "max": 3, "quantiles": quantiles}
     assert metrics["columnMetrics"] == {"k": expected}
+    assert metrics["bytes"] == next(Path(tables.data_dir, "sizes.parquet").iterdir()).stat().st_size
 
 
 def test_a_table_is_described_by_all_its_data_files(tables):

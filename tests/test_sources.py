@@ -1,6 +1,7 @@
 """What the jobs over raw sources return and store, on a few hand-written rows."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -8,6 +9,7 @@ from lineloom.jobs import all_jobs
 from lineloom.plans import all_sources, builds, databases, engine, orchestration, run_reports
 from lineloom.sources import extractors
 from lineloom.sources.command_rules import CommandRule
+from lineloom.streaming import run_tracking
 from tests import brute_force, small_platform
 from tests.builders import at, fields_of, uuid
 from tests.compare import assert_rows, rows_of
@@ -204,16 +206,20 @@ def test_a_users_rules_add_to_and_override_the_built_in_ones(platform):
     assert [role[2] for role in roles if role[1] == "output"] == ["RENAME", "CREATE"]
 
 
-def test_a_stopped_backfill_resumes_and_merges_without_doubles(platform, monkeypatch):
+def test_a_stopped_backfill_resumes_and_merges_without_doubles(platform):
     def unavailable(_):
         raise OSError("made-up outage")
 
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up outage"):
-        patch.setitem(all_sources._CONVERTERS, "scheduler_log", unavailable)
-        platform.run(all_sources.all_sources_backfill)
-    monkeypatch.setitem(all_sources._CONVERTERS, "command_log", unavailable)
-    merged = rows_of(platform.run(all_sources.all_sources_backfill))
+    def converted_plans() -> set[Path]:
+        return set(Path(platform.output_dir, "converted/initial/source=command_log").iterdir())
+
+    with pytest.raises(OSError, match="made-up outage"):
+        platform.run(all_sources.all_sources_backfill, custom={"BashOperator": unavailable})
+    done_before_the_stop = converted_plans()
+    custom = {"BashOperator": extractors.locations_in_code}
+    merged = rows_of(platform.run(all_sources.all_sources_backfill, custom=custom))
     assert_rows(platform.run(all_sources.all_sources_backfill), merged)
+    assert converted_plans() == done_before_the_stop
 
     stored = platform.stored("run_events.parquet")
     assert dict(rows_of(stored.groupBy("source").count())) == {
@@ -229,7 +235,9 @@ def test_a_stopped_backfill_resumes_and_merges_without_doubles(platform, monkeyp
     end = by(stored, "run_id", "event_type")[REGISTERED_RUN, "COMPLETE"]
     assert json.loads(end.job_facets["sql"]) == {"query": "as sent"} and "externalQuery" in end.run_facets
     assert [entry.name for entry in end.inputs + end.outputs] == ["as sent", "shop.public.totals"]
+    assert by(stored, "job_name")["nightly.task6"].outputs[0].namespace == "gs://out"
     assert SECRET not in platform.all_output()
 
-    states = rows_of(run_reports.run_state(platform.spark, platform.output_dir), "run_id", "state", "ended_at")
-    assert (REGISTERED_RUN, "COMPLETE", at(2.1)) in states
+    for job in (run_reports.run_state, run_tracking.stream_run_state):
+        states = rows_of(job(platform.spark, platform.output_dir), "run_id", "state", "ended_at")
+        assert (REGISTERED_RUN, "COMPLETE", at(2.1)) in states
