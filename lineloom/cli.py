@@ -80,7 +80,7 @@ def _reading(parameter: inspect.Parameter) -> dict:
     if parameter.annotation is bool:
         return {"action": "store_true"}
     if typing.get_origin(parameter.annotation) is Sequence:
-        return {"nargs": "+", "help": f"default: {' '.join(parameter.default)}"}
+        return {"nargs": "*", "help": f"(default: {' '.join(parameter.default)})"}
     kind = int if parameter.annotation in (int, int | None) else str
-    has_default = parameter.default not in (None, parameter.empty)
-    return {"type": kind, "help": f"default: {parameter.default}" if has_default else _HELP.get(parameter.name)}
+    default = "" if parameter.default in (None, parameter.empty) else f"(default: {parameter.default})"
+    return {"type": kind, "help": f"{_HELP.get(parameter.name, '')} {default}".strip()}

@@ -20,12 +20,16 @@ from lineloom.functions.columns import (
 
 MAX_NAME_PARTS = 3
 
-_GROUP = "\x01"  # stands for a parenthesised group that has been cut out
+# Stands for a parenthesised group that has been cut out.
+_GROUP = "\x01"
+
+# Repeats are possessive (++ and *+) throughout, so that long texts neither backtrack nor fill the stack.
 _NAME_CHAR = r"[\w$`\p{L}\p{M}\p{N}]"
 _NAME = rf"{_NAME_CHAR}++(?:(?:\s*+\.++\s*+|-){_NAME_CHAR}++)*+"
 
 
 def _keyword(*words: str) -> str:
+    """A pattern for any of these words in any case, unless it is only part of a name."""
     spelled = "|".join(words).replace(" ", r"\s++")
     return rf"\b(?=(?i:{spelled}))(?<![.$`])(?i:{spelled})(?!{_NAME_CHAR}|\.)"
 
@@ -38,26 +42,27 @@ _INNERMOST = r"\(([^()]*+)\)"
 
 _FROM, _JOIN, _WITH, _AS = (_keyword(word) for word in ("from", "join", "with", "as"))
 _QUERY = _keyword("select", "delete", "update")
+
+# A FROM list runs up to the next clause, set operation or statement.
 _AFTER_FROM_LIST = _keyword(
-    "where", "(?:group|order|sort|cluster|distribute|connect) by", "having", "window", "qualify",
-    "limit", "offset", "fetch", "for (?:update|share)", "union", "intersect", "except", "minus",
-    "lateral view", "on (?:conflict|duplicate)", "returning", "set", "values", "select", "insert",
-    "into", "from",
+    "where|(?:group|order|sort|cluster|distribute|connect) by|having|window|qualify|limit|for (?:update|share)",
+    "union|intersect|except|minus|lateral view|on (?:conflict|duplicate)|returning",
+    "set|values|select|insert|into|from",
 )
 _FROM_LIST = rf"{_FROM}((?:[^\w;]++|(?!{_AFTER_FROM_LIST})\w++)*+)"
+
+# An input that is followed by a group is a table function. After INTO, the group lists columns.
 _TABLE = rf"\s*+(?:{_keyword('only', 'lateral')}\s*+)?+({_NAME})(?!\s*+{_GROUP})"
 _INTO = rf"{_keyword('into')}\s*+(?:{_keyword('(?:temp |temporary )?table')}\s++)?({_NAME})"
 
+# WITH [RECURSIVE] name [(columns)] AS [[NOT] MATERIALIZED] (query), ...
 _WITH_START = rf"{_WITH}\s*+(?:{_keyword('recursive')}\s*+)?+"
-_DEFINITION = (
-    rf"{_NAME}\s*+{_GROUP}?\s*+{_AS}\s*+(?:{_keyword('(?:not )?materialized')}\s*+)?{_GROUP}?"
-)
+_DEFINITION = rf"{_NAME}\s*+{_GROUP}?\s*+{_AS}\s*+(?:{_keyword('(?:not )?materialized')}\s*+)?{_GROUP}?"
 _DEFINITIONS = rf"{_WITH_START}({_DEFINITION}(?:\s*+,\s*+{_DEFINITION})*+)"
+
 # WITH opens definitions only where a query may start; elsewhere it is WITH TIME ZONE and the like.
-_NAME_WITHOUT_AS = (
-    rf"(?:\A|;|{_AS}|{_INTO}\s*+{_GROUP}?)\s*+{_WITH_START}"
-    rf"(?:{_DEFINITION}\s*+,\s*+)*+(?!{_DEFINITION}){_NAME}"
-)
+_QUERY_START = rf"(?:\A|;|{_AS}|{_INTO}\s*+{_GROUP}?)\s*+"
+_NAME_WITHOUT_AS = rf"{_QUERY_START}{_WITH_START}(?:{_DEFINITION}\s*+,\s*+)*+(?!{_DEFINITION}){_NAME}"
 
 
 def sql_tables(sql: ColumnOrName, default_schema: Column | None = None) -> Column:
@@ -128,6 +133,8 @@ def _masked(sql: Column) -> Column:
 
     tokens = _matches(sql, rf"""(?s)([^-/'$"`]++|{_COMMENT}|{_LITERAL}|{_QUOTED_NAME}|[^"`])""")
     masked = F.array_join(F.transform(tokens, mask), "")
+    # Brackets group like parentheses, so that the commas of an array do not continue a FROM list.
+    masked = F.replace(F.replace(masked, F.lit("["), F.lit("(")), F.lit("]"), F.lit(")"))
     return F.regexp_replace(masked, _keyword("is (?:not )?distinct from"), "=")
 
 
@@ -157,6 +164,8 @@ def _flat_pieces(masked: Column) -> Column:
 
 
 def _plain_names(names: Column) -> Column:
+    """Names as they were written before `_masked` hid their quoted parts, without backticks."""
+
     def reveal(part: Column, position: Column) -> Column:
         unquoted = F.regexp_replace(part, r"\s+", "")
         return F.when(position % 2 == 1, F.unhex(part).cast("string")).otherwise(unquoted)

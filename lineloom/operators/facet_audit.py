@@ -58,9 +58,13 @@ def faulty_facets(events: DataFrame, specs: Iterable[FacetSpec] = KNOWN_FACETS)
         for spec in specs
         if any(field.required for field in spec.fields.values())
     }
-    missing = F.concat(missing_fields(facet, COMMON_FIELDS), F.coalesce(*by_name.values(), F.array()))
-    parsed = with_documents(facet_entries(events), facet="facet_json")
-    return with_computed(parsed, missing_fields=missing).where(F.size("missing_fields") > 0).drop("facet")
+    entries = facet_entries(events)
+    parsed = with_documents(entries, facet="facet_json")
+    # In a single step, the checks would become a method too long for the JVM to compile.
+    checked = with_computed(parsed, common=missing_fields(facet, COMMON_FIELDS))
+    checked = with_computed(checked, own=F.coalesce(*by_name.values(), F.array()))
+    faulty = checked.where(F.size("common") + F.size("own") > 0)
+    return faulty.select(*entries.columns, F.concat("common", "own").alias("missing_fields"))
 
 
 def schema_urls(events: DataFrame) -> DataFrame:

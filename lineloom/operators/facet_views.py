@@ -13,8 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lineloom.functions.columns import ColumnOrName, named, record, translate
-from lineloom.functions.documents import Json, document, json_of, with_documents
+from lineloom.functions.columns import ColumnOrName, let, named, record, translate
+from lineloom.functions.documents import Json, document, json_of, parse, with_documents
 from lineloom.operators.events import DATASET, ENTRY_ORDER, EVENT_ORDER, JOB, ROLES, dataset_entries
 from lineloom.operators.facet_specs import FACET_ALIASES, KNOWN_FACETS, FacetSpec, known_facet, missing_fields
 from lineloom.operators.ordered import latest, latest_present
@@ -109,17 +109,19 @@ def typed_facets(current: DataFrame, place: str, specs: Iterable[FacetSpec] = KN
     If its text is no object or lacks a required field, it has that text as `rejected_json` instead.
     """
     specs = [spec for spec in specs if spec.place == place and spec.name not in FACET_ALIASES]
-    facet, typed = document("facet"), {}
-    for spec in specs:
-        applies = (F.col("facet_name") == spec.name) & _is_usable(facet, spec)
-        typed[re.sub(r"\W", "_", spec.name)] = F.when(applies, F.struct(*spec.columns(facet)))
+    columns = {re.sub(r"\W", "_", spec.name): spec for spec in specs}
+
+    def typed(spec: FacetSpec, facet: Json) -> Column:
+        fields = record(**{name: field.value(facet) for name, field in spec.fields.items()})
+        return F.when((F.col("facet_name") == spec.name) & _is_usable(facet, spec), fields)
+
+    def all_typed(parsed: Column) -> Column:
+        return record(**{column: typed(spec, document(parsed)) for column, spec in columns.items()})
+
     known = current.where((F.col("entity_kind") == place) & F.col("facet_name").isin([spec.name for spec in specs]))
-    rejected_json = F.when(reduce(and_, map(F.isnull, typed)), F.col("facet_json")).alias("rejected_json")
-    return (
-        with_documents(known, facet="facet_json")
-        .withColumns(typed)
-        .select(*ENTITY_COLUMNS, "facet_name", "event_id", *typed, rejected_json)
-    )
+    unpacked = known.select("*", F.inline(F.array(let(parse("facet_json"), all_typed))))
+    rejected_json = F.when(reduce(and_, map(F.isnull, columns)), F.col("facet_json")).alias("rejected_json")
+    return unpacked.select(*ENTITY_COLUMNS, "facet_name", "event_id", *columns, rejected_json)
 
 
 def facet_view(events: DataFrame, spec: FacetSpec) -> FacetView:

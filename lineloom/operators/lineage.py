@@ -36,39 +36,29 @@ def run_datasets(events: DataFrame) -> DataFrame:
 def run_records(events: DataFrame) -> DataFrame:
     """One record per run: every dataset that its events list, and the latest text of each facet.
 
-    Events are first taken apart into facts, which are reduced to one each. A run's record is thus
-    assembled from its distinct facts, however many events repeat them.
+    Datasets and facets are first reduced to one row each, so a run's record is assembled from its
+    distinct facts, however many events repeat them.
     """
-
-    def fact(kind: str, key: Column, name: Column | None = None, text: Column | None = None) -> Column:
-        nothing = F.lit(None).cast("string")
-        name, text = (nothing if value is None else value for value in (name, text))
-        return record(kind=F.lit(kind), key=key, name=name, text=text)
-
-    def datasets_in(role: str) -> Column:
-        return F.transform(_listed(role), lambda it: fact(role, it["namespace"], it["name"]))
-
-    def facets_in(column: str) -> Column:
-        return F.transform(F.map_entries(column), lambda it: fact(column, it["key"], text=it["value"]))
-
-    lists = [*map(datasets_in, ROLES), *map(facets_in, ("run_facets", "job_facets"))]
-    facts = F.flatten(present(F.array(fact("event", F.lit(""))), *lists))
-    distinct_facts = (
-        events.select("run_id", *EVENT_ORDER, F.inline(facts))
-        .groupBy("run_id", "kind", "key", "name")
-        .agg(*named(text=F.max_by("text", F.struct(*EVENT_ORDER)), mentions=F.count("*")))
+    facet_maps = F.array(*[record(kind=F.lit(column), facets=column) for column in ("run_facets", "job_facets")])
+    texts = events.select("run_id", *EVENT_ORDER, F.inline(facet_maps)).select("*", F.explode("facets")).drop("facets")
+    facts = union_all(
+        [
+            events.groupBy("run_id").count(),
+            run_datasets(events).withColumnRenamed("role", "kind"),
+            latest(texts, ["run_id", "kind", "key"], EVENT_ORDER),
+        ]
     )
 
-    def gathered(kind: str, **fields: str) -> Column:
-        return F.array_sort(F.collect_list(F.when(F.col("kind") == kind, record(**fields))))
+    def gathered(kind: str, *columns: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.struct(*columns))))
 
-    return distinct_facts.groupBy("run_id").agg(
+    return facts.groupBy("run_id").agg(
         *named(
-            events=F.sum(F.when(F.col("kind") == "event", F.col("mentions"))),
-            inputs=gathered("input", namespace="key", name="name"),
-            outputs=gathered("output", namespace="key", name="name"),
-            run_facets=F.map_from_entries(gathered("run_facets", key="key", value="text")),
-            job_facets=F.map_from_entries(gathered("job_facets", key="key", value="text")),
+            events=F.sum("count"),
+            inputs=gathered("input", *DATASET),
+            outputs=gathered("output", *DATASET),
+            run_facets=F.map_from_entries(gathered("run_facets", "key", "value")),
+            job_facets=F.map_from_entries(gathered("job_facets", "key", "value")),
         )
     )
 

@@ -75,7 +75,8 @@ def exact_profile(rows: DataFrame, quantiles: Mapping[str, float] = QUARTILES) -
     """
     counts = _value_counts(rows)
     if quantiles:
-        counts = stage(in_blocks(counts, ["column"], ["finite", "tie"]))
+        # Sorting by a single number is a cheap radix sort, and leaves little to the window that ranks them.
+        counts = stage(in_blocks(counts, ["column"], ["finite", "tie"]).sortWithinPartitions("finite"))
 
     is_null, occurrences = F.col("is_null"), F.col("rows")
     totals = {
@@ -101,7 +102,7 @@ def exact_profile(rows: DataFrame, quantiles: Mapping[str, float] = QUARTILES) -
 def _exact_quantiles(counts: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
     """Interpolated quantiles per column, from value counts staged in ordered blocks.
 
-    The blocks' totals tell which of them hold the wanted ranks, and only those are sorted.
+    The blocks' totals tell which of them hold the wanted ranks, and only their values are ranked.
     """
     values = counts.dropna(subset="finite")
     by_column = Window.partitionBy("column")

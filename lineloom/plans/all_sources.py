@@ -22,7 +22,11 @@ from lineloom.sources.tables import SCHEMAS, in_layout, table_path
 def cross_source_lineage(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, extra_rules: Sequence[CommandRule] = ()
 ) -> DataFrame:
-    """Write one dataset graph from scheduled SQL, warehouse jobs, engine plans and model builds."""
+    """Write one dataset graph from scheduled SQL, warehouse jobs, engine plans and model builds.
+
+    Writes `combined_edges`. One row per pair of datasets under their canonical names, with how many units of
+    work of each tool connect them. Data that passes from tool to tool can be followed only here.
+    """
     platform = Platform(spark, data_dir, extra_rules=extra_rules)
     edges = lineage.combined_flows(
         tasks=platform.task_datasets(),

@@ -18,7 +18,12 @@ _EVENT_KEY = ("run_id", "event_type")
 
 
 def build_artifact_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check each build's artifacts; store accepted ones as plain tables and quarantine the rest."""
+    """Check each build's artifacts; store accepted ones as plain tables and quarantine the rest.
+
+    Reads `build_artifacts`, and writes `rejected_invocations` and the tables of `build_artifacts.as_tables`.
+    One row per invocation. Artifacts of a newer version are accepted with a warning, and the other build jobs
+    use only what is accepted here.
+    """
     checked = stage(_invocations(spark, data_dir))
     replace_tables(
         output_folder(spark, output_dir),
@@ -31,7 +36,11 @@ def build_artifact_check(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def build_model_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write a start and an end event for every model that a build executed."""
+    """Write a start and an end event for every model that a build executed.
+
+    Reads `build_artifacts`, adds to `model_events`, and writes `rejected_invocations` and `rejected_models`.
+    Two rows per model that succeeded or failed; skipped models never ran and give none.
+    """
     folder = output_folder(spark, output_dir)
     checked = stage(_invocations(spark, data_dir))
     nodes = build_artifacts.nodes(checked)
@@ -51,7 +60,11 @@ def build_model_events(spark: SparkSession, data_dir: str, output_dir: str | Non
 def build_test_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, include_sources: bool = False
 ) -> DataFrame:
-    """Attach test results to the models they test, and write one run of assertions per model."""
+    """Attach test results to the models they test, and write one run of assertions per model.
+
+    Reads `build_artifacts`, adds to `test_events`, and writes `rejected_tests`. One row per test, for which a
+    warning or a skip is no success. Tests of sources count only with `include_sources`.
+    """
     folder = output_folder(spark, output_dir)
     nodes = build_artifacts.nodes(stage(_invocations(spark, data_dir)))
     tested = stage(build_runs.assertions(nodes, include_sources))
@@ -76,7 +89,12 @@ def build_test_events(
 
 
 def build_wrapper_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write all events of each build, and return those of the run that encloses the others."""
+    """Write all events of each build, and return those of the run that encloses the others.
+
+    Reads `build_artifacts`, adds to `build_events`, and writes `malformed_parents`. The enclosing run links a
+    build's models and tests to the scheduled task that launched it. It completes even if some of them failed,
+    and stays open if the artifacts were rejected.
+    """
     folder = output_folder(spark, output_dir)
     checked = stage(_invocations(spark, data_dir))
     replace_table(build_runs.malformed_parents(checked), f"{folder}/malformed_parents")
@@ -94,17 +112,29 @@ def build_wrapper_events(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def build_model_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The models and sources from which each executed model was built."""
+    """The models and sources from which each executed model was built.
+
+    Reads `build_artifacts`. One row per invocation, model and parent, with the dataset names of both. A
+    parent need not have been built in the same invocation.
+    """
     return build_runs.model_edges(build_artifacts.nodes(stage(_invocations(spark, data_dir)))).drop("fields")
 
 
 def build_dataset_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns of each model and source, with their types and descriptions."""
+    """The columns of each model and source, with their types and descriptions.
+
+    Reads `build_artifacts`. The catalog knows which columns really exist and the manifest what they mean, so
+    a node that is in the catalog has its columns, described from the manifest.
+    """
     return build_artifacts.dataset_fields(build_artifacts.nodes(_invocations(spark, data_dir)))
 
 
 def build_output_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row count and size of each built model, from the warehouse's catalog statistics."""
+    """The row count and size of each built model, from the warehouse's catalog statistics.
+
+    Reads `build_artifacts`. Warehouses name their statistics differently and report zero for unknown, so a
+    model without a real row count gives no row. Redshift's blocks are converted to bytes.
+    """
     return build_runs.model_statistics(build_artifacts.nodes(_invocations(spark, data_dir)))
 
 

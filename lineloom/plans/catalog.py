@@ -20,7 +20,11 @@ def job_registry_upsert(
     since: str | None = None,
     split_at: Sequence[str] = LOAD_BOUNDARIES,
 ) -> DataFrame:
-    """Merge all events, or those received `since` a time, load by load into the registry of jobs."""
+    """Merge all events, or those received `since` a time, load by load into the registry of jobs.
+
+    Reads `run_events` and keeps `job_registry`: one row per job, with its current description, SQL and source
+    code. Loads may overlap, repeat or come late, and a stopped merge changes nothing.
+    """
     path = f"{output_folder(spark, output_dir)}/job_registry"
     for load in _loads(read_table(spark, data_dir, "run_events"), since, split_at):
         jobs = registry.merge_jobs(load, path)
@@ -34,7 +38,12 @@ def dataset_registry_upsert(
     since: str | None = None,
     split_at: Sequence[str] = LOAD_BOUNDARIES,
 ) -> DataFrame:
-    """Merge all events, or those received `since` a time, load by load into the registry of datasets."""
+    """Merge all events, or those received `since` a time, load by load into the registry of datasets.
+
+    Reads `run_events` and keeps `dataset_registry`: one row per dataset, with its current source,
+    description, version and storage. Loads may overlap, repeat or come late, and a stopped merge changes
+    nothing.
+    """
     path = f"{output_folder(spark, output_dir)}/dataset_registry"
     for load in _loads(read_table(spark, data_dir, "run_events"), since, split_at):
         known = registry.merge_datasets(load, path)
@@ -42,47 +51,83 @@ def dataset_registry_upsert(
 
 
 def dataset_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns that every dataset has now."""
+    """The columns that every dataset has now.
+
+    Reads `run_events`. One row per field of the schema that was reported last, by a reader or a writer. An
+    older schema never stands in for an unreadable one, since it may no longer be true.
+    """
     return datasets.current_fields(read_table(spark, data_dir, "run_events"))
 
 
 def schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns that were added to, removed from or retyped in each dataset, and when."""
+    """The columns that were added to, removed from or retyped in each dataset, and when.
+
+    Reads `run_events`. Each schema that a writer reported is compared with the one before in event time, to
+    show what may break readers. The order of columns and their descriptions do not count.
+    """
     return datasets.schema_differences(read_table(spark, data_dir, "run_events"))
 
 
 def dataset_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each dataset is live, truncated, dropped or renamed."""
+    """Whether each dataset is live, truncated, dropped or renamed.
+
+    Reads `run_events`. One row per dataset with a lifecycle change, with the last change and the run that
+    made it. A rename changes two datasets: the new name is live and the old one is gone.
+    """
     return datasets.current_states(read_table(spark, data_dir, "run_events"))
 
 
 def resolve_renames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The present name of every table that was renamed, under each of its old names."""
+    """The present name of every table that was renamed, under each of its old names.
+
+    Reads `run_events`. One row per old name, so that lineage recorded under it can be attached to the table
+    as it is called now. Renames are followed in order of time, however many there are.
+    """
     return datasets.current_names(read_table(spark, data_dir, "run_events"))
 
 
 def dataset_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which producers name which datasets against the convention of their system, and in what way."""
+    """Which producers name which datasets against the convention of their system, and in what way.
+
+    Reads `run_events`. One row per spelling, producer and problem. `canonical_datasets` repairs what it can
+    afterwards; this shows whom to ask for a fix at the source.
+    """
     return name_audit.misnamed_datasets(read_table(spark, data_dir, "run_events"))
 
 
 def dataset_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions of each dataset in the order they were written, with their writer and readers."""
+    """The versions of each dataset in the order they were written, with their writer and readers.
+
+    Reads `run_events`. One row per written version. Versions are opaque, such as snapshot ids, so their order
+    is that of their first writes. It shows how many runs saw a bad version.
+    """
     return datasets.version_history(read_table(spark, data_dir, "run_events"))
 
 
 def stale_version_reads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dataset versions that runs read, and whether newer ones had been written by then."""
+    """The dataset versions that runs read, and whether newer ones had been written by then.
+
+    Reads `run_events`. One row per run, dataset and version read. `stale` is null where no earlier write of
+    that version is known, since versions cannot be ordered by their text.
+    """
     return datasets.version_reads(read_table(spark, data_dir, "run_events"))
 
 
 def dataset_write_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows and bytes written to each dataset per day."""
+    """The rows and bytes written to each dataset per day.
+
+    Reads `run_events`. Producers repeat their statistics in several events, so each run counts once per
+    dataset, by its last report.
+    """
     return datasets.write_volume(read_table(spark, data_dir, "run_events"))
 
 
 def dataset_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each dataset's freshness, failed writes, readers and test results."""
+    """Each dataset's freshness, failed writes, readers and test results.
+
+    Reads `run_events`. One row per dataset that any run touched. Age is counted from the last successful
+    write to the newest event in the table, so the same events always give the same scorecard.
+    """
     return datasets.health(read_table(spark, data_dir, "run_events"))
 
 

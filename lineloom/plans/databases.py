@@ -11,14 +11,22 @@ from lineloom.sources.tables import read_table, spread
 
 
 def table_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each catalogued table with its columns in order, as `name:type` pairs."""
+    """Each catalogued table with its columns in order, as `name:type` pairs.
+
+    Reads `db_columns`. One row per table, however often it was crawled. Names that differ in case are
+    different tables.
+    """
     pairs = F.transform("fields", lambda field: F.concat_ws("", field["name"], F.lit(":"), field["type"]))
     tables = catalogue.table_fields(read_table(spark, data_dir, "db_columns"))
     return tables.withColumn("fields", F.array_join(pairs, ","))
 
 
 def query_log_lineage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the tables that each logged query read and wrote; unreadable texts get the role 'error'."""
+    """Write the tables that each logged query read and wrote; unreadable texts get the role 'error'.
+
+    Reads `query_log`, and writes `query_tables` and `unreadable_queries`. One row per query, role and table.
+    `functions.sql_text` says which names count as tables.
+    """
     parsed = query_history.with_tables(_query_log(spark, data_dir), F.col("default_schema"))
     text_if_unreadable = F.when(F.isnotnull("tables.error"), F.col("sql_text")).alias("sql_text")
     parsed = stage(parsed.select("query_id", "tables", text_if_unreadable).distinct())
@@ -32,23 +40,40 @@ def query_log_lineage(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def query_table_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which table is filled from which according to the query history, ad hoc queries included."""
+    """Which table is filled from which according to the query history, ad hoc queries included.
+
+    Reads `query_log`. One row per database, source table and target table. It shows the lineage of work that
+    no scheduler knows about. All statements of one text count as one unit of work.
+    """
     return query_history.table_flows(_query_log(spark, data_dir))
 
 
 def table_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each table is read and written according to the query history, with its rank."""
+    """How much each table is read and written according to the query history, with its rank.
+
+    Reads `query_log`. One row per database and table name as it was spelled, for finding the tables that
+    matter most and those that are only ever written. Equal read counts share a rank.
+    """
     return query_history.usage(_query_log(spark, data_dir))
 
 
 def warehouse_job_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The class, billed bytes and output size of each warehouse job."""
+    """The class, billed bytes and output size of each warehouse job.
+
+    Reads `warehouse_jobs`. One row per job, as of its last fetch. The class is query, ddl, cached, running or
+    invalid, and only jobs that ran a query plan have figures.
+    """
     fetches = read_table(spark, data_dir, "warehouse_jobs")
     return warehouse.latest_jobs(fetches, *warehouse.FIGURES).drop("fetched_at")
 
 
 def warehouse_job_lineage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the datasets of finished warehouse jobs, and set running and invalid jobs aside."""
+    """Write the datasets of finished warehouse jobs, and set running and invalid jobs aside.
+
+    Reads `warehouse_jobs` and `db_columns`, and writes `warehouse_lineage`, `warehouse_datasets` and
+    `unusable_jobs`. One row per job, role and table. The warehouse reports the tables itself, so no SQL has
+    to be read.
+    """
     fetches, db_columns = (read_table(spark, data_dir, name) for name in ("warehouse_jobs", "db_columns"))
     jobs = stage(warehouse.latest_jobs(fetches, *warehouse.LINEAGE))
     stored = replace_tables(
@@ -61,17 +86,29 @@ def warehouse_job_lineage(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def billed_bytes_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the warehouse billed per day for writing each table."""
+    """What the warehouse billed per day for writing each table.
+
+    Reads `warehouse_jobs`. Each finished job counts once, on the day of its last fetch. Jobs that wrote no
+    table appear under the empty name, so the rows add up to the whole bill.
+    """
     return warehouse.daily_cost(read_table(spark, data_dir, "warehouse_jobs"))
 
 
 def validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table and column metrics that the expectations of each validation observed."""
+    """The table and column metrics that the expectations of each validation observed.
+
+    Reads `validation_results`. One row per validation, column and standard metric, whether or not the
+    expectation was met. This gives profiles without scanning the data again.
+    """
     return validations.metrics(validations.with_results(read_table(spark, data_dir, "validation_results")))
 
 
 def validation_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every expectation that each validation checked, with its outcome and the value that it saw."""
+    """Every expectation that each validation checked, with its outcome and the value that it saw.
+
+    Reads `validation_results`. One row per validation and position in its results, for any type of
+    expectation, which shows why a suite failed.
+    """
     return validations.assertion_rows(validations.with_results(read_table(spark, data_dir, "validation_results")))
 
 
@@ -81,7 +118,11 @@ def validation_run_events(
     output_dir: str | None = None,
     namespace: str = validations.DEFAULT_NAMESPACE,
 ) -> DataFrame:
-    """Write a run event for each validation, and count its assertions per checked dataset."""
+    """Write a run event for each validation, and count its assertions per checked dataset.
+
+    Reads `validation_results`, and writes `validation_events` and `rejected_validations`. One row per
+    validation and dataset; a validated query counts for each of its tables. No credential is written.
+    """
     parsed = validations.with_results(read_table(spark, data_dir, "validation_results"))
     parsed = stage(validations.with_datasets(parsed))
     replace_tables(

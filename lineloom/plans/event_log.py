@@ -46,14 +46,22 @@ def ingest_files(spark: SparkSession, input_path: str, output_dir: str, bare: bo
 
 
 def ingest_event_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Archive the inbox as a text log, and load that log into a validated event table."""
+    """Archive the inbox as a text log, and load that log into a validated event table.
+
+    Reads `event_inbox` and writes `gateway_log`, `events` by event date, and `quarantine`. Returns one row
+    per payload that says whether it was accepted, so that every request can be accounted for.
+    """
     folder = output_folder(spark, output_dir)
     inbox.write_gateway_log(_inbox(spark, data_dir), f"{folder}/gateway_log")
     return ingest_files(spark, f"{folder}/gateway_log", folder)
 
 
 def event_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every way in which a received payload breaks the event schema."""
+    """Every way in which a received payload breaks the event schema.
+
+    Reads `event_inbox`. One row per payload and violation, which tells a producer everything to fix at once.
+    Facets are not looked at here; `facet_validation` does that.
+    """
     validated = inbox.validate(_inbox(spark, data_dir))
     return validated.select("inbox_id", F.explode("violations").alias("violation"))
 
@@ -61,8 +69,9 @@ def event_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_canonical_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the stored events as canonical JSON lines, and read each event's line back.
 
-    The files hold nothing but the documents. Beside them, `export_index` has the digest of each
-    event's line, by which a line can be traced to its events and checked for damage.
+    Reads `run_events` and replaces `export`, whose files hold nothing but the documents. With sorted keys
+    and no nulls, equal events give equal lines. `export_index` has the digest of each event's line, by
+    which a line can be traced to its events and checked for damage.
     """
     folder = output_folder(spark, output_dir)
     stored = spread(read_table(spark, data_dir, "run_events"), "event_id")
@@ -81,19 +90,31 @@ def export_canonical_events(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def events_by_job_prefix(spark: SparkSession, data_dir: str, prefix: str = "billing") -> DataFrame:
-    """The events of a family of jobs, numbered in the order of their arrival."""
+    """The events of a family of jobs, numbered in the order of their arrival.
+
+    Reads `run_events`. The prefix is literal text, and `seq` counts from 1 across the whole family, so the
+    result replays what the backend saw of one team or workflow.
+    """
     columns = ("job_name", "run_id", "event_type", "event_time")
     stored = read_table(spark, data_dir, "run_events").select("event_id", *columns)
     return events.with_job_prefix(stored, prefix).select("event_id", "seq", *columns)
 
 
 def event_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the times of each job's events are unique and rise as the events arrive."""
+    """Whether the times of each job's events are unique and rise as the events arrive.
+
+    Reads `run_events`. One row per job. Consumers that trust arrival order are misled by the jobs that are
+    not `in_order`.
+    """
     return events.time_order(read_table(spark, data_dir, "run_events"))
 
 
 def latest_run_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write a compacted event table that keeps only each run's latest event of each type."""
+    """Write a compacted event table that keeps only each run's latest event of each type.
+
+    Reads `run_events` and writes `compacted_events`. One row per run and type, with the number of retries and
+    repeats that were `dropped`. Events without a type count as OTHER.
+    """
     kept = events.compact(read_table(spark, data_dir, "run_events"))
     stored = replace_table(kept, f"{output_folder(spark, output_dir)}/compacted_events")
     event_type = F.coalesce("event_type", F.lit("OTHER")).alias("event_type")
@@ -101,22 +122,37 @@ def latest_run_events(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def producer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which integrations and releases send events, and how many."""
+    """Which integrations and releases send events, and how many.
+
+    Reads `run_events`. One row per producer URI, for finding the outdated releases that are still in use.
+    """
     return events.producers(read_table(spark, data_dir, "run_events"))
 
 
 def source_activity_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated numbers of datasets, jobs and runs per data source and day."""
+    """Estimated numbers of datasets, jobs and runs per data source and day.
+
+    Reads `run_events`. Mentions are exact. The distinct counts come from sketches of fixed size and are
+    typically within one percent, however busy a source is.
+    """
     return events.source_activity(read_table(spark, data_dir, "run_events"))
 
 
 def flatten_event_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every leaf of every received document as a path and a value, for searching and comparing."""
+    """Every leaf of every received document as a path and a value, for searching and comparing.
+
+    Reads `event_inbox`, whether or not a payload is a valid event. List elements with a name appear under it,
+    as in `$.inputs[sales].namespace`, so paths do not depend on the order of a list.
+    """
     return matching.flatten(_inbox(spark, data_dir), "inbox_id", "payload")
 
 
 def golden_event_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check received events against the expected ones, and write a report of their differences."""
+    """Check received events against the expected ones, and write a report of their differences.
+
+    Reads `expected_events` and `event_inbox`, and writes `differences`. Each expected document is held
+    against the first payload of its type and job, and comes out as match, mismatch, missing or invalid.
+    """
     expected = read_table(spark, data_dir, "expected_events")
     judged = stage(matching.match_by_job(expected, read_table(spark, data_dir, "event_inbox")))
     replace_table(matching.difference_report(judged), f"{output_folder(spark, output_dir)}/differences")
@@ -124,7 +160,11 @@ def golden_event_check(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def golden_ordered_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each job sent the expected events, in the expected order."""
+    """Check that each job sent the expected events, in the expected order.
+
+    Reads `expected_events` and `event_inbox`. A job's n-th expected document is held against the n-th payload
+    that it sent; one of another type is in the wrong order.
+    """
     expected = read_table(spark, data_dir, "expected_events")
     return matching.match_in_order(expected, read_table(spark, data_dir, "event_inbox")).drop("differences")
 

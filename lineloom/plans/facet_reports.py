@@ -36,12 +36,20 @@ PLATFORM_COST = FacetSpec(
 
 
 def latest_facets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current text of every facet on every run, job, dataset, input and output."""
+    """The current text of every facet on every run, job, dataset, input and output.
+
+    Reads `run_events`. One row per entity and facet name. A newer text replaces the older one whole, and
+    facets that some producers send under another name appear under the standard one.
+    """
     return facet_views.current_facets(_spread_events(spark, data_dir))
 
 
 def typed_facet_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the current values of all known facets as typed tables, and count the usable and rejected ones."""
+    """Write the current values of all known facets as typed tables, and count the usable and rejected ones.
+
+    Reads `run_events` and writes `typed_<place>_facets` for runs, jobs, datasets, inputs and outputs, which
+    can be queried without parsing JSON. Returns one row per place and facet.
+    """
     current = stage(latest_facets(spark, data_dir))
     typed = {f"typed_{place}_facets": facet_views.typed_facets(current, place) for place in PLACES}
     stored = replace_tables(output_folder(spark, output_dir), **typed)
@@ -53,7 +61,11 @@ def typed_facet_tables(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def facet_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Quarantine the facets that lack required fields, and list those fields."""
+    """Quarantine the facets that lack required fields, and list those fields.
+
+    Reads `run_events` and writes `faulty_facets` with their text. One row per event, facet and missing field.
+    The events themselves are left alone, since their other facets are still of use.
+    """
     faulty = facet_audit.faulty_facets(_spread_events(spark, data_dir)).hint("rebalance")
     stored = replace_table(faulty, f"{output_folder(spark, output_dir)}/faulty_facets")
     missing_field = F.explode("missing_fields").alias("missing_field")
@@ -61,44 +73,76 @@ def facet_validation(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def facet_schema_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The schema versions in use for each facet, and how far each is behind the newest."""
+    """The schema versions in use for each facet, and how far each is behind the newest.
+
+    Reads `run_events`. One row per facet and version. Against the highest version seen, another model number
+    is 'breaking', another revision 'maybe', and another addition 'compatible'.
+    """
     return facet_audit.schema_versions(read_table(spark, data_dir, "run_events"))
 
 
 def facet_schema_url_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which facets point to a schema that may still change, or to a type that breaks the naming convention."""
+    """Which facets point to a schema that may still change, or to a type that breaks the naming convention.
+
+    Reads `run_events`. One row per place, facet and schema URL. A URL that names a branch rather than a
+    version lets the meaning of stored events change after the fact.
+    """
     return facet_audit.schema_url_usage(read_table(spark, data_dir, "run_events"))
 
 
 def facet_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which facet names are standard, properly custom or ill-formed, and who sends them."""
+    """Which facet names are standard, properly custom or ill-formed, and who sends them.
+
+    Reads `run_events`. One row per place and name. A custom facet needs a prefix, as in `team_owner`, or it
+    may one day replace another producer's facet of the same name.
+    """
     return facet_audit.key_usage(read_table(spark, data_dir, "run_events"))
 
 
 def run_context_facets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's tool versions, trigger, query id, cost and environment as typed columns."""
+    """Each run's tool versions, trigger, query id, cost and environment as typed columns.
+
+    Reads `run_events`. One row per run, from the latest text of each facet in `RUN_CONTEXT`. Columns are null
+    for what a run's producer does not report.
+    """
     return facet_views.run_facet_columns(read_table(spark, data_dir, "run_events"), RUN_CONTEXT)
 
 
 def run_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The errors that runs reported through any integration."""
+    """The errors that runs reported through any integration.
+
+    Reads `run_events`. One row per run and kind of error facet, with the whole message and its detail, such
+    as a stack trace, so that all failures can be searched in one place.
+    """
     return facet_views.errors(read_table(spark, data_dir, "run_events"))
 
 
 def unknown_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The operators and plan nodes that integrations could not trace, and how many runs they affect."""
+    """The operators and plan nodes that integrations could not trace, and how many runs they affect.
+
+    Reads `run_events`. One row per operator or plan node class. Those with the most runs are where a new
+    extractor or rule would close the largest gap in lineage.
+    """
     return facet_views.unknown_source_ranking(read_table(spark, data_dir, "run_events"))
 
 
 def logical_plan_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nodes of the query plan attached to each run."""
+    """The nodes of the query plan attached to each run.
+
+    Reads `run_events`. One row per node of a run's latest plan, with its class, its number of children and
+    all its fields as JSON.
+    """
     return facet_views.plan_nodes(read_table(spark, data_dir, "run_events"))
 
 
 def custom_facet_view(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, spec: FacetSpec = PLATFORM_COST
 ) -> DataFrame:
-    """A user's own facet as a flat, typed table; facets lacking a required field are quarantined."""
+    """A user's own facet as a flat, typed table; facets lacking a required field are quarantined.
+
+    Reads `run_events` and writes `rejected_facets`. One row per entity, from its latest text. A field of the
+    wrong type is null and spoils no other, and lists of text are joined by commas.
+    """
     texts = stage(facet_views.current_texts(read_table(spark, data_dir, "run_events"), spec))
     view = facet_views.typed_view(texts, spec)
     replace_table(view.rejected, f"{output_folder(spark, output_dir)}/rejected_facets")

@@ -11,38 +11,66 @@ from lineloom.sources.tables import read_table
 
 
 def job_dataset_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the edges between jobs and the datasets that they read and write."""
+    """Write the edges between jobs and the datasets that they read and write.
+
+    Reads `run_events` and writes `job_dataset_edges`. One row per job, role and dataset over all history,
+    failed runs included, with the number of runs and when the edge was first and last seen.
+    """
     edges = lineage.job_edges(dataset_entries(read_table(spark, data_dir, "run_events")))
     return replace_table(edges, f"{output_folder(spark, output_dir)}/job_dataset_edges")
 
 
 def latest_job_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The datasets of each job's newest run."""
+    """The datasets of each job's newest run.
+
+    Reads `run_events`. Jobs change, and unlike `job_dataset_edges` this leaves out what a job no longer
+    touches. The newest run is the one that started last, however it ended.
+    """
     return lineage.current_job_edges(read_table(spark, data_dir, "run_events"))
 
 
 def dataset_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which dataset directly feeds which."""
+    """Which dataset directly feeds which.
+
+    Reads `run_events`. Every input of a run feeds every output of that run, even if different events list
+    them. One row per such pair, with its number of runs.
+    """
     return lineage.dataset_flows(read_table(spark, data_dir, "run_events"))
 
 
 def dataset_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All direct and indirect dependencies between datasets, with their distance."""
+    """All direct and indirect dependencies between datasets, with their distance.
+
+    Reads `run_events`. One row per upstream and downstream dataset, with the fewest hops between them, so one
+    filter answers either direction. A dataset depends on itself only if it lies on a cycle.
+    """
     return lineage.closure(read_table(spark, data_dir, "run_events"))
 
 
 def dataset_root_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original sources behind every derived dataset."""
+    """The original sources behind every derived dataset.
+
+    Reads `run_events`. A source is a dataset that no other dataset feeds. One row per derived dataset and
+    source, with the fewest hops and whether the source is a folder of files.
+    """
     return lineage.root_sources(read_table(spark, data_dir, "run_events"))
 
 
 def failure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The datasets that may be out of date because a job's last finished run failed."""
+    """The datasets that may be out of date because a job's last finished run failed.
+
+    Reads `run_events`. One row per such job and dataset: the job's own outputs at 0 hops, and everything
+    downstream of them. A later run that ends otherwise clears the job.
+    """
     return lineage.failure_reach(read_table(spark, data_dir, "run_events"))
 
 
 def canonical_datasets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Map each spelling of a dataset to one identity; write the aliases and the edges they join."""
+    """Map each spelling of a dataset to one identity; write the aliases and the edges they join.
+
+    Reads `run_events`, and writes `dataset_aliases`, `ambiguous_datasets` and `canonical_job_edges`. One row
+    per spelling. Without this, lineage breaks wherever two producers spell a dataset differently.
+    """
     events = read_table(spark, data_dir, "run_events")
     aliases = lineage.dataset_aliases(events)
     stored = replace_tables(

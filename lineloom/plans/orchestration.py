@@ -27,8 +27,9 @@ def scheduler_log_events(
 ) -> DataFrame:
     """Write the run and step events of an orchestrator's log, or of its records `after` an id.
 
-    Earlier records of the same runs are still consulted, so that a step which began before that
-    id keeps its run id.
+    Reads `scheduler_log`, and adds to `scheduler_events` and `bad_records`. Each attempt of a step is a run
+    of its own below the orchestrator's run. With `after`, earlier records of the same runs are still
+    consulted, so that a step which began before that id keeps its run id.
     """
     folder = output_folder(spark, output_dir)
     log = read_table(spark, data_dir, "scheduler_log")
@@ -47,7 +48,12 @@ def scheduler_log_events(
 def task_start_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str = tasks.DEFAULT_NAMESPACE
 ) -> DataFrame:
-    """Register every task instance with a START event, and store its run id for the end event."""
+    """Register every task instance with a START event, and store its run id for the end event.
+
+    Reads `task_instances`, and writes `task_starts` and `task_run_ids`. One row per instance. Run ids are
+    derived from the instance, so a second run adds nothing. A task hands its `lineage_id` to the jobs that it
+    launches, which name it as their parent.
+    """
     folder = output_folder(spark, output_dir)
     starts = tasks.start_events(read_table(spark, data_dir, "task_instances"), namespace)
     stored = insert_new(starts, f"{folder}/task_starts", ["instance_id"])
@@ -69,7 +75,11 @@ def task_start_events(
 def task_instance_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str = tasks.DEFAULT_NAMESPACE
 ) -> DataFrame:
-    """Write the end event of every finished task, and a START for those that never sent one."""
+    """Write the end event of every finished task, and a START for those that never sent one.
+
+    Reads `task_instances` and `run_events`, and adds to `task_events`. An end joins the run that the task's
+    START opened. Skipped tasks count as complete, and any other state but success as failed.
+    """
     registered = tasks.registered_runs(read_table(spark, data_dir, "run_events"))
     events = tasks.end_events(read_table(spark, data_dir, "task_instances"), registered, namespace)
     path = f"{output_folder(spark, output_dir)}/task_events"
@@ -87,7 +97,12 @@ def task_instance_events(
 
 
 def task_sql_lineage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The catalogued tables that SQL tasks read and wrote; also writes those tasks' metadata."""
+    """The catalogued tables that SQL tasks read and wrote; also writes those tasks' metadata.
+
+    Reads `task_instances` and `db_columns`, and writes `sql_task_metadata` and `unreadable_task_sql`. One row
+    per instance, role and table. Names that the catalogue lacks, such as temporary tables, are left out, and
+    no credential from a connection is written.
+    """
     parsed = stage(extractors.sql_tasks(spread(read_table(spark, data_dir, "task_instances"), "instance_id")))
     lineage = stage(extractors.sql_lineage(parsed, read_table(spark, data_dir, "db_columns")))
     replace_tables(
@@ -99,7 +114,11 @@ def task_sql_lineage(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def task_warehouse_lineage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The warehouse job behind each warehouse task; also writes those tasks' metadata."""
+    """The warehouse job behind each warehouse task; also writes those tasks' metadata.
+
+    Reads `task_instances`, `warehouse_jobs` and `db_columns`, and writes `warehouse_task_metadata`. One row
+    per instance, which ties cost and output size to a task. Its `outcome` says why they may be missing.
+    """
     instances = read_table(spark, data_dir, "task_instances")
     fetches = read_table(spark, data_dir, "warehouse_jobs")
     jobs = stage(warehouse.latest_jobs(fetches, *warehouse.LINEAGE))
@@ -113,7 +132,11 @@ def task_warehouse_lineage(spark: SparkSession, data_dir: str, output_dir: str |
 def task_source_facets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, withhold_code: bool = False
 ) -> DataFrame:
-    """Link each task to its source file and code, and report repositories that have no web address."""
+    """Link each task to its source file and code, and report repositories that have no web address.
+
+    Reads `task_instances` and writes `unusable_repositories`. One row per instance. Use `withhold_code` where
+    the code of shell and Python tasks may hold secrets.
+    """
     instances = read_table(spark, data_dir, "task_instances")
     replace_table(tasks.unusable_repositories(instances), f"{output_folder(spark, output_dir)}/unusable_repositories")
     return tasks.source_links(instances, withhold_code)
@@ -125,7 +148,11 @@ def task_extractor_coverage(
     output_dir: str | None = None,
     custom: Mapping[str, Extractor] = CUSTOM_EXTRACTORS,
 ) -> DataFrame:
-    """Which operators yield lineage; writes the tasks without any, and what custom extractors find."""
+    """Which operators yield lineage; writes the tasks without any, and what custom extractors find.
+
+    Reads `task_instances`, and writes `tasks_without_lineage` and `custom_task_metadata`. One row per
+    operator class. An extractor in `custom` takes the place of the built-in one for its class.
+    """
     instances, registered = read_table(spark, data_dir, "task_instances"), Extractors(custom)
     replace_tables(
         output_folder(spark, output_dir),
@@ -136,6 +163,10 @@ def task_extractor_coverage(
 
 
 def sanitize_connection_uris(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The connection URIs of tasks, without their credentials."""
+    """The connection URIs of tasks, without their credentials.
+
+    Reads `task_instances`. Users, passwords and secret or empty parameters are removed. A text that is no URI
+    gives null, because there is no telling where its secrets are.
+    """
     connected = read_table(spark, data_dir, "task_instances").dropna(subset="conn_uri")
     return connected.select("instance_id", clean_connection_uri("conn_uri").alias("clean_uri"))

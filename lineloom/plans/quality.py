@@ -38,7 +38,11 @@ def quality_suite_run(
     table: str = "lineitem",
     suite: Sequence[Expectation] = LINEITEM_SUITE,
 ) -> DataFrame:
-    """Run a suite of expectations over a table, and store the outcome as that dataset's facets."""
+    """Run a suite of expectations over a table, and store the outcome as that dataset's facets.
+
+    Writes `suite_outcomes`. One row per expectation, with the figure observed and whether it is within
+    bounds. All figures are exact, and a failed expectation does not stop the others.
+    """
     outcomes = stage(expectations.run_suite(spread(read_table(spark, data_dir, table)), suite))
     assertions = outcomes.agg(expectations.outcome_assertions()).scalar()
     measured = quality_reports.as_metrics_facet(expectations.outcome_figures(outcomes), [])
@@ -53,7 +57,11 @@ def quality_suite_run(
 def profile_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "lineitem"
 ) -> DataFrame:
-    """Exact metrics for every column of a table, also stored as its data quality facet."""
+    """Exact metrics for every column of a table, also stored as its data quality facet.
+
+    Writes `profile`. One row per column: its nulls and distinct values, and for numbers the sum, extremes and
+    interpolated quartiles of the finite ones.
+    """
     path = table_path(data_dir, table)
     profile = stage(profiling.exact_profile(spread(read_table(spark, data_dir, table))))
     size = named(column_name=F.lit(""), metric=F.lit("bytes"), value="size_bytes")
@@ -66,7 +74,11 @@ def profile_table(
 
 
 def profile_table_approx(spark: SparkSession, data_dir: str, table: str = "lineitem") -> DataFrame:
-    """A cheap profile of a very large table, with estimated distinct counts and quantiles."""
+    """A cheap profile of a very large table, with estimated distinct counts and quantiles.
+
+    One row per column, from a single scan that shuffles only sketches. Row and null counts are exact, and the
+    estimates are typically within one percent.
+    """
     rows = spread(read_table(spark, data_dir, table))
     return profiling.approximate_profile(rows, {**profiling.QUARTILES, "q99": 0.99})
 
@@ -74,7 +86,11 @@ def profile_table_approx(spark: SparkSession, data_dir: str, table: str = "linei
 def describe_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tables: Sequence[str] = DESCRIBED_TABLES
 ) -> DataFrame:
-    """Write a dataset record for each of some stored tables, and list their columns and sizes."""
+    """Write a dataset record for each of some stored tables, and list their columns and sizes.
+
+    Writes `datasets`, in which each table is named by its location and has a schema, a data source and a
+    statistics facet. Returns one row per top-level column.
+    """
 
     def record_of(table: str) -> DataFrame:
         dataset = describe.stored_dataset(read_table(spark, data_dir, table), table_path(data_dir, table))
@@ -90,7 +106,11 @@ def describe_tables(
 
 
 def joined_table_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the join of orders with their customers, and attribute the outcome to both tables."""
+    """Check the join of orders with their customers, and attribute the outcome to both tables.
+
+    Reads `orders` and `customer`. The join must have rows, and each must have a customer name. A fault may
+    lie in either table, so both get a row with the same figures.
+    """
     tables = {name: read_table(spark, data_dir, name) for name in ("orders", "customer")}
     # Orders are totalled per customer first, so a customer with very many of them is one row.
     per_customer = (
@@ -113,15 +133,27 @@ def joined_table_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data quality metrics that runs reported on their inputs, one value per row."""
+    """The data quality metrics that runs reported on their inputs, one value per row.
+
+    Reads `run_events`. Only a run's last report on a dataset counts. Metrics of the whole table have the
+    empty column name, and quantiles are named like `quantile_0.5`.
+    """
     return quality_reports.metrics(read_table(spark, data_dir, "run_events"))
 
 
 def metric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each reported metric moved from one run to the next."""
+    """How each reported metric moved from one run to the next.
+
+    Reads `run_events`. One row per value of `column_quality_metrics` that has a predecessor in event time,
+    with the absolute and the relative change, on which alerts can be set.
+    """
     return quality_reports.drift(read_table(spark, data_dir, "run_events"))
 
 
 def assertion_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily pass rate of each data test, whichever tool ran it."""
+    """The daily pass rate of each data test, whichever tool ran it.
+
+    Reads `run_events`. One row per dataset, column, assertion and day. Only a run's last report on a dataset
+    counts, so repeated events do not weigh more.
+    """
     return quality_reports.pass_rates(read_table(spark, data_dir, "run_events"))

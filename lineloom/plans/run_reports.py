@@ -12,27 +12,47 @@ from lineloom.sources.tables import read_table
 
 
 def run_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state, start, end and duration of every run."""
+    """The state, start, end and duration of every run.
+
+    Reads `run_events`. One row per run, RUNNING until an end arrives. The most severe end decides, because
+    engines send COMPLETE even after a FAIL.
+    """
     return runs.run_states(read_table(spark, data_dir, "run_events"))
 
 
 def lifecycle_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs that did not send exactly one start followed by exactly one end."""
+    """The runs that did not send exactly one start followed by exactly one end.
+
+    Reads `run_events`. One row per run and broken rule. An event that was merely sent again breaks none, so
+    what remains points to faults in the producers.
+    """
     return runs.violations(read_table(spark, data_dir, "run_events"))
 
 
 def job_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run counts, failure rate and durations per job."""
+    """Run counts, failure rate and durations per job.
+
+    Reads `run_events`. The failure rate is over the runs that have ended. Negative durations come from skewed
+    clocks and are left out of the mean and the maximum.
+    """
     return runs.job_statistics(run_state(spark, data_dir))
 
 
 def job_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and tail durations of each job's successful runs."""
+    """Typical and tail durations of each job's successful runs.
+
+    Reads `run_events`. The median and the 90th and 99th percentile are real durations of the job, taken from
+    a sketch with a rank error of 0.1 percent. They are a basis for time limits.
+    """
     return runs.duration_quantiles(run_state(spark, data_dir))
 
 
 def run_duration_model(spark: SparkSession, data_dir: str, train_before: str = "2024-03-13") -> DataFrame:
-    """Learn durations from the runs started before a time, and predict those of the later runs."""
+    """Learn durations from the runs started before a time, and predict those of the later runs.
+
+    Reads `run_events`. One row per later successful run; one that took several times its prediction deserves
+    a look. The model is described in `operators.durations`.
+    """
     finished = stage(durations.measurable(run_state(spark, data_dir)))
     is_past = F.col("started_at") < F.lit(train_before).cast("timestamp")
     predicted = durations.predict(durations.fit(finished.where(is_past)), finished.where(~is_past))
@@ -40,7 +60,11 @@ def run_duration_model(spark: SparkSession, data_dir: str, train_before: str = "
 
 
 def run_metadata(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write one record per run with all its datasets and facets, and summarise the records."""
+    """Write one record per run with all its datasets and facets, and summarise the records.
+
+    Reads `run_events` and writes `run_records`. Producers spread what they know over a run's events, such as
+    inputs at the start and outputs at the end, so a later event only ever adds.
+    """
 
     def names(facets: str) -> Column:
         return F.array_join(F.map_keys(facets), ",")
@@ -59,20 +83,36 @@ def run_metadata(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def parent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each child run beside its parent run, with orphans flagged."""
+    """Each child run beside its parent run, with orphans flagged.
+
+    Reads `run_events`. One row per run that names a parent, with the states of both. An orphan's parent never
+    sent an event, which usually means that its scheduler is not connected.
+    """
     return runs.parent_links(read_table(spark, data_dir, "run_events"))
 
 
 def run_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run at the top of each run's hierarchy, and how far below it the run lies."""
+    """The run at the top of each run's hierarchy, and how far below it the run lies.
+
+    Reads `run_events`. One row per run, for hierarchies of any depth. The outcome is 'root', 'external' if
+    the top run sent no events, or 'cycle' if the parents lead in a circle.
+    """
     return runs.roots(read_table(spark, data_dir, "run_events"))
 
 
 def run_tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each scheduled run has finished with everything it launched, and how much of that failed."""
+    """Whether each scheduled run has finished with everything it launched, and how much of that failed.
+
+    Reads `run_events`. One row per root run that has children. A root may report COMPLETE while jobs that it
+    launched are still running or have failed, which only the whole hierarchy shows.
+    """
     return runs.trees(read_table(spark, data_dir, "run_events"))
 
 
 def nominal_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late scheduled runs start, and where their intervals leave gaps or overlap."""
+    """How late scheduled runs start, and where their intervals leave gaps or overlap.
+
+    Reads `run_events`. One row per run with a scheduled interval. A gap before the job's next interval is
+    time that no run covers, and an overlap is time that two runs cover.
+    """
     return runs.schedule_adherence(read_table(spark, data_dir, "run_events"))

@@ -53,6 +53,9 @@ SCHEMAS = {
         finished_at timestamp, bytes_written bigint, records_written bigint""",
 }
 
+# A backlog is worked off in batches of this size, so that a stop loses the work of at most one.
+MAX_FILES_PER_BATCH = 10_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies: one Parquet file, or a folder of them."""
@@ -76,11 +79,10 @@ def in_layout(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(*[value.cast(field.dataType).alias(field.name) for value, field in zip(values, layout)])
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """Read a metadata table as a stream of the files in all its partitions, at most `max_files` in a batch."""
-    reader = configure(spark).readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max_files}
+    reader = configure(spark).readStream.schema(SCHEMAS[name]).options(**options)
     # The file source takes only folders and patterns; as a pattern the name may be either.
     return reader.parquet(f"{str(data_dir).rstrip('/')}/{{{name}.parquet}}")
 

@@ -9,7 +9,7 @@ from lineloom.functions.times import seconds_between
 from lineloom.operators.events import JOB
 from lineloom.session import output_folder, stage
 from lineloom.sinks.keyed_table import KeyedTable
-from lineloom.sources.tables import stream_table
+from lineloom.sources.tables import MAX_FILES_PER_BATCH, stream_table
 from lineloom.streaming.runner import run_stream
 
 SESSION_KEY = (*JOB, "first_event")
@@ -36,10 +36,14 @@ def stream_window_counts(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    max_files: int | None = None,
+    max_files: int = MAX_FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep a stored table of hourly event counts, correcting a window whenever a late event hits it."""
+    """Keep a stored table of hourly event counts, correcting a window whenever a late event hits it.
+
+    Streams `run_events` and keeps `window_counts`: one row per window, namespace and event type. A window
+    starts every quarter of an hour, and an event that took over ten minutes to arrive is late.
+    """
     folder = output_folder(spark, output_dir)
     counts = window_counts(stream_table(spark, data_dir, "run_events", max_files))
     key = ["window_start", "job_namespace", "event_type"]
@@ -81,11 +85,15 @@ def stream_job_sessions(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    max_files: int | None = None,
+    max_files: int = MAX_FILES_PER_BATCH,
     every: str | None = None,
     gap_seconds: int = 1800,
 ) -> DataFrame:
-    """Keep a stored table of each job's sessions; a late event may extend one or join two."""
+    """Keep a stored table of each job's sessions; a late event may extend one or join two.
+
+    Streams `run_events` and keeps `job_sessions`. A session is a burst of a job's events with no pause longer
+    than `gap_seconds`. Sessions that may still grow are in the table too.
+    """
     folder = output_folder(spark, output_dir)
     events = stream_table(spark, data_dir, "run_events", max_files).select(*JOB, "event_time", "event_type")
     table = KeyedTable(spark, f"{folder}/job_sessions", StructType.fromDDL(SESSION_SCHEMA), SESSION_KEY)

@@ -11,7 +11,7 @@ from lineloom.plans.event_log import store_payloads
 from lineloom.session import output_folder, run_together
 from lineloom.sinks.delivery import FolderSink, Sink
 from lineloom.sinks.files import batch_folder, read_batches
-from lineloom.sources.tables import SCHEMAS, spread, stream_table
+from lineloom.sources.tables import MAX_FILES_PER_BATCH, SCHEMAS, spread, stream_table
 from lineloom.streaming.runner import run_stream
 
 
@@ -33,11 +33,15 @@ def stream_fan_out_events(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    max_files: int | None = None,
+    max_files: int = MAX_FILES_PER_BATCH,
     every: str | None = None,
     sinks: Mapping[str, Sink] | None = None,
 ) -> DataFrame:
-    """Forward every received payload to each sink; by default to the folders archive and topic."""
+    """Forward every received payload to each sink; by default to the folders archive and topic.
+
+    Streams `event_inbox`. Payloads are passed on untouched, valid or not, keyed by the gateway that received
+    them. Returns what each sink holds.
+    """
     folder = output_folder(spark, output_dir)
     sinks = sinks or {name: FolderSink(f"{folder}/{name}") for name in ("archive", "topic")}
     fan_out(stream_table(spark, data_dir, "event_inbox", max_files), sinks, f"{folder}/checkpoints/fan_out", every)
@@ -58,10 +62,14 @@ def stream_ingest_events(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    max_files: int | None = None,
+    max_files: int = MAX_FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
-    """Load arriving payloads into the event table, and count them per day of arrival and outcome."""
+    """Load arriving payloads into the event table, and count them per day of arrival and outcome.
+
+    Streams `event_inbox`, and adds to `streamed_events` and `streamed_quarantine` by the rules of
+    `ingest_event_log`. The outcome is the event's type, or 'rejected'.
+    """
     folder = output_folder(spark, output_dir)
     ingest(stream_table(spark, data_dir, "event_inbox", max_files), folder, every)
     events = read_batches(spark, f"{folder}/streamed_events", SCHEMAS["run_events"])

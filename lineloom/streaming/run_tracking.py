@@ -10,7 +10,7 @@ from lineloom.operators.runs import STATE_COLUMNS, first_time_of, run_states
 from lineloom.session import output_folder, run_together, stage
 from lineloom.sinks.files import batch_folder, read_batches, replace_table
 from lineloom.sinks.keyed_table import KeyedTable
-from lineloom.sources.tables import stream_table
+from lineloom.sources.tables import MAX_FILES_PER_BATCH, stream_table
 from lineloom.streaming.runner import run_stream
 
 # The repeats of one start or end are first thinned out in this many separate groups.
@@ -39,10 +39,14 @@ def stream_dedupe_events(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    max_files: int | None = None,
+    max_files: int = MAX_FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
-    """Pass each start and end of a run on to a table exactly once, although producers repeat them."""
+    """Pass each start and end of a run on to a table exactly once, although producers repeat them.
+
+    Streams `run_events` and adds whole events to `unique_events`. One row per run and type, so consumers that
+    act on every event, such as notifications, act once.
+    """
     folder = output_folder(spark, output_dir)
     kept = first_of_each_type(stream_table(spark, data_dir, "run_events", max_files))
 
@@ -58,10 +62,14 @@ def stream_run_state(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    max_files: int | None = None,
+    max_files: int = MAX_FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep a stored table of run states current; each batch upserts only the runs that it changes."""
+    """Keep a stored table of run states current; each batch upserts only the runs that it changes.
+
+    Streams `run_events` and keeps `run_states`, which agrees with `run_state` over all events so far, in
+    whatever order and however late they came.
+    """
     folder = output_folder(spark, output_dir)
     states = run_states(stream_table(spark, data_dir, "run_events", max_files)).select(*STATE_COLUMNS, "events")
     table = KeyedTable(spark, f"{folder}/run_states", states.schema, ["run_id"])
@@ -118,11 +126,15 @@ def stream_run_timeouts(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    max_files: int | None = None,
+    max_files: int = MAX_FILES_PER_BATCH,
     every: str | None = None,
     limit_seconds: int = 3600,
 ) -> DataFrame:
-    """Alert on runs that outlast a limit in event time; a late end within it withdraws the alert."""
+    """Alert on runs that outlast a limit in event time; a late end within it withdraws the alert.
+
+    Streams `run_events` and keeps `timeout_alerts`. Time is that of the newest event rather than the clock's,
+    so a backlog raises no false alerts and a replay raises the same ones.
+    """
     folder = output_folder(spark, output_dir)
     events = stream_table(spark, data_dir, "run_events", max_files)
     monitor = TimeoutMonitor(spark, folder, limit_seconds)

@@ -35,6 +35,11 @@ READABLE = {
     "select extract(year from day), trim(both 'x' from name) from a": ("a", ""),
     "select * from a where k is distinct from l or k IS NOT DISTINCT FROM m": ("a", ""),
     "select * from unnest(list), a join generate_series(1, 3) g on true": ("a", ""),
+    "select * from unnest(list) as e with offset as o, a join b on a.k && array[x, y], c": ("a b c", ""),
+    'select "from" from "My Schema"."T, from x"': ('"My Schema"."T, from x"', ""),
+    "update t set k = 1, l = 2 from a, s.values": ("a s.values", ""),
+    "insert into t select * from a on conflict (k) do update set k = 1, l = 2": ("a", "t"),
+    "create table t with (fillfactor = 70) as select * from a with (nolock), b": ("a b", ""),
     "with x as (select * from a), y (k) as (select * from x) select * from y, b": ("a b", ""),
     "with recursive x as (select 1 from a union select 1 from x) insert into t select * from x": ("a", "t"),
     "with x as (select 1) select * from X, s.x": ("X s.x", ""),
