@@ -1,13 +1,14 @@
 """Events as canonical JSON: keys sorted, null members dropped, and null or `{}` list elements dropped.
 
 `to_json` can neither embed a facet's text as a value nor tidy its inside. The texts are therefore
-put together column by column with Arrow's string kernels, and only each distinct facet and name of
-a batch passes through Python.
+put together column by column with Arrow's string kernels, and only distinct facets and names pass
+through Python.
 """
 
 import json
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,36 +16,43 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lineloom.functions.json_trees import load_json
+from lineloom.functions.json_matching import load_json
 
 # Ship these helpers with the task, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Facets repeat from event to event, so each task remembers this many that it has tidied.
+_REMEMBERED_FACETS = 8192
+
+_Converter = Callable[[str], str | None]
+
 
 def canonical_json(document: Column) -> Column:
     """One line of JSON for a struct of texts, lists, structs and maps of facet texts."""
 
-    def on_batch(documents: pa.Array) -> pa.Array:
-        return _as_json(documents)
+    def on_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        facet_json = lru_cache(_REMEMBERED_FACETS)(_facet_json)
+        for documents in batches:
+            yield _as_json(documents, facet_json)
 
-    return F.arrow_udf(on_batch, "string")(document)
+    return F.arrow_udf(on_batches, "string")(document)
 
 
-def _as_json(values: pa.Array) -> pa.Array:
+def _as_json(values: pa.Array, facet_json: _Converter) -> pa.Array:
     """The JSON text of each value, and null for a value that is to be dropped."""
     if pa.types.is_struct(values.type):
         fields = dict(zip(values.type.names, values.flatten()))
-        members = [_after_comma(json.dumps(name), ":", _as_json(fields[name])) for name in sorted(fields)]
+        members = [_after_comma(json.dumps(name), ":", _as_json(fields[name], facet_json)) for name in sorted(fields)]
         return _enclosed("{", _concat(*members), "}", values)
     if pa.types.is_map(values.type):
         entries = values.cast(pa.list_(values.type.field(0)))
         names, texts = entries.flatten().flatten()
         facets = pa.record_batch({"owner": entries.value_parent_indices(), "name": names, "text": texts})
         facets = facets.sort_by([("owner", "ascending"), ("name", "ascending")])
-        members = _after_comma(_as_json(facets["name"]), ":", _per_distinct(_facet_json, facets["text"]))
-        return _enclosed("{", _per_list(members, entries), "}", values)
+        names, texts = _per_distinct(json.dumps, facets["name"]), _per_distinct(facet_json, facets["text"])
+        return _enclosed("{", _per_list(_after_comma(names, ":", texts), entries), "}", values)
     if pa.types.is_list(values.type):
-        elements = _as_json(values.flatten())
+        elements = _as_json(values.flatten(), facet_json)
         elements = pc.if_else(pc.equal(elements, "{}"), None, elements)
         return _enclosed("[", _per_list(_after_comma(elements), values), "]", values)
     return _per_distinct(json.dumps, values)
@@ -64,7 +72,7 @@ def _pruned(value):
     return value
 
 
-def _per_distinct(convert: Callable[[str], str | None], texts: pa.Array) -> pa.Array:
+def _per_distinct(convert: _Converter, texts: pa.Array) -> pa.Array:
     encoded = texts.dictionary_encode()
     return pa.array([convert(text) for text in encoded.dictionary.to_pylist()], pa.string()).take(encoded.indices)
 

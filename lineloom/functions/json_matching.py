@@ -1,6 +1,6 @@
-"""The two walks over JSON of unlimited depth that built-in functions cannot express.
+"""Holding one JSON document against another, a recursion that built-in functions cannot express.
 
-Each handles one document at a time, inside an Arrow batch; Spark does all pairing and grouping.
+It handles one pair at a time, inside an Arrow batch; Spark does all pairing and grouping.
 """
 
 import json
@@ -24,28 +24,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ANY_VALUE = "{{ any(result) }}"
 ANY_DATE_TIME = "{{ is_datetime(result) }}"
 
-_LEAF = pa.struct(
-    {
-        "path": pa.string(),
-        "value_type": pa.string(),
-        "text_value": pa.string(),
-        "number_value": pa.float64(),
-    }
-)
-_DIFFERENCE = pa.struct({"path": pa.string(), "expected": pa.string(), "actual": pa.string()})
-
-
-def leaves(text: Column) -> Column:
-    """All leaves of a JSON object as (path, value_type, text_value, number_value)."""
-
-    def of_document(source):
-        found = []
-        value = load_json(source, parse_int=float)
-        if isinstance(value, dict):
-            _collect_leaves(value, "$", found)
-        return found
-
-    return _per_row(of_document, pa.list_(_LEAF), text)
+_DIFFERENCES = pa.list_(pa.struct({"path": pa.string(), "expected": pa.string(), "actual": pa.string()}))
 
 
 def differences(expected: Column, actual: Column, ignored_keys: tuple[str, ...]) -> Column:
@@ -54,66 +33,37 @@ def differences(expected: Column, actual: Column, ignored_keys: tuple[str, ...])
     def of_pair(wanted, got):
         if wanted is None or got is None:
             return None
-        return list(_differences(load_json(wanted), load_json(got), "$", ignored_keys))
+        found = _differences(load_json(wanted), load_json(got), "$", ignored_keys)
+        return [(_encodable(path), *values) for path, *values in found]
 
-    return _per_row(of_pair, pa.list_(_DIFFERENCE), expected, actual)
+    def on_batch(wanted: pa.Array, got: pa.Array) -> pa.Array:
+        return pa.array(map(of_pair, wanted.to_pylist(), got.to_pylist()), _DIFFERENCES)
+
+    # Being marked nondeterministic keeps the optimizer from running the helper again in filters.
+    return F.arrow_udf(on_batch, from_arrow_type(_DIFFERENCES)).asNondeterministic()(expected, actual)
 
 
-def load_json(text: str | None, unreadable=None, **options):
+def load_json(text: str | None, unreadable=None):
     """The value of a strict JSON text, or `unreadable` if it is none."""
 
     def refuse(constant):
         raise ValueError(f"{constant} is not JSON")
 
     try:
-        return json.loads(text, parse_constant=refuse, **options)
+        return json.loads(text, parse_constant=refuse)
     except (TypeError, ValueError, RecursionError):
         return unreadable
 
 
-def _per_row(function, result_type: pa.DataType, *texts: Column) -> Column:
-    def on_batch(*columns: pa.Array) -> pa.Array:
-        results = list(map(function, *(column.to_pylist() for column in columns)))
-        try:
-            return pa.array(results, result_type)
-        except UnicodeEncodeError:
-            return pa.array(_encodable(results), result_type)
-
-    # Being marked nondeterministic keeps the optimizer from running the helper again in filters.
-    return F.arrow_udf(on_batch, from_arrow_type(result_type)).asNondeterministic()(*texts)
-
-
-def _encodable(value):
+def _encodable(text: str) -> str:
     """JSON escapes can spell half of a surrogate pair, which UTF-8 cannot; it becomes `?`."""
-    if isinstance(value, (list, tuple)):
-        return type(value)(map(_encodable, value))
-    return value.encode(errors="replace").decode() if isinstance(value, str) else value
+    return text.encode(errors="replace").decode()
 
 
 def _name_of(element):
     return element.get("name") if isinstance(element, dict) else None
 
 
-def _collect_leaves(value, path: str, found: list) -> None:
-    if isinstance(value, str):
-        found.append((path, "string", value, None))
-    elif isinstance(value, dict):
-        for key, member in value.items():
-            _collect_leaves(member, f"{path}.{key}", found)
-        if not value:
-            found.append((path, "object", None, None))
-    elif isinstance(value, list):
-        for position, element in enumerate(value):
-            name = _name_of(element)
-            _collect_leaves(element, f"{path}[{name if isinstance(name, str) else position}]", found)
-        if not value:
-            found.append((path, "list", None, None))
-    elif isinstance(value, bool):
-        found.append((path, "boolean", str(value).lower(), None))
-    else:
-        found.append((path, "null" if value is None else "number", None, value))
-
-
 def _is_date_time(value) -> bool:
     try:
         return bool(re.fullmatch(ISO_DATE_TIME, value, re.ASCII) and datetime.fromisoformat(value))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from lineloom.functions.columns import first_label, named
 from lineloom.functions.documents import document, with_documents
-from lineloom.functions.json_trees import differences, leaves
+from lineloom.functions.json_leaves import leaf_columns, leaves
+from lineloom.functions.json_matching import differences
 from lineloom.operators.ordered import running_sum, with_running
 from lineloom.operators.skew import look_up
 from lineloom.session import stage
@@ -20,7 +21,7 @@ VOLATILE_KEYS = ("runId", "producer")
 
 def flatten(rows: DataFrame, key: str, text: str) -> DataFrame:
     """One row per leaf of each JSON object, with a path that names list elements where it can."""
-    return rows.select(key, leaves(F.col(text)).alias("leaves")).select(key, F.inline("leaves"))
+    return rows.select(key, F.inline(leaves(text))).select(key, "path", *leaf_columns("value"))
 
 
 def match_by_job(expected: DataFrame, inbox: DataFrame, ignored_keys: tuple[str, ...] = VOLATILE_KEYS) -> DataFrame:

@@ -17,8 +17,13 @@ REQUIRED_SETTINGS = {
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
-# Split a hot join key even where the next aggregate then needs a shuffle of its own.
-SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+# These apply unless the session has a value of its own.
+DEFAULT_SETTINGS = {
+    # Split a hot join key even where the next aggregate then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Larger batches of events can fill the socket to a Python worker in both directions and stall it.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "512k",
+}
 
 # Only speed and housekeeping depend on these.
 RECOMMENDED_SETTINGS = {
@@ -45,7 +50,7 @@ def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session that was started elsewhere. The table readers do this themselves."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    set_unless_given(spark, SKEW_SETTINGS)
+    set_unless_given(spark, DEFAULT_SETTINGS)
     return spark
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lineloom.functions.documents import json_of
-from lineloom.functions.json_trees import ANY_DATE_TIME, ANY_VALUE
+from lineloom.functions.json_matching import ANY_DATE_TIME, ANY_VALUE
 from lineloom.functions.times import epoch_time, event_time, iso_text
 from lineloom.plans import event_log
 from tests import brute_force
@@ -62,6 +62,11 @@ def test_flattening_names_list_elements_where_it_can(tables):
     assert_rows(tables.run(event_log.flatten_event_json), expected)
 
 
+def test_flattening_reaches_any_depth(tables):
+    tables.add("event_inbox", inbox('{"a":[' * 100 + "0.1" + "]}" * 100))
+    assert_rows(tables.run(event_log.flatten_event_json), [(1, "$" + ".a[0]" * 100, "number", None, 0.1)])
+
+
 def test_export_sorts_keys_and_drops_nulls_at_every_depth(tables):
     odd_facets = facets(z={"b": [None, {"x": None}, [], 1], "a": {"x": None}}, é="no\njson", a=None, n=" null ", A=[])
     full = event("r", None, 0, run_facets=odd_facets, job_facets=[], inputs=[None, {}, dataset('t"')], outputs=[])

@@ -3,7 +3,9 @@
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from lineloom import session
 
@@ -35,6 +37,14 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
 
 
 def test_a_sessions_own_tuning_is_kept(spark, settings):
-    settings(dict.fromkeys(session.SKEW_SETTINGS, "false"))
-    session.configure(spark)
-    assert {spark.conf.get(key) for key in session.SKEW_SETTINGS} == {"false"}
+    settings({"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
+    assert session.configure(spark).conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
+
+
+def test_wide_rows_reach_python_in_batches_that_fit_a_socket_buffer(spark):
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts))
+
+    texts = session.configure(spark).range(2000, numPartitions=1).select(F.lpad("id", 3000, "x").alias("text"))
+    assert texts.select(F.max(batch_bytes("text"))).first()[0] < 2**20
