@@ -43,7 +43,7 @@ def quality_suite_run(
     Writes `suite_outcomes`. One row per expectation, with the figure observed and whether it is within
     bounds. All figures are exact, and a failed expectation does not stop the others.
     """
-    outcomes = stage(expectations.run_suite(spread(read_table(spark, data_dir, table)), suite))
+    outcomes = stage(expectations.run_suite(read_table(spark, data_dir, table), suite))
     assertions = outcomes.agg(expectations.outcome_assertions()).scalar()
     measured = quality_reports.as_metrics_facet(expectations.outcome_figures(outcomes), [])
     facets = facet_map({"dataQualityMetrics": F.col("metrics"), "dataQualityAssertions": F.col("assertions")})
@@ -79,8 +79,7 @@ def profile_table_approx(spark: SparkSession, data_dir: str, table: str = "linei
     One row per column, from a single scan that shuffles only sketches. Row and null counts are exact, and the
     estimates are typically within one percent.
     """
-    rows = spread(read_table(spark, data_dir, table))
-    return profiling.approximate_profile(rows, {**profiling.QUARTILES, "q99": 0.99})
+    return profiling.approximate_profile(read_table(spark, data_dir, table), {**profiling.QUARTILES, "q99": 0.99})
 
 
 def describe_tables(
