@@ -1,5 +1,6 @@
 """Small helpers for composing columns and tables."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
@@ -85,6 +86,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def bracket_depth(text: ColumnOrName, opening: str, closing: str) -> Column:
+    """How deeply the given brackets nest in a text. One that closes nothing is passed over."""
+
+    def step(state: Column, bracket: Column) -> Column:
+        level = F.when(bracket.isin(*opening), state["level"] + 1).otherwise(F.greatest(state["level"] - 1, F.lit(0)))
+        return record(level=level, deepest=F.greatest(level, state["deepest"]))
+
+    brackets = F.split(F.regexp_replace(text, f"[^{re.escape(opening + closing)}]++", ""), "")
+    return F.aggregate(brackets, record(level=F.lit(0), deepest=F.lit(0)), step)["deepest"]
+
+
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 

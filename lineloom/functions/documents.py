@@ -4,16 +4,35 @@ A document is parsed once. Every accessor gives null where the value is missing,
 unreadable text or has another JSON type, and one bad value never spoils its neighbours.
 """
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lineloom.functions.columns import ColumnOrName, as_column, translate, with_computed
+from lineloom.functions.columns import ColumnOrName, as_column, bracket_depth, let, translate, with_computed
 from lineloom.functions.times import iso_time
 
-# Spark stops reading after the first JSON value. Inside these brackets, trailing text is an error.
-_OPEN, _CLOSE, _ROOT = '[{"v":', "}]", "$[0].v"
+# Spark builds and prints variants by recursion; much deeper nesting would overflow a task's stack.
+MAX_DEPTH = 2_500
+
+# Spark's own fixed limits are 128 MB for a variant and 50,000 characters for a member's name.
+_SAFE_BYTES = 32 << 20
+_MAX_NAME_CHARS = 50_000
+
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNestingDepth": str(MAX_DEPTH + 1),
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(_MAX_NAME_CHARS),
+}
+
+# Spark stops reading after the first JSON value. So a text is read as the first element of a list
+# whose second must be this marker, which no sender can know.
+_END_MARKER = uuid.uuid4().hex
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"?'
 
 
 @dataclass(frozen=True, eq=False)
@@ -85,13 +104,32 @@ class Json:
 
 
 def parse(text: ColumnOrName) -> Column:
-    """Parse a text that must be exactly one JSON value. Open the result with `document`."""
-    return F.try_parse_json(F.concat(F.lit(_OPEN), as_column(text), F.lit(_CLOSE)))
+    """Parse a text that must be exactly one JSON value; null for any other. Open the result with `document`."""
+
+    def only_value(values: Column) -> Column:
+        return F.when(Json(F.get(values, 1)).text == _END_MARKER, F.get(values, 0))
+
+    listed = F.concat(F.lit("["), as_column(text), F.lit(f',"{_END_MARKER}"]'))
+    return let(F.from_json(listed, "array<variant>", _STRICT_JSON), only_value)
+
+
+def nesting_depth(text: ColumnOrName) -> Column:
+    """How many objects and lists enclose the innermost value of a JSON text."""
+    return bracket_depth(F.regexp_replace(text, _STRING, ""), "{[", "}]")
+
+
+def may_exceed_limits(text: ColumnOrName) -> Column:
+    """Whether a text that `parse` refused has the outline of an object, and is too deep or too large to judge."""
+    text = as_column(text)
+    tokens = F.regexp_extract_all(text, F.lit(rf"{_STRING}\s*+:?|[\d.]++"), 0)
+    has_long_name_or_number = F.exists(tokens, lambda it: (F.length(it) > _MAX_NAME_CHARS) & it.rlike(r"[:\d]\z"))
+    is_extreme = (F.octet_length(text) > _SAFE_BYTES) | (nesting_depth(text) > MAX_DEPTH) | has_long_name_or_number
+    return text.rlike(r'\A\s*+\{\s*+"') & text.rlike(r"\}\s*+\z") & is_extreme
 
 
 def document(parsed: ColumnOrName) -> Json:
     """The root of a column made by `parse` or `with_documents`."""
-    return Json(parsed, _ROOT)
+    return Json(parsed)
 
 
 def json_of(text: ColumnOrName) -> Json:

@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lineloom.functions.columns import ColumnOrName, as_column, count_of, let, named, record, translate
-from lineloom.functions.documents import Json, json_of
+from lineloom.functions.columns import ColumnOrName, count_of, let, named, record, translate
+from lineloom.functions.documents import Json, json_of, nesting_depth
 
 _NODES = "array<struct<path:string,value:variant>>"
 
@@ -23,13 +23,11 @@ def leaves(text: ColumnOrName) -> Column:
             reached = F.filter(state["level"], lambda _, position: count_of(children[position]) == 0)
             return record(level=F.flatten(F.array_compact(children)), leaves=F.concat(state["leaves"], reached))
 
-        deeper = let(F.transform(state["level"], _children), sort_out)
-        return F.when(F.size(state["level"]) > 0, deeper).otherwise(state)
+        return let(F.transform(state["level"], _children), sort_out)
 
     def from_root(root: Column) -> Column:
-        most_levels = F.regexp_count(as_column(text), F.lit(r"[{\[]")) + 1
         start = record(level=F.array(record(path=F.lit("$"), value=root)), leaves=F.array().cast(_NODES))
-        walked = F.aggregate(F.array_repeat(F.lit(True), most_levels), start, descend)
+        walked = F.aggregate(F.array_repeat(F.lit(True), nesting_depth(text) + 1), start, descend)
         return F.when(Json(root).is_object, walked["leaves"])
 
     return let(json_of(text).read("variant"), from_root)

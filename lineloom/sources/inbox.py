@@ -3,25 +3,26 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineloom.functions.columns import all_labels, named, record, with_computed
-from lineloom.functions.documents import document, parse, with_documents
-from lineloom.functions.facets import EVENT_TYPES, FACETS
+from lineloom.functions.columns import all_labels, let, named, record, with_computed
+from lineloom.functions.documents import document, may_exceed_limits, with_documents
+from lineloom.functions.facets import EVENT_TYPES
 from lineloom.functions.ids import is_uuid
 from lineloom.functions.naming import is_named
 from lineloom.functions.times import event_time
-from lineloom.session import configure
 from lineloom.sources.tables import SCHEMAS
 
 INBOX_COLUMNS = ("inbox_id", "received_at", "source_id", "payload")
 
-# The collections of an event document. Facets are read as the JSON text they were sent in.
-EVENT_SCHEMA = f"""
-    run struct<facets:{FACETS}>, job struct<facets:{FACETS}>,
-    inputs array<struct<namespace:string,name:string,facets:{FACETS},inputFacets:{FACETS}>>,
-    outputs array<struct<namespace:string,name:string,facets:{FACETS},outputFacets:{FACETS}>>"""
+# The collections of an event document. A facet may be any JSON value.
+_FACETS = "map<string,variant>"
+EVENT_SCHEMA = f"""struct<
+    run:struct<facets:{_FACETS}>, job:struct<facets:{_FACETS}>,
+    inputs:array<struct<namespace:string,name:string,facets:{_FACETS},inputFacets:{_FACETS}>>,
+    outputs:array<struct<namespace:string,name:string,facets:{_FACETS},outputFacets:{_FACETS}>>>"""
 
 _LOG_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _PARTITION_BITS = 16
+_SPLIT_BITS, _LINE_BITS = 20, 27
 
 
 def write_gateway_log(inbox: DataFrame, path: str) -> None:
@@ -32,21 +33,27 @@ def write_gateway_log(inbox: DataFrame, path: str) -> None:
 def read_gateway_log(spark: SparkSession, path: str) -> DataFrame:
     """Read the text files of `write_gateway_log`. A damaged line becomes a payload of its own."""
     schema = f"{SCHEMAS['event_inbox']}, damaged string"
-    rows = configure(spark).read.json(
+    rows = spark.read.option("maxStringLen", 2**31 - 1).json(
         path, schema, timestampFormat=_LOG_TIME_FORMAT, columnNameOfCorruptRecord="damaged"
     )
     return rows.select(*INBOX_COLUMNS[:3], F.coalesce("damaged", "payload").alias("payload"))
 
 
-def read_event_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files with one bare event per line, such as an export, as inbox rows."""
+def read_event_lines(spark: SparkSession, path: str, load_no: int = 0) -> DataFrame:
+    """Read text files with one bare event per line, such as an export, as inbox rows.
+
+    Such lines have no ids, so they are numbered by load, file split and line.
+    """
+    if not 0 <= load_no < 2 ** (63 - _SPLIT_BITS - _LINE_BITS):
+        raise ValueError("load_no is too large to number bare lines by")
+    split = F.spark_partition_id().cast("bigint") + (load_no << _SPLIT_BITS)
     columns = named(
-        inbox_id=F.monotonically_increasing_id(),
+        inbox_id=F.shiftleft(split, _LINE_BITS) + F.monotonically_increasing_id() % 2**_LINE_BITS,
         received_at="_metadata.file_modification_time",
         source_id="_metadata.file_name",
         payload="value",
     )
-    return configure(spark).read.text(path).select(*columns)
+    return spark.read.text(path).select(*columns)
 
 
 def from_topic(records: DataFrame) -> DataFrame:
@@ -62,7 +69,11 @@ def from_topic(records: DataFrame) -> DataFrame:
 
 
 def validate(inbox: DataFrame) -> DataFrame:
-    """Add `violations`, all the ways a payload breaks the event schema, and the event's `header`."""
+    """Add `violations`, all the ways a payload breaks the event schema, with the parsed `event` and its `header`.
+
+    A payload that is no JSON object is 'malformed'. One that the parser cannot judge, because of its
+    depth or size, is 'beyond_limits'. Only rejected rows keep their `payload`.
+    """
     event = document("event")
 
     def has_unnamed(datasets: str) -> Column:
@@ -95,21 +106,18 @@ def validate(inbox: DataFrame) -> DataFrame:
             "bad_dataset": found["has_unnamed"],
         }
     )
-    violations = F.when(found["is_object"], violations).otherwise(F.array(F.lit("malformed")))
+    unread = F.when(may_exceed_limits("payload"), "beyond_limits").otherwise("malformed")
     parsed = with_computed(with_documents(inbox, event="payload"), header=header)
-    return parsed.select(*INBOX_COLUMNS, "header", violations.alias("violations"))
+    judged = with_computed(parsed, violations=F.when(found["is_object"], violations).otherwise(F.array(unread)))
+    rejected_payload = F.when(F.size("violations") > 0, F.col("payload"))
+    return judged.withColumn("payload", rejected_payload).select(*INBOX_COLUMNS, "event", "header", "violations")
 
 
 def accepted_events(validated: DataFrame) -> DataFrame:
     """The payloads without violations, in the layout of the event table."""
 
-    def facets(texts: Column | str) -> Column:
-        # A facet that is a bare string loses its quotes on reading, and gets them back here.
-        def as_json(_: Column, text: Column) -> Column:
-            is_json = text.startswith("{") | parse(text).isNotNull()
-            return F.when(is_json, text).otherwise(F.to_json(text.cast("variant")))
-
-        return F.transform_values(texts, as_json)
+    def facets(values: Column | str) -> Column:
+        return F.transform_values(values, lambda _, it: let(F.to_json(it), lambda text: F.when(text != "null", text)))
 
     def entries(role: str) -> Column:
         return F.transform(
@@ -123,7 +131,7 @@ def accepted_events(validated: DataFrame) -> DataFrame:
         )
 
     accepted = validated.where(F.size("violations") == 0)
-    return with_computed(accepted, body=F.from_json("payload", EVENT_SCHEMA)).select(
+    return with_computed(accepted, body=document("event").read(EVENT_SCHEMA)).select(
         F.col("inbox_id").alias("event_id"),
         "received_at",
         F.coalesce("header.event_type", F.lit("OTHER")).alias("event_type"),
