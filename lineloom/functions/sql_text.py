@@ -3,7 +3,8 @@
 Comments and literals are blanked, and the text is cut into one flat piece per pair of
 parentheses. Within a flat piece plain patterns suffice: inputs follow FROM, JOIN and the commas
 of a FROM list, and the output follows INTO. No dialect's grammar is checked, so the targets of
-UPDATE and CREATE TABLE are not reported, and the target of DELETE FROM counts as an input.
+UPDATE and CREATE TABLE are not reported by `sql_tables`, and the target of DELETE FROM counts as an
+input. `statement_flows` knows those statements too.
 """
 
 from pyspark.sql import Column
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from lineloom.functions.columns import (
     ColumnOrName,
     as_column,
+    bracket_depth,
     first_label,
     let,
     non_empty,
@@ -22,6 +24,8 @@ MAX_NAME_PARTS = 3
 
 # Stands for a parenthesised group that has been cut out.
 _GROUP = "\x01"
+# Stands for the parentheses around a list of tables, until the groups of the same level are cut out.
+_OPENED = "\x02"
 
 # Repeats are possessive (++ and *+) throughout, so that long texts neither backtrack nor fill the stack.
 _NAME_CHAR = r"[\w$`\p{L}\p{M}\p{N}]"
@@ -31,14 +35,15 @@ _NAME = rf"{_NAME_CHAR}++(?:(?:\s*+\.++\s*+|-){_NAME_CHAR}++)*+"
 def _keyword(*words: str) -> str:
     """A pattern for any of these words in any case, unless it is only part of a name."""
     spelled = "|".join(words).replace(" ", r"\s++")
-    return rf"\b(?=(?i:{spelled}))(?<![.$`])(?i:{spelled})(?!{_NAME_CHAR}|\.)"
+    name_goes_on = rf"[\w$\p{{L}}\p{{M}}\p{{N}}.]|-\p{{L}}|(?:-\w++)++\."
+    return rf"\b(?=(?i:{spelled}))(?<![.$`])(?<!\w-)(?i:{spelled})(?!{name_goes_on})"
 
 
 _COMMENT = r"--[^\r\n]*+|/\*.*?(?:\*/|\z)"
 # Dialects disagree on backslashes: \' is taken as an escape only in the middle of a word.
 _LITERAL = r"'(?:[^'\\]++|\\\\|\\'(?=\w)|\\)*+'?|(?<![\w$])\$(?<tag>\w*)\$.*?\$\k<tag>\$"
 _QUOTED_NAME = r'"[^"]*+"|`[^`]*+`'
-_INNERMOST = r"\(([^()]*+)\)"
+_INNERMOST = rf"\(([^(){_OPENED}]*+)\)"
 
 _FROM, _JOIN, _WITH, _AS = (_keyword(word) for word in ("from", "join", "with", "as"))
 _QUERY = _keyword("select", "delete", "update")
@@ -51,6 +56,10 @@ _AFTER_FROM_LIST = _keyword(
 )
 _FROM_LIST = rf"{_FROM}((?:[^\w;]++|(?!{_AFTER_FROM_LIST})\w++)*+)"
 
+# Parentheses where a table may stand only group tables, unless they hold a clause of their own.
+_NO_CLAUSE = rf"(?:[^\w();]++|(?!{_AFTER_FROM_LIST}|{_keyword('with|table|delete|update')})\w++)*+"
+_GROUPED_TABLES = rf"((?:[,(]|{_keyword('from|join')})\s*+)\(({_NO_CLAUSE})\)(?!\s*+\.)"
+
 # An input that is followed by a group is a table function. After INTO, the group lists columns.
 _TABLE = rf"\s*+(?:{_keyword('only', 'lateral')}\s*+)?+({_NAME})(?!\s*+{_GROUP})"
 _INTO = rf"{_keyword('into')}\s*+(?:{_keyword('(?:temp |temporary )?table')}\s++)?({_NAME})"
@@ -64,6 +73,15 @@ _DEFINITIONS = rf"{_WITH_START}({_DEFINITION}(?:\s*+,\s*+{_DEFINITION})*+)"
 _QUERY_START = rf"(?:\A|;|{_AS}|{_INTO}\s*+{_GROUP}?)\s*+"
 _NAME_WITHOUT_AS = rf"{_QUERY_START}{_WITH_START}(?:{_DEFINITION}\s*+,\s*+)*+(?!{_DEFINITION}){_NAME}"
 
+# Other ways to fill a table, each with its wording in terms of INTO and FROM.
+_TABLE_KINDS = "or replace|global|local|temp|temporary|unlogged|external|transient|materialized|secure|recursive"
+_REWORDINGS = (
+    (rf"{_keyword('insert overwrite')}(?!\s++{_keyword('into|(?:local )?directory')})", "insert into"),
+    (_keyword(f"create (?:(?:{_TABLE_KINDS}) )*+(?:table|view)(?: if not exists)?"), "create into"),
+    (rf"{_keyword('merge(?: into)?')}\s*+({_NAME})(?:\s++{_NAME}){{0,2}}?\s++{_keyword('using')}", "merge into $1 from"),
+    (rf"(\A|\))\s*+{_keyword('update(?: only)?')}(?!\s++{_keyword('set')})", "$1 update into"),
+)
+
 
 def sql_tables(sql: ColumnOrName, default_schema: Column | None = None) -> Column:
     """A struct of the distinct `inputs` and `outputs` of a text, or its `error` and no tables.
@@ -71,7 +89,27 @@ def sql_tables(sql: ColumnOrName, default_schema: Column | None = None) -> Colum
     Names keep their spelling but lose backticks, and one-part names get the default schema.
     Names that the text defines by WITH are not tables.
     """
-    sql = as_column(sql)
+    return let(_masked(as_column(sql)), lambda masked: _tables(masked, default_schema))
+
+
+def statement_flows(sql: ColumnOrName, default_schema: Column | None = None) -> Column:
+    """The `sql_tables` of each statement that fills a table, so that its inputs are what feeds its outputs.
+
+    Besides INTO, a table is filled by INSERT OVERWRITE, CREATE TABLE or VIEW ... AS, MERGE ... USING and
+    UPDATE. WITH names hold only in their own statement, and so do errors.
+    """
+
+    def reworded(statement: Column) -> Column:
+        for pattern, wording in _REWORDINGS:
+            statement = F.regexp_replace(statement, pattern, wording)
+        return statement
+
+    statements = F.transform(F.split(_masked(as_column(sql)), ";"), reworded)
+    writing = F.filter(statements, lambda statement: statement.rlike(_INTO))
+    return F.transform(writing, lambda statement: _tables(statement, default_schema))
+
+
+def _tables(masked: Column, default_schema: Column | None) -> Column:
     schema = non_empty(F.lit("") if default_schema is None else default_schema)
 
     def scan(pieces: Column) -> Column:
@@ -93,7 +131,7 @@ def sql_tables(sql: ColumnOrName, default_schema: Column | None = None) -> Colum
         )
         error = first_label(
             [
-                ("no_text", sql.isNull()),
+                ("no_text", masked.isNull()),
                 ("with_name_without_as", found["name_without_as"]),
                 ("too_many_name_parts", too_long),
             ]
@@ -112,7 +150,7 @@ def sql_tables(sql: ColumnOrName, default_schema: Column | None = None) -> Colum
             lambda error: record(inputs=tables("inputs", error), outputs=tables("outputs", error), error=error),
         )
 
-    return let(let(let(_masked(sql), _flat_pieces), scan), conclude)
+    return let(let(_flat_pieces(masked), scan), conclude)
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -125,14 +163,15 @@ def _masked(sql: Column) -> Column:
     def mask(token: Column) -> Column:
         name = F.hex(F.when(token.startswith("`"), F.btrim(token, F.lit("`"))).otherwise(token))
         return (
-            F.when(token.rlike(r'\A["`]'), F.concat(F.lit("`"), name, F.lit("`")))
+            F.when(token.rlike(r'\A["`]'), F.concat(F.lit(" `"), name, F.lit("` ")))
             .when(token.rlike(r"\A(?:--|/\*)"), " ")
             .when(token.rlike(r"\A(?:'|\$.)"), "''")
             .otherwise(token)
         )
 
     tokens = _matches(sql, rf"""(?s)([^-/'$"`]++|{_COMMENT}|{_LITERAL}|{_QUOTED_NAME}|[^"`])""")
-    masked = F.array_join(F.transform(tokens, mask), "")
+    # Spaces part a quoted name from the keywords beside it, but not the halves around a doubled quote.
+    masked = F.replace(F.array_join(F.transform(tokens, mask), ""), F.lit("`  `"), F.lit("``"))
     # Brackets group like parentheses, so that the commas of an array do not continue a FROM list.
     masked = F.replace(F.replace(masked, F.lit("["), F.lit("(")), F.lit("]"), F.lit(")"))
     return F.regexp_replace(masked, _keyword("is (?:not )?distinct from"), "=")
@@ -148,16 +187,16 @@ def _flat_pieces(masked: Column) -> Column:
         )
 
     def peel(state: Column, _: Column) -> Column:
-        groups = F.array_compact(F.transform(_matches(state["rest"], _INNERMOST), as_statement))
-        peeled = let(
-            F.regexp_replace(state["rest"], _INNERMOST, _GROUP),
-            lambda rest: record(rest=rest, cut=F.concat(state["cut"], groups), more=rest.rlike(_INNERMOST)),
-        )
-        return F.when(state["more"], peeled).otherwise(state)
+        def cut_out(rest: Column) -> Column:
+            groups = F.array_compact(F.transform(_matches(rest, _INNERMOST), as_statement))
+            rest = F.replace(F.regexp_replace(rest, _INNERMOST, _GROUP), F.lit(_OPENED), F.lit(" "))
+            return record(rest=rest, cut=F.concat(state["cut"], groups))
+
+        return let(F.regexp_replace(state["rest"], _GROUPED_TABLES, f"$1{_OPENED}$2{_OPENED}"), cut_out)
 
     return F.aggregate(
-        F.array_repeat(F.lit(True), F.regexp_count(masked, F.lit(r"\("))),
-        record(rest=masked, cut=F.array().cast("array<string>"), more=F.lit(True)),
+        F.array_repeat(F.lit(True), bracket_depth(masked, "(", ")")),
+        record(rest=masked, cut=F.array().cast("array<string>")),
         peel,
         lambda state: F.concat_ws(";", state["rest"], state["cut"]),
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lineloom.functions.columns import named, record, with_computed
 from lineloom.functions.naming import name_part
-from lineloom.functions.sql_text import sql_tables
+from lineloom.functions.sql_text import sql_tables, statement_flows
 from lineloom.operators.events import ROLES
 from lineloom.operators.lineage import flows
 from lineloom.operators.skew import look_up
@@ -30,17 +30,18 @@ def unreadable(parsed: DataFrame, *columns: str) -> DataFrame:
 
 
 def table_flows(query_log: DataFrame) -> DataFrame:
-    """Per database, which table feeds which: in how many queries, by how many users, and when last."""
-    query = ("query_id", "user_name", "executed_at")
-    # Most queries only read, and a text without the word INTO need not be taken apart to know that.
-    candidates = query_log.where(F.col("sql_text").rlike("(?i)into"))
-    mentions = table_mentions(with_tables(candidates, F.col("default_schema")), *query, "data_source")
-    touched = mentions.select("role", *named(query=F.struct(*query), namespace="data_source", name="table_name"))
-    edge = named(data_source="source_namespace", source_table="source_name", target_table="target_name")
+    """Per database, which table feeds which in one statement: in how many queries, by how many users, and when last."""
+    query = F.struct("query_id", "user_name", "executed_at").alias("query")
+    each_statement = F.posexplode(statement_flows("sql_text", F.col("default_schema"))).alias("statement", "tables")
+    unit = ["query", "statement"]
+    mentions = table_mentions(query_log.select(query, "data_source", each_statement), *unit, "data_source")
+    touched = mentions.select(*unit, "role", *named(namespace="data_source", name="table_name"))
+    edge = {"data_source": "source_namespace", "source_table": "source_name", "target_table": "target_name"}
     figures = named(
         queries=F.count("*"), users=F.count_distinct("query.user_name"), last_seen=F.max("query.executed_at")
     )
-    return flows(stage(touched.distinct()), ["query"]).groupBy(*edge).agg(*figures)
+    once_per_query = flows(stage(touched.distinct()), unit).select(*named(**edge), "query").distinct()
+    return once_per_query.groupBy(*edge).agg(*figures)
 
 
 def usage(query_log: DataFrame) -> DataFrame:
