@@ -17,7 +17,7 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match a glob pattern, on whatever file system holds it."""
     literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
     glob = spark._jvm.org.apache.hadoop.fs.Path(f"{literal}/{pattern}")
-    found = glob.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(glob)
+    found = _file_system(spark, glob).globStatus(glob)
     return [status.getPath().toString() for status in found or ()]
 
 
@@ -52,6 +52,26 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(columns).limit(0)
 
 
+def read_if_stored(spark: SparkSession, path: str, layout: str) -> DataFrame:
+    """The declared columns of a table, which has no rows if nothing has been written to it."""
+    schema = StructType.fromDDL(layout)
+    if not matching_paths(spark, path, "[^_.]*"):
+        return empty_table(spark, schema)
+    return read_back(spark, path, schema).select(*schema.names)
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files below a folder."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return _file_system(spark, folder).getContentSummary(folder).getLength()
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """A path as Spark reports it for a scan: absolute, and with its file system."""
+    given = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return _file_system(spark, given).makeQualified(given).toString()
+
+
 def create_table(spark: SparkSession, path: str, schema: StructType) -> None:
     """Create an empty table unless it exists."""
     empty_table(spark, schema).write.mode("ignore").parquet(path)
@@ -97,3 +117,7 @@ def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> Da
 def by_event_date(events: DataFrame) -> DataFrame:
     """Add the partition column and cluster by it; a busy day is split over several tasks."""
     return events.withColumn(EVENT_DATE, F.to_date("event_time")).hint("rebalance", EVENT_DATE)
+
+
+def _file_system(spark: SparkSession, path):
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())

@@ -1,80 +1,83 @@
 """Upserts into plain Parquet folders, for clusters without a transactional table format."""
 
-import re
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache, partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from lineloom.functions.columns import union_all
 from lineloom.operators.ordered import latest
-from lineloom.sinks.files import empty_table, matching_paths, without_keys
+from lineloom.sinks.files import empty_table, is_complete, matching_paths, stored_bytes, without_keys
 
 _DELETED = "_deleted"
 
+# Commits lie in nested folders for these many numbers, so that finding one never lists many.
+_SHELVES = (10_000, 100)
+
+
+class _Commit(NamedTuple):
+    """The net effect of the commits from `first` to `number`; all rows if `first` is 0."""
+
+    number: int
+    first: int
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, changed by writing one numbered folder per commit.
 
-    A commit holds either all rows or only the changed ones, and counts once Spark has marked it
-    complete. Earlier commits are never touched, so a stopped write leaves the table as it was.
-    An upsert costs as much as its changes; after `max_deltas` of them the table is written whole
-    again, which keeps reads short. There must be one writer at a time.
+    A commit counts once Spark has marked it complete. Earlier commits are never touched, so a
+    stopped write leaves the table as it was. An upsert writes only its changes, until `merge_after`
+    commits of like size have piled up; it then takes these in, which keeps reads short. So a large
+    table is rewritten only after changes of half its size. There must be one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
-    max_deltas: int = 16
+    merge_after: int = 8
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a commit."""
-        whole, deltas = self._live_commits(before)
-        if whole is None:
+        live = list(self._live_commits(before))
+        if not live:
             return empty_table(self.spark, self.schema)
-        rows = self._scan("all", [whole])
-        if deltas:
-            changes = self._scan("changes", deltas)
-            kept = without_keys(rows, changes, self.keys)
-            if len(deltas) > 1:
-                changes = latest(changes, self.keys, ["_commit"])
-            rows = kept.unionByName(changes.where(F.col(_DELETED).isNull()))
-        return rows.select(*self.schema.names)
+        return self._net_effect(live).where(F.isnull(_DELETED)).select(*self.schema.names)
 
     def last_commit(self) -> int | None:
         """The number of the last complete commit, or None while the table has never been written."""
-        whole, deltas = self._live_commits(None)
-        return max(deltas, default=whole)
+        return next((commit.number for commit in self._live_commits(None)), None)
 
     def superseded_folders(self) -> list[str]:
         """The commits that neither a read nor a replay of the last commit needs, for the owner to clear."""
-        oldest_needed, _ = self._live_commits(self.last_commit())
-        return [self._folder(kind, number) for kind, number in self._commits() if number < (oldest_needed or 0)]
+        needed = {*self._live_commits(None), *self._live_commits(self.last_commit())}
+        every = self._newest_first(partial(matching_paths, self.spark), self.path, math.inf)
+        return [self._folder(commit) for commit in every if commit not in needed]
 
     def replace(self, rows: DataFrame, commit: int | None = None) -> None:
         """Make `rows` the table's content."""
-        self._write(rows.select(*self.schema.names), "all", commit)
+        self._write(rows.select(*self.schema.names), _Commit(self._numbered(commit), 0))
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, commit: int | None = None) -> None:
         """Insert or replace `rows` and remove the keys of `deleted`, which must be other keys.
 
         A stream passes its batch id as `commit`, so that a replayed batch replaces itself.
         """
-        rows = rows.select(*self.schema.names)
-        whole, deltas = self._live_commits(commit)
-        changes = rows
+        number, live = self._numbered(commit), list(self._live_commits(commit))
+        changes = rows.select(*self.schema.names, F.lit(None).cast("boolean").alias(_DELETED))
         if deleted is not None:
-            gone = deleted.select(*self.keys, F.lit(True).alias(_DELETED))
-            changes = rows.unionByName(gone, allowMissingColumns=True)
-        if whole is None:
-            self.replace(rows, commit)
-        elif len(deltas) < self.max_deltas:
-            self._write(changes, "changes", commit)
-        else:
-            self.replace(without_keys(self.read(commit), changes, self.keys).unionByName(rows), commit)
+            changes = union_all([changes, deleted.select(*self.keys, F.lit(True).alias(_DELETED))])
+        first = number if live else 0
+        if taken_in := self._due_for_merging(live):
+            changes = without_keys(self._net_effect(taken_in), changes, self.keys).unionByName(changes)
+            first = taken_in[-1].first
+        self._write(changes if first else changes.where(F.isnull(_DELETED)), _Commit(number, first))
 
     def upsert_batch(self, rows: DataFrame, batch_id: int) -> None:
         """`upsert` in the form that `foreachBatch` calls."""
@@ -99,28 +102,51 @@ class KeyedTable:
         rows = self.read()
         self.upsert(rows.limit(0), deleted=rows.where(condition))
 
-    def _folder(self, kind: str, number: int) -> str:
-        return f"{self.path}/{kind}/_commit={number}"
-
-    def _commits(self) -> list[tuple[str, int]]:
-        """The kind and number of every complete commit."""
-        markers = matching_paths(self.spark, self.path, "{all,changes}/_commit=*/_SUCCESS")
-        found = [re.search(r"(\w+)/_commit=(\d+)/_SUCCESS$", marker) for marker in markers]
-        return [(match[1], int(match[2])) for match in found]
-
-    def _live_commits(self, before: int | None) -> tuple[int | None, list[int]]:
-        """The last commit that holds all rows, and the commits of changes after it."""
-        commits = [(kind, number) for kind, number in self._commits() if before is None or number < before]
-        whole = max((number for kind, number in commits if kind == "all"), default=None)
-        return whole, [number for _, number in commits if whole is not None and number > whole]
-
-    def _scan(self, kind: str, commits: list[int]) -> DataFrame:
-        schema = StructType([*self.schema, StructField(_DELETED, BooleanType())]).add("_commit", "long")
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{kind}")
-        return reader.parquet(*[self._folder(kind, number) for number in commits])
-
-    def _write(self, rows: DataFrame, kind: str, commit: int | None) -> None:
-        if commit is None:
-            last = self.last_commit()
-            commit = 0 if last is None else last + 1
-        rows.write.mode("overwrite").parquet(self._folder(kind, commit))
+    def _numbered(self, commit: int | None) -> int:
+        if commit is not None:
+            return commit
+        last = self.last_commit()
+        return 0 if last is None else last + 1
+
+    def _folder(self, commit: _Commit) -> str:
+        shelves = "/".join(str(commit.number // size * size) for size in _SHELVES)
+        return f"{self.path}/{shelves}/{commit.number}-since-{commit.first}"
+
+    def _newest_first(self, listing, folder: str, before: float) -> Iterator[_Commit]:
+        """The complete commits before a number. Folders are listed only as far as commits are asked for."""
+        names = [path.rpartition("/")[2] for path in listing(folder, "[0-9]*")]
+        for number, *first in sorted(([int(part) for part in name.split("-since-")] for name in names), reverse=True):
+            if number < before and not first:
+                yield from self._newest_first(listing, f"{folder}/{number}", before)
+            elif number < before and is_complete(self.spark, self._folder(_Commit(number, *first))):
+                yield _Commit(number, *first)
+
+    def _live_commits(self, before: int | None) -> Iterator[_Commit]:
+        """The commits that make up the table, from the newest back to one that holds all rows."""
+        listing, before = cache(partial(matching_paths, self.spark)), math.inf if before is None else before
+        while before and (commit := next(self._newest_first(listing, self.path, before), None)):
+            yield commit
+            before = commit.first
+
+    def _due_for_merging(self, live: list[_Commit]) -> list[_Commit]:
+        """The newest commits, each at most twice as large as all after it, if there are `merge_after` of them."""
+        alike, newer_bytes = [], 0
+        for commit in live if len(live) >= self.merge_after else ():
+            size = stored_bytes(self.spark, self._folder(commit))
+            if alike and size > 2 * newer_bytes:
+                break
+            alike.append(commit)
+            newer_bytes += size
+        return alike if len(alike) >= self.merge_after else []
+
+    def _net_effect(self, commits: list[_Commit]) -> DataFrame:
+        """Each key's last row or deletion. The oldest commit, which is the largest, is only filtered."""
+        reader = self.spark.read.schema(StructType([*self.schema, StructField(_DELETED, BooleanType())]))
+        *newer, oldest = [reader.parquet(self._folder(it)).withColumn("_commit", F.lit(it.number)) for it in commits]
+        if not newer:
+            return oldest.drop("_commit")
+        changes = latest(union_all(newer), self.keys, ["_commit"]) if len(newer) > 1 else newer[0]
+        return without_keys(oldest, union_all(newer), self.keys).unionByName(changes).drop("_commit")
+
+    def _write(self, rows: DataFrame, commit: _Commit) -> None:
+        rows.write.mode("overwrite").parquet(self._folder(commit))

@@ -1,6 +1,7 @@
 """Stored tables: repeated, replayed and stopped writes."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path) -> KeyedTable:
-    return KeyedTable(spark, str(tmp_path / "a table"), StructType.fromDDL(LAYOUT), ["key"], max_deltas=2)
+    return KeyedTable(spark, str(tmp_path / "a table"), StructType.fromDDL(LAYOUT), ["key"], merge_after=3)
 
 
 def test_changes_apply_in_order_also_across_a_rewrite(table, rows):
@@ -39,7 +40,28 @@ def test_changes_apply_in_order_also_across_a_rewrite(table, rows):
     table.upsert(rows(("c", 5)))
     assert_rows(table.read(), [("a", 3), ("b", 20), ("c", 5), (None, -4)])
     assert_rows(table.read(before=2), [("a", 1), ("b", 20), (None, None)])
-    assert sorted(Path(folder).name for folder in table.superseded_folders()) == [f"_commit={n}" for n in range(3)]
+    assert sorted(Path(folder).name for folder in table.superseded_folders()) == [f"{n}-since-{n}" for n in range(3)]
+
+
+def test_small_batches_never_rewrite_a_large_table(spark, table, rows):
+    table.replace(spark.range(50_000).selectExpr("md5(string(id)) AS key", "int(id) AS value"), commit=95)
+    size = files.stored_bytes(spark, table.path)
+    table.delete(F.col("value") == 7)
+    for number in range(8):
+        table.upsert(rows((f"new {number % 6}", -number)))
+    assert files.stored_bytes(spark, table.path) < 1.1 * size
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 4
+    assert_rows(table.read().agg(F.count("*"), F.min("value"), F.count_if(F.col("value") == 7)), [(50_005, -7, 0)])
+
+
+def test_a_read_lists_only_the_folders_of_live_commits(table, rows, monkeypatch):
+    for commit in (0, 150, 20_000):
+        table.replace(rows(("a", commit)), commit)
+    table.upsert(rows(("b", 1)))
+    listing = Mock(side_effect=files.matching_paths)
+    monkeypatch.setattr("lineloom.sinks.keyed_table.matching_paths", listing)
+    assert_rows(table.read(), [("a", 20_000), ("b", 1)])
+    assert [call.args[1].removeprefix(table.path) for call in listing.call_args_list] == ["", "/20000", "/20000/20000"]
 
 
 def test_a_replayed_batch_replaces_itself(table, rows):
