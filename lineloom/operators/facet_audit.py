@@ -68,10 +68,9 @@ def faulty_facets(events: DataFrame, specs: Iterable[FacetSpec] = KNOWN_FACETS)
 
 
 def schema_urls(events: DataFrame) -> DataFrame:
-    """The `uses` of each (`place`, `facet_name`, `schema_url`). Equal texts are counted, then parsed once."""
-    texts = facet_entries(events).groupBy("place", "facet_name", "facet_json").agg(F.count("*").alias("uses"))
+    """The `uses` of each (`place`, `facet_name`, `schema_url`). No facet text is shuffled."""
     schema_url = json_of("facet_json")["_schemaURL"].text.alias("schema_url")
-    return texts.groupBy("place", "facet_name", schema_url).agg(F.sum("uses").alias("uses"))
+    return facet_entries(events).groupBy("place", "facet_name", schema_url).agg(F.count("*").alias("uses"))
 
 
 def schema_versions(events: DataFrame) -> DataFrame:

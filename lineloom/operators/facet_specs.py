@@ -88,6 +88,11 @@ def missing_fields(facet: Json, fields: Iterable[Field]) -> Column:
     return all_labels({field.path: field.is_missing(facet) for field in fields if field.required})
 
 
+def unreadable_fields(facet: Json, fields: Iterable[Field]) -> Column:
+    """The paths of those required `fields` that a parsed facet lacks, or has with another type."""
+    return all_labels({field.path: field.value(facet).isNull() for field in fields if field.required})
+
+
 def spec_from_config(config: Mapping) -> FacetSpec:
     """Read a spec written as `{"name": ..., "place": ..., "fields": {column: {"path": ..., "type": ...}}}`."""
     fields = {column: Field(**field) for column, field in config["fields"].items()}

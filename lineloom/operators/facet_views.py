@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lineloom.functions.columns import ColumnOrName, let, named, record, translate
 from lineloom.functions.documents import Json, document, json_of, parse, with_documents
 from lineloom.operators.events import DATASET, ENTRY_ORDER, EVENT_ORDER, JOB, ROLES, dataset_entries
-from lineloom.operators.facet_specs import FACET_ALIASES, KNOWN_FACETS, FacetSpec, known_facet, missing_fields
+from lineloom.operators.facet_specs import FACET_ALIASES, KNOWN_FACETS, FacetSpec, known_facet, unreadable_fields
 from lineloom.operators.ordered import latest, latest_present
 
 ERROR_FACETS = ("spark.exception", "lineage.error", "bigQuery_error")
@@ -88,14 +88,14 @@ def current_texts(events: DataFrame, spec: FacetSpec) -> DataFrame:
 
 
 def _is_usable(facet: Json, spec: FacetSpec) -> Column:
-    return facet.is_object & (F.size(missing_fields(facet, spec.fields.values())) == 0)
+    return facet.is_object & (F.size(unreadable_fields(facet, spec.fields.values())) == 0)
 
 
 def typed_view(texts: DataFrame, spec: FacetSpec) -> FacetView:
     """Give `current_texts` the columns of their spec."""
     facet, own = document("facet"), [*ENTITY_KEYS[spec.place], "event_time"]
     parsed = with_documents(texts, facet="facet_json")
-    missing = missing_fields(facet, spec.fields.values()).alias("missing_fields")
+    missing = unreadable_fields(facet, spec.fields.values()).alias("missing_fields")
     return FacetView(
         parsed.where(_is_usable(facet, spec)).select(*own, *spec.columns(facet)),
         parsed.where(~_is_usable(facet, spec)).select(*own, missing, "facet_json"),
@@ -106,7 +106,8 @@ def typed_facets(current: DataFrame, place: str, specs: Iterable[FacetSpec] = KN
     """The `current_facets` of one place that have a spec, with one struct column for each spec.
 
     A row fills only the column of its `facet_name`, in which odd characters become underscores.
-    If its text is no object or lacks a required field, it has that text as `rejected_json` instead.
+    If its text is no object, or a required field cannot be read as its type, it has that text as
+    `rejected_json` instead.
     """
     specs = [spec for spec in specs if spec.place == place and spec.name not in FACET_ALIASES]
     columns = {re.sub(r"\W", "_", spec.name): spec for spec in specs}
