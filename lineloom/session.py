@@ -5,7 +5,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import partial, wraps
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -47,13 +47,23 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Prepare a session that was started elsewhere. The table readers do this themselves."""
+    """Prepare a session that was started elsewhere. Jobs do this themselves; readers and operators do not."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
     set_unless_given(spark, DEFAULT_SETTINGS)
     return spark
 
 
+def job(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark an entry point, which takes a session first and has it prepared before it starts."""
+
+    @wraps(function)
+    def started(spark: SparkSession, *arguments, **options) -> DataFrame:
+        return function(configure(spark), *arguments, **options)
+
+    return started
+
+
 def set_unless_given(spark: SparkSession, settings: Mapping[str, str]) -> None:
     """Apply those settings for which the session has no value of its own."""
     for key, value in settings.items():

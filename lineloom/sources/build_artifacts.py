@@ -13,7 +13,6 @@ from lineloom.functions.columns import first_label, joined, named, record, with_
 from lineloom.functions.documents import Json, document, with_documents
 from lineloom.functions.naming import profile_namespace
 from lineloom.functions.times import iso_time
-from lineloom.session import configure
 from lineloom.sources.tables import in_layout
 
 # The oldest and the newest schema version of each document that this reader was written for.
@@ -56,7 +55,7 @@ NODE = ("invocation_id", "unique_id")
 def read_target_folders(spark: SparkSession, path: str, project_name: str, profile: Mapping) -> DataFrame:
     """One row of `build_artifacts` for each invocation whose documents lie in a folder below `path`."""
     names = "{" + ",".join(SUPPORTED_VERSIONS) + "}.json"
-    files = configure(spark).read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter=names)
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter=names)
     texts = {
         f"{name}_json": F.max(F.when(F.col("_metadata.file_name") == f"{name}.json", F.col("value")))
         for name in SUPPORTED_VERSIONS

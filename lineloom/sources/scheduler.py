@@ -8,7 +8,7 @@ from lineloom.functions.columns import first_label, named, non_empty, translate
 from lineloom.functions.ids import is_uuid, stable_uuid
 from lineloom.functions.times import epoch_time
 from lineloom.operators.ordered import running_max, with_previous, with_running
-from lineloom.operators.skew import by_key_size
+from lineloom.operators.skew import by_key_size, look_up
 
 # The record types that matter, with the event type that each becomes.
 RUN_RECORDS = {
@@ -105,14 +105,13 @@ def unfinished_records(attempts: DataFrame) -> DataFrame:
         .agg(*named(last=F.max(whole), phase=F.max(F.when(~_is_step(), F.col("storage_id")))))
         .where(F.col("last.event_type").isin("RUN_START", *STEP_RECORDS))
     )
-    open_attempts = (
+    unended = (
         attempts.where(_is_step())
         .groupBy("run_id", "opened_by")
         .agg(*named(first=F.min(whole), ended=F.bool_or(F.col("event_type") != "STEP_START")))
         .where(~F.col("ended"))
-        .join(runs, "run_id")
-        .where(F.isnull("phase") | (F.col("opened_by") > F.col("phase")))
     )
+    open_attempts = look_up(unended, runs, ["run_id"]).where(F.isnull("phase") | (F.col("opened_by") > F.col("phase")))
     return runs.select("last.*").unionByName(open_attempts.select("first.*")).distinct()
 
 

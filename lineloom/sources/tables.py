@@ -6,7 +6,6 @@ from pyspark.sql.types import StructType
 
 from lineloom.functions.columns import quoted
 from lineloom.functions.facets import FACETS, INPUTS, OUTPUTS
-from lineloom.session import configure
 
 SCHEMAS = {
     "run_events": f"""
@@ -51,7 +50,13 @@ SCHEMAS = {
     "stage_metrics": """
         task_id bigint, execution_id bigint, job_id bigint, stage_id bigint,
         finished_at timestamp, bytes_written bigint, records_written bigint""",
+    "task_folders": "instance_id bigint, source_folders array<string>, target_folder string",
+    "spark_history": "line_id bigint, app_id string, line string",
 }
+SCHEMAS["script_log"] = SCHEMAS["query_log"].replace("query_id", "script_id")
+SCHEMAS["live_events"] = (
+    SCHEMAS["run_events"].replace("event_id", "live_id") + ", invocation_id string, unique_id string, execution_id bigint"
+)
 
 # A backlog is worked off in batches of this size, so that a stop loses the work of at most one.
 MAX_FILES_PER_BATCH = 10_000
@@ -64,7 +69,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table, by its declared layout if it has one. Times without a zone are UTC."""
-    reader = configure(spark).read
+    reader = spark.read
     if name in SCHEMAS:
         return reader.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
     rows = reader.parquet(table_path(data_dir, name))
@@ -79,10 +84,12 @@ def in_layout(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(*[value.cast(field.dataType).alias(field.name) for value, field in zip(values, layout)])
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
-    """Read a metadata table as a stream of the files in all its partitions, at most `max_files` in a batch."""
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max_files}
-    reader = configure(spark).readStream.schema(SCHEMAS[name]).options(**options)
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, max_files: int | None = MAX_FILES_PER_BATCH
+) -> DataFrame:
+    """Read a metadata table as a stream of the files in all its partitions, `max_files` or all new ones a batch."""
+    options = {"recursiveFileLookup": True} | ({"maxFilesPerTrigger": max_files} if max_files else {})
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**options)
     # The file source takes only folders and patterns; as a pattern the name may be either.
     return reader.parquet(f"{str(data_dir).rstrip('/')}/{{{name}.parquet}}")
 

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from lineloom.functions.columns import named
 from lineloom.functions.times import seconds_between
 from lineloom.operators.events import JOB
-from lineloom.session import output_folder, stage
+from lineloom.session import job, output_folder, stage
 from lineloom.sinks.keyed_table import KeyedTable
 from lineloom.sources.tables import MAX_FILES_PER_BATCH, stream_table
 from lineloom.streaming.runner import run_stream
@@ -32,6 +32,7 @@ def window_counts(
     )
 
 
+@job
 def stream_window_counts(
     spark: SparkSession,
     data_dir: str,
@@ -81,6 +82,7 @@ def merge_sessions(pieces: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
+@job
 def stream_job_sessions(
     spark: SparkSession,
     data_dir: str,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lineloom.functions.columns import named, union_all
 from lineloom.plans.event_log import store_payloads
-from lineloom.session import output_folder, run_together
+from lineloom.session import job, output_folder, run_together
 from lineloom.sinks.delivery import FolderSink, Sink
 from lineloom.sinks.files import batch_folder, read_batches
 from lineloom.sources.tables import MAX_FILES_PER_BATCH, SCHEMAS, spread, stream_table
@@ -29,6 +29,7 @@ def fan_out(payloads: DataFrame, sinks: Mapping[str, Sink], checkpoint: str, eve
     run_stream(records, deliver, checkpoint, every)
 
 
+@job
 def stream_fan_out_events(
     spark: SparkSession,
     data_dir: str,
@@ -58,6 +59,7 @@ def ingest(payloads: DataFrame, folder: str, every: str | None = None) -> None:
     run_stream(payloads, store, f"{folder}/checkpoints/ingest", every)
 
 
+@job
 def stream_ingest_events(
     spark: SparkSession,
     data_dir: str,

@@ -7,34 +7,31 @@ from pyspark.sql.types import StructType
 from lineloom.functions.columns import named
 from lineloom.functions.facets import END_TYPES_BY_SEVERITY
 from lineloom.operators.runs import STATE_COLUMNS, first_time_of, run_states
-from lineloom.session import output_folder, run_together, stage
+from lineloom.session import job, output_folder, run_together, stage
 from lineloom.sinks.files import batch_folder, read_batches, replace_table
 from lineloom.sinks.keyed_table import KeyedTable
 from lineloom.sources.tables import MAX_FILES_PER_BATCH, stream_table
 from lineloom.streaming.runner import run_stream
 
-# The repeats of one start or end are first thinned out in this many separate groups.
-REPEAT_GROUPS = 64
-
+_PAIR = ["run_id", "event_type"]
 _ALERT = "run_id string, started_at timestamp, deadline timestamp, ended_at timestamp"
 
 
-def first_of_each_type(events: DataFrame) -> DataFrame:
-    """One event per run and type of start or end, however far apart the repeats arrive.
+def first_of_each_type(events: DataFrame, passed: DataFrame) -> DataFrame:
+    """The first event of each run and type of start or end, unless that pair has `passed` before.
 
-    Deduplicating a stream does nothing before its shuffle, so a flood of repeats would all go to one
-    task. A salted first pass lets at most `REPEAT_GROUPS` of them through.
+    Repeats shrink before the one shuffle of whole events, whose partitioning the join then reuses.
     """
-    key = ["run_id", "event_type"]
     return (
         events.where(F.col("event_type").isin("START", *END_TYPES_BY_SEVERITY))
-        .withColumn("_salt", F.pmod(F.xxhash64("event_id"), F.lit(REPEAT_GROUPS)))
-        .dropDuplicates([*key, "_salt"])
-        .drop("_salt")
-        .dropDuplicates(key)
+        .groupBy(*_PAIR)
+        .agg(F.min_by(F.struct(*events.columns), "event_id").alias("first"))
+        .join(passed, _PAIR, "anti")
+        .select("first.*")
     )
 
 
+@job
 def stream_dedupe_events(
     spark: SparkSession,
     data_dir: str,
@@ -48,16 +45,19 @@ def stream_dedupe_events(
     act on every event, such as notifications, act once.
     """
     folder = output_folder(spark, output_dir)
-    kept = first_of_each_type(stream_table(spark, data_dir, "run_events", max_files))
+    events = stream_table(spark, data_dir, "run_events", max_files)
+    passed = KeyedTable(spark, f"{folder}/passed_pairs", events.select(*_PAIR).schema, _PAIR)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        replace_table(batch, batch_folder(f"{folder}/unique_events", batch_id))
+        new = first_of_each_type(batch, passed.read(before=batch_id))
+        passed.upsert_batch(replace_table(new, batch_folder(f"{folder}/unique_events", batch_id)), batch_id)
 
-    run_stream(kept, store, f"{folder}/checkpoints/dedupe", every)
-    stored = read_batches(spark, f"{folder}/unique_events", kept.schema)
+    run_stream(events, store, f"{folder}/checkpoints/dedupe", every)
+    stored = read_batches(spark, f"{folder}/unique_events", events.schema)
     return stored.select("run_id", "event_type", "event_id", "event_time")
 
 
+@job
 def stream_run_state(
     spark: SparkSession,
     data_dir: str,
@@ -122,6 +122,7 @@ class TimeoutMonitor:
         )
 
 
+@job
 def stream_run_timeouts(
     spark: SparkSession,
     data_dir: str,

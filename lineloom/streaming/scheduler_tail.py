@@ -1,14 +1,15 @@
 """Tailing an orchestrator's log with a saved cursor."""
 
 import math
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lineloom.session import output_folder, run_together, stage
-from lineloom.sinks.files import batch_folder, replace_table
+from lineloom.session import job, output_folder, run_together, stage
+from lineloom.sinks.files import batch_folder, read_if_stored, replace_table
 from lineloom.sinks.keyed_table import KeyedTable
 from lineloom.sources import scheduler
 from lineloom.sources.tables import SCHEMAS, stream_table
@@ -26,8 +27,10 @@ class LogTail:
 
     Between pages only the cursor and the records that keep runs and steps open are remembered.
     That state is a table rather than one object per run, so a run may have any number of steps.
-    The cursor is saved last, and a page that was cut short is written again in its place. Records
-    that arrive with an id behind the cursor are taken to be repeats.
+    The cursor is saved last, and a page that was cut short is written again in its place.
+
+    Records that arrive with an id behind the cursor are held against those already taken. If they
+    are new, their runs are replayed from `tailed_records` and the pages of these runs written again.
     """
 
     def __init__(
@@ -44,9 +47,12 @@ class LogTail:
         return None if self.cursor.last_commit() is None else self.cursor.read().first().storage_id
 
     def advance(self, arrived: DataFrame) -> None:
-        """Work off those of the arrived records that lie beyond the cursor."""
+        """Work off the arrived records, passing over those that have been taken before."""
         storage_id, position = F.col("storage_id"), self.position()
-        pending = stage(arrived if position is None else arrived.where(storage_id > position))
+        pending = stage(arrived.dropDuplicates(["storage_id"]))
+        if position is not None:
+            self._catch_up(pending.where(storage_id <= position), position)
+            pending = pending.where(storage_id > position)
         first_bad = scheduler.bad_records(pending).agg(F.min(storage_id)).first()[0] if self.stop_at_bad else None
         if first_bad is not None:
             pending = pending.where(storage_id < first_bad)
@@ -64,26 +70,57 @@ class LogTail:
         cuts = F.percentile_approx("storage_id", [page / pages for page in range(1, pages)], 100 * pages)
         return sorted({*pending.agg(cuts).first()[0], last})
 
+    def _next_page(self) -> int:
+        last = self.cursor.last_commit()
+        return 0 if last is None else last + 1
+
     def _write_page(self, log: DataFrame, page_end: int) -> None:
-        spark, last_page = log.sparkSession, self.cursor.last_commit()
-        page = 0 if last_page is None else last_page + 1
+        page, position = self._next_page(), self.position()
         records = scheduler.usable_records(log).unionByName(self.unfinished.read(before=page))
         attempts = stage(scheduler.with_attempts(records))
-        position = self.position()
         new = attempts if position is None else attempts.where(F.col("storage_id") > position)
-        events_path, bad_path = (batch_folder(f"{self.folder}/tailed_{it}", page) for it in ("events", "bad_records"))
-        run_together(
-            spark,
-            [
-                partial(replace_table, scheduler.as_events(new), events_path),
-                partial(replace_table, scheduler.bad_records(log), bad_path),
-                partial(self.unfinished.replace, scheduler.unfinished_records(attempts), page),
-            ],
+        write_events = partial(replace_table, scheduler.as_events(new), batch_folder(self._path("events"), page))
+        self._commit(page, log, write_events, scheduler.unfinished_records(attempts), page_end)
+
+    def _catch_up(self, behind: DataFrame, position: int) -> None:
+        if behind.isEmpty():
+            return
+        page, layout = self._next_page(), f"{self.unfinished.schema.toDDL()}, batch int"
+        taken, refused = (
+            read_if_stored(behind.sparkSession, self._path(name), layout).where(F.col("batch") < page)
+            for name in ("records", "bad_records")
         )
-        saved = F.lit(page_end).cast("bigint").alias("storage_id")
+        late = stage(behind.join(taken.unionByName(refused), "storage_id", "anti"))
+        new, bad = scheduler.usable_records(late).withColumn("batch", F.lit(page)), scheduler.bad_records(late)
+        if self.stop_at_bad and not bad.isEmpty():
+            raise BadRecordError(f"stopped before the bad record {bad.agg(F.min('storage_id')).first()[0]}")
+        if new.isEmpty() and bad.isEmpty():
+            return
+
+        def sharing(column: str, some: DataFrame) -> DataFrame:
+            return taken.unionByName(new).join(some.select(column).distinct(), column, "semi")
+
+        redone = stage(sharing("batch", sharing("run_id", new)))
+        attempts = stage(scheduler.with_attempts(stage(sharing("run_id", redone).drop("batch"))))
+        events = scheduler.as_events(attempts).join(redone.select("storage_id", "batch"), "storage_id")
+        writer = events.hint("rebalance", "batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        untouched = self.unfinished.read(before=page).join(redone.select("run_id").distinct(), "run_id", "anti")
+        unfinished = untouched.unionByName(scheduler.unfinished_records(attempts))
+        self._commit(page, late, partial(writer.parquet, self._path("events"), partitionBy="batch"), unfinished, position)
+
+    def _commit(self, page: int, log: DataFrame, write_events: Callable, unfinished: DataFrame, position: int) -> None:
+        spark = log.sparkSession
+        kept = {"records": scheduler.usable_records(log), "bad_records": scheduler.bad_records(log)}
+        writes = [partial(replace_table, rows, batch_folder(self._path(name), page)) for name, rows in kept.items()]
+        run_together(spark, [*writes, write_events, partial(self.unfinished.replace, unfinished, page)])
+        saved = F.lit(position).cast("bigint").alias("storage_id")
         self.cursor.replace(spark.range(1, numPartitions=1).select(saved), page)
 
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/tailed_{name}"
+
 
+@job
 def stream_scheduler_tail(
     spark: SparkSession,
     data_dir: str,
@@ -94,10 +131,12 @@ def stream_scheduler_tail(
 ) -> DataFrame:
     """Tail the orchestrator's log into run events, and return the runs and steps still open.
 
-    Files need not lie in storage order: each batch takes all new files and pages through them.
+    Streams `scheduler_log` and adds to `tailed_events`, `tailed_records` and `tailed_bad_records`. Files need
+    not arrive in storage order: each batch pages through all new files, and a record that comes after
+    the cursor has passed it has its run replayed.
     """
     folder = output_folder(spark, output_dir)
-    log = stream_table(spark, data_dir, "scheduler_log")
+    log = stream_table(spark, data_dir, "scheduler_log", max_files=None)
     tail = LogTail(spark, folder, page_records, stop_at_bad)
     run_stream(log, lambda arrived, _: tail.advance(arrived), f"{folder}/checkpoints/scheduler_tail", every)
     return scheduler.open_runs(tail.unfinished.read())

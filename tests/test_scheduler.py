@@ -90,6 +90,19 @@ def test_tailing_in_pages_with_a_crash_gives_the_events_of_the_whole_log(tables,
     assert_rows(tables.stored("tailed_events").select(*whole.columns), rows_of(whole))
 
 
+def test_records_behind_the_cursor_are_replayed_and_repeats_passed_over(tables):
+    log = random_log()
+    tables.add("scheduler_log", log[1::2])
+    tables.run(stream_scheduler_tail, page_records=60)
+    tables.add("scheduler_log", log[::2])
+    whole = tables.run(scheduler_log_events)
+    expected = rows_of(whole)
+    for _ in range(2):
+        assert_rows(tables.run(stream_scheduler_tail), read_one_by_one(log)[1])
+        assert_rows(tables.stored("tailed_events").select(*whole.columns), expected)
+        tables.add("scheduler_log", log[:50])
+
+
 def test_the_tail_can_stop_before_a_bad_record_and_go_on_later(tables):
     log = [record(1, "RUN_START"), record(2, "STEP_START", step=None), record(3, "RUN_SUCCESS")]
     tables.add("scheduler_log", log)
