@@ -81,6 +81,13 @@ def output_statistics(row_count: ColumnOrName, size: ColumnOrName) -> Column:
     return facet_if(row_count, rowCount=row_count, size=size)
 
 
+def unknown_node(node_class: ColumnOrName, fields: Column | None = None) -> Column:
+    """A plan node that no lineage rule covers, with the columns that it puts out."""
+    none = F.array().cast("array<struct<name:string,type:string>>")
+    attributes = none if fields is None else F.coalesce(fields, none)
+    return record(description=record(**{"@class": node_class}), inputAttributes=none, outputAttributes=attributes)
+
+
 def dataset_entry(
     namespace: ColumnOrName,
     name: ColumnOrName,

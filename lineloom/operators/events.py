@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from lineloom.functions.canonical_json import canonical_json
 from lineloom.functions.columns import named, non_empty, record
-from lineloom.functions.facets import FACETS, merge_facets
+from lineloom.functions.facets import FACETS
 from lineloom.functions.times import iso_text
-from lineloom.operators.ordered import latest, latest_present, running_sum, with_previous, with_running
-from lineloom.operators.skew import look_up
+from lineloom.operators.ordered import latest, running_sum, with_previous, with_running
 
 JOB = ("job_namespace", "job_name")
 DATASET = ("namespace", "name")
@@ -89,44 +88,14 @@ def time_order(events: DataFrame) -> DataFrame:
 
 def compact(events: DataFrame) -> DataFrame:
     """The latest event of each type per run, whole, with the number of others `dropped`."""
-    typed = events.withColumn("event_type", F.coalesce("event_type", F.lit("OTHER")))
     kept = F.max_by(F.struct(*events.columns), F.struct(*EVENT_ORDER))
     return (
-        typed.groupBy("run_id", "event_type")
+        events.groupBy("run_id", F.coalesce("event_type", F.lit("OTHER")))
         .agg(*named(_kept=kept, dropped=F.count("*") - 1))
         .select("_kept.*", "dropped")
     )
 
 
-def without_doubles(events: DataFrame) -> DataFrame:
-    """One event per `EVENT_KEY`, from events that producers sent and events derived from raw metadata.
-
-    Derived events have no `received_at`. One whose run has sent an event of the same type is taken
-    for that event, whatever its time, and supplies the facets and datasets which that event lacks.
-    """
-    is_sent, kind = F.isnotnull("received_at"), ["run_id", "event_type"]
-    sent_times = events.where(is_sent).groupBy(*kind).agg(F.max("event_time").alias("_sent_time"))
-    derived = look_up(events.where(~is_sent), sent_times, kind, "left")
-    derived = derived.withColumn("event_time", F.coalesce("_sent_time", "event_time")).drop("_sent_time")
-
-    rest = [column for column in events.columns if column not in EVENT_KEY]
-    versions = named(
-        _sent=latest_present(F.when(is_sent, F.struct(*rest)), ["received_at", "event_id"]),
-        _derived=latest_present(F.when(~is_sent, F.struct(*rest)), ["producer", *JOB]),
-    )
-
-    def merged(column: str) -> Column:
-        sent, derived = F.col("_sent")[column], F.col("_derived")[column]
-        if column in ("run_facets", "job_facets"):
-            return merge_facets(derived, sent)
-        if column in ("inputs", "outputs"):
-            return F.coalesce(F.when(F.size(sent) > 0, sent), derived, F.array())
-        return F.coalesce(sent, derived)
-
-    paired = events.where(is_sent).unionByName(derived).groupBy(*EVENT_KEY).agg(*versions)
-    return paired.select(*EVENT_KEY, *[merged(column).alias(column) for column in rest])
-
-
 def producers(events: DataFrame) -> DataFrame:
     """Per producer URI its integration and release, and how much it sent."""
 

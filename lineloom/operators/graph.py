@@ -119,6 +119,15 @@ def chain_ends(links: DataFrame) -> DataFrame:
             settled, climbing = map(stage_as_table, (settled, climbing))
 
 
+def with_shortcuts(steps: DataFrame, rows_at_hand: int) -> DataFrame | None:
+    """Staged steps and all that two of them give, each with its least `hops`; None if there would be too many."""
+    size = _join_size(steps, steps)
+    if not size.is_affordable(rows_at_hand):
+        return None
+    both = steps.unionByName(_followed_by(steps, steps, size))
+    return stage_as_table(_without_loops(both).groupBy("origin", "node").agg(F.min("hops").alias("hops")))
+
+
 def _as_steps(edges: DataFrame) -> DataFrame:
     return edges.select(*named(origin="source", node="target", hops=F.lit(1)))
 

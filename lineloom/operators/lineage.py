@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from lineloom.functions.columns import distinct, named, present, record, union_all, with_computed
 from lineloom.functions.naming import canonical_dataset, dataset_uri, is_file_like, is_named
-from lineloom.operators import graph
+from lineloom.operators import graph, scheduling
 from lineloom.operators.events import DATASET, EVENT_ORDER, JOB, ROLES, dataset_entries
 from lineloom.operators.ordered import latest
 from lineloom.operators.runs import failing_jobs, run_states
 from lineloom.operators.skew import fan_out_join, look_up
-from lineloom.session import stage, stage_together
+from lineloom.session import stage, stage_as_table, stage_together
 
 SOURCE = ("source_namespace", "source_name")
 TARGET = ("target_namespace", "target_name")
@@ -184,3 +184,57 @@ def combined_flows(**units: DataFrame) -> DataFrame:
         .groupBy(*SOURCE, *TARGET)
         .agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in units])
     )
+
+
+def around_uris(events: DataFrame, uris: Sequence[str]) -> DataFrame:
+    """The canonical datasets that each URI names, and all upstream and downstream of them with their `hops`.
+
+    Only paths from these datasets are walked, in both directions at once.
+    """
+    requests = events.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(sorted(set(uris))).cast("array<string>")).alias("uri")
+    )
+    touched = stage(with_canonical_names(run_datasets(events)).distinct())
+    known = touched.select(*DATASET, dataset_uri(*DATASET).alias("uri")).where(F.col("uri").isin(list(uris))).distinct()
+    found = stage(requests.join(known, "uri", "left"))
+
+    def step(direction: str, start: str, end: str) -> Column:
+        source, target = (record(direction=F.lit(direction), dataset=dataset) for dataset in (start, end))
+        return record(source=source, target=target)
+
+    both_ways = F.array(step("downstream", "source", "target"), step("upstream", "target", "source"))
+    edges = stage(_graph_edges(touched).select(F.inline(both_ways)))
+    # The walk starts one edge out, so that it can come back to a dataset that lies on a cycle.
+    neighbours = edges.join(found, F.col("source.dataset") == F.struct(*DATASET))
+    paths = graph.reachable(neighbours.select(*named(origin="uri", node="target")).distinct(), edges)
+    reached = paths.select(F.col("origin").alias("uri"), "node.direction", "node.dataset.*", F.col("hops") + 1)
+    exists = F.isnotnull("name")
+    itself = named(direction=F.when(exists, "self").otherwise("unknown"), namespace="namespace", name="name")
+    return found.select("uri", *itself, F.when(exists, 0).alias("hops")).fillna("").union(reached)
+
+
+def rerun_order(events: DataFrame) -> DataFrame:
+    """Per job its direct `feeders`, its group of jobs that feed each other, and the `wave` in which that can run."""
+    job = F.struct(*JOB)
+    uses = dataset_entries(events).select(job.alias("job"), "role", *DATASET).distinct()
+    uses = stage(with_canonical_names(uses).distinct())
+    writers, readers = (
+        uses.where(F.col("role") == role).select(*DATASET, F.col("job").alias(end))
+        for role, end in (("output", "source"), ("input", "target"))
+    )
+    feeds = fan_out_join(writers, readers, DATASET).select("source", "target")
+    feeds = stage_as_table(feeds.where(F.col("source") != F.col("target")).distinct())
+
+    jobs = events.select(job.alias("node")).distinct().join(scheduling.cycle_groups(feeds), "node", "left")
+    jobs = stage_as_table(jobs.withColumn("group", F.coalesce("group", "node")))
+    across = scheduling.between_groups(feeds, jobs).select(*named(source="source_group", target="target_group"))
+    waves = scheduling.waves(stage_as_table(across.where(F.col("source") != F.col("target")).distinct()))
+    groups = jobs.groupBy("group").agg(*named(least=F.min("node"), group_size=F.count("*")))
+    groups = groups.join(waves.withColumnRenamed("node", "group"), "group", "left")
+    fed = jobs.join(feeds.groupBy(F.col("target").alias("node")).count(), "node", "left")
+    return look_up(fed, groups, ["group"]).select(
+        "node.*",
+        *named(feeders=F.zeroifnull("count"), group_namespace="least.job_namespace", group_name="least.job_name"),
+        "group_size",
+        F.zeroifnull("wave").alias("wave"),
+    )

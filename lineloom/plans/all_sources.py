@@ -6,19 +6,28 @@ from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lineloom.functions.columns import named, union_all
+from lineloom.functions.columns import named, translate, union_all
 from lineloom.functions.facets import HEADER_COLUMNS
 from lineloom.operators import lineage
-from lineloom.operators.events import EVENT_KEY, without_doubles
-from lineloom.session import output_folder, run_together
+from lineloom.operators.event_merge import DERIVED, SENT, STORED, as_versions, without_doubles
+from lineloom.session import job, output_folder, run_together, stage
 from lineloom.sinks import files
 from lineloom.sources.command_rules import CommandRule
-from lineloom.sources.extractors import Extractor, Extractors
+from lineloom.sources.custom_extractors import Extractor
+from lineloom.sources.extractors import Extractors
+from lineloom.sources.live import under_sent_run_ids
 from lineloom.sources.platform import Platform
 from lineloom.sources.tables import SCHEMAS, in_layout, table_path
 
+# The sources whose events were sent by their producers. Those of all others are derived.
+TRUST = {"run_events": STORED, "event_inbox": SENT, "live_events": SENT}
 
+_WITH_SOURCE = f"{SCHEMAS['run_events']}, source string"
+
+
+@job
 def cross_source_lineage(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, extra_rules: Sequence[CommandRule] = ()
 ) -> DataFrame:
@@ -37,6 +46,7 @@ def cross_source_lineage(
     return files.replace_table(edges, f"{output_folder(spark, output_dir)}/combined_edges")
 
 
+@job
 def all_sources_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -49,23 +59,81 @@ def all_sources_backfill(
     """Convert every raw source into run events, and merge them into one table without doubles.
 
     Each source is first converted into a folder of its own. Running the same `load` again skips the
-    sources that are done, and the merge adds only missing events, so a stopped backfill resumes
-    where it was. To pick up new raw data, run it under another `load` name. The merged table is
-    `run_events.parquet`, so `output_dir` can serve as the `data_dir` of the jobs over events.
-    Raw rows from which no event can be made are left to the quarantine of their source's own job.
+    steps that are done, so a stopped backfill resumes where it was; finish it before the next one. To
+    pick up new raw data, run it under another `load` name, which merges the runs it touches anew. The
+    merged table is `run_events.parquet`, so `output_dir` can serve as the `data_dir` of the jobs over
+    events. Stored events keep their ids, and no facet key or dataset of any version is lost. Raw rows
+    from which no event can be made are left to the quarantine of their source's own job.
     """
     folder = output_folder(spark, output_dir)
-    platform = Platform(spark, data_dir, Extractors(custom or {}, withhold_code), extra_rules)
-    events = _all_events(platform, f"{folder}/converted/{load}").fillna("OTHER", "event_type")
-    is_whole = reduce(and_, map(F.isnotnull, HEADER_COLUMNS))
-    files.replace_table(events.where(~is_whole).hint("rebalance"), f"{folder}/incomplete_events/{load}")
-
-    # Sources number their events independently, so the merged table gives them ids of its own.
-    arrival = {"event_id": F.xxhash64(*EVENT_KEY), "received_at": F.coalesce("received_at", "event_time")}
-    merged = without_doubles(events.where(is_whole)).withColumns(arrival)
-    path = table_path(folder, "run_events")
-    missing = files.not_yet_stored(merged, path, EVENT_KEY)
-    return files.insert_into(files.by_event_date(missing), path, [files.EVENT_DATE]).select(
+    path, receipt = table_path(folder, "run_events"), f"{folder}/incomplete_events/{load}"
+    if not files.is_complete(spark, receipt):
+        platform = Platform(spark, data_dir, Extractors(custom or {}, withhold_code), extra_rules)
+        versions = _versions(_all_events(platform, f"{folder}/converted/{load}"))
+        is_whole = reduce(and_, map(F.isnotnull, HEADER_COLUMNS))
+        if files.matching_paths(spark, folder, "incomplete_events/*/_SUCCESS"):
+            _merge_into(path, versions.where(is_whole), f"{folder}/merged/{load}")
+        else:
+            files.replace_table(_stored_layout(without_doubles(versions.where(is_whole))), path, [files.EVENT_DATE])
+        # Written last, this also tells that the load is done.
+        files.replace_table(versions.where(~is_whole).hint("rebalance"), receipt)
+    return _summary(files.read_if_stored(spark, path, _WITH_SOURCE))
+
+
+@job
+def merge_live_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Complete the events that builds and executions sent themselves with those derived from their raw metadata.
+
+    Reads `live_events`, `build_artifacts`, `command_log` and `stage_metrics`, and writes `completed_events`. A
+    derived run takes the id under which it first reported itself, so it is not counted twice, and supplies
+    the events, facets and datasets that were not sent. One row per merged event.
+    """
+    platform = Platform(spark, data_dir)
+    live = platform.table("live_events").withColumnRenamed("live_id", "event_id")
+    derived = {"build_artifacts": platform.build_events(), "command_log": platform.execution_events()}
+    renamed = under_sent_run_ids(union_all(_from_source(name, events) for name, events in derived.items()), live)
+    merged = without_doubles(_versions(stage(renamed.unionByName(_from_source("live_events", live)))))
+    path = f"{output_folder(spark, output_dir)}/completed_events"
+    return _summary(files.replace_table(_stored_layout(merged), path, [files.EVENT_DATE]))
+
+
+def _merge_into(path: str, versions: DataFrame, work_folder: str) -> None:
+    """Merge the runs that `versions` touch anew, and replace only the days on which they have events.
+
+    These days are first written whole to `work_folder`, from which a stopped replacement is redone.
+    """
+    spark, rows_path, days_path = versions.sparkSession, f"{work_folder}/events", f"{work_folder}/days"
+    day = F.to_date("event_time").alias(files.EVENT_DATE)
+    if not files.is_complete(spark, rows_path):
+        earlier = files.read_if_stored(spark, path, f"{_WITH_SOURCE}, {files.EVENT_DATE} date")
+        runs = stage(versions.select("run_id").distinct())
+        versions = union_all([versions, _versions(earlier.join(runs, "run_id", "semi"), is_merged=True)])
+        days = files.replace_table(versions.select(day).distinct(), days_path)
+        merged = without_doubles(versions, last_id=earlier.agg(F.max("event_id")).first()[0] or 0)
+        others = earlier.join(days, files.EVENT_DATE, "semi").join(runs, "run_id", "anti")
+        files.replace_table(union_all([merged, others]), rows_path)
+    rows = files.read_if_stored(spark, rows_path, _WITH_SOURCE)
+    writer = _stored_layout(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, partitionBy=files.EVENT_DATE)
+    # A day loses its last event only where a derived event has joined a sent one across midnight.
+    for (emptied,) in spark.read.parquet(days_path).subtract(rows.select(day)).toLocalIterator():
+        files.replace_table(rows.limit(0), f"{path}/{files.EVENT_DATE}={emptied}")
+
+
+def _from_source(source: str, events: DataFrame) -> DataFrame:
+    return in_layout(events, "run_events").withColumn("source", F.lit(source))
+
+
+def _versions(events: DataFrame, is_merged: bool = False) -> DataFrame:
+    return as_versions(events, F.coalesce(translate("source", TRUST), F.lit(DERIVED)), is_merged)
+
+
+def _stored_layout(events: DataFrame) -> DataFrame:
+    return files.by_event_date(events.select(*StructType.fromDDL(_WITH_SOURCE).names))
+
+
+def _summary(events: DataFrame) -> DataFrame:
+    return events.select(
         "source",
         *HEADER_COLUMNS,
         *named(
@@ -94,6 +162,5 @@ def _all_events(platform: Platform, path: str) -> DataFrame:
             files.replace_table(in_layout(converters[source](), "run_events"), f"{path}/source={source}")
 
     run_together(platform.spark, [partial(convert, source) for source in converters])
-    converted = platform.spark.read.schema(f"{SCHEMAS['run_events']}, source string").parquet(path)
-    stored = in_layout(platform.table("run_events"), "run_events").withColumn("source", F.lit("run_events"))
-    return union_all([converted, stored])
+    converted = files.read_if_stored(platform.spark, path, _WITH_SOURCE)
+    return converted.unionByName(_from_source("run_events", platform.table("run_events")))

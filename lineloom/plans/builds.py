@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineloom.operators.events import JOB
-from lineloom.session import output_folder, run_together, stage
+from lineloom.session import job, output_folder, run_together, stage
 from lineloom.sinks.files import insert_new, replace_table, replace_tables
 from lineloom.sources import build_artifacts, build_runs
 from lineloom.sources.build_artifacts import NODE
@@ -17,6 +17,7 @@ log = logging.getLogger(__name__)
 _EVENT_KEY = ("run_id", "event_type")
 
 
+@job
 def build_artifact_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check each build's artifacts; store accepted ones as plain tables and quarantine the rest.
 
@@ -35,6 +36,7 @@ def build_artifact_check(spark: SparkSession, data_dir: str, output_dir: str | N
     return checked.select("invocation_id", "status", "accepted", "command", "dataset_namespace")
 
 
+@job
 def build_model_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a start and an end event for every model that a build executed.
 
@@ -57,6 +59,7 @@ def build_model_events(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
 
 
+@job
 def build_test_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, include_sources: bool = False
 ) -> DataFrame:
@@ -88,6 +91,7 @@ def build_test_events(
     )
 
 
+@job
 def build_wrapper_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all events of each build, and return those of the run that encloses the others.
 
@@ -111,6 +115,7 @@ def build_wrapper_events(spark: SparkSession, data_dir: str, output_dir: str | N
     )
 
 
+@job
 def build_model_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models and sources from which each executed model was built.
 
@@ -120,6 +125,7 @@ def build_model_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_runs.model_edges(build_artifacts.nodes(stage(_invocations(spark, data_dir)))).drop("fields")
 
 
+@job
 def build_dataset_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of each model and source, with their types and descriptions.
 
@@ -129,6 +135,7 @@ def build_dataset_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_artifacts.dataset_fields(build_artifacts.nodes(_invocations(spark, data_dir)))
 
 
+@job
 def build_output_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row count and size of each built model, from the warehouse's catalog statistics.
 

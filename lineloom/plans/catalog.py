@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineloom.operators import datasets, name_audit, registry
-from lineloom.session import output_folder
+from lineloom.session import job, output_folder
 from lineloom.sources.tables import read_table
 
 # The arrival times at which the registry jobs begin a new load unless they are given others.
 LOAD_BOUNDARIES = ("2024-03-10",)
 
 
+@job
 def job_registry_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -31,6 +32,7 @@ def job_registry_upsert(
     return jobs
 
 
+@job
 def dataset_registry_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -50,6 +52,7 @@ def dataset_registry_upsert(
     return known
 
 
+@job
 def dataset_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that every dataset has now.
 
@@ -59,6 +62,7 @@ def dataset_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.current_fields(read_table(spark, data_dir, "run_events"))
 
 
+@job
 def schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that were added to, removed from or retyped in each dataset, and when.
 
@@ -68,6 +72,7 @@ def schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.schema_differences(read_table(spark, data_dir, "run_events"))
 
 
+@job
 def dataset_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each dataset is live, truncated, dropped or renamed.
 
@@ -77,6 +82,7 @@ def dataset_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.current_states(read_table(spark, data_dir, "run_events"))
 
 
+@job
 def resolve_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The present name of every table that was renamed, under each of its old names.
 
@@ -86,6 +92,7 @@ def resolve_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.current_names(read_table(spark, data_dir, "run_events"))
 
 
+@job
 def dataset_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which producers name which datasets against the convention of their system, and in what way.
 
@@ -95,6 +102,7 @@ def dataset_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_audit.misnamed_datasets(read_table(spark, data_dir, "run_events"))
 
 
+@job
 def dataset_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each dataset in the order they were written, with their writer and readers.
 
@@ -104,6 +112,7 @@ def dataset_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.version_history(read_table(spark, data_dir, "run_events"))
 
 
+@job
 def stale_version_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset versions that runs read, and whether newer ones had been written by then.
 
@@ -113,6 +122,7 @@ def stale_version_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.version_reads(read_table(spark, data_dir, "run_events"))
 
 
+@job
 def dataset_write_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and bytes written to each dataset per day.
 
@@ -122,6 +132,7 @@ def dataset_write_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.write_volume(read_table(spark, data_dir, "run_events"))
 
 
+@job
 def dataset_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dataset's freshness, failed writes, readers and test results.
 

@@ -2,14 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lineloom.functions.columns import named
-from lineloom.session import output_folder, stage
-from lineloom.sinks.files import replace_tables
+from lineloom.functions.documents import json_of
+from lineloom.session import job, output_folder, stage
+from lineloom.sinks.files import empty_table, replace_tables
 from lineloom.sources import catalogue, query_history, validations, warehouse
-from lineloom.sources.tables import read_table, spread
+from lineloom.sources.tables import SCHEMAS, read_table, spread
 
 
+@job
 def table_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalogued table with its columns in order, as `name:type` pairs.
 
@@ -21,6 +24,7 @@ def table_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.withColumn("fields", F.array_join(pairs, ","))
 
 
+@job
 def query_log_lineage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the tables that each logged query read and wrote; unreadable texts get the role 'error'.
 
@@ -39,15 +43,28 @@ def query_log_lineage(spark: SparkSession, data_dir: str, output_dir: str | None
     return stored["query_tables"].unionByName(errors)
 
 
+@job
 def query_table_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which table is filled from which according to the query history, ad hoc queries included.
 
     Reads `query_log`. One row per database, source table and target table. It shows the lineage of work that
-    no scheduler knows about. All statements of one text count as one unit of work.
+    no scheduler knows about. Tables are paired only within a statement that fills one from the other.
     """
     return query_history.table_flows(_query_log(spark, data_dir))
 
 
+@job
+def script_table_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which table is filled from which by load scripts, with their merges, updates, overwrites and views.
+
+    Reads `script_log`. One row per database, source table and target table, by the rules of
+    `query_table_flows`. Deleting from a table or truncating it makes no edge.
+    """
+    scripts = spread(read_table(spark, data_dir, "script_log")).withColumnRenamed("script_id", "query_id")
+    return query_history.table_flows(scripts).withColumnRenamed("queries", "scripts")
+
+
+@job
 def table_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each table is read and written according to the query history, with its rank.
 
@@ -57,6 +74,7 @@ def table_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return query_history.usage(_query_log(spark, data_dir))
 
 
+@job
 def warehouse_job_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class, billed bytes and output size of each warehouse job.
 
@@ -67,6 +85,7 @@ def warehouse_job_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.latest_jobs(fetches, *warehouse.FIGURES).drop("fetched_at")
 
 
+@job
 def warehouse_job_lineage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the datasets of finished warehouse jobs, and set running and invalid jobs aside.
 
@@ -85,6 +104,7 @@ def warehouse_job_lineage(spark: SparkSession, data_dir: str, output_dir: str |
     return stored["warehouse_lineage"]
 
 
+@job
 def billed_bytes_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the warehouse billed per day for writing each table.
 
@@ -94,6 +114,7 @@ def billed_bytes_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.daily_cost(read_table(spark, data_dir, "warehouse_jobs"))
 
 
+@job
 def validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table and column metrics that the expectations of each validation observed.
 
@@ -103,6 +124,7 @@ def validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return validations.metrics(validations.with_results(read_table(spark, data_dir, "validation_results")))
 
 
+@job
 def validation_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every expectation that each validation checked, with its outcome and the value that it saw.
 
@@ -112,6 +134,7 @@ def validation_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
     return validations.assertion_rows(validations.with_results(read_table(spark, data_dir, "validation_results")))
 
 
+@job
 def validation_run_events(
     spark: SparkSession,
     data_dir: str,
@@ -123,14 +146,52 @@ def validation_run_events(
     Reads `validation_results`, and writes `validation_events` and `rejected_validations`. One row per
     validation and dataset; a validated query counts for each of its tables. No credential is written.
     """
+    no_catalogue = empty_table(spark, StructType.fromDDL(SCHEMAS["db_columns"]))
+    parsed, _ = _store_validations(spark, data_dir, output_dir, namespace, no_catalogue)
+    return validations.dataset_outcomes(parsed)
+
+
+@job
+def validation_dataset_fields(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    namespace: str = validations.DEFAULT_NAMESPACE,
+) -> DataFrame:
+    """Write the validation events with each checked table's schema from the column catalogue, and list its columns.
+
+    Reads `validation_results` and `db_columns`, and writes what `validation_run_events` writes. One row per
+    validation, database table and column, read back from the events. A table that the catalogue lacks gives one
+    row with ordinal 0.
+    """
+    parsed, events = _store_validations(spark, data_dir, output_dir, namespace, read_table(spark, data_dir, "db_columns"))
+    of_tables = events.join(parsed.where(F.isnotnull("database")), "validation_id", "semi")
+    fields = json_of(F.col("facets")["schema"])["fields"].read("array<struct<name:string,type:string>>")
+    listed = of_tables.select("validation_id", F.inline("inputs")).select("*", F.posexplode_outer(fields).alias("at", "it"))
+    return listed.select(
+        "validation_id",
+        *named(
+            dataset_namespace="namespace",
+            dataset_name="name",
+            ordinal=F.zeroifnull(F.col("at") + 1),
+            field_name="it.name",
+            field_type=F.when(F.isnotnull("it"), F.coalesce("it.type", F.lit("UNKNOWN"))),
+        ),
+    )
+
+
+def _store_validations(
+    spark: SparkSession, data_dir: str, output_dir: str | None, namespace: str, db_columns: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The validations with their datasets, and their events as stored."""
     parsed = validations.with_results(read_table(spark, data_dir, "validation_results"))
     parsed = stage(validations.with_datasets(parsed))
-    replace_tables(
+    stored = replace_tables(
         output_folder(spark, output_dir),
-        validation_events=validations.as_events(parsed, namespace),
+        validation_events=validations.as_events(parsed, db_columns, namespace),
         rejected_validations=validations.rejected(parsed),
     )
-    return validations.dataset_outcomes(parsed)
+    return parsed, stored["validation_events"]
 
 
 def _query_log(spark: SparkSession, data_dir: str) -> DataFrame:

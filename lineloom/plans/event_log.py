@@ -6,45 +6,65 @@ from pyspark.sql import functions as F
 
 from lineloom.functions.columns import count_of, named, with_computed
 from lineloom.operators import events, matching
-from lineloom.operators.skew import look_up
-from lineloom.session import output_folder, run_together, stage
-from lineloom.sinks.files import EVENT_DATE, by_event_date, replace_table
+from lineloom.operators.skew import by_key_size, look_up
+from lineloom.session import job, output_folder, run_together, stage
+from lineloom.sinks.files import EVENT_DATE, by_event_date, insert_into, read_if_stored, replace_table
 from lineloom.sources import inbox
-from lineloom.sources.tables import read_table, spread
+from lineloom.sources.tables import SCHEMAS, read_table, spread
 
 
-def store_payloads(payloads: DataFrame, events_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
-    """Validate inbox rows into an event table and a quarantine, and return the two as stored."""
+def store_payloads(payloads: DataFrame, events_path: str, quarantine_path: str) -> None:
+    """Validate inbox rows into an event table and a quarantine, in place of what these held."""
     validated = inbox.validate(payloads).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        accepted = by_event_date(inbox.accepted_events(validated))
-        return (
-            replace_table(accepted, events_path, [EVENT_DATE]),
-            replace_table(inbox.rejected_payloads(validated).hint("rebalance"), quarantine_path),
-        )
+        replace_table(by_event_date(inbox.accepted_events(validated)), events_path, [EVENT_DATE])
+        replace_table(inbox.rejected_payloads(validated).hint("rebalance"), quarantine_path)
     finally:
         validated.unpersist()
 
 
-def ingest_files(spark: SparkSession, input_path: str, output_dir: str, bare: bool = False) -> DataFrame:
-    """Load a gateway's text log, or with `bare` one event per line, into `events` and `quarantine`.
+def add_load(payloads: DataFrame, output_dir: str, load_no: int) -> DataFrame:
+    """Add those inbox rows to `events` and `quarantine` whose id neither holds yet; stored rows never change.
 
-    Returns what became of each payload, read back from the two tables.
+    Only ids are read from earlier loads. A load that was stopped is completed by running it again.
+    Returns what became of every payload so far.
     """
-    payloads = (inbox.read_event_lines if bare else inbox.read_gateway_log)(spark, input_path)
-    stored, quarantine = store_payloads(payloads, f"{output_dir}/events", f"{output_dir}/quarantine")
-    accepted = stored.select(
-        *named(inbox_id="event_id", accepted=F.lit(True)),
-        "event_type",
-        "event_time",
-        "run_id",
-        *events.JOB,
-        *named(input_count=count_of("inputs"), output_count=count_of("outputs")),
+    spark = payloads.sparkSession
+    # A damaged log line has no id, and is known by its text.
+    key = F.struct("inbox_id", F.when(F.isnull("inbox_id"), F.md5("payload")).alias("digest")).alias("key")
+    stored, quarantine = _loaded_tables(spark, output_dir)
+    taken = quarantine.unionByName(stored.select(*named(inbox_id="event_id")), allowMissingColumns=True)
+    new = payloads.select(*inbox.INBOX_COLUMNS, key).dropDuplicates(["key"]).join(taken.select(key), "key", "anti")
+    validated = stage(inbox.validate(new))
+    numbered = {"load_no": F.lit(load_no)}
+    accepted, rejected = inbox.accepted_events(validated), inbox.rejected_payloads(validated)
+    run_together(
+        spark,
+        [
+            lambda: insert_into(by_event_date(accepted.withColumns(numbered)), f"{output_dir}/events", [EVENT_DATE]),
+            lambda: insert_into(rejected.withColumns(numbered).hint("rebalance"), f"{output_dir}/quarantine"),
+        ],
     )
-    rejected = quarantine.select("inbox_id", F.lit(False).alias("accepted"))
-    return accepted.unionByName(rejected, allowMissingColumns=True)
+    return _outcomes(spark, output_dir)
+
+
+@job
+def ingest_files(
+    spark: SparkSession, input_path: str, output_dir: str, bare: bool = False, load_no: int | None = None
+) -> DataFrame:
+    """Add a gateway's text log, or with `bare` one event per line, to `events` and `quarantine`.
+
+    Earlier loads stay, and requests that they brought are passed over. Bare lines have no id to know
+    them by, so to complete a stopped load of them, give its `load_no` again; the default is the next
+    number. Returns what became of each payload so far, read back from the two tables.
+    """
+    if load_no is None:
+        load_no = (_outcomes(spark, output_dir).agg(F.max("load_no")).first()[0] or 0) + 1
+    payloads = inbox.read_event_lines(spark, input_path, load_no) if bare else inbox.read_gateway_log(spark, input_path)
+    return add_load(payloads, output_dir, load_no)
 
 
+@job
 def ingest_event_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive the inbox as a text log, and load that log into a validated event table.
 
@@ -53,9 +73,26 @@ def ingest_event_log(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     folder = output_folder(spark, output_dir)
     inbox.write_gateway_log(_inbox(spark, data_dir), f"{folder}/gateway_log")
-    return ingest_files(spark, f"{folder}/gateway_log", folder)
+    return ingest_files(spark, f"{folder}/gateway_log", folder).drop("load_no")
+
+
+@job
+def append_event_loads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, second_load_from: str = "2024-03-10"
+) -> DataFrame:
+    """Load the inbox in two batches, and then the first batch once more, as a retried delivery would.
+
+    Reads `event_inbox` and adds to `events` and `quarantine`. One row per payload, with the number of the
+    load that added it: the second load keeps the first, and the repeat adds nothing.
+    """
+    folder, payloads = output_folder(spark, output_dir), read_table(spark, data_dir, "event_inbox")
+    is_early = F.col("received_at") < F.lit(second_load_from).cast("timestamp")
+    for load_no, chosen in enumerate([is_early, ~is_early, is_early], 1):
+        outcomes = add_load(payloads.where(chosen), folder, load_no)
+    return outcomes.drop(*events.JOB)
 
 
+@job
 def event_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every way in which a received payload breaks the event schema.
 
@@ -66,12 +103,16 @@ def event_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return validated.select("inbox_id", F.explode("violations").alias("violation"))
 
 
-def export_canonical_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@job
+def export_canonical_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, index_only: bool = False
+) -> DataFrame:
     """Export the stored events as canonical JSON lines, and read each event's line back.
 
     Reads `run_events` and replaces `export`, whose files hold nothing but the documents. With sorted keys
     and no nulls, equal events give equal lines. `export_index` has the digest of each event's line, by
-    which a line can be traced to its events and checked for damage.
+    which a line can be traced to its events and checked for damage. With `index_only` that index is
+    returned and nothing is read back, which saves the job's only shuffle.
     """
     folder = output_folder(spark, output_dir)
     stored = spread(read_table(spark, data_dir, "run_events"), "event_id")
@@ -84,11 +125,20 @@ def export_canonical_events(spark: SparkSession, data_dir: str, output_dir: str
             lambda: replace_table(documents.select("event_id", "run_id", digest), f"{folder}/export_index"),
         ],
     )
-    lines = spark.read.text(f"{folder}/export").toDF("event_json")
-    distinct_lines = with_computed(lines, digest=digest).dropDuplicates(["digest"])
-    return look_up(index, distinct_lines, ["digest"]).drop("digest")
+    if index_only:
+        return index
+    lines = with_computed(spark.read.text(f"{folder}/export").toDF("event_json"), digest=digest)
+    distinct_lines = lines.dropDuplicates(["digest"])
+
+    def with_lines(entries: DataFrame, hot: bool) -> DataFrame:
+        if not hot:
+            return entries.join(distinct_lines, "digest")
+        return look_up(entries, distinct_lines.join(entries.select("digest").distinct(), "digest"), ["digest"])
+
+    return by_key_size(index, ["digest"], with_lines).drop("digest")
 
 
+@job
 def events_by_job_prefix(spark: SparkSession, data_dir: str, prefix: str = "billing") -> DataFrame:
     """The events of a family of jobs, numbered in the order of their arrival.
 
@@ -100,6 +150,7 @@ def events_by_job_prefix(spark: SparkSession, data_dir: str, prefix: str = "bill
     return events.with_job_prefix(stored, prefix).select("event_id", "seq", *columns)
 
 
+@job
 def event_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the times of each job's events are unique and rise as the events arrive.
 
@@ -109,6 +160,7 @@ def event_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.time_order(read_table(spark, data_dir, "run_events"))
 
 
+@job
 def latest_run_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a compacted event table that keeps only each run's latest event of each type.
 
@@ -121,6 +173,7 @@ def latest_run_events(spark: SparkSession, data_dir: str, output_dir: str | None
     return stored.select("run_id", event_type, "event_id", "event_time", *events.JOB, "dropped")
 
 
+@job
 def producer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which integrations and releases send events, and how many.
 
@@ -129,6 +182,7 @@ def producer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.producers(read_table(spark, data_dir, "run_events"))
 
 
+@job
 def source_activity_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of datasets, jobs and runs per data source and day.
 
@@ -138,6 +192,7 @@ def source_activity_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.source_activity(read_table(spark, data_dir, "run_events"))
 
 
+@job
 def flatten_event_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaf of every received document as a path and a value, for searching and comparing.
 
@@ -147,6 +202,7 @@ def flatten_event_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.flatten(_inbox(spark, data_dir), "inbox_id", "payload")
 
 
+@job
 def golden_event_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check received events against the expected ones, and write a report of their differences.
 
@@ -159,6 +215,7 @@ def golden_event_check(spark: SparkSession, data_dir: str, output_dir: str | Non
     return judged.select("expected_id", "inbox_id", "outcome")
 
 
+@job
 def golden_ordered_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each job sent the expected events, in the expected order.
 
@@ -171,3 +228,23 @@ def golden_ordered_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "event_inbox"), "inbox_id")
+
+
+def _loaded_tables(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """The event table and the quarantine, each empty until something is added to it."""
+    layouts = {"events": "run_events", "quarantine": "event_inbox"}
+    return [read_if_stored(spark, f"{folder}/{name}", f"{SCHEMAS[it]}, load_no int") for name, it in layouts.items()]
+
+
+def _outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    stored, quarantine = _loaded_tables(spark, folder)
+    accepted = stored.select(
+        *named(inbox_id="event_id", load_no="load_no", accepted=F.lit(True)),
+        "event_type",
+        "event_time",
+        "run_id",
+        *events.JOB,
+        *named(input_count=count_of("inputs"), output_count=count_of("outputs")),
+    )
+    rejected = quarantine.select("inbox_id", "load_no", F.lit(False).alias("accepted"))
+    return accepted.unionByName(rejected, allowMissingColumns=True)

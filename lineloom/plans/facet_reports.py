@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lineloom.functions.columns import named, union_all
 from lineloom.operators import facet_audit, facet_views
 from lineloom.operators.facet_specs import PLACES, FacetSpec, Field
-from lineloom.session import output_folder, stage
+from lineloom.session import job, output_folder, stage
 from lineloom.sinks.files import replace_table, replace_tables
 from lineloom.sources.tables import read_table, spread
 
@@ -35,6 +35,7 @@ PLATFORM_COST = FacetSpec(
 )
 
 
+@job
 def latest_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current text of every facet on every run, job, dataset, input and output.
 
@@ -44,6 +45,7 @@ def latest_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     return facet_views.current_facets(_spread_events(spark, data_dir))
 
 
+@job
 def typed_facet_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the current values of all known facets as typed tables, and count the usable and rejected ones.
 
@@ -60,6 +62,7 @@ def typed_facet_tables(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
 
 
+@job
 def facet_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the facets that lack required fields, and list those fields.
 
@@ -72,6 +75,7 @@ def facet_validation(spark: SparkSession, data_dir: str, output_dir: str | None
     return stored.select("event_id", "facet_name", missing_field).distinct()
 
 
+@job
 def facet_schema_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema versions in use for each facet, and how far each is behind the newest.
 
@@ -81,6 +85,7 @@ def facet_schema_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return facet_audit.schema_versions(read_table(spark, data_dir, "run_events"))
 
 
+@job
 def facet_schema_url_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which facets point to a schema that may still change, or to a type that breaks the naming convention.
 
@@ -90,6 +95,7 @@ def facet_schema_url_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return facet_audit.schema_url_usage(read_table(spark, data_dir, "run_events"))
 
 
+@job
 def facet_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which facet names are standard, properly custom or ill-formed, and who sends them.
 
@@ -99,6 +105,7 @@ def facet_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return facet_audit.key_usage(read_table(spark, data_dir, "run_events"))
 
 
+@job
 def run_context_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's tool versions, trigger, query id, cost and environment as typed columns.
 
@@ -108,6 +115,7 @@ def run_context_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     return facet_views.run_facet_columns(read_table(spark, data_dir, "run_events"), RUN_CONTEXT)
 
 
+@job
 def run_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors that runs reported through any integration.
 
@@ -117,6 +125,7 @@ def run_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return facet_views.errors(read_table(spark, data_dir, "run_events"))
 
 
+@job
 def unknown_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operators and plan nodes that integrations could not trace, and how many runs they affect.
 
@@ -126,6 +135,7 @@ def unknown_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return facet_views.unknown_source_ranking(read_table(spark, data_dir, "run_events"))
 
 
+@job
 def logical_plan_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of the query plan attached to each run.
 
@@ -135,6 +145,7 @@ def logical_plan_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return facet_views.plan_nodes(read_table(spark, data_dir, "run_events"))
 
 
+@job
 def custom_facet_view(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, spec: FacetSpec = PLATFORM_COST
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that turn the files which other tools leave behind into input tables for the other jobs.
+"""Jobs that turn the files which other tools leave behind into tables.
 
 Each adds only what its tables lack, so it can be run over the same folders again and again.
 """
@@ -6,25 +6,29 @@ Each adds only what its tables lack, so it can be run over the same folders agai
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lineloom.session import stage
-from lineloom.sinks.files import insert_new
+from lineloom.session import job, stage
+from lineloom.sinks.files import insert_new, replace_table
 from lineloom.sources import build_artifacts, spark_history
-from lineloom.sources.commands import NODE
 from lineloom.sources.tables import table_path
 
 
-def import_spark_history(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
-    """Add the ended SQL executions in Spark's event logs to `command_log` and `stage_metrics`."""
-    records = stage(spark_history.read_records(spark, input_path))
-    nodes = stage(spark_history.plan_nodes(records))
-    # An execution that is still running is left for a later import, which will see how it ended.
-    ended = nodes.join(nodes.where(F.isnotnull("ended_at")).select("execution_id"), "execution_id", "semi")
-    insert_new(spark_history.task_counters(records), table_path(output_dir, "stage_metrics"), ["task_id"])
-    return insert_new(ended, table_path(output_dir, "command_log"), NODE)
+@job
+def import_event_logs(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
+    """Add the runs in a folder of Spark's event logs to `history_events`; one still running gets its end later."""
+    return add_history(spark_history.read_log_files(spark, input_path), output_dir)
 
 
+def add_history(lines: DataFrame, output_dir: str) -> DataFrame:
+    """Add the events of event log lines to `history_events`. Lines that cannot be read are listed by id alone."""
+    parsed = stage(spark_history.parse_lines(lines))
+    replace_table(parsed.where("unreadable").select("app_id", "line_id"), f"{output_dir}/unreadable_lines")
+    key = [*spark_history.RUN, "event_type"]
+    stored = insert_new(spark_history.as_events(spark_history.records(parsed)), f"{output_dir}/history_events", key)
+    return stored.select(*key, "event_time", "job_name", "row_count", "size_bytes")
+
+
+@job
 def import_build_folders(
     spark: SparkSession, input_path: str, output_dir: str, project_name: str, profile: Mapping
 ) -> DataFrame:

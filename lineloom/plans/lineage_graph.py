@@ -1,15 +1,27 @@
 """Jobs that build and walk the lineage graph of stored events."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineloom.operators import lineage
 from lineloom.operators.events import dataset_entries
-from lineloom.session import output_folder
+from lineloom.session import job, output_folder
 from lineloom.sinks.files import replace_table, replace_tables
 from lineloom.sources.tables import read_table
 
+# The datasets that `dataset_lineage_by_uri` looks up unless it is given others.
+WATCHED_URIS = (
+    "s3://shared-lake-example/warehouse/telemetry/readings",
+    "bigquery:shared-example.common.dim_calendar",
+    "postgres://pg0.db.example:5432/billing0.public.stg_tickets",
+    "gs://billing0-lake-example/raw_permits",
+    "s3://no-such-bucket/nothing",
+)
+
 
+@job
 def job_dataset_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the edges between jobs and the datasets that they read and write.
 
@@ -20,6 +32,7 @@ def job_dataset_edges(spark: SparkSession, data_dir: str, output_dir: str | None
     return replace_table(edges, f"{output_folder(spark, output_dir)}/job_dataset_edges")
 
 
+@job
 def latest_job_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The datasets of each job's newest run.
 
@@ -29,6 +42,7 @@ def latest_job_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.current_job_edges(read_table(spark, data_dir, "run_events"))
 
 
+@job
 def dataset_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which dataset directly feeds which.
 
@@ -38,6 +52,7 @@ def dataset_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.dataset_flows(read_table(spark, data_dir, "run_events"))
 
 
+@job
 def dataset_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """All direct and indirect dependencies between datasets, with their distance.
 
@@ -47,6 +62,7 @@ def dataset_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.closure(read_table(spark, data_dir, "run_events"))
 
 
+@job
 def dataset_root_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The original sources behind every derived dataset.
 
@@ -56,6 +72,7 @@ def dataset_root_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.root_sources(read_table(spark, data_dir, "run_events"))
 
 
+@job
 def failure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The datasets that may be out of date because a job's last finished run failed.
 
@@ -65,6 +82,7 @@ def failure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.failure_reach(read_table(spark, data_dir, "run_events"))
 
 
+@job
 def canonical_datasets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Map each spelling of a dataset to one identity; write the aliases and the edges they join.
 
@@ -80,3 +98,24 @@ def canonical_datasets(spark: SparkSession, data_dir: str, output_dir: str | Non
         canonical_job_edges=lineage.job_edges(lineage.with_canonical_names(dataset_entries(events))),
     )
     return stored["dataset_aliases"]
+
+
+@job
+def dataset_lineage_by_uri(spark: SparkSession, data_dir: str, uris: Sequence[str] = WATCHED_URIS) -> DataFrame:
+    """Look datasets up by URI, and list everything upstream and downstream of them.
+
+    Reads `run_events`. URIs are those that `canonical_datasets` shows. One row per URI, direction and dataset,
+    with the fewest hops; a URI that names nothing has the direction 'unknown'. It costs far less than
+    `dataset_closure`, since only the requested paths are walked.
+    """
+    return lineage.around_uris(read_table(spark, data_dir, "run_events"), uris)
+
+
+@job
+def job_rerun_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan a full rerun in waves, so that every job runs after the jobs that write what it reads.
+
+    Reads `run_events`. One row per job. Jobs that feed each other in a circle form one group, named after its
+    least job, and share a wave; a `group_size` above 1 thus exposes a circular dependency.
+    """
+    return lineage.rerun_order(read_table(spark, data_dir, "run_events"))

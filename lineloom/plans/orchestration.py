@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineloom.functions.columns import named
+from lineloom.functions.documents import json_of
 from lineloom.functions.uris import clean_connection_uri
-from lineloom.operators.events import JOB
+from lineloom.operators.events import JOB, dataset_entries
 from lineloom.operators.skew import look_up
-from lineloom.session import output_folder, stage
+from lineloom.session import job, output_folder, stage
 from lineloom.sinks.files import insert_new, replace_table, replace_tables
 from lineloom.sources import extractors, query_history, scheduler, tasks, warehouse
-from lineloom.sources.extractors import Extractor, Extractors
+from lineloom.sources.custom_extractors import Extractor, from_folder_function
+from lineloom.sources.extractors import Extractors
 from lineloom.sources.tables import read_table, spread
 
 # The extractors that `task_extractor_coverage` registers unless it is given others.
@@ -22,6 +24,7 @@ CUSTOM_EXTRACTORS = {
 }
 
 
+@job
 def scheduler_log_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, after: int | None = None
 ) -> DataFrame:
@@ -45,6 +48,7 @@ def scheduler_log_events(
     )
 
 
+@job
 def task_start_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str = tasks.DEFAULT_NAMESPACE
 ) -> DataFrame:
@@ -72,6 +76,7 @@ def task_start_events(
     )
 
 
+@job
 def task_instance_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str = tasks.DEFAULT_NAMESPACE
 ) -> DataFrame:
@@ -96,6 +101,7 @@ def task_instance_events(
     )
 
 
+@job
 def task_sql_lineage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The catalogued tables that SQL tasks read and wrote; also writes those tasks' metadata.
 
@@ -113,6 +119,7 @@ def task_sql_lineage(spark: SparkSession, data_dir: str, output_dir: str | None
     return lineage.drop("source_uri", "fields")
 
 
+@job
 def task_warehouse_lineage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The warehouse job behind each warehouse task; also writes those tasks' metadata.
 
@@ -129,6 +136,7 @@ def task_warehouse_lineage(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
+@job
 def task_source_facets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, withhold_code: bool = False
 ) -> DataFrame:
@@ -142,6 +150,7 @@ def task_source_facets(
     return tasks.source_links(instances, withhold_code)
 
 
+@job
 def task_extractor_coverage(
     spark: SparkSession,
     data_dir: str,
@@ -162,6 +171,43 @@ def task_extractor_coverage(
     return registered.coverage(instances)
 
 
+@job
+def custom_extractor_lineage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The lineage of a user's folder copy operator, from an extractor that is registered as any user's would be.
+
+    Reads `task_instances` and `task_folders`, and writes `folder_task_metadata` and `failed_extractions`. One row
+    per instance, role and folder. An instance for which the extractor fails or finds nothing gives one row that
+    names its operator as an unknown source, and leaves the others as they are.
+    """
+
+    def copied_folders(task: dict) -> tuple[list, list]:
+        sources, targets = task["source_folders"] or [], [task["target_folder"]]
+        if any("{{" in folder for folder in sources + targets if folder):
+            raise ValueError("a folder holds a template that was never filled in")
+        return sources, targets
+
+    def extractor(instances: DataFrame) -> DataFrame:
+        given = instances.join(read_table(spark, data_dir, "task_folders"), "instance_id")
+        return from_folder_function(copied_folders, "source_folders", "target_folder")(given)
+
+    instances = read_table(spark, data_dir, "task_instances")
+    metadata = Extractors({"FolderCopyOperator": extractor}).custom_metadata(instances)
+    folder, names = output_folder(spark, output_dir), instances.select("instance_id", tasks.job_name().alias("job_name"))
+    stored = replace_table(names.join(metadata, "instance_id"), f"{folder}/folder_task_metadata")
+    replace_table(stored.select("instance_id", "job_name", "error").dropna(), f"{folder}/failed_extractions")
+
+    own = ("instance_id", "job_name", "outcome")
+    items = json_of(F.col("run_facets")["unknownSourceAttribute"])["unknownItems"].read("array<struct<name:string>>")
+    unknown = named(role=F.lit("unknown"), namespace=F.lit(""), name=F.lit(""), unknown_item=F.get(items, 0)["name"])
+    return (
+        dataset_entries(stored)
+        .select(*own, "role", "namespace", "name")
+        .unionByName(stored.where(F.col("outcome") != "extracted").select(*own, *unknown), allowMissingColumns=True)
+        .withColumnsRenamed({"namespace": "dataset_namespace", "name": "dataset_name"})
+    )
+
+
+@job
 def sanitize_connection_uris(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connection URIs of tasks, without their credentials.
 

@@ -9,7 +9,7 @@ from lineloom.functions.columns import finite, named, union_all
 from lineloom.functions.facets import facet_map
 from lineloom.operators import describe, expectations, profiling, quality_reports
 from lineloom.operators.expectations import Expectation
-from lineloom.session import output_folder, stage
+from lineloom.session import job, output_folder, stage
 from lineloom.sinks.files import replace_table
 from lineloom.sources.tables import read_table, spread, table_path
 
@@ -31,6 +31,7 @@ LINEITEM_SUITE = (
 DESCRIBED_TABLES = ("customer", "orders", "lineitem", "events", "embeddings")
 
 
+@job
 def quality_suite_run(
     spark: SparkSession,
     data_dir: str,
@@ -54,6 +55,7 @@ def quality_suite_run(
     return outcomes.select("expectation_id", "column_name", "observed", "success")
 
 
+@job
 def profile_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "lineitem"
 ) -> DataFrame:
@@ -73,6 +75,7 @@ def profile_table(
     return profile.drop("repeated_count")
 
 
+@job
 def profile_table_approx(spark: SparkSession, data_dir: str, table: str = "lineitem") -> DataFrame:
     """A cheap profile of a very large table, with estimated distinct counts and quantiles.
 
@@ -82,6 +85,7 @@ def profile_table_approx(spark: SparkSession, data_dir: str, table: str = "linei
     return profiling.approximate_profile(read_table(spark, data_dir, table), {**profiling.QUARTILES, "q99": 0.99})
 
 
+@job
 def describe_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tables: Sequence[str] = DESCRIBED_TABLES
 ) -> DataFrame:
@@ -104,6 +108,7 @@ def describe_tables(
     )
 
 
+@job
 def joined_table_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the join of orders with their customers, and attribute the outcome to both tables.
 
@@ -131,6 +136,7 @@ def joined_table_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.select(dataset_name, "*", success.alias("success"))
 
 
+@job
 def column_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data quality metrics that runs reported on their inputs, one value per row.
 
@@ -140,6 +146,7 @@ def column_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_reports.metrics(read_table(spark, data_dir, "run_events"))
 
 
+@job
 def metric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each reported metric moved from one run to the next.
 
@@ -149,6 +156,7 @@ def metric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_reports.drift(read_table(spark, data_dir, "run_events"))
 
 
+@job
 def assertion_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily pass rate of each data test, whichever tool ran it.
 

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from lineloom.functions.columns import named
 from lineloom.operators import durations, lineage, runs
 from lineloom.operators.events import JOB
-from lineloom.session import output_folder, stage
+from lineloom.session import job, output_folder, stage
 from lineloom.sinks.files import replace_table
 from lineloom.sources.tables import read_table
 
 
+@job
 def run_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state, start, end and duration of every run.
 
@@ -20,6 +21,7 @@ def run_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.run_states(read_table(spark, data_dir, "run_events"))
 
 
+@job
 def lifecycle_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs that did not send exactly one start followed by exactly one end.
 
@@ -29,6 +31,7 @@ def lifecycle_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.violations(read_table(spark, data_dir, "run_events"))
 
 
+@job
 def job_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run counts, failure rate and durations per job.
 
@@ -38,6 +41,7 @@ def job_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.job_statistics(run_state(spark, data_dir))
 
 
+@job
 def job_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and tail durations of each job's successful runs.
 
@@ -47,6 +51,7 @@ def job_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.duration_quantiles(run_state(spark, data_dir))
 
 
+@job
 def run_duration_model(spark: SparkSession, data_dir: str, train_before: str = "2024-03-13") -> DataFrame:
     """Learn durations from the runs started before a time, and predict those of the later runs.
 
@@ -59,6 +64,7 @@ def run_duration_model(spark: SparkSession, data_dir: str, train_before: str = "
     return predicted.select("run_id", *JOB, *named(actual_seconds="duration_seconds"), "predicted_seconds")
 
 
+@job
 def run_metadata(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one record per run with all its datasets and facets, and summarise the records.
 
@@ -82,6 +88,7 @@ def run_metadata(spark: SparkSession, data_dir: str, output_dir: str | None = No
     )
 
 
+@job
 def parent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each child run beside its parent run, with orphans flagged.
 
@@ -91,6 +98,7 @@ def parent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.parent_links(read_table(spark, data_dir, "run_events"))
 
 
+@job
 def run_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run at the top of each run's hierarchy, and how far below it the run lies.
 
@@ -100,6 +108,7 @@ def run_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.roots(read_table(spark, data_dir, "run_events"))
 
 
+@job
 def run_tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each scheduled run has finished with everything it launched, and how much of that failed.
 
@@ -109,6 +118,7 @@ def run_tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.trees(read_table(spark, data_dir, "run_events"))
 
 
+@job
 def nominal_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late scheduled runs start, and where their intervals leave gaps or overlap.
 

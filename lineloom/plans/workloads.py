@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lineloom.functions.columns import finite, named, union_all
 from lineloom.operators.expectations import Expectation, run_suite
-from lineloom.session import output_folder, stage
+from lineloom.session import job, output_folder, stage
 from lineloom.sinks import text
 from lineloom.sinks.files import create_table, insert_new, replace_table, replace_tables
 from lineloom.sinks.keyed_table import KeyedTable
@@ -15,6 +15,7 @@ from lineloom.sources.tables import read_table
 CHANNELS = ("A", "N", "R")
 
 
+@job
 def account_balances(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and test the models of money received, money sent and balance per account and currency."""
     folder, keys = output_folder(spark, output_dir), ["account_id", "currency"]
@@ -41,6 +42,7 @@ def account_balances(spark: SparkSession, data_dir: str, output_dir: str | None
     return models["balance"].select(*keys, *amounts)
 
 
+@job
 def orders_by_weekday(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Insert the number of orders at each order time, with its day of the week, into a summary table."""
     summary = (
@@ -59,6 +61,7 @@ def orders_by_weekday(spark: SparkSession, data_dir: str, output_dir: str | None
     return insert_new(summary, path, ["order_placed_on"])
 
 
+@job
 def yearly_growth_customers(spark: SparkSession, data_dir: str, year: int = 1999, top: int = 100) -> DataFrame:
     """The first customers whose spending in channel N grew faster after `year` than in A and R."""
     new_year = [_time(f"{year + later:04}-01-01") for later in range(3)]
@@ -89,6 +92,7 @@ def yearly_growth_customers(spark: SparkSession, data_dir: str, year: int = 1999
     return customers.join(growing, "c_custkey").orderBy("c_custkey").limit(top)
 
 
+@job
 def heavy_accounts(
     spark: SparkSession,
     data_dir: str,
@@ -109,6 +113,7 @@ def heavy_accounts(
     return insert_new(flagged, f"{output_folder(spark, output_dir)}/accounts_to_review", ["account_id"])
 
 
+@job
 def union_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the days on which accounts ordered or were active to a target table, each once."""
     folder = output_folder(spark, output_dir)
@@ -124,6 +129,7 @@ def union_append(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return insert_new(united, f"{folder}/account_days", united.columns)
 
 
+@job
 def merge_last_updated(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, since: str = "2000-01-01"
 ) -> DataFrame:
@@ -145,6 +151,7 @@ def merge_last_updated(
     return table.read()
 
 
+@job
 def update_delete_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """In a stored copy of the orders, make pending ones urgent and delete long-fulfilled ones."""
     orders, status = read_table(spark, data_dir, "orders"), F.col("o_orderstatus")
@@ -155,6 +162,7 @@ def update_delete_rows(spark: SparkSession, data_dir: str, output_dir: str | Non
     return table.read()
 
 
+@job
 def overwrite_partitions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """In a stored copy of the user events, keep only valuable clicks and views and recent errors."""
     events = read_table(spark, data_dir, "events").select("event_id", "ts", "user_id", "event_type", "value")
@@ -165,6 +173,7 @@ def overwrite_partitions(spark: SparkSession, data_dir: str, output_dir: str | N
     return table.read()
 
 
+@job
 def line_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the documents as text files, and write how often each line occurs in them as CSV."""
     folder = output_folder(spark, output_dir)
@@ -174,6 +183,7 @@ def line_counts(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return text.read_csv(spark, f"{folder}/line_counts", counts.schema, multi_line=False)
 
 
+@job
 def csv_range_to_parquet(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, above: int = 20, below: int = 65
 ) -> DataFrame:

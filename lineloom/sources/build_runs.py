@@ -25,10 +25,16 @@ NAMESPACE = "dbt"
 MODEL_ENDS = {"success": "COMPLETE", "error": "FAIL"}
 
 
-def _wrapper_run_id() -> Column:
+def wrapper_run_id() -> Column:
+    """The id of the run that encloses an invocation."""
     return stable_uuid("build", "invocation_id")
 
 
+def model_run_id() -> Column:
+    """The id of one model's run in an invocation."""
+    return stable_uuid("build-model", *NODE)
+
+
 def _wrapper_job_name() -> Column:
     return F.concat(F.lit("dbt-run-"), "project_name")
 
@@ -38,7 +44,7 @@ def _version_facet() -> Column:
 
 
 def _child_run_facets() -> Column:
-    parent = facets.parent(_wrapper_run_id(), F.lit(NAMESPACE), _wrapper_job_name())
+    parent = facets.parent(wrapper_run_id(), F.lit(NAMESPACE), _wrapper_job_name())
     return facets.facet_map({"parent": parent, "dbt_version": _version_facet()})
 
 
@@ -64,7 +70,7 @@ def wrapper_events(checked: DataFrame) -> DataFrame:
         "invocation_id",
         "tool_version",
         F.inline(moments),
-        *named(run_id=_wrapper_run_id(), job_namespace=F.lit(NAMESPACE), job_name=_wrapper_job_name()),
+        *named(run_id=wrapper_run_id(), job_namespace=F.lit(NAMESPACE), job_name=_wrapper_job_name()),
         *[_parent_parts()[at].alias(name) for at, name in enumerate(launcher)],
     ).select("invocation_id", *facets.event_columns("builds", run_facets=run_facets), *launcher)
 
@@ -142,7 +148,7 @@ def _model_runs(all_nodes: DataFrame) -> DataFrame:
         "dataset_namespace",
         "dataset_name",
         *named(
-            run_id=stable_uuid("build-model", *NODE),
+            run_id=model_run_id(),
             job_namespace=F.lit(NAMESPACE),
             job_name=_job_name("run"),
             run_facets=_child_run_facets(),

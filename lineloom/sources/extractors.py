@@ -5,7 +5,7 @@ row per `instance_id` with the four columns of `facets.event_metadata`.
 """
 
 import pkgutil
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -29,10 +29,9 @@ from lineloom.operators.skew import look_up
 from lineloom.session import stage
 from lineloom.sources import query_history, warehouse
 from lineloom.sources.catalogue import TABLE, table_fields
+from lineloom.sources.custom_extractors import Extractor, run_isolated
 from lineloom.sources.tasks import CODE_OPERATORS, job_name
 
-Extractor = Callable[[DataFrame], DataFrame]
-
 # The operators with built-in lineage. Validation operators send theirs as validation results.
 SQL_OPERATORS = ("PostgresOperator", "SnowflakeOperator")
 WAREHOUSE_OPERATORS = ("BigQueryOperator", "BigQueryExecuteQueryOperator")
@@ -146,11 +145,14 @@ def _code_facets(withhold_code: bool) -> Column:
     return facets.facet_map({"sourceCode": F.when(shown, record(language=language, sourceCode="source_code"))})
 
 
+def _unknown_operator() -> Column:
+    item = record(name=F.coalesce("operator_class", F.lit("")), type=F.lit("operator"))
+    return facets.facet_map({"unknownSourceAttribute": record(unknownItems=F.array(item))})
+
+
 def unknown_metadata(instances: DataFrame, withhold_code: bool = False) -> DataFrame:
     """The metadata of tasks without lineage: their operator as an unknown item, and any code."""
-    item = record(name=F.coalesce("operator_class", F.lit("")), type=F.lit("operator"))
-    run_facets = facets.facet_map({"unknownSourceAttribute": record(unknownItems=F.array(item))})
-    return instances.select("instance_id", *facets.event_metadata(run_facets, _code_facets(withhold_code)))
+    return instances.select("instance_id", *facets.event_metadata(_unknown_operator(), _code_facets(withhold_code)))
 
 
 def locations_in_code(instances: DataFrame) -> DataFrame:
@@ -218,10 +220,21 @@ class Extractors:
         return unknown_metadata(instances.where(self.lacks_lineage()), self.withhold_code)
 
     def custom_metadata(self, instances: DataFrame) -> DataFrame:
-        """The metadata that the custom extractors find."""
-        nothing = instances.limit(0).select("instance_id", *facets.event_metadata())
-        found = [extract(instances.where(F.col("operator_class") == name)) for name, extract in self.custom.items()]
-        return union_all([nothing, *found])
+        """The metadata of the instances with a custom extractor, with its `outcome` and any `error`.
+
+        Where the outcome is 'failed' or 'empty' rather than 'extracted', the operator is an unknown source.
+        """
+        nothing = instances.limit(0).select("instance_id", *facets.event_metadata(), F.lit("").alias("error"))
+        operator = F.col("operator_class")
+        found = [run_isolated(extract, instances.where(operator == name)) for name, extract in self.custom.items()]
+        is_empty = count_of("inputs") + count_of("outputs") == 0
+        outcome = first_label([("failed", F.isnotnull("error")), ("empty", is_empty)], "extracted")
+        run_facets, job_facets, inputs, outputs = (F.when(F.isnull("error"), F.col(it)) for it in facets.METADATA_COLUMNS)
+        fallback = F.when(outcome != "extracted", _unknown_operator())
+        metadata = facets.event_metadata(facets.merge_facets(run_facets, fallback), job_facets, inputs, outputs)
+        served = instances.where(self.kind() == "custom").select("instance_id", "operator_class")
+        once = union_all([nothing, *found]).dropDuplicates(["instance_id"])
+        return served.join(once, "instance_id", "left").select("instance_id", *metadata, outcome.alias("outcome"), "error")
 
     def metadata(self, instances: DataFrame, jobs: DataFrame, db_columns: DataFrame) -> DataFrame:
         """The metadata of all instances, given the warehouse's `latest_jobs` and the catalogue."""
@@ -231,5 +244,5 @@ class Extractors:
             sql_metadata(tasks, sql_lineage(tasks, db_columns))
             .unionByName(warehouse_metadata(built_in, jobs, db_columns))
             .unionByName(self.without_lineage(instances))
-            .unionByName(self.custom_metadata(instances))
+            .unionByName(self.custom_metadata(instances).drop("outcome", "error"))
         )

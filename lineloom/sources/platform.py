@@ -95,7 +95,7 @@ class Platform:
     def validation_events(self) -> DataFrame:
         """One event for each run of a data quality suite."""
         parsed = validations.with_datasets(validations.with_results(self.table("validation_results")))
-        return validations.as_events(stage(parsed))
+        return validations.as_events(stage(parsed), self.table("db_columns"))
 
     def execution_events(self) -> DataFrame:
         """The events of the engine's executions."""

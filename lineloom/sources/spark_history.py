@@ -1,130 +1,193 @@
-"""The event logs that Spark keeps for its history server, as `command_log` and `stage_metrics`.
+"""The event logs that Spark keeps for its history server, as run events and the folders they touched.
 
-A log shows a plan only as display text. That names the folders which a plan scans and writes, and
-the class of any other command, but not that command's table. Spark also leaves out the folders of a
-scan that exceed `spark.sql.maxMetadataStringLength`, so applications should raise that setting. What
-was left out becomes a node without paths, which is reported among the nodes that cannot be named.
+A log shows a plan only as display text, which names the folders that the plan scans and writes.
+Spark cuts lists of folders at `spark.sql.maxMetadataStringLength`, so applications should raise that
+setting. Logged settings and write options may hold secrets, and are dropped when a line is parsed.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineloom.functions.columns import named, non_empty, present, record, union_all, with_computed
+from lineloom.functions import facets
+from lineloom.functions.columns import distinct, joined, let, named, non_empty, present, record, with_computed
+from lineloom.functions.documents import Json, document, nesting_depth, with_documents
+from lineloom.functions.ids import snake_case, stable_uuid
+from lineloom.functions.naming import location_dataset
+from lineloom.functions.times import event_time
 from lineloom.operators.skew import look_up
-from lineloom.session import configure
-from lineloom.sources.tables import in_layout
-
-_APPLICATION = "SparkListenerApplicationStart"
-_EXECUTION_START = "SparkListenerSQLExecutionStart"
-_EXECUTION_END = "SparkListenerSQLExecutionEnd"
-_JOB = "SparkListenerJobStart"
-_TASK = "SparkListenerTaskEnd"
-
-_RECORD_SCHEMA = """
-    `App Name` string, executionId bigint, time bigint, sparkPlanInfo string, errorMessage string,
-    `Job ID` bigint, `Stage IDs` array<bigint>, Properties struct<`spark.sql.execution.id`:string>,
-    `Stage ID` bigint, `Task End Reason` struct<Reason:string>,
-    `Task Info` struct<`Task ID`:bigint,`Finish Time`:bigint>,
-    `Task Metrics` struct<`Output Metrics`:struct<`Bytes Written`:bigint,`Records Written`:bigint>>"""
+from lineloom.session import stage
+from lineloom.sources import commands
+
+APPLICATION = "SparkListenerApplicationStart"
+EXECUTION_START = "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart"
+EXECUTION_END = "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionEnd"
+JOB_START = "SparkListenerJobStart"
+JOB_END = "SparkListenerJobEnd"
+TASK_END = "SparkListenerTaskEnd"
+
+RUN = ["app_id", "kind", "number"]
+
+_FILE_WRITE = "Execute InsertIntoHadoopFsRelationCommand"
+_NODE = "struct<nodeName:string,simpleString:string,metadata:struct<Location:string>>"
+_RDDS = "array<struct<`RDD Info`:array<struct<`RDD ID`:bigint,Name:string>>>>"
 
 # What a log file's name holds besides the id of its application.
 _AROUND_APPLICATION_ID = r"\Aevents_\d+_|(?:\.(?:zstd|inprogress))+\z"
 
-_TEXT = r'(?:[^"\\]++|\\.)*+'
-_COMMAND = r'"nodeName":"(?:Execute )?(?!AdaptiveSparkPlan)(\w+)'
-_FILE_WRITE = rf'"simpleString":("Execute InsertIntoHadoopFsRelationCommand {_TEXT}")'
-_FILE_SCAN = rf'"Location":("{_TEXT}")'
 
+def read_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the plain or zstd logs below `path`, in the layout of the table `spark_history`."""
+    app_id = F.regexp_replace("_metadata.file_name", _AROUND_APPLICATION_ID, "")
+    columns = named(line_id=F.monotonically_increasing_id(), app_id=app_id, line="value")
+    return spark.read.text(path, recursiveFileLookup=True).select(*columns)
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """The lines that matter or are `unreadable`, each with its `event`, its `id` and the few `fields` that are used."""
+    line, event = document("parsed"), F.col("event")
+    record_id = (
+        F.when(event.isin(EXECUTION_START, EXECUTION_END), line["executionId"].whole)
+        .when(event.isin(JOB_START, JOB_END), line["Job ID"].whole)
+        .when(event == TASK_END, line["Task Info"]["Task ID"].whole)
+        .when(event == APPLICATION, 0)
+    )
+    matters = event.isin(APPLICATION, EXECUTION_START, EXECUTION_END, JOB_START, JOB_END, TASK_END)
+    parsed = with_computed(with_documents(lines, parsed="line"), event=line["Event"].text, is_object=line.is_object)
+    identified = with_computed(parsed.where(matters | ~F.col("is_object")), id=record_id)
+    return identified.select("line_id", "app_id", "event", "id", *named(unreadable=F.isnull("id"), fields=_fields(line)))
+
+
+def records(parsed: DataFrame) -> DataFrame:
+    """The first of each application's lines with the same event and id, staged."""
+    first = parsed.where(~F.col("unreadable")).groupBy("app_id", "event", "id").agg(F.min_by("fields", "line_id").alias("it"))
+    return stage(first.select("app_id", "event", "id", "it.*"))
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records that matter from the plain or zstd logs below `path`, with their `application` and `kind`."""
-    lines = configure(spark).read.text(path, recursiveFileLookup=True)
-    identified = lines.select(
-        "value",
-        F.regexp_replace("_metadata.file_name", _AROUND_APPLICATION_ID, "").alias("application"),
-        F.regexp_extract("value", r'\A\{"Event":"(?:\w++\.)*+(\w++)"', 1).alias("kind"),
+
+def lineage(records: DataFrame) -> DataFrame:
+    """Each folder once per SQL execution and role, and whether Spark has cut any of the execution's inputs."""
+    touched = _of(records, EXECUTION_START).select(
+        "app_id", *named(execution_id="id", inputs_cut=F.array_contains("folders.is_cut", True)), F.inline("folders")
+    )
+    whole = with_computed(touched.where(~F.col("is_cut")), dataset=location_dataset("folder"))
+    keys = ["app_id", "execution_id", "role", "dataset_namespace", "dataset_name"]
+    return (
+        whole.withColumns({"dataset_namespace": F.col("dataset.namespace"), "dataset_name": F.col("dataset.name")})
+        .groupBy(*keys, "inputs_cut")
+        .agg(F.when(F.bool_or("overwrites"), "OVERWRITE").alias("lifecycle"))
+        .select(*keys, "lifecycle", "inputs_cut")
     )
-    wanted = identified.where(F.col("kind").isin(_APPLICATION, _EXECUTION_START, _EXECUTION_END, _JOB, _TASK))
-    return with_computed(wanted, body=F.from_json("value", _RECORD_SCHEMA)).select("application", "kind", "body.*")
-
-
-def plan_nodes(records: DataFrame) -> DataFrame:
-    """Each SQL execution as a root node, with one node below it for each of its file scans."""
-    names = _of_kind(records, _APPLICATION).groupBy("application").agg(F.max("App Name").alias("app_name"))
-    error = non_empty("errorMessage")
-    outcome = named(
-        ended_at=F.timestamp_millis("time"),
-        job_result=F.when(error.isNull(), "JobSucceeded").otherwise("JobFailed"),
-        error_message=error,
+
+
+def runs(records: DataFrame) -> DataFrame:
+    """One row per started SQL execution, with the jobs that name it, and per started job outside of any."""
+    is_plain = F.isnull("execution_id")
+    jobs = _of(records, JOB_START).withColumns(
+        {"kind": F.when(is_plain, "job").otherwise("sql"), "number": F.coalesce("execution_id", "id")}
     )
-    execution_id = _unique_id(F.col("executionId")).alias("execution_id")
-    ends = _of_kind(records, _EXECUTION_END).select(execution_id, *outcome)
-    starts = _of_kind(records, _EXECUTION_START)
-    roots = starts.select("application", execution_id, *_root_columns()).join(ends, "execution_id", "left")
-    scans = starts.select(execution_id, F.posexplode(_scanned_folders()).alias("position", "scan")).select(
-        "execution_id",
-        "scan.paths",
-        *named(node_pos=F.col("position") + 1, parent_pos=F.lit(0), node_class=F.lit("LogicalRelation")),
+    executions = _of(records, EXECUTION_START).withColumns({"kind": F.lit("sql"), "number": F.col("id")})
+    starts = executions.unionByName(jobs.where(is_plain)).select(*RUN, "label", F.col("time").alias("started_at"))
+    is_sql = F.col("event") == EXECUTION_END
+    ends = _of(records, EXECUTION_END, JOB_END).select(
+        "app_id",
+        *named(kind=F.when(is_sql, "sql").otherwise("job"), number="id", ended_at="time"),
+        F.when(is_sql, F.col("error")).alias("error"),
     )
-    nodes = union_all([look_up(roots, names, ["application"], "left"), scans])
-    return in_layout(nodes.withColumn("provider", F.when(F.isnotnull("paths"), "directory")), "command_log")
-
-
-def task_counters(records: DataFrame) -> DataFrame:
-    """What each successful task of a SQL execution wrote. A stage belongs to the first job that lists it."""
-    execution = F.col("Properties")["spark.sql.execution.id"].try_cast("bigint")
-    stages = (
-        _of_kind(records, _JOB)
-        .where(execution.isNotNull())
-        .withColumn("Stage ID", F.explode("Stage IDs"))
-        .groupBy("application", "Stage ID")
-        .agg(*named(job_id=F.min("Job ID"), execution_id=F.min_by(_unique_id(execution), "Job ID")))
+    failures = (
+        jobs.select(*RUN, "id")
+        .join(_of(records, JOB_END).where(F.col("outcome") == "JobFailed"), ["app_id", "id"])
+        .groupBy(*RUN)
+        .agg(F.min(F.struct("id", "error")).alias("failed_job"))
     )
-    task, written = F.col("Task Info"), F.col("Task Metrics")["Output Metrics"]
-    counters = named(
-        task_id=_unique_id(task["Task ID"]),
-        stage_id="Stage ID",
-        finished_at=F.timestamp_millis(task["Finish Time"]),
-        bytes_written=written["Bytes Written"],
-        records_written=written["Records Written"],
+    outcomes = starts.join(ends, RUN, "left").join(failures, RUN, "left").join(_written(records, jobs), RUN, "left")
+    applications = _of(records, APPLICATION).select("app_id", F.col("label").alias("app_name"))
+    name_parts = [snake_case(F.coalesce(part, F.lit("unknown"))) for part in ("app_name", "label")]
+    return look_up(outcomes, applications, ["app_id"], "left").withColumns(
+        {
+            "run_id": stable_uuid("spark-history", *RUN),
+            "job_name": joined(".", *name_parts),
+            "end_type": F.when(F.isnull("error") & F.isnull("failed_job"), "COMPLETE").otherwise("FAIL"),
+            "error_message": F.coalesce("error", "failed_job.error"),
+        }
     )
-    succeeded = _of_kind(records, _TASK).where(F.col("Task End Reason")["Reason"] == "Success")
-    tasks = succeeded.select("application", "Stage ID", *counters)
-    return in_layout(look_up(tasks, stages, ["application", "Stage ID"]), "stage_metrics")
 
 
-def _of_kind(records: DataFrame, kind: str) -> DataFrame:
-    return records.where(F.col("kind") == kind)
+def as_events(records: DataFrame, namespace: str = commands.DEFAULT_NAMESPACE) -> DataFrame:
+    """A START and any end event for each of the `runs`. The end carries the error and what was written."""
+    described = {
+        "dataSource": facets.data_source("dataset_namespace"),
+        "lifecycleStateChange": facets.facet_if("lifecycle", lifecycleStateChange="lifecycle"),
+    }
+    datasets = (
+        lineage(records)
+        .groupBy("app_id", *named(kind=F.lit("sql"), number="execution_id"))
+        .agg(*facets.gather_datasets("role", facets.dataset_entry("dataset_namespace", "dataset_name", described)))
+    )
+    return commands.start_and_end(runs(records).join(datasets, RUN, "left"), RUN, namespace, "spark-history")
+
+
+def _of(records: DataFrame, *events: str) -> DataFrame:
+    return records.where(F.col("event").isin(*events))
+
+
+def _written(records: DataFrame, jobs: DataFrame) -> DataFrame:
+    """What the successful tasks of each run wrote. A stage belongs to the lowest job that lists it."""
+    stage_key = ["app_id", "stage_id"]
+    owners = jobs.select(*RUN, "id", F.explode("stage_ids").alias("stage_id")).groupBy(*stage_key)
+    owners = owners.agg(F.min_by(F.struct("kind", "number"), "id").alias("run")).select(*stage_key, "run.*")
+    totals = named(row_count=F.sum("row_count"), size_bytes=F.sum("size_bytes"))
+    stages = _of(records, TASK_END).where(F.col("outcome") == "Success").groupBy(*stage_key).agg(*totals)
+    return stages.join(owners, stage_key).groupBy(*RUN).agg(*totals)
+
+
+def _fields(line: Json) -> Column:
+    def by_event(values: dict[str, Column]) -> Column:
+        return F.coalesce(*[F.when(F.col("event") == event, value) for event, value in values.items()])
+
+    clock = {EXECUTION_START: "time", EXECUTION_END: "time", JOB_START: "Submission Time", JOB_END: "Completion Time"}
+    millis = by_event({event: line[key].read("variant") for event, key in clock.items()})
+    plan, written, result = line["sparkPlanInfo"], line["Task Metrics"]["Output Metrics"], line["Job Result"]
+    return record(
+        time=let(millis, lambda it: let(Json(it).whole.cast("string"), event_time)),
+        label=by_event({APPLICATION: line["App Name"].text, EXECUTION_START: _root_name(plan), JOB_START: _last_rdd(line)}),
+        folders=by_event({EXECUTION_START: _plan_folders(plan)}),
+        execution_id=line["Properties"]["spark.sql.execution.id"].text.try_cast("bigint"),
+        stage_ids=line["Stage IDs"].read("array<bigint>"),
+        outcome=by_event({JOB_END: result["Result"].text, TASK_END: line["Task End Reason"]["Reason"].text}),
+        error=by_event({EXECUTION_END: non_empty(line["errorMessage"].text), JOB_END: result["Exception"]["Message"].text}),
+        stage_id=line["Stage ID"].whole,
+        row_count=written["Records Written"].whole,
+        size_bytes=written["Bytes Written"].whole,
+    )
 
 
-def _unique_id(number: Column) -> Column:
-    """Every application counts its executions and tasks from 0."""
-    return F.xxhash64("application", number)
+def _root_name(plan: Json) -> Column:
+    name, first_child = plan["nodeName"].text, Json(F.get(plan["children"].items, 0))
+    return F.when(name.startswith("WholeStageCodegen"), first_child["nodeName"].text).otherwise(name)
 
 
-def _decoded(json_string: Column) -> Column:
-    return F.try_parse_json(json_string).cast("string")
+def _last_rdd(job: Json) -> Column:
+    rdds = F.flatten(F.array_compact(job["Stage Infos"].read(_RDDS)["RDD Info"]))
+    return F.array_max(F.filter(rdds, lambda rdd: rdd["RDD ID"].isNotNull()))["Name"]
 
 
-def _root_columns() -> list[Column]:
-    write = _decoded(F.regexp_extract("sparkPlanInfo", _FILE_WRITE, 1))
-    folder = non_empty(F.regexp_extract(write, r"Command (.+?), (?:\[[^\]]*\], )?(?:true|false), ", 1))
-    return named(
-        node_pos=F.lit(0),
-        node_class=F.regexp_extract("sparkPlanInfo", _COMMAND, 1),
-        started_at=F.timestamp_millis("time"),
-        paths=F.when(folder.isNotNull(), F.array(folder)),
-        save_mode=non_empty(F.regexp_extract(write, ", (Append|Overwrite|ErrorIfExists|Ignore), ", 1)),
-    )
+def _plan_folders(plan: Json) -> Column:
+    """The distinct (`role`, `folder`, `is_cut`, `overwrites`) of a plan's nodes, gathered level by level."""
+
+    def descend(state: Column, _: Column) -> Column:
+        below = F.flatten(F.array_compact(F.transform(state["level"], lambda node: Json(node)["children"].items)))
+        return record(level=below, seen=F.concat(state["seen"], F.transform(state["level"], lambda it: Json(it).read(_NODE))))
 
+    start = record(level=F.array(plan.read("variant")), seen=F.array().cast(f"array<{_NODE}>"))
+    nodes = F.aggregate(F.array_repeat(F.lit(True), F.shiftright(nesting_depth("line"), 1)), start, descend)["seen"]
+    return distinct(F.filter(F.flatten(F.transform(nodes, _node_folders)), lambda it: it["folder"] != ""))
 
-def _scanned_folders() -> Column:
-    """A struct of `paths` for each file scan of a plan."""
 
-    def of_scan(location: Column) -> Column:
-        listed = F.split(F.regexp_extract(_decoded(location), r"(?s)\[(.*)\]", 1), ", ")
-        paths = F.array_remove(listed, "...")
-        left_out = F.when(F.size(paths) < F.size(listed), record(paths=F.array()))
-        return present(F.when(F.size(paths) > 0, record(paths=paths)), left_out)
+def _node_folders(node: Column) -> Column:
+    def scanned(folder: Column) -> Column:
+        return record(role=F.lit("input"), folder=folder, is_cut=folder.endswith("..."), overwrites=F.lit(False))
 
-    return F.flatten(F.transform(F.regexp_extract_all("sparkPlanInfo", F.lit(_FILE_SCAN), 1), of_scan))
+    listed = F.regexp_extract(node["metadata"]["Location"], r"(?s)\[(.*?)\]?\z", 1)
+    write = F.when(node["nodeName"] == _FILE_WRITE, node["simpleString"])
+    target = F.substring_index(F.regexp_extract(write, f"(?s){_FILE_WRITE} (.*)", 1), ", ", 1)
+    output = record(role=F.lit("output"), folder=target, is_cut=F.lit(False), overwrites=write.contains(", Overwrite,"))
+    return F.flatten(present(F.transform(F.split(listed, ", "), scanned), F.array(output)))

@@ -21,6 +21,8 @@ from lineloom.functions.naming import name_part
 from lineloom.functions.sql_text import sql_tables
 from lineloom.functions.times import iso_text
 from lineloom.operators.quality_reports import TABLE_METRICS, as_metrics_facet, quantile_metric
+from lineloom.operators.skew import look_up
+from lineloom.sources.catalogue import TABLE, table_fields
 
 DEFAULT_NAMESPACE = "default"
 
@@ -53,16 +55,43 @@ def with_datasets(validations: DataFrame) -> DataFrame:
     """Replace a validation's source, secrets included, by the datasets that it checked.
 
     These are `dataset_names` under one `dataset_namespace` and `source_uri`. A validation of a
-    custom query has checked every table that the query reads.
+    custom query has checked every table that the query reads. `database` says where the column
+    catalogue lists them.
     """
     source = F.when(F.isnotnull("file_path"), _file_source()).when(F.isnotnull("source_url"), _database_source())
     return (
         validations.select("*", F.inline(F.array(source)))
+        .withColumn("database", F.when(F.isnull("file_path"), _catalogued_database()))
         .withColumn("job_name", F.coalesce("job_name", joined(".", "suite_name", "batch_id")))
         .drop("source_url", "file_path")
     )
 
 
+def _catalogued_database() -> Column:
+    scheme = uris.piece("source_url", "scheme")
+    data_source = (
+        F.when(scheme.isin("postgres", "postgresql"), F.concat(F.lit("postgres://"), uris.host_and_port("source_url")))
+        .when(scheme == "snowflake", joined("://", scheme, uris.piece("source_url", "host")))
+        .when(scheme == "bigquery", scheme)
+    )
+    return record(data_source=data_source, catalog=uris.database_of("source_url"))
+
+
+def _dataset_fields(validations: DataFrame, db_columns: DataFrame) -> DataFrame:
+    """Per validation with catalogued datasets, `fields_of`: their columns by dataset name."""
+    data_source, name = F.col("database.data_source"), F.col("name")
+    catalog = F.when(data_source == "bigquery", name_part(name, 3)).otherwise(F.col("database.catalog"))
+    parts = [catalog, F.coalesce(name_part(name, 2), F.lit("public")), name_part(name, 1)]
+    as_stored = [F.when(data_source.startswith("snowflake:"), F.upper(part)).otherwise(part) for part in parts]
+    tables = (
+        validations.where(data_source.isNotNull())
+        .select("validation_id", "database", F.explode("dataset_names").alias("name"))
+        .withColumns(dict(zip(TABLE, [data_source, *as_stored])))
+    )
+    fields_of = F.map_from_entries(F.collect_list(F.struct("name", "fields"))).alias("fields_of")
+    return look_up(tables, table_fields(db_columns), TABLE).groupBy("validation_id").agg(fields_of)
+
+
 def _file_source() -> Column:
     scheme, host, path = (uris.piece("file_path", name) for name in ("scheme", "host", "path"))
     system = F.coalesce(joined("://", non_empty(scheme), non_empty(host)), F.lit("file"))
@@ -164,25 +193,28 @@ def dataset_outcomes(validations: DataFrame) -> DataFrame:
     )
 
 
-def as_events(validations: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
-    """One COMPLETE event per validation, whose inputs carry its metrics and assertions."""
+def as_events(validations: DataFrame, db_columns: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """One COMPLETE event per validation, whose inputs carry its metrics and assertions, and any catalogued schema."""
     outcome = facets.facet_map(
         {
             "dataQualityMetrics": F.col("metrics"),
             "dataQualityAssertions": facets.facet_if("results", assertions=assertions()),
         }
     )
-    source = {"dataSource": facets.data_source("dataset_namespace", "source_uri")}
-    inputs = F.transform(
-        "dataset_names",
-        lambda name: facets.dataset_entry("dataset_namespace", name, source).withField("role_facets", outcome),
-    )
+
+    def checked(name: Column) -> Column:
+        described = {
+            "dataSource": facets.data_source("dataset_namespace", "source_uri"),
+            "schema": facets.schema(F.try_element_at("fields_of", name)),
+        }
+        return facets.dataset_entry("dataset_namespace", name, described).withField("role_facets", outcome)
+
     suite = record(expectation_suite_name="suite_name", validation_time=iso_text("validated_at"))
     event = facets.event_columns(
         "validations",
         run_facets=facets.facet_map({"great_expectations_meta": suite}),
         job_facets=facets.facet_map({"sql": facets.sql("custom_sql")}),
-        inputs=inputs,
+        inputs=F.transform("dataset_names", checked),
     )
     identity = {
         "event_type": F.lit("COMPLETE"),
@@ -191,7 +223,8 @@ def as_events(validations: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> Dat
         "job_namespace": F.lit(namespace),
     }
     measured = as_metrics_facet(metrics(validations), ["validation_id"])
-    return validations.join(measured, "validation_id", "left").withColumns(identity).select("validation_id", *event)
+    described = validations.join(_dataset_fields(validations, db_columns), "validation_id", "left")
+    return described.join(measured, "validation_id", "left").withColumns(identity).select("validation_id", *event)
 
 
 def rejected(validations: DataFrame) -> DataFrame:
