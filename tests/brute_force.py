@@ -4,15 +4,18 @@ import itertools
 import json
 import re
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
+from functools import cache
 from urllib.parse import urlsplit
 
+from lineloom.plans.lineage_graph import WATCHED_URIS
 from lineloom.sql_versions import sql_versions
 from tests.compare import open_tables
 
 TOKEN = re.compile(r"""--[^\r\n]*|/\*.*?\*/|'[^']*'|((?:`[^`]*`|"[^"]*"|[\w.])+|\S)""", re.DOTALL)
 CLAUSES = {"where", "group", "order", "having", "limit", "union", "select", "values", "set", ";"}
+BEFORE_TARGET = set("or replace temp temporary materialized table view if not exists into overwrite".split())
 
 
 class Data:
@@ -90,18 +93,41 @@ def query_log_lineage(data: Data):
         yield from ((query_id, *pair) for pair in ({("error", "")} if found is None else found))
 
 
-def query_table_flows(data: Data):
+def statement_edges(sql: str | None, default_schema: str | None) -> set[tuple[str, str]]:
+    """(source, target) for each statement on its own, once the table that it fills is made to follow INTO."""
+    edges = set()
+    for _, statement in itertools.groupby(filter(None, TOKEN.findall(sql or "")), ";".__eq__):
+        tokens = list(statement)
+        words = [token.lower() for token in tokens]
+        if words[0] == "merge" and "using" in words:
+            tokens[words.index("using")] = "from"
+        if words[0] in ("create", "update", "merge") or ("insert", "overwrite") in itertools.pairwise(words):
+            verb = words.index("insert") if words[0] == "with" else 0
+            target = next(at for at in range(verb + 1, len(words)) if words[at] not in BEFORE_TARGET)
+            tokens[verb + 1 : target] = ["into"]
+        found = tables_in(" ".join(tokens), default_schema) or ()
+        edges |= {(a[1], b[1]) for a, b in itertools.product(found, found) if (a[0], b[0]) == ("input", "output")}
+    return edges
+
+
+def table_flows(texts: dict):
     edges = defaultdict(list)
-    for query in data.by("query_log", "query_id").values():
-        found = tables_in(query["sql_text"], query["default_schema"]) or ()
-        for (first_role, source), (second_role, target) in itertools.product(found, found):
-            if (first_role, second_role) == ("input", "output"):
-                edges[query["data_source"], source, target].append(query)
+    for query in texts.values():
+        for edge in statement_edges(query["sql_text"], query["default_schema"]):
+            edges[query["data_source"], *edge].append(query)
     for edge, queries in edges.items():
         users = {query["user_name"] for query in queries} - {None}
         yield *edge, len(queries), len(users), max(query["executed_at"] for query in queries)
 
 
+def query_table_flows(data: Data):
+    return table_flows(data.by("query_log", "query_id"))
+
+
+def script_table_flows(data: Data):
+    return table_flows(data.by("script_log", "script_id"))
+
+
 def table_usage(data: Data):
     queries, uses = data.by("query_log", "query_id"), defaultdict(list)
     for query_id, role, name in query_log_lineage(data):
@@ -398,3 +424,132 @@ def golden_ordered_check(data: Data):
 
     verdicts = _verdicts(data, partners)
     return [(row["expected_id"], row["job_name"], row["event_pos"], *verdict) for row, *verdict in verdicts]
+
+
+def folder_dataset(folder: str) -> tuple[str, str]:
+    scheme, authority, path = re.fullmatch(r"(?s)(?:([^:/]+):)?(?://([^/]*))?(.*)", folder).groups()
+    path = path.rstrip("/") or path[:1]
+    if not scheme:
+        return "file", path
+    return f"{scheme}://{authority}" if authority else scheme, path.removeprefix("/") if path.count("/") == 1 else path
+
+
+def whole(value) -> int | None:
+    return value if type(value) is int else None
+
+
+def as_text(value) -> str | None:
+    return value if value is None or isinstance(value, str) else json.dumps(value)
+
+
+def history_records(data: Data) -> dict[str, dict[str, dict]]:
+    """Per application and last word of the kind of record, the first record of each id."""
+    id_paths = {"SQLExecution": ["executionId"], "Job": ["Job ID"], "Task": ["Task Info", "Task ID"]}
+    applications = defaultdict(lambda: defaultdict(dict))
+    for row in data.by("spark_history", "line_id").values():
+        line = load(row["line"])
+        if kind := re.search(r"SparkListener((Application|SQLExecution|Job|Task)(Start|End))$", str(dig(line, "Event"))):
+            record_id = whole(dig(line, *id_paths[kind[2]])) if kind[2] in id_paths else 0
+            if record_id is not None:
+                applications[row["app_id"]][kind[1]].setdefault(record_id, line)
+    return applications
+
+
+def spark_history_lineage(data: Data):
+    write = "Execute InsertIntoHadoopFsRelationCommand"
+    for app_id, records in history_records(data).items():
+        for number, start in records["SQLExecutionStart"].items():
+            nodes, entries, outputs = [start.get("sparkPlanInfo")], [], defaultdict(bool)
+            for node in nodes:
+                nodes += as_list(dig(node, "children"))
+                entries += str(dig(node, "metadata", "Location")).partition("[")[2].removesuffix("]").split(", ")
+                target = str(dig(node, "simpleString")).partition(f"{write} ")[2].partition(", ")[0]
+                if target and node.get("nodeName") == write:
+                    outputs[folder_dataset(target)] |= ", Overwrite," in node["simpleString"]
+            is_cut = any(entry.endswith("...") for entry in entries)
+            for source in {folder_dataset(entry) for entry in entries if entry and not entry.endswith("...")}:
+                yield app_id, number, "input", *source, None, is_cut
+            for target, overwritten in outputs.items():
+                yield app_id, number, "output", *target, "OVERWRITE" if overwritten else None, is_cut
+
+
+def import_spark_history(data: Data):
+    for app_id, records in history_records(data).items():
+        jobs_of, owner = defaultdict(list), {}
+        for job_id, job in sorted(records["JobStart"].items()):
+            execution = str(dig(job, "Properties", "spark.sql.execution.id"))
+            jobs_of[("sql", int(execution)) if execution.isdigit() else ("job", job_id)].append(job_id)
+            owner = dict.fromkeys(set(map(whole, as_list(job.get("Stage IDs")))) - {None}, job_id) | owner
+        runs = [("sql", number) for number in records["SQLExecutionStart"]] + [it for it in jobs_of if it[0] == "job"]
+        for kind, number in runs:
+            if kind == "sql":
+                start, end = records["SQLExecutionStart"][number], records["SQLExecutionEnd"].get(number)
+                times, root = (start.get("time"), dig(end, "time")), start.get("sparkPlanInfo")
+                if str(dig(root, "nodeName")).startswith("WholeStageCodegen"):
+                    root = next(iter(as_list(root.get("children"))), None)
+                label = dig(root, "nodeName")
+            else:
+                start, end = records["JobStart"][number], records["JobEnd"].get(number)
+                times = start.get("Submission Time"), dig(end, "Completion Time")
+                rdds = [rdd for stage in as_list(start.get("Stage Infos")) for rdd in as_list(dig(stage, "RDD Info"))]
+                numbered = {rdd["RDD ID"]: rdd.get("Name") for rdd in rdds if whole(dig(rdd, "RDD ID")) is not None}
+                label = numbered.get(max(numbered, default=None))
+            parts = map(as_text, (dig(records["ApplicationStart"].get(0), "App Name"), label))
+            name = ".".join("unknown" if part is None else snake(part) for part in parts)
+            results = [dig(records["JobEnd"].get(job_id), "Job Result", "Result") for job_id in jobs_of[kind, number]]
+            written = [
+                dig(task, "Task Metrics", "Output Metrics")
+                for task in records["TaskEnd"].values()
+                if owner.get(whole(task.get("Stage ID"))) in jobs_of[kind, number]
+                and dig(task, "Task End Reason", "Reason") == "Success"
+            ]
+            counts = ([whole(dig(it, key)) for it in written] for key in ("Records Written", "Bytes Written"))
+            totals = [sum(filter(None, each)) if set(each) - {None} else None for each in counts]
+            end_type = "FAIL" if "JobFailed" in results or as_text(dig(end, "errorMessage")) else "COMPLETE"
+            for event_type, millis, figures in zip(("START", end_type), map(whole, times), ([None] * 2, totals)):
+                if millis is not None:
+                    moment = datetime(1970, 1, 1) + timedelta(milliseconds=millis)
+                    yield app_id, kind, number, event_type, moment, name, *figures
+
+
+def distances(successors: dict, starts) -> dict:
+    """The fewest edges, one at least, from any of `starts` to each node that they reach."""
+    found, frontier = {}, set(starts)
+    for hops in itertools.count(1):
+        frontier = {after for node in frontier for after in successors.get(node, ())} - found.keys()
+        if not frontier:
+            return found
+        found |= dict.fromkeys(frontier, hops)
+
+
+def dataset_lineage_by_uri(data: Data):
+    steps = {"downstream": defaultdict(set), "upstream": defaultdict(set)}
+    for edge in data.rows("dataset_edges"):
+        source, target = (canonical(edge[f"{end}_namespace"], edge[f"{end}_name"]) for end in ("source", "target"))
+        steps["downstream"][source].add(target)
+        steps["upstream"][target].add(source)
+    aliases = data.rows("canonical_datasets")
+    for uri in WATCHED_URIS:
+        named = {(it["canonical_namespace"], it["canonical_name"]) for it in aliases if it["uri"] == uri}
+        yield from [(uri, "self", *dataset, 0) for dataset in named] or [(uri, "unknown", "", "", None)]
+        for direction, successors in steps.items():
+            yield from ((uri, direction, *dataset, hops) for dataset, hops in distances(successors, named).items())
+
+
+def job_rerun_order(data: Data):
+    users = {"input": defaultdict(set), "output": defaultdict(set)}
+    for edge in data.rows("job_dataset_edges"):
+        dataset = canonical(edge["dataset_namespace"], edge["dataset_name"])
+        users[edge["role"]][dataset].add((edge["job_namespace"], edge["job_name"]))
+    feeders = {(row["job_namespace"], row["job_name"]): set() for row in data.rows("event_time_order")}
+    for dataset, readers in users["input"].items():
+        for reader in readers:
+            feeders[reader] |= users["output"][dataset] - {reader}
+    upstream = {job: distances(feeders, [job]) for job in feeders}
+    groups = {job: frozenset({job} | {other for other in upstream[job] if job in upstream[other]}) for job in feeders}
+
+    @cache
+    def wave(group: frozenset) -> int:
+        return max((1 + wave(groups[feeder]) for job in group for feeder in feeders[job] - group), default=0)
+
+    return [(*job, len(feeders[job]), *min(group), len(group), wave(group)) for job, group in groups.items()]

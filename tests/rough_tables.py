@@ -25,6 +25,9 @@ INTACT = {
     "validation_results": ("validation_id", "validated_at suite_name batch_id"),
     "command_log": ("execution_id node_pos", "node_class"),
     "stage_metrics": ("task_id", "execution_id job_id stage_id finished_at"),
+    "task_folders": ("instance_id", ""),
+    "script_log": ("script_id", "data_source executed_at"),
+    "spark_history": ("line_id", "app_id"),
     "customer": ("c_custkey", ""),
     "part": ("p_partkey", ""),
     "orders": ("o_orderkey", ""),

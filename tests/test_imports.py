@@ -1,5 +1,6 @@
 """Importing the files that Spark and the build tool really write."""
 
+import json
 import subprocess
 import sys
 
@@ -30,18 +31,27 @@ def test_a_real_spark_application_gives_lineage_and_statistics(spark, tables, tm
     (tmp_path / "logs").mkdir()
     subprocess.run([sys.executable, "-c", APPLICATION, str(tmp_path)], check=True, capture_output=True, timeout=300)
     for _ in range(2):
-        imports.import_spark_history(spark, str(tmp_path / "logs"), tables.data_dir)
+        events = imports.import_event_logs(spark, str(tmp_path / "logs"), tables.output_dir)
 
+    ends = events.where("event_type != 'START'")
+    assert_rows(ends.select("number", "event_type", "row_count"), [(0, "COMPLETE", 10), (1, "COMPLETE", 4), (2, "FAIL", None)])
+    assert ("nightly_load.execute_insert_into_hadoop_fs_relation_command",) in rows_of(ends, "job_name")
     a, b, c = (str(tmp_path / name) for name in "abc")
-    assert_rows(
-        rows_of(tables.run(engine.command_log_lineage), "role", "dataset_name", "lifecycle"),
-        [("output", a, None), ("input", a, None), ("output", b, "OVERWRITE"), ("input", a, None), ("output", c, None)],
-    )
-    assert tables.stored("unnamed_nodes").count() == 1
-    ends = tables.run(engine.command_run_events).where("event_type != 'START'")
-    job = "nightly_load.insert_into_hadoop_fs_relation_command"
-    expected = [(job, "COMPLETE", 10), (job, "COMPLETE", 4), (job, "FAIL", None)]
-    assert_rows(rows_of(ends, "job_name", "event_type", "row_count"), expected)
+    starts = tables.stored("history_events").where("event_type = 'START'").orderBy("number").collect()
+    assert [[entry.name for entry in row.inputs + row.outputs] for row in starts] == [[a], [a, b], [a, c]]
+
+
+def test_logged_secrets_reach_no_output_and_unreadable_lines_are_listed(tables):
+    # The secret is made up for the test.
+    start = {"Event": "SparkListenerJobStart", "Job ID": 0, "Submission Time": 1709510400000, "Properties": {"key": SECRET}}
+    failure = {"Result": "JobFailed", "Exception": {"Message": "no space"}}
+    end = {"Event": "SparkListenerJobEnd", "Job ID": 0, "Completion Time": 1709510460000, "Job Result": failure}
+    lines = [json.dumps(start)[:-1], *map(json.dumps, [start, end, end | {"Job Result": {}}, end | {"Job ID": None}, {}]), None]
+    tables.add("spark_history", [(number, "app", line) for number, line in enumerate(lines)])
+    events = tables.run(engine.import_spark_history).select("kind", "event_type", "event_time", "job_name")
+    assert_rows(events, [("job", "START", at(0), "unknown.unknown"), ("job", "FAIL", at(1), "unknown.unknown")])
+    assert rows_of(tables.stored("unreadable_lines"), "line_id") == [(0,), (4,), (6,)]
+    assert "no space" in tables.all_output() and SECRET not in tables.all_output()
 
 
 def test_target_folders_become_build_artifacts(spark, tables, tmp_path):

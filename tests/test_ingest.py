@@ -3,9 +3,10 @@
 import json
 from pathlib import Path
 
+from lineloom.functions.documents import nesting_depth
 from lineloom.plans import event_log
 from lineloom.sources import inbox as raw
-from tests.builders import at, frame, inbox, payload, uuid
+from tests.builders import at, evaluate, frame, inbox, payload, uuid
 from tests.compare import assert_rows, rows_of
 
 RICH = payload(
@@ -20,6 +21,12 @@ REJECTED = {
     None: ["malformed"],
     payload()[:-1]: ["malformed"],
     f"[\n{payload()}\r\n]": ["malformed"],
+    payload() + "}]": ["malformed"],
+    payload() + ',"x":1': ["malformed"],
+    payload() + "}] junk": ["malformed"],
+    payload() + ',"x"]': ["malformed"],
+    payload().replace('"', "'"): ["malformed"],
+    payload(extra="here").replace('"here"', "[" * 5000 + "]" * 5000): ["beyond_limits"],
     payload(run={"runId": ""}, eventType="start"): ["bad_run_id", "bad_event_type"],
     payload(run=..., job={"name": "job"}, eventTime=None): ["missing_run_id", "missing_job", "missing_time"],
     payload(eventTime="2024-13-01T00:00:00", producer=...): ["bad_time", "missing_producer"],
@@ -36,6 +43,40 @@ def test_every_payload_ends_up_once_in_the_table_or_unchanged_in_quarantine(tabl
     assert_rows(result.where("accepted"), [(1, True, "OTHER", at(23 * 60), uuid(1), "ns", "job", 1, 0)])
     assert_rows(rows_of(tables.stored("quarantine"), "payload", "violations"), REJECTED.items())
     assert Path(tables.output_dir, "events", "event_date=2024-03-04").is_dir()
+    listed = [(number, violation) for number, found in enumerate(REJECTED.values(), 2) for violation in found]
+    assert_rows(tables.run(event_log.event_violations), listed)
+
+
+def test_long_deep_and_string_facets_are_kept_as_they_are(tables):
+    sent = {"long": json.dumps("x" * 20_000_001), "deep": "[" * 2400 + "]" * 2400, "number": "1", "none": None}
+    sent |= {text: json.dumps(text) for text in ("123", "true", "{oops")}
+    members = ",".join(f'"{name}":{text or "null"}' for name, text in sent.items())
+    tables.add("event_inbox", inbox(payload(run={"runId": uuid(1), "facets": "here"}).replace('"here"', f"{{{members}}}")))
+    tables.run(event_log.ingest_event_log)
+    assert [event.run_facets == sent for event in tables.stored("events").collect()] == [True]
+
+
+def test_wide_and_deep_documents_flatten_in_few_passes(tables):
+    wide = json.dumps({"inputs": [{"name": f"[{number}", "facets": {}} for number in range(32_000)]})
+    tables.add("event_inbox", inbox(wide, '{"a":' * 1100 + "1" + "}" * 1100, "{}}]"))
+    leaves = tables.run(event_log.flatten_event_json)
+    assert_rows(leaves.groupBy("inbox_id").count(), [(1, 64_000), (2, 1)])
+    assert evaluate(tables.spark, nesting_depth("text"), [wide, '["\\"[["]', "1"]) == [4, 1, 0]
+
+
+def test_loads_add_up_and_a_repeat_changes_nothing(tables):
+    late = at(7 * 24 * 60)
+    tables.add("event_inbox", [*inbox(payload(), None), (3, late, "gate", payload()), (4, late, "gate", "{")])
+    accepted, rejected = (True, "START", at(0), uuid(1), 0, 0), (False, *[None] * 5)
+    expected = [(1, 1, *accepted), (2, 1, *rejected), (3, 2, *accepted), (4, 2, *rejected)]
+    assert_rows(tables.run(event_log.append_event_loads), expected)
+
+
+def test_a_second_file_of_bare_events_is_added_to_the_first(tables, tmp_path):
+    for day, load_no in [(1, None), (2, None), (2, 2)]:
+        (tmp_path / f"day{day}").write_text(payload(run={"runId": uuid(day)}))
+        loaded = event_log.ingest_files(tables.spark, str(tmp_path / f"day{day}"), tables.output_dir, True, load_no)
+    assert rows_of(loaded, "load_no", "run_id") == [(1, uuid(1)), (2, uuid(2))]
 
 
 def test_unknown_facets_survive_a_trip_through_table_and_export(tables, tmp_path):

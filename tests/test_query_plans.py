@@ -5,7 +5,9 @@ import re
 import pytest
 
 from lineloom.jobs import all_jobs
-from lineloom.sources.tables import spread
+from lineloom.operators.facet_audit import schema_urls
+from lineloom.sources.tables import read_table, spread
+from lineloom.streaming.run_tracking import first_of_each_type
 from tests.compare import executed_plan
 
 JOBS = all_jobs()
@@ -60,7 +62,27 @@ def test_jobs_shuffle_no_more_than_they_must_and_use_no_window(plan_of, name, sh
     ("name", "documents"), [("event_violations", 1), ("warehouse_job_stats", 1), ("build_output_stats", 3)]
 )
 def test_each_document_is_parsed_once(plan_of, name, documents):
-    assert plan_of(name).count("parseJson(") == documents
+    assert plan_of(name).count("from_json(ArrayType(VariantType") == documents
+
+
+def shuffled_columns(plan: str) -> list[str]:
+    """For each shuffle that the plan needs, the list of columns that it carries."""
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: .*ENSURE_REQUIREMENTS", plan)
+
+
+def test_no_facet_text_is_shuffled_to_audit_schemas(spark, sample_dir):
+    (carried,) = shuffled_columns(executed_plan(schema_urls(read_table(spark, sample_dir, "run_events"))))
+    assert "facet_json" not in carried
+
+
+def test_exported_documents_are_shuffled_once(plan_of):
+    assert sum("event_json" in it or "first#" in it for it in shuffled_columns(plan_of("export_canonical_events"))) == 1
+
+
+def test_events_are_shuffled_once_to_drop_their_repeats(spark, sample_dir, plan_of):
+    events = read_table(spark, sample_dir, "run_events")
+    plan = executed_plan(first_of_each_type(events, events.select("run_id", "event_type")))
+    assert sorted(carried.count("#") for carried in shuffled_columns(plan)) == [2, 4]
 
 
 def test_a_date_range_reaches_the_scan(plan_of):

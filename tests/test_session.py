@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lineloom import session
+from lineloom.jobs import all_jobs, file_jobs
+from lineloom.sources.tables import read_table
 
 
 def cluster_session(settings: dict) -> Mock:
@@ -41,6 +43,16 @@ def test_a_sessions_own_tuning_is_kept(spark, settings):
     assert session.configure(spark).conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
 
 
+def test_jobs_prepare_the_session_and_readers_leave_it_alone(spark, sample_dir):
+    other, zone = spark.newSession(), "spark.sql.session.timeZone"
+    other.conf.set(zone, "Asia/Tokyo")
+    read_table(other, sample_dir, "run_events")
+    assert other.conf.get(zone) == "Asia/Tokyo"
+    all_jobs()["run_state"](other, sample_dir)
+    assert other.conf.get(zone) == "UTC"
+    assert all(hasattr(job, "__wrapped__") for job in (all_jobs() | file_jobs()).values())
+
+
 def test_wide_rows_reach_python_in_batches_that_fit_a_socket_buffer(spark):
     @F.arrow_udf("long")
     def batch_bytes(texts: pa.Array) -> pa.Array:

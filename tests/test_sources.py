@@ -9,6 +9,7 @@ from lineloom.jobs import all_jobs
 from lineloom.plans import all_sources, builds, databases, engine, orchestration, run_reports
 from lineloom.sources import extractors
 from lineloom.sources.command_rules import CommandRule
+from lineloom.sources.platform import Platform
 from lineloom.streaming import run_tracking
 from tests import brute_force, small_platform
 from tests.builders import at, fields_of, uuid
@@ -206,15 +207,67 @@ def test_a_users_rules_add_to_and_override_the_built_in_ones(platform):
     assert [role[2] for role in roles if role[1] == "output"] == ["RENAME", "CREATE"]
 
 
-def test_a_stopped_backfill_resumes_and_merges_without_doubles(platform):
+def test_figures_of_builds_warehouse_jobs_and_tasks(platform):
+    daily = ("newer", "model.shop.daily")
+    fields = [(*daily, "k", "NUMBER", "key", "catalog"), (*daily, "z", "TEXT", None, "catalog")]
+    assert_rows(platform.run(builds.build_dataset_fields), fields)
+    assert_rows(platform.run(builds.build_output_stats), [(*daily, "dw.public.daily", 12, 2**62 + 1)])
+    unusable = [("running", "running", None, None, None), ("cut", "invalid", None, None, None)]
+    finished = [(job_id, "query", 100, 0, 8) for job_id in ("scheduled", "ad hoc")]
+    assert_rows(platform.run(databases.warehouse_job_stats), finished + unusable)
+    assert_rows(platform.run(databases.billed_bytes_by_dataset), [(at(0).date(), "p.d.out", 2, 0, 200)])
+    assert_rows(platform.run(engine.job_output_stats), [(1, 1, 8, 80, 1, 1), (1, 2, 2, None, 1, 1)])
+    uris = [(1, f"{POSTGRES}/shop"), (2, "snowflake://acct/x"), (3, f"{POSTGRES}/shop")]
+    assert_rows(platform.run(orchestration.sanitize_connection_uris), uris)
+
+
+def test_validated_tables_carry_their_catalogued_schema(platform):
+    common = {"validated_at": at(5), "suite_name": "suite", "batch_id": "b1"}
+    postgres = {"validation_id": 5, "source_url": f"postgresql://ann:{SECRET}@DB:5432/shop", "table_name": "totals"}
+    snowflake = {"validation_id": 6, "source_url": "snowflake://ACCT/dw", "table_schema": "public", "table_name": "Sales"}
+    platform.add("validation_results", [common | postgres, common | snowflake])
+    assert_rows(
+        platform.run(databases.validation_dataset_fields).drop("dataset_namespace"),
+        [
+            (1, "s.a", 0, None, None),
+            (1, "b", 0, None, None),
+            (2, "p.d.out", 1, "k", "INT64"),
+            (5, "totals", 1, "week", "UNKNOWN"),
+            (5, "totals", 2, "total", "numeric"),
+            (6, "public.Sales", 1, "AMOUNT", "NUMBER"),
+        ],
+    )
+    assert SECRET not in platform.all_output()
+
+
+def test_execution_events_show_their_plan_to_the_event_reports(tables):
+    def node(node_pos: int, parent_pos: int | None, node_class: str, **columns) -> dict:
+        return {"execution_id": 1, "node_pos": node_pos, "parent_pos": parent_pos, "node_class": node_class, **columns}
+
+    fields = [{"name": "k", "type": "long"}, None]
+    plan = [node(0, None, "CompactTable", started_at=at(0)), node(1, 0, "Union"), node(2, 1, "Range", schema_fields=fields)]
+    tables.add("command_log", [*plan, node(3, 1, "LogicalRelation"), node(4, 1, "Range")])
+    tables.add("stage_metrics", [])
+    listed = "CompactTable:1,Union:3,Range:0,LogicalRelation:0,Range:0"
+    assert_rows(tables.run(engine.command_plan_facets), [(1, "START", listed, True, "CompactTable", "Range,Range", 2)])
+    assert_rows(tables.run(engine.unknown_plan_nodes), [(1, 2, "leaf", "Range", 2), (1, 4, "leaf", "Range", 0)])
+
+    tables.stored("execution_events").write.parquet(f"{tables.data_dir}/run_events.parquet")
+    unknown = rows_of(tables.run(JOBS["unknown_sources"]), "kind", "source_name")
+    assert unknown == [("plan_input", "Range"), ("plan_output", "CompactTable")]
+    assert (1, "Union", 3) in rows_of(tables.run(JOBS["logical_plan_nodes"]), "node_pos", "node_class", "num_children")
+
+
+def test_a_stopped_backfill_resumes_and_merges_without_doubles(platform, monkeypatch):
     def unavailable(_):
         raise OSError("made-up outage")
 
     def converted_plans() -> set[Path]:
         return set(Path(platform.output_dir, "converted/initial/source=command_log").iterdir())
 
-    with pytest.raises(OSError, match="made-up outage"):
-        platform.run(all_sources.all_sources_backfill, custom={"BashOperator": unavailable})
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up outage"):
+        patch.setattr(Platform, "task_events", unavailable)
+        platform.run(all_sources.all_sources_backfill)
     done_before_the_stop = converted_plans()
     custom = {"BashOperator": extractors.locations_in_code}
     merged = rows_of(platform.run(all_sources.all_sources_backfill, custom=custom))
@@ -234,7 +287,7 @@ def test_a_stopped_backfill_resumes_and_merges_without_doubles(platform):
     }
     end = by(stored, "run_id", "event_type")[REGISTERED_RUN, "COMPLETE"]
     assert json.loads(end.job_facets["sql"]) == {"query": "as sent"} and "externalQuery" in end.run_facets
-    assert [entry.name for entry in end.inputs + end.outputs] == ["as sent", "shop.public.totals"]
+    assert [entry.name for entry in end.inputs + end.outputs] == ["as sent", "shop.public.sales", "shop.public.totals"]
     assert by(stored, "job_name")["nightly.task6"].outputs[0].namespace == "gs://out"
     assert SECRET not in platform.all_output()
 
