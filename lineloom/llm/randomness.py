@@ -64,7 +64,7 @@ def battery(token: Column, encoding: Column) -> Column:
         stays_less_changes = neighbours(lambda one, other: F.signum(one * other))
         covariance = neighbours(lambda one, other: one * other) / ((size * size - 1) / 12)
         return record(
-            symbols=_chi_squared_tail(squares * size / length - length, size - 1),
+            symbols=_uniformity_tail(squares * size / length - length, size, length.cast("double")),
             classes=_class_test(token, alphabet),
             runs=2 * _normal_tail(F.abs(stays_less_changes) / F.sqrt(length - 1)),
             serial=2 * _normal_tail(F.abs(covariance) / F.sqrt(length - 1)),
@@ -119,6 +119,14 @@ def _class_test(token: Column, alphabet: Column) -> Column:
     return let(F.array_compact(F.array(*[term(F.lit(pattern)) for pattern in _CHARACTER_CLASSES])), tail)
 
 
+def _uniformity_tail(statistic: Column, size: Column, length: Column) -> Column:
+    """With few draws per symbol, the statistic has a longer tail than chi-squared. So three exact moments are matched."""
+    variance = 2 * (size - 1) * (length - 1) / length
+    scale = (size + 2 * length - 6) / (2 * length)
+    degrees = variance / (2 * scale * scale)
+    return _chi_squared_tail(degrees + (statistic - size + 1) / scale, degrees)
+
+
 def _chi_squared_tail(statistic: Column, degrees: Column) -> Column:
     """By Wilson and Hilferty's cube-root transformation."""
     variance = 2 / (9 * degrees)
