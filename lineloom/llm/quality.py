@@ -20,8 +20,10 @@ from lineloom.llm.text_features import MEASURES, WORD_BUCKETS, text_features
 
 _STEPS = 300
 _LEARNING_RATE = 0.1
-# The ridge penalty is this much divided by the number of positives.
-_RIDGE = 1.0
+# The ridge penalty is this much, or one over the number of positives if that is more.
+_RIDGE = 0.004
+# The few measures are scaled up against the many word shares, so that the ridge restrains them less.
+_MEASURE_GAIN = 3.0
 _LEAST_SPREAD = 0.02
 _PRIOR_RANGE = (0.01, 0.99)
 
@@ -113,7 +115,7 @@ def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
 def _design(features: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
     """A constant, how far each measure lies above and below the positives' usual range, and the word shares."""
     deviations = (features[:, :MEASURES] - centre) / spread
-    excess = np.arcsinh(np.maximum(np.hstack([deviations, -deviations]) - 1, 0))
+    excess = _MEASURE_GAIN * np.arcsinh(np.maximum(np.hstack([deviations, -deviations]) - 1, 0))
     return np.hstack([np.ones((len(features), 1)), excess, features[:, MEASURES:]], dtype=np.float32)
 
 
@@ -129,7 +131,7 @@ def _descend(gradient: Callable[[np.ndarray], np.ndarray], good: np.ndarray) ->
     weights, momentum, scale = np.zeros((3, good.shape[1]), np.float32)
     for step in range(1, _STEPS + 1):
         slope = gradient(weights)
-        slope[1:] += _RIDGE / len(good) * weights[1:]
+        slope[1:] += max(_RIDGE, 1 / len(good)) * weights[1:]
         momentum, scale = 0.9 * momentum + 0.1 * slope, 0.99 * scale + 0.01 * slope**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)
         weights = weights - _LEARNING_RATE * (1 - step / _STEPS) * direction

@@ -11,6 +11,7 @@ from lineloom.llm import chat, decontamination, language, packing, quality, repe
 from lineloom.llm.embedding_dedup import embedding_groups
 from lineloom.llm.joins import broadcast_if_small
 from lineloom.llm.sampling import is_held_out
+from lineloom.session import job
 from lineloom.sources.tables import read_table, spread
 
 TOKENIZER = "word_bpe_49k.json"
@@ -23,22 +24,26 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"), "doc_id")
 
 
+@job
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's links to near duplicates of the same label, its group, and whether it is the one to keep."""
     return embedding_groups(read_table(spark, data_dir, "embeddings"))
 
 
+@job
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 64) -> DataFrame:
     """Every document with its slot and shard."""
     return sharding.assign_shards(read_table(spark, data_dir, "documents"), shards)
 
 
+@job
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, in hex, and the smallest id among its near duplicates."""
     groups = simhash.near_duplicate_groups(read_documents(spark, data_dir))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+@job
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeats of 200 bytes or more, and a digest of the rest."""
     return repeats.remove_repeats(read_documents(spark, data_dir)).select(
@@ -52,6 +57,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, whether it is `contaminated`, by how many benchmark items, and the one it matches best."""
     matches = decontamination.benchmark_matches(
@@ -66,6 +72,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     return pack(read_documents(spark, data_dir), tokenizer_dir).drop("ids")
@@ -78,6 +85,7 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
 
 
+@job
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its secrets' count by kind, a digest of the pattern matches, and all `spans` as kind:start:end."""
     rank = translate("kind", {kind: rank for rank, kind in enumerate(secret_scan.KINDS)})
@@ -99,6 +107,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_every_document(spark, data_dir, found).select("doc_id", *base_counts, *texts, random_count)
 
 
+@job
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, from a model that has not seen the held-out quarter."""
     model = language.train_language_model(read_table(spark, data_dir, "documents").where(~is_held_out()))
@@ -106,6 +115,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
+@job
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, learned from the documents labelled good outside the held-out quarter."""
     unlabelled = read_table(spark, data_dir, "documents").where(~is_held_out())
