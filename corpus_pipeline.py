@@ -7,36 +7,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineloom.llm import decontamination, language, queries, secret_scan, simhash
-from lineloom.session import configure, stage_as_table
+from lineloom.session import job, stage_as_table
 from lineloom.sources.tables import read_table
 
 
+@job
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are in none of them with confidence."""
-    configure(spark)
     return language.keep_identified(docs, language.train_language_model(docs))
 
 
+@job
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose fingerprints over 3-word shingles link within 3 bits."""
-    configure(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
+@job
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the table `benchmark`."""
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@job
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret with a placeholder, and bring `n_chars` up to date."""
     redacted = secret_scan.redact_secrets(docs)
     return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
 
+@job
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and pack them into sequences of 2048 tokens, one row per piece."""
-    configure(spark)
     return queries.pack(docs)
 
 
@@ -49,6 +51,7 @@ STAGES = [
 ]
 
 
+@job
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`. Each one's result is written to the shared folder and read back."""
     docs = queries.read_documents(spark, sf_dir)
