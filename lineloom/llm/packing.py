@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lineloom.functions.columns import named
 from lineloom.llm.batches import declared, map_batches, text_bytes
-from lineloom.llm.tokens import ID_BYTES, Encoder, as_bytes
+from lineloom.llm.tokens import ID_BYTES, as_bytes, load_encoder
 
 
 def pack_documents(
@@ -107,12 +107,15 @@ class OpenWindows:
 
 
 def _pieces(docs: DataFrame, tokenizer_file: str, end_id: int, window: int) -> DataFrame:
-    encoder = Encoder(docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8")))
+    # A broadcast value outlives the task in its worker, and so does the encoder with the words it has seen.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     def cut(batch: pa.RecordBatch) -> dict:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = load_encoder(shared.value["definition"])
         pieces = []
-        for row, text in enumerate(batch["text"].to_pylist()):
-            ids = encoder.encode(text) + as_bytes([end_id])
+        for row, ids in enumerate(shared.value["encoder"].encode(batch["text"])):
+            ids += as_bytes([end_id])
             tokens = len(ids) // ID_BYTES
             for start in range(0, tokens, window):
                 length = min(window, tokens - start)
@@ -121,4 +124,5 @@ def _pieces(docs: DataFrame, tokenizer_file: str, end_id: int, window: int) -> D
         return {"doc_id": batch["doc_id"].take(rows), **dict(zip(("start", "length", "ids", "doc_tokens"), columns))}
 
     layout = f"{declared(docs, 'doc_id')}, start long, length long, ids binary, doc_tokens long"
-    return map_batches(docs.select("doc_id", text_bytes()), cut, layout)
+    text = F.make_valid_utf8(text_bytes().cast("string")).alias("text")
+    return map_batches(docs.select("doc_id", text), cut, layout)
