@@ -120,7 +120,7 @@ def _class_test(token: Column, alphabet: Column) -> Column:
 
 
 def _uniformity_tail(statistic: Column, size: Column, length: Column) -> Column:
-    """With few draws per symbol, the statistic has a longer tail than chi-squared. So three exact moments are matched."""
+    """With few draws per symbol the tail is longer than chi-squared, so three exact moments are matched."""
     variance = 2 * (size - 1) * (length - 1) / length
     scale = (size + 2 * length - 6) / (2 * length)
     degrees = variance / (2 * scale * scale)

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lineloom.functions.columns import named, quoted, record, with_computed
+from lineloom.functions.columns import let, named, quoted, record, with_computed
 from lineloom.llm.joins import broadcast_if_small, row_key
 from lineloom.llm.randomness import battery, combined, encoding_of, not_shown_structured
 from lineloom.session import stage_as_table
@@ -23,8 +23,10 @@ class Rule(NamedTuple):
     min_length: int
 
 
+# A value assigned to a telling name, a cloud access key id, and a long run of hex digits.
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 BASE_RULES = {
-    "assign": Rule(r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    "assign": Rule(_ASSIGNMENT, 2, 6),
     "access": Rule("AKIA[A-Z0-9]{16,}", 0, 20),
     "hex": Rule("[0-9a-f]{24,}", 0, 24),
 }
@@ -47,8 +49,11 @@ def redact_secrets(
     docs: DataFrame, placeholder: str = "[REDACTED]", min_token_length: int = 20, false_discovery_rate: float = 0.01
 ) -> DataFrame:
     """All documents, with `placeholder` in place of each run of text that `find_secrets` covers. Null stays null."""
+    # Secrets are ASCII. Cutting by bytes takes constant time, where cutting by characters would scan the text.
+    in_bytes = named(start=F.col("end_byte") - F.col("length"), end="end_byte")
+    spans = _spans(docs, min_token_length, false_discovery_rate).select("document", *in_bytes)
     earlier = Window.partitionBy("document").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
-    spans = _spans(docs, min_token_length, false_discovery_rate).withColumn("reach", F.max("end").over(earlier))
+    spans = spans.withColumn("reach", F.max("end").over(earlier))
     clean_before = record(start=F.coalesce("reach", F.lit(0)), end="start")
     opens_run = F.isnull("reach") | (F.col("start") > F.col("reach"))
     edits = spans.groupBy("document").agg(
@@ -57,11 +62,14 @@ def redact_secrets(
     edits = stage_as_table(edits)
     edits = broadcast_if_small(edits, edits.select(F.explode("clean")).count())
 
+    def redacted(text: Column) -> Column:
+        parts = F.transform("clean", lambda it: F.substr(text, it.start + 1, it.end - it.start))
+        whole = F.array_append(parts, F.substr(text, F.col("rest") + 1))
+        return F.array_join(whole.cast("array<string>"), placeholder)
+
     rows = docs.select(F.struct(*map(quoted, docs.columns)).alias("row"), row_key(docs).alias("document"))
-    text = F.col("row.text")
-    parts = F.transform("clean", lambda it: F.substr(text, it.start + 1, it.end - it.start))
-    redacted = F.array_join(F.array_append(parts, F.substr(text, F.col("rest") + 1)), placeholder)
-    edited = F.col("row").withField("text", F.coalesce(redacted, text))
+    text = F.when(F.isnotnull("rest"), let(F.make_valid_utf8("row.text").cast("binary"), redacted))
+    edited = F.col("row").withField("text", F.coalesce(text, "row.text"))
     return rows.join(edits, "document", "left").select(edited.alias("row")).select("row.*")
 
 
@@ -88,7 +96,8 @@ def _matches(docs: DataFrame, rules: dict[str, Rule]) -> DataFrame:
         measured.drop("secret")
         .repartition("document")
         .dropDuplicates(["document", "kind", "number"])
-        .withColumn("end", F.sum("advance").over(so_far).cast("int"))
+        .withColumn("end", F.sum("advance.chars").over(so_far).cast("int"))
+        .withColumn("end_byte", F.sum("advance.bytes").over(so_far).cast("int"))
         .where(F.col("length") >= F.col("min_length"))
         .withColumn("start", F.col("end") - F.col("length"))
         .drop("number", "advance", "min_length")
@@ -105,7 +114,8 @@ def _in_order(kind: str, rule: Rule) -> Column:
     )
 
     def described(piece: Column, number: Column) -> Column:
-        advance = F.length(piece.gap) + F.length(piece.match)
+        passed = F.concat(piece.gap, piece.match)
+        advance = record(chars=F.length(passed), bytes=F.octet_length(passed))
         least = F.lit(rule.min_length)
         return record(kind=F.lit(kind), number=number, advance=advance, secret=piece.secret, min_length=least)
 

@@ -54,7 +54,10 @@ def made_up_key(seed: int, encoding: str, length: int) -> str:
 def test_base_spans_are_those_of_a_plain_search(spark):
     parts = ["token", "API_Key", "ſecret", "=", ": ", '"', "😀", "\n", " ", "AKIA", "0" * 8, "Z" * 8, "abcdef", "x"]
     texts = [*ODD_TEXTS, "token=token = abcdefgh", "Secret:12345", f"{prose(1, 80_000)} passwd='hunter22'"]
-    texts += ["".join(random.Random(seed).choices(parts, [6, 3, 1, 8, 2, 2, 1, 1, 2, 4, 14, 5, 6, 1], k=60)) for seed in range(200)]
+    texts += [
+        "".join(random.Random(seed).choices(parts, [6, 3, 1, 8, 2, 2, 1, 1, 2, 4, 14, 5, 6, 1], k=60))
+        for seed in range(200)
+    ]
     found = find_secrets(documents(spark, texts, more=[(20, texts[20])])).where("kind != 'random'")
     expected = [(doc_id, *span) for doc_id, text in enumerate(texts) for span in plain_spans(text)]
     assert_rows(found.select("doc_id", "kind", "start", "end"), expected)
@@ -69,6 +72,12 @@ def test_the_battery_adds_keys_of_every_encoding_and_no_ordinary_tokens(spark):
     assert len(flagged) >= 0.99 * len(keys)
 
 
+def test_a_lower_false_discovery_rate_keeps_a_key_that_looks_structured_by_chance(spark):
+    # By simulation, one random key in 900 repeats its symbols as often as this one.
+    docs = documents(spark, [made_up_key(1, "base64", 42)])
+    assert [find_secrets(docs, false_discovery_rate=rate).count() for rate in (0.01, 0.001)] == [0, 1]
+
+
 def test_the_statistics_are_the_textbook_ones(spark):
     token, text = made_up_key(3, "hex", 64), F.col("text")
     (p,) = evaluate(spark, randomness.battery(text, randomness.encoding_of(text)), [token])
@@ -94,7 +103,7 @@ def test_each_length_has_its_own_threshold_and_copies_do_not_sway_it(spark):
 def test_redaction_removes_the_secrets_and_nothing_else(spark, request, large):
     if large:
         request.getfixturevalue("as_if_large")
-    key, digest = made_up_key(1, "base64", 42), made_up_key(2, "hex", 40)
+    key, digest = made_up_key(4, "base64", 42), made_up_key(2, "hex", 40)
     cases = {
         f'😀 token = "{digest}" and {key}==.': '😀 token = "[REDACTED]" and [REDACTED].',
         f"secret:x.{digest}.{digest}.y z": "secret:[REDACTED] z",
