@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes (spark, docs, sf_dir). All but the last return documents, with their columns unchanged.
+Each stage takes (spark, docs, sf_dir). All but the last return documents, with their columns unchanged,
+extra ones too. An empty table stays empty, and a text of any length is read whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,32 +14,49 @@ from lineloom.sources.tables import read_table
 
 @job
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that are in none of them with confidence."""
+    """Learn the languages from the labelled documents, and drop those that are in none of them with confidence.
+
+    Null, empty and letterless texts go. A document without `lang` or id is judged like any other, and
+    repeated rows share their fate. If no document has a `lang`, all that have a letter stay.
+    """
     return language.keep_identified(docs, language.train_language_model(docs))
 
 
 @job
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose fingerprints over 3-word shingles link within 3 bits."""
+    """Keep the first document of each group whose fingerprints over 3-word shingles link within 3 bits.
+
+    The first is the one with the smallest id, and a repeated row stays once. Null and empty texts form
+    one group. Rows without an id stay.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 @job
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table `benchmark`."""
+    """Drop the documents that hold an item of the table `benchmark`.
+
+    Each row is judged by its text alone, whatever its id. Null and empty texts stay, and such items match nothing.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 @job
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret with a placeholder, and bring `n_chars` up to date."""
+    """Replace every secret with a placeholder, and bring `n_chars` up to date.
+
+    Every row stays, repeated ones and those without an id too. A null text stays null, as does its `n_chars`.
+    """
     redacted = secret_scan.redact_secrets(docs)
     return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
 
 @job
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences of 2048 tokens, one row per piece."""
+    """Tokenize the documents and pack them into sequences of 2048 tokens, one row per piece.
+
+    Every row is packed, and a null or empty text as the end token alone. Equal lengths go in the order of their ids.
+    """
     return queries.pack(docs)
 
 
