@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -36,9 +36,11 @@ _HELP = {
 }
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None, spark: SparkSession | None = None, jobs: Mapping[str, Job] | None = None
+) -> None:
     """Run the job that the arguments name, then store its result or show the first rows."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, result_path = arguments.pop("job"), arguments.pop("result", None)
     result = job(spark or build_session(), **arguments)
     if result_path:
@@ -47,11 +49,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result.show(truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A parser whose result holds the `job` and those of its arguments that were given."""
     parser = argparse.ArgumentParser("lineloom", description="Lineage and data-quality jobs over execution metadata.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in (file_jobs() | all_jobs()).items():
+    for name, job in (jobs or file_jobs() | all_jobs()).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=purpose.splitlines()[0], description=purpose, argument_default=argparse.SUPPRESS

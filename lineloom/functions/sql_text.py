@@ -75,10 +75,11 @@ _NAME_WITHOUT_AS = rf"{_QUERY_START}{_WITH_START}(?:{_DEFINITION}\s*+,\s*+)*+(?!
 
 # Other ways to fill a table, each with its wording in terms of INTO and FROM.
 _TABLE_KINDS = "or replace|global|local|temp|temporary|unlogged|external|transient|materialized|secure|recursive"
+_ALIAS = rf"(?:\s++{_NAME}){{0,2}}?"
 _REWORDINGS = (
     (rf"{_keyword('insert overwrite')}(?!\s++{_keyword('into|(?:local )?directory')})", "insert into"),
     (_keyword(f"create (?:(?:{_TABLE_KINDS}) )*+(?:table|view)(?: if not exists)?"), "create into"),
-    (rf"{_keyword('merge(?: into)?')}\s*+({_NAME})(?:\s++{_NAME}){{0,2}}?\s++{_keyword('using')}", "merge into $1 from"),
+    (rf"{_keyword('merge(?: into)?')}\s*+({_NAME}){_ALIAS}\s++{_keyword('using')}", "merge into $1 from"),
     (rf"(\A|\))\s*+{_keyword('update(?: only)?')}(?!\s++{_keyword('set')})", "$1 update into"),
 )
 

@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,25 +14,27 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """The jobs over a folder of tables: the public functions that take a session and a `data_dir`."""
-    return _functions_taking("spark", "data_dir")
+    """The jobs over a folder of tables: those that take a `data_dir`."""
+    return _jobs_taking("data_dir")
 
 
 def file_jobs() -> dict[str, Job]:
-    """The jobs over raw files: the public functions that take a session and an `input_path`."""
-    return _functions_taking("spark", "input_path")
+    """The jobs over raw files: those that take an `input_path`."""
+    return _jobs_taking("input_path")
 
 
-def _functions_taking(*parameters: str) -> dict[str, Job]:
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The functions that a module defines and marks with `session.job`."""
+    return {
+        name: function
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and hasattr(function, "is_job")
+    }
+
+
+def _jobs_taking(parameter: str) -> dict[str, Job]:
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in vars(importlib.import_module(module.name)).items():
-                is_own = inspect.isfunction(function) and function.__module__ == module.name
-                if is_own and not name.startswith("_") and _first_parameters(function, len(parameters)) == parameters:
-                    found[name] = function
-    return found
-
-
-def _first_parameters(function: Callable, count: int) -> tuple[str, ...]:
-    return tuple(inspect.signature(function).parameters)[:count]
+            found |= jobs_in(importlib.import_module(module.name))
+    return {name: job for name, job in found.items() if parameter in inspect.signature(job).parameters}

@@ -35,9 +35,9 @@ def match_in_order(expected: DataFrame, inbox: DataFrame, ignored_keys: tuple[st
     """Judge each expected document against the event that its job sent at that position."""
     sent = stage(look_up(_headers(inbox), expected.select("job_name").distinct(), ["job_name"], "semi"))
     numbered = with_running(sent, ["job_name"], ["inbox_id"], number=running_sum(F.lit(1))).select(
-        "job_name", "inbox_id", *named(event_pos=F.col("number") - 1, sent_type="event_type")
+        "job_name", "inbox_id", *named(event_pos=(F.col("number") - 1).try_cast("int"), sent_type="event_type")
     )
-    pairs = _expectations(expected).join(numbered, ["job_name", "event_pos"], "left")
+    pairs = look_up(_expectations(expected), numbered, ["job_name", "event_pos"], "left")
     wrong_order = ~F.col("event_type").eqNullSafe(F.col("sent_type"))
     return _judge(pairs, inbox, ignored_keys, ("wrong_order", wrong_order))
 
@@ -69,8 +69,11 @@ def _judge(pairs: DataFrame, inbox: DataFrame, ignored_keys: tuple[str, ...], *f
     fault = first_label([("invalid", ~F.col("readable")), ("missing", F.isnull("inbox_id")), *faults])
     found = differences(F.when(fault.isNull(), F.col("document")), F.col("payload"), ignored_keys)
     outcome = F.coalesce(fault, F.when(F.size("differences") == 0, "match").otherwise("mismatch"))
+    # Pairs without a partner would all meet under the null id.
+    scattered = pairs.withColumn("lot", F.when(F.isnull("inbox_id"), F.col("expected_id")).otherwise(0))
+    payloads = inbox.select("inbox_id", "payload", F.lit(0).cast("bigint").alias("lot"))
     return (
-        look_up(pairs, inbox.select("inbox_id", "payload"), ["inbox_id"], "left")
+        look_up(scattered, payloads, ["inbox_id", "lot"], "left")
         .withColumn("differences", found)
         .select("expected_id", "job_name", "event_pos", "inbox_id", outcome.alias("outcome"), "differences")
     )

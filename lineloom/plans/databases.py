@@ -164,11 +164,12 @@ def validation_dataset_fields(
     validation, database table and column, read back from the events. A table that the catalogue lacks gives one
     row with ordinal 0.
     """
-    parsed, events = _store_validations(spark, data_dir, output_dir, namespace, read_table(spark, data_dir, "db_columns"))
+    db_columns = read_table(spark, data_dir, "db_columns")
+    parsed, events = _store_validations(spark, data_dir, output_dir, namespace, db_columns)
     of_tables = events.join(parsed.where(F.isnotnull("database")), "validation_id", "semi")
     fields = json_of(F.col("facets")["schema"])["fields"].read("array<struct<name:string,type:string>>")
-    listed = of_tables.select("validation_id", F.inline("inputs")).select("*", F.posexplode_outer(fields).alias("at", "it"))
-    return listed.select(
+    checked = of_tables.select("validation_id", F.inline("inputs"))
+    return checked.select("*", F.posexplode_outer(fields).alias("at", "it")).select(
         "validation_id",
         *named(
             dataset_namespace="namespace",

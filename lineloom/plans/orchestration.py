@@ -192,7 +192,8 @@ def custom_extractor_lineage(spark: SparkSession, data_dir: str, output_dir: str
 
     instances = read_table(spark, data_dir, "task_instances")
     metadata = Extractors({"FolderCopyOperator": extractor}).custom_metadata(instances)
-    folder, names = output_folder(spark, output_dir), instances.select("instance_id", tasks.job_name().alias("job_name"))
+    folder = output_folder(spark, output_dir)
+    names = instances.select("instance_id", tasks.job_name().alias("job_name"))
     stored = replace_table(names.join(metadata, "instance_id"), f"{folder}/folder_task_metadata")
     replace_table(stored.select("instance_id", "job_name", "error").dropna(), f"{folder}/failed_extractions")
 

@@ -61,6 +61,7 @@ def job(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     def started(spark: SparkSession, *arguments, **options) -> DataFrame:
         return function(configure(spark), *arguments, **options)
 
+    started.is_job = True
     return started
 
 

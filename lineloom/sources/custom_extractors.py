@@ -74,5 +74,6 @@ def run_isolated(extract: Extractor, instances: DataFrame, max_attempts: int = M
                 results.append(part.select("instance_id", F.lit(str(error) or repr(error)).alias("error")))
             else:
                 middle, attempts = (low + high) // 2, attempts + 2
-                waiting += [instances.where(F.col("instance_id").between(*ids)) for ids in ((low, middle), (middle + 1, high))]
+                halves = (low, middle), (middle + 1, high)
+                waiting += [instances.where(F.col("instance_id").between(*ids)) for ids in halves]
     return union_all(results)

@@ -229,12 +229,13 @@ class Extractors:
         found = [run_isolated(extract, instances.where(operator == name)) for name, extract in self.custom.items()]
         is_empty = count_of("inputs") + count_of("outputs") == 0
         outcome = first_label([("failed", F.isnotnull("error")), ("empty", is_empty)], "extracted")
-        run_facets, job_facets, inputs, outputs = (F.when(F.isnull("error"), F.col(it)) for it in facets.METADATA_COLUMNS)
+        run_facets, *others = (F.when(F.isnull("error"), F.col(column)) for column in facets.METADATA_COLUMNS)
         fallback = F.when(outcome != "extracted", _unknown_operator())
-        metadata = facets.event_metadata(facets.merge_facets(run_facets, fallback), job_facets, inputs, outputs)
+        metadata = facets.event_metadata(facets.merge_facets(run_facets, fallback), *others)
         served = instances.where(self.kind() == "custom").select("instance_id", "operator_class")
         once = union_all([nothing, *found]).dropDuplicates(["instance_id"])
-        return served.join(once, "instance_id", "left").select("instance_id", *metadata, outcome.alias("outcome"), "error")
+        every = served.join(once, "instance_id", "left")
+        return every.select("instance_id", *metadata, outcome.alias("outcome"), "error")
 
     def metadata(self, instances: DataFrame, jobs: DataFrame, db_columns: DataFrame) -> DataFrame:
         """The metadata of all instances, given the warehouse's `latest_jobs` and the catalogue."""

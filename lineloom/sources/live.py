@@ -1,6 +1,6 @@
 """Events that builds and executions sent themselves, under run ids of their own."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineloom.operators.skew import look_up
@@ -19,8 +19,10 @@ def under_sent_run_ids(derived: DataFrame, live: DataFrame) -> DataFrame:
     with_parent = derived.withColumn("parent_id", F.get_json_object(F.col("run_facets")["parent"], "$.run.runId"))
     matched = look_up(with_parent, sent_ids, ["run_id"], "left")
     matched = look_up(matched, sent_ids.toDF("parent_id", "sent_parent_id"), ["parent_id"], "left")
-    run_facets = F.transform_values(
-        "run_facets", lambda name, text: F.coalesce(F.when(name == "parent", F.replace(text, "parent_id", "sent_parent_id")), text)
-    )
+
+    def updated(name: Column, text: Column) -> Column:
+        return F.coalesce(F.when(name == "parent", F.replace(text, "parent_id", "sent_parent_id")), text)
+
+    run_facets = F.transform_values("run_facets", updated)
     renamed = matched.withColumns({"run_id": F.coalesce("sent_id", "run_id"), "run_facets": run_facets})
     return renamed.select(*derived.columns)

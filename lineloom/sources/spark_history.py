@@ -54,13 +54,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     matters = event.isin(APPLICATION, EXECUTION_START, EXECUTION_END, JOB_START, JOB_END, TASK_END)
     parsed = with_computed(with_documents(lines, parsed="line"), event=line["Event"].text, is_object=line.is_object)
     identified = with_computed(parsed.where(matters | ~F.col("is_object")), id=record_id)
-    return identified.select("line_id", "app_id", "event", "id", *named(unreadable=F.isnull("id"), fields=_fields(line)))
+    content = named(unreadable=F.isnull("id"), fields=_fields(line))
+    return identified.select("line_id", "app_id", "event", "id", *content)
 
 
 def records(parsed: DataFrame) -> DataFrame:
     """The first of each application's lines with the same event and id, staged."""
-    first = parsed.where(~F.col("unreadable")).groupBy("app_id", "event", "id").agg(F.min_by("fields", "line_id").alias("it"))
-    return stage(first.select("app_id", "event", "id", "it.*"))
+    key = ["app_id", "event", "id"]
+    first = parsed.where(~F.col("unreadable")).groupBy(*key).agg(F.min_by("fields", "line_id").alias("fields"))
+    return stage(first.select(*key, "fields.*"))
 
 
 def lineage(records: DataFrame) -> DataFrame:
@@ -146,14 +148,16 @@ def _fields(line: Json) -> Column:
     clock = {EXECUTION_START: "time", EXECUTION_END: "time", JOB_START: "Submission Time", JOB_END: "Completion Time"}
     millis = by_event({event: line[key].read("variant") for event, key in clock.items()})
     plan, written, result = line["sparkPlanInfo"], line["Task Metrics"]["Output Metrics"], line["Job Result"]
+    labels = {APPLICATION: line["App Name"].text, EXECUTION_START: _root_name(plan), JOB_START: _last_rdd(line)}
+    errors = {EXECUTION_END: non_empty(line["errorMessage"].text), JOB_END: result["Exception"]["Message"].text}
     return record(
         time=let(millis, lambda it: let(Json(it).whole.cast("string"), event_time)),
-        label=by_event({APPLICATION: line["App Name"].text, EXECUTION_START: _root_name(plan), JOB_START: _last_rdd(line)}),
+        label=by_event(labels),
         folders=by_event({EXECUTION_START: _plan_folders(plan)}),
         execution_id=line["Properties"]["spark.sql.execution.id"].text.try_cast("bigint"),
         stage_ids=line["Stage IDs"].read("array<bigint>"),
         outcome=by_event({JOB_END: result["Result"].text, TASK_END: line["Task End Reason"]["Reason"].text}),
-        error=by_event({EXECUTION_END: non_empty(line["errorMessage"].text), JOB_END: result["Exception"]["Message"].text}),
+        error=by_event(errors),
         stage_id=line["Stage ID"].whole,
         row_count=written["Records Written"].whole,
         size_bytes=written["Bytes Written"].whole,
@@ -175,7 +179,8 @@ def _plan_folders(plan: Json) -> Column:
 
     def descend(state: Column, _: Column) -> Column:
         below = F.flatten(F.array_compact(F.transform(state["level"], lambda node: Json(node)["children"].items)))
-        return record(level=below, seen=F.concat(state["seen"], F.transform(state["level"], lambda it: Json(it).read(_NODE))))
+        own = F.transform(state["level"], lambda node: Json(node).read(_NODE))
+        return record(level=below, seen=F.concat(state["seen"], own))
 
     start = record(level=F.array(plan.read("variant")), seen=F.array().cast(f"array<{_NODE}>"))
     nodes = F.aggregate(F.array_repeat(F.lit(True), F.shiftright(nesting_depth("line"), 1)), start, descend)["seen"]

@@ -7,12 +7,15 @@ from pyspark.sql.types import StructType
 from lineloom.functions.columns import quoted
 from lineloom.functions.facets import FACETS, INPUTS, OUTPUTS
 
+_EVENT = f"""
+    received_at timestamp, event_type string, event_time timestamp, run_id string, job_namespace string,
+    job_name string, run_facets {FACETS}, job_facets {FACETS}, inputs {INPUTS}, outputs {OUTPUTS},
+    producer string, schema_url string"""
+_QUERY = "executed_at timestamp, data_source string, user_name string, default_schema string, sql_text string"
+
 SCHEMAS = {
-    "run_events": f"""
-        event_id bigint, received_at timestamp, event_type string, event_time timestamp,
-        run_id string, job_namespace string, job_name string, run_facets {FACETS},
-        job_facets {FACETS}, inputs {INPUTS}, outputs {OUTPUTS}, producer string,
-        schema_url string""",
+    "run_events": f"event_id bigint, {_EVENT}",
+    "live_events": f"live_id bigint, {_EVENT}, invocation_id string, unique_id string, execution_id bigint",
     "event_inbox": "inbox_id bigint, received_at timestamp, source_id string, payload string",
     "expected_events": "expected_id bigint, job_name string, event_pos int, document string",
     "scheduler_log": """
@@ -27,9 +30,8 @@ SCHEMAS = {
     "db_columns": """
         data_source string, table_catalog string, table_schema string, table_name string,
         column_name string, ordinal_position int, udt_name string""",
-    "query_log": """
-        query_id bigint, executed_at timestamp, data_source string, user_name string,
-        default_schema string, sql_text string""",
+    "query_log": f"query_id bigint, {_QUERY}",
+    "script_log": f"script_id bigint, {_QUERY}",
     "warehouse_jobs": "job_id string, fetched_at timestamp, document string",
     "build_artifacts": """
         invocation_id string, project_name string, started_at timestamp, finished_at timestamp,
@@ -53,10 +55,6 @@ SCHEMAS = {
     "task_folders": "instance_id bigint, source_folders array<string>, target_folder string",
     "spark_history": "line_id bigint, app_id string, line string",
 }
-SCHEMAS["script_log"] = SCHEMAS["query_log"].replace("query_id", "script_id")
-SCHEMAS["live_events"] = (
-    SCHEMAS["run_events"].replace("event_id", "live_id") + ", invocation_id string, unique_id string, execution_id bigint"
-)
 
 # A backlog is worked off in batches of this size, so that a stop loses the work of at most one.
 MAX_FILES_PER_BATCH = 10_000

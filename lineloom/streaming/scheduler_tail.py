@@ -106,7 +106,8 @@ class LogTail:
         writer = events.hint("rebalance", "batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         untouched = self.unfinished.read(before=page).join(redone.select("run_id").distinct(), "run_id", "anti")
         unfinished = untouched.unionByName(scheduler.unfinished_records(attempts))
-        self._commit(page, late, partial(writer.parquet, self._path("events"), partitionBy="batch"), unfinished, position)
+        write_events = partial(writer.parquet, self._path("events"), partitionBy="batch")
+        self._commit(page, late, write_events, unfinished, position)
 
     def _commit(self, page: int, log: DataFrame, write_events: Callable, unfinished: DataFrame, position: int) -> None:
         spark = log.sparkSession

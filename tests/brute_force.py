@@ -448,7 +448,9 @@ def history_records(data: Data) -> dict[str, dict[str, dict]]:
     applications = defaultdict(lambda: defaultdict(dict))
     for row in data.by("spark_history", "line_id").values():
         line = load(row["line"])
-        if kind := re.search(r"SparkListener((Application|SQLExecution|Job|Task)(Start|End))$", str(dig(line, "Event"))):
+        if kind := re.search(
+            r"SparkListener((Application|SQLExecution|Job|Task)(Start|End))$", str(dig(line, "Event"))
+        ):
             record_id = whole(dig(line, *id_paths[kind[2]])) if kind[2] in id_paths else 0
             if record_id is not None:
                 applications[row["app_id"]][kind[1]].setdefault(record_id, line)

@@ -32,7 +32,10 @@ def test_versions_unite_and_two_loads_equal_one(spark, tmp_path, monkeypatch):
 
     counted = dataset("x", role_facets=facets(rows="1"), schema="old", version="1")
     first = {
-        "run_events": [tied(run_facets=facets(a="old", b="1"), inputs=[counted]), event("aside", "START", 3 * MIDNIGHT)],
+        "run_events": [
+            tied(run_facets=facets(a="old", b="1"), inputs=[counted]),
+            event("aside", "START", 3 * MIDNIGHT),
+        ],
         "scheduler_log": [run_start(7, MIDNIGHT - 0.01)],
     }
     second = {
@@ -60,7 +63,10 @@ def test_versions_unite_and_two_loads_equal_one(spark, tmp_path, monkeypatch):
     assert merged.drop("event_id").collect() == expected.drop("event_id").collect()
     united, *others = merged.collect()
     assert united.event_id == first["run_events"][0]["event_id"] and united.run_facets == {"a": "new", "b": "1"}
-    assert [entry[1:] for entry in united.inputs] == [("x", {"schema": "new", "version": "1"}, {"rows": "1"}), ("y", {}, {})]
+    assert [entry[1:] for entry in united.inputs] == [
+        ("x", {"schema": "new", "version": "1"}, {"rows": "1"}),
+        ("y", {}, {}),
+    ]
     assert [row.run_id for row in others] == ["aside", uuid(7), uuid(9), uuid(8)]
 
 
@@ -68,13 +74,17 @@ def test_the_sample_keeps_its_facets_datasets_and_ids(spark, sample_dir, tmp_pat
     def survives(job, *columns: str) -> bool:
         return set(rows_of(job(spark, sample_dir), *columns)) < set(rows_of(job(spark, str(tmp_path)), *columns))
 
-    keys = rows_of(all_sources.all_sources_backfill(spark, sample_dir, str(tmp_path)), "run_id", "event_type", "event_time")
+    keys = rows_of(
+        all_sources.all_sources_backfill(spark, sample_dir, str(tmp_path)), "run_id", "event_type", "event_time"
+    )
     assert len(keys) == len(set(keys))
     assert survives(facet_reports.latest_facets, "entity_kind", "run_id", "namespace", "name", "facet_name")
     assert survives(lineage_graph.job_dataset_edges, "job_name", "role", "dataset_namespace", "dataset_name")
     assert survives(facet_reports.logical_plan_nodes, "run_id")
     assert survives(facet_reports.unknown_sources, "kind", "source_name")
-    stored, merged = (dict(rows_of(read_table(spark, it, "run_events"), "event_id", "run_id")) for it in (sample_dir, tmp_path))
+    stored, merged = (
+        dict(rows_of(read_table(spark, it, "run_events"), "event_id", "run_id")) for it in (sample_dir, tmp_path)
+    )
     added = merged.keys() - stored.keys()
     assert len(merged) == len(keys) and min(added) > max(stored)
     assert all(stored[event_id] == merged[event_id] for event_id in merged.keys() - added)

@@ -14,10 +14,17 @@ COPY = "FolderCopyOperator"
 
 def test_failed_and_empty_extractions_become_unknown_sources(tables):
     tables.add("task_instances", [*[task(number, COPY) for number in range(1, 5)], task(5, "BashOperator")])
-    folders = [(1, ["s3://b/in/", "s3://b/in", None, ""], "s3://b/in"), (2, ["/ok"], "/{{ day }}"), (3, None, ""), (5, [], "/x")]
+    folders = [
+        (1, ["s3://b/in/", "s3://b/in", None, ""], "s3://b/in"),
+        (2, ["/ok"], "/{{ day }}"),
+        (3, None, ""),
+        (5, [], "/x"),
+    ]
     tables.add("task_folders", folders)
     found = [(1, "extracted", role, "s3://b", "in", None) for role in ("input", "output")]
-    unknown = [(number, outcome, "unknown", "", "", COPY) for number, outcome in [(2, "failed"), (3, "empty"), (4, "empty")]]
+    unknown = [
+        (number, outcome, "unknown", "", "", COPY) for number, outcome in [(2, "failed"), (3, "empty"), (4, "empty")]
+    ]
     assert_rows(tables.run(orchestration.custom_extractor_lineage).drop("job_name"), found + unknown)
     ((instance_id, job_name, error),) = rows_of(tables.stored("failed_extractions"))
     assert (instance_id, job_name) == (2, "nightly.task2") and error.startswith("ValueError")
@@ -43,5 +50,7 @@ def test_an_error_inside_a_query_stays_with_its_instance(tables, extractor, outc
     assert [row.outcome for row in stored] == outcomes.split()
     unknown = {"unknownSourceAttribute": {"unknownItems": [{"name": COPY, "type": "operator"}]}}
     for row in stored:
-        assert (fields_of(row.run_facets), len(row.outputs)) == (({}, 1) if row.outcome == "extracted" else (unknown, 0))
+        assert (fields_of(row.run_facets), len(row.outputs)) == (
+            ({}, 1) if row.outcome == "extracted" else (unknown, 0)
+        )
         assert ("made-up fault" in (row.error or "")) == (row.outcome == "failed")

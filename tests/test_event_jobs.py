@@ -44,7 +44,9 @@ def test_runs_their_lifecycles_and_their_order(tables, run):
         run("producer_versions"),
         [(release, "engine", "1.2", 2, 1, 1, at(0), at(2)), ("tests", None, None, 5, 3, 2, at(2), at(11))],
     )
-    kept = {row[:2]: row[2:] for row in rows_of(run("latest_run_events"), "run_id", "event_type", "event_id", "dropped")}
+    kept = {
+        row[:2]: row[2:] for row in rows_of(run("latest_run_events"), "run_id", "event_type", "event_id", "dropped")
+    }
     assert (len(kept), kept["sound", "COMPLETE"], kept["idle", "OTHER"]) == (6, (ids[2], 1), (ids[6], 0))
     compacted = tables.stored("compacted_events").select(*stored.columns)
     assert_rows(compacted, rows_of(stored.where(f"event_id != {ids[1]}")))
@@ -59,7 +61,12 @@ def test_parents_roots_and_schedules(tables, run):
         return event(name, event_type, minutes, run_facets=facets(nominalTime=interval))
 
     root = uuid(1)
-    family = [child("b", root, namespace="up", name="job"), child("c", "b", "parentRun"), child("d", "gone"), child("e", "e")]
+    family = [
+        child("b", root, namespace="up", name="job"),
+        child("c", "b", "parentRun"),
+        child("d", "gone"),
+        child("e", "e"),
+    ]
     hourly = [scheduled(root, "START", 5, "00:00", "01:00"), scheduled("f", "OTHER", 95, "01:30", "late")]
     tables.add("run_events", [*family, *hourly, event(root, "FAIL", 6)])
 
@@ -102,7 +109,9 @@ def test_a_newer_facet_replaces_an_older_one_whole(tables, run):
     tables.add("run_events", [newer, late_and_older])
 
     winners = rows_of(run("latest_facets"), "facet_name", "event_id")
-    from_newer = [(name, newer["event_id"]) for name in ("externalQuery", "spark.exception", "sourceCode", "sql", "schema")]
+    from_newer = [
+        (name, newer["event_id"]) for name in ("externalQuery", "spark.exception", "sourceCode", "sql", "schema")
+    ]
     assert_rows(winners, from_newer + [(name, late_and_older["event_id"]) for name in ("parent", "documentation")])
     assert_rows(run("job_registry_upsert"), [("ns", "job", at(1), at(5), "Loads", None, None, None, "sh", "ls")])
     assert_rows(run("dataset_fields"), [("db", "t", 2, "k", "long", None)])
@@ -121,7 +130,9 @@ def test_facet_audits(tables, run):
 
     unknown = {"_producer": "p", "_schemaURL": "u", "unknownItems": [{"name": "Op"}, {"name": "Op"}, {}]}
     events = [event("r", "OTHER", 1, job_facets=sql(version, query=1)) for version in ("1-2-10", "1-2-9", "1-1-0")]
-    events += [event("s", "OTHER", 2, job_facets=sql("0-9-9"), run_facets=facets(unknownSourceAttribute=unknown, a_b="["))]
+    events += [
+        event("s", "OTHER", 2, job_facets=sql("0-9-9"), run_facets=facets(unknownSourceAttribute=unknown, a_b="[")),
+    ]
     tables.add("run_events", events)
 
     missing = [("sql", "query"), ("a_b", "_producer"), ("a_b", "_schemaURL")]
@@ -134,7 +145,11 @@ def test_facet_audits(tables, run):
     assert urls == [("SqlJobFacet", True, True)] * 4 + [("u", False, False)]
     assert_rows(
         run("facet_key_audit"),
-        [("job", "sql", "standard", 4, 1), ("run", "a_b", "custom", 1, 1), ("run", "unknownSourceAttribute", "invalid", 1, 1)],
+        [
+            ("job", "sql", "standard", 4, 1),
+            ("run", "a_b", "custom", 1, 1),
+            ("run", "unknownSourceAttribute", "invalid", 1, 1),
+        ],
     )
     assert_rows(run("unknown_sources"), [("operator", "Op", 1, 1, at(2))])
 
@@ -172,7 +187,11 @@ def test_the_lineage_graph(tables, run):
 
 def test_spellings_of_one_dataset_are_joined(tables, run):
     table = ("postgres://h:5432", "d.s.t")
-    spellings = [dataset("d.s.t", "postgresql://ann@h:5432"), dataset("d.s.t", table[0]), dataset("s3://lake/x/", "lake")]
+    spellings = [
+        dataset("d.s.t", "postgresql://ann@h:5432"),
+        dataset("d.s.t", table[0]),
+        dataset("s3://lake/x/", "lake"),
+    ]
     tables.add("run_events", [event("r", "START", 0, inputs=spellings)])
     assert_rows(
         run("canonical_datasets").select("namespace", "uri", "spellings"),
@@ -193,7 +212,11 @@ def test_metrics_assertions_volume_and_health(tables, run):
         return event(name, event_type, minutes, outputs=[dataset("t", stats=stats)])
 
     columns = {"columnMetrics": {"k": {"min": "n/a", "quantiles": {"0.5": 3}}}}
-    writes = [wrote("w", "START", 0, rowCount=1), wrote("w", "COMPLETE", 30, rowCount=5, size=9), wrote("x", "FAIL", 40)]
+    writes = [
+        wrote("w", "START", 0, rowCount=1),
+        wrote("w", "COMPLETE", 30, rowCount=5, size=9),
+        wrote("x", "FAIL", 40),
+    ]
     checks = [checked("b", 120, {"rowCount": 5}, True, False), checked("a", 60, {"rowCount": 4} | columns, True, None)]
     tables.add("run_events", writes + checks)
 

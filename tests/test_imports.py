@@ -34,7 +34,9 @@ def test_a_real_spark_application_gives_lineage_and_statistics(spark, tables, tm
         events = imports.import_event_logs(spark, str(tmp_path / "logs"), tables.output_dir)
 
     ends = events.where("event_type != 'START'")
-    assert_rows(ends.select("number", "event_type", "row_count"), [(0, "COMPLETE", 10), (1, "COMPLETE", 4), (2, "FAIL", None)])
+    assert_rows(
+        ends.select("number", "event_type", "row_count"), [(0, "COMPLETE", 10), (1, "COMPLETE", 4), (2, "FAIL", None)]
+    )
     assert ("nightly_load.execute_insert_into_hadoop_fs_relation_command",) in rows_of(ends, "job_name")
     a, b, c = (str(tmp_path / name) for name in "abc")
     starts = tables.stored("history_events").where("event_type = 'START'").orderBy("number").collect()
@@ -43,10 +45,19 @@ def test_a_real_spark_application_gives_lineage_and_statistics(spark, tables, tm
 
 def test_logged_secrets_reach_no_output_and_unreadable_lines_are_listed(tables):
     # The secret is made up for the test.
-    start = {"Event": "SparkListenerJobStart", "Job ID": 0, "Submission Time": 1709510400000, "Properties": {"key": SECRET}}
+    start = {
+        "Event": "SparkListenerJobStart",
+        "Job ID": 0,
+        "Submission Time": 1709510400000,
+        "Properties": {"key": SECRET},
+    }
     failure = {"Result": "JobFailed", "Exception": {"Message": "no space"}}
     end = {"Event": "SparkListenerJobEnd", "Job ID": 0, "Completion Time": 1709510460000, "Job Result": failure}
-    lines = [json.dumps(start)[:-1], *map(json.dumps, [start, end, end | {"Job Result": {}}, end | {"Job ID": None}, {}]), None]
+    lines = [
+        json.dumps(start)[:-1],
+        *map(json.dumps, [start, end, end | {"Job Result": {}}, end | {"Job ID": None}, {}]),
+        None,
+    ]
     tables.add("spark_history", [(number, "app", line) for number, line in enumerate(lines)])
     events = tables.run(engine.import_spark_history).select("kind", "event_type", "event_time", "job_name")
     assert_rows(events, [("job", "START", at(0), "unknown.unknown"), ("job", "FAIL", at(1), "unknown.unknown")])

@@ -51,7 +51,9 @@ def test_long_deep_and_string_facets_are_kept_as_they_are(tables):
     sent = {"long": json.dumps("x" * 20_000_001), "deep": "[" * 2400 + "]" * 2400, "number": "1", "none": None}
     sent |= {text: json.dumps(text) for text in ("123", "true", "{oops")}
     members = ",".join(f'"{name}":{text or "null"}' for name, text in sent.items())
-    tables.add("event_inbox", inbox(payload(run={"runId": uuid(1), "facets": "here"}).replace('"here"', f"{{{members}}}")))
+    tables.add(
+        "event_inbox", inbox(payload(run={"runId": uuid(1), "facets": "here"}).replace('"here"', f"{{{members}}}"))
+    )
     tables.run(event_log.ingest_event_log)
     assert [event.run_facets == sent for event in tables.stored("events").collect()] == [True]
 

@@ -19,7 +19,9 @@ def test_lineage_connects_across_spellings_and_around_cycles(tables):
     tables.add("run_events", [load, job("there", "a", "b"), job("back", "b", "a c"), job("idle", "alone", "")])
     found = tables.run(lineage_graph.dataset_lineage_by_uri, uris=["db:a", "db:a", "s3://lake/raw", "db:alone", "db:x"])
     around_a = [("self", "a", 0), ("downstream", "c", 2)]
-    around_a += [(direction, name, hops) for direction in ("upstream", "downstream") for name, hops in [("b", 1), ("a", 2)]]
+    around_a += [
+        (direction, name, hops) for direction in ("upstream", "downstream") for name, hops in [("b", 1), ("a", 2)]
+    ]
     assert_rows(
         found,
         [
@@ -34,7 +36,14 @@ def test_lineage_connects_across_spellings_and_around_cycles(tables):
 
 
 def test_a_circle_of_jobs_runs_in_one_wave_after_its_last_feeder(tables):
-    jobs = [job("a", "1", "1"), job("b", "1", "2"), job("c", "1 4", "3"), job("d", "2 3", "4"), job("e", "1 3", ""), job("f", "", "")]
+    jobs = [
+        job("a", "1", "1"),
+        job("b", "1", "2"),
+        job("c", "1 4", "3"),
+        job("d", "2 3", "4"),
+        job("e", "1 3", ""),
+        job("f", "", ""),
+    ]
     tables.add("run_events", jobs)
     order = tables.run(lineage_graph.job_rerun_order).select("job_name", "feeders", "group_name", "group_size", "wave")
     alone = [("a", 0, "a", 1, 0), ("b", 1, "b", 1, 1), ("e", 2, "e", 1, 3), ("f", 0, "f", 1, 0)]
@@ -46,4 +55,6 @@ def test_the_order_is_the_same_where_longer_steps_are_too_costly(tables, monkeyp
     chance = random.Random(3)
     reads = [" ".join(str(number + chance.randint(-4, 2)) for _ in range(2)) for number in range(16)]
     tables.add("run_events", [job(f"job{number}", read, str(number)) for number, read in enumerate(reads)])
-    assert_rows(tables.run(lineage_graph.job_rerun_order), brute_force.job_rerun_order(brute_force.Data(tables.data_dir)))
+    assert_rows(
+        tables.run(lineage_graph.job_rerun_order), brute_force.job_rerun_order(brute_force.Data(tables.data_dir))
+    )

@@ -224,7 +224,12 @@ def test_figures_of_builds_warehouse_jobs_and_tasks(platform):
 def test_validated_tables_carry_their_catalogued_schema(platform):
     common = {"validated_at": at(5), "suite_name": "suite", "batch_id": "b1"}
     postgres = {"validation_id": 5, "source_url": f"postgresql://ann:{SECRET}@DB:5432/shop", "table_name": "totals"}
-    snowflake = {"validation_id": 6, "source_url": "snowflake://ACCT/dw", "table_schema": "public", "table_name": "Sales"}
+    snowflake = {
+        "validation_id": 6,
+        "source_url": "snowflake://ACCT/dw",
+        "table_schema": "public",
+        "table_name": "Sales",
+    }
     platform.add("validation_results", [common | postgres, common | snowflake])
     assert_rows(
         platform.run(databases.validation_dataset_fields).drop("dataset_namespace"),
@@ -245,7 +250,11 @@ def test_execution_events_show_their_plan_to_the_event_reports(tables):
         return {"execution_id": 1, "node_pos": node_pos, "parent_pos": parent_pos, "node_class": node_class, **columns}
 
     fields = [{"name": "k", "type": "long"}, None]
-    plan = [node(0, None, "CompactTable", started_at=at(0)), node(1, 0, "Union"), node(2, 1, "Range", schema_fields=fields)]
+    plan = [
+        node(0, None, "CompactTable", started_at=at(0)),
+        node(1, 0, "Union"),
+        node(2, 1, "Range", schema_fields=fields),
+    ]
     tables.add("command_log", [*plan, node(3, 1, "LogicalRelation"), node(4, 1, "Range")])
     tables.add("stage_metrics", [])
     listed = "CompactTable:1,Union:3,Range:0,LogicalRelation:0,Range:0"

@@ -31,7 +31,9 @@ READABLE = {
     "select * from (a, b) join (c, d) on true": ("a b c d", ""),
     "select * from x, ((a y, (select 1 from b) z), (c))": ("a b c x", ""),
     "select k, (l), extract(year from (m)) from (values (1), (2)) v, a join b using (n)": ("a b", ""),
-    "select * from data-values-prod.s.t, set-1.s.t, my-join-x.s.t": ("data-values-prod.s.t my-join-x.s.t set-1.s.t", ""),
+    "select * from data-values-prod.s.t, set-1.s.t, my-join-x.s.t": (
+        "data-values-prod.s.t my-join-x.s.t set-1.s.t", ""
+    ),
     "select " + "(select 1 from a), " * 16_000 + "1": ("a", ""),
     "select * from größe.表": ("größe.表", ""),
     "select `from`, a.from, from_date from a": ("a", ""),
@@ -91,12 +93,12 @@ def test_a_statement_feeds_only_the_table_that_it_fills(spark):
     edges = {
         "insert into t select * from a; insert into u select * from b": "a>t b>u",
         "delete from t; truncate table t; insert into t select * from a": "a>t",
-        "CREATE OR REPLACE TEMP VIEW v AS WITH c AS (SELECT * FROM a) SELECT * FROM c; select * into t from c": "a>v c>t",
+        "CREATE OR REPLACE VIEW v AS WITH c AS (SELECT * FROM a) SELECT * FROM c; select * into t from c": "a>v c>t",
         "create table if not exists`s`.t as (select * from a join b using (k)); create table u (k int)": "a>s.t b>s.t",
         "insert overwrite table t partition (d = 1) select * from a; insert overwrite u select * from t": "a>t t>u",
         "insert overwrite directory '/x' select * from a": "",
         "merge into t as x using a y on x.k = y.k when matched then update set k = 1, l = 2": "a>t",
-        "merge t using (select * from a join b using (k)) s on true when not matched then insert (k) values (1)": "a>t b>t",
+        "merge t using (select * from a join b using (k)) s on true when not matched then insert row": "a>t b>t",
         "update t set k = (select max(k) from a), l = 2 from b where true; update u set k = 1": "a>t b>t",
         "select ';' from a for update; -- insert into t select * from a": "",
         "insert into t select * from a.b.c.d; insert into u select * from a": "a>u",

@@ -44,7 +44,8 @@ def test_inputs_are_found_behind_caches_views_and_subqueries(spark, tmp_path):
     assert [entry.name for entry in end.inputs + end.outputs] == [a, b, target]
     reported = fields_of(end.run_facets)
     assert "DIVIDE_BY_ZERO" in reported["spark.exception"]["message"]
-    assert (reported["parent"]["run"], reported["spark_version"]) == ({"runId": uuid(1)}, {"spark-version": spark.version})
+    assert reported["parent"]["run"] == {"runId": uuid(1)}
+    assert reported["spark_version"] == {"spark-version": spark.version}
 
 
 def test_a_write_succeeds_although_its_lineage_cannot_be_stored(spark, tmp_path, caplog):

@@ -60,5 +60,7 @@ def test_trips_through_text_files(tables):
     tables.add("documents", [(1, 'a,"b"\r\n x \ra,"b"\n\n'), (2, None), (3, " x ")], "doc_id long, text string")
     assert_rows(tables.run(workloads.line_counts), [('a,"b"', 2), (" x ", 2)])
     inside = [(1, "", 21), (2, None, 64), (3, ' é,\n"', 30)]
-    tables.add("part", [*inside, (4, "x", 20), (5, "x", 65), (6, "x", None)], "p_partkey long, p_name string, p_size int")
+    tables.add(
+        "part", [*inside, (4, "x", 20), (5, "x", 65), (6, "x", None)], "p_partkey long, p_name string, p_size int"
+    )
     assert_rows(tables.run(workloads.csv_range_to_parquet), inside)
