@@ -11,7 +11,7 @@ therefore agree on which block owns a pair.
 """
 
 import math
-from functools import partial
+from collections.abc import Iterator
 from statistics import NormalDist
 
 import numpy as np
@@ -28,12 +28,13 @@ from lineloom.session import stage_as_table
 
 # Unit vectors are rounded to multiples of one over this; the budget allows for the rounding.
 _SCALE = 1 << 15
-_PROBES_AT_ONCE = 128
+_PROBES_AT_ONCE = 64
+_ALL_BLOCKS = -1
 _PLACES = "array<struct<block:int,cell:long,at_home:boolean>>"
 
 
 def embedding_groups(
-    vectors: DataFrame, min_cosine: float = 0.93, block_dims: int = 8, cell_rows: int = 4096
+    vectors: DataFrame, min_cosine: float = 0.93, block_dims: int = 8, cell_values: int = 1 << 20
 ) -> DataFrame:
     """One row per `vec_id` with `n_links`, `component_id` (the smallest id it can reach) and `kept`.
 
@@ -42,15 +43,16 @@ def embedding_groups(
     nothing if its label or vector is null, or the vector is empty, zero or has a null or non-finite
     component. Rows without an id are left out; rows that share one are one vector, the greatest.
 
-    Equal vectors are compared once. The grid grows with each label, to about `cell_rows` vectors a
-    cell, and a crowded cell is cut into tiles of that size.
+    Equal vectors are compared once. The grid grows with each label, so that the vectors at home in a
+    cell have about `cell_values` components in all, and a crowded cell is cut into tiles of that size.
+    A label that needs only one cell is shuffled once for all its blocks.
     """
     if not -1 <= min_cosine <= 1 or block_dims.bit_count() != 1:
         raise ValueError("min_cosine must be between -1 and 1, and block_dims a power of two")
     rows = _with_content_key(vectors)
     shared = named(node=F.min("vec_id"), copies=F.count("*"), label=F.first("label"), embedding=F.first("embedding"))
     distinct = stage_as_table(rows.dropna(subset="content").groupBy("content").agg(*shared))
-    found = stage_as_table(_pigeonhole_join(distinct, min_cosine, block_dims, cell_rows))
+    found = stage_as_table(_pigeonhole_join(distinct, min_cosine, block_dims, cell_values))
     classes = (
         distinct.select("content", "node", "copies")
         .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -77,10 +79,11 @@ def _with_content_key(vectors: DataFrame) -> DataFrame:
     return rows.withColumn("content", F.when(can_link, digest))
 
 
-def _pigeonhole_join(distinct: DataFrame, min_cosine: float, block_dims: int, cell_rows: int) -> DataFrame:
+def _pigeonhole_join(distinct: DataFrame, min_cosine: float, block_dims: int, cell_values: int) -> DataFrame:
     """Per tile and linked `node`: its number of `links` there, and the smallest id it reaches there as `parent`."""
     group = ["label", "dims"]
     vectors = distinct.drop("content").withColumn("dims", F.size("embedding"))
+    cell_rows = F.ceil(cell_values / F.col("dims"))
     halvings = F.greatest(F.ceil(F.log2(F.count("*") / cell_rows)), F.lit(0)).alias("halvings")
 
     def places(embedding: pa.Array, halvings: pa.Array) -> pa.Array:
@@ -91,8 +94,7 @@ def _pigeonhole_join(distinct: DataFrame, min_cosine: float, block_dims: int, ce
     )
     cell = [*group, "block", "cell"]
     tiles = in_tiles(members, cell, "node", cell_rows).groupBy(*cell, *TILE)
-    compare = partial(_compare, min_cosine, block_dims)
-    return tiles.applyInArrow(lambda tile: compare(tile), "node long, parent long, links long")
+    return tiles.applyInArrow(lambda tile: _compare(tile, min_cosine, block_dims), "node long, parent long, links long")
 
 
 def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
@@ -102,7 +104,7 @@ def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
     return matrix / np.sqrt(np.square(matrix).sum(axis=1, keepdims=True))
 
 
-def _rotated_blocks(units: np.ndarray, min_cosine: float, block_dims: int) -> tuple[np.ndarray, float]:
+def _rotated_blocks(units: np.ndarray, min_cosine: float, block_dims: int) -> tuple[np.ndarray, int]:
     """Coordinates after a randomised Hadamard rotation, by (block, vector, axis), and one block's budget."""
     count, dims = units.shape
     width = 1 << (dims - 1).bit_length()
@@ -112,7 +114,7 @@ def _rotated_blocks(units: np.ndarray, min_cosine: float, block_dims: int) -> tu
         halves = rotated.reshape(-1, 2, count << level)
         halves[:, 0], halves[:, 1] = halves[:, 0] + halves[:, 1], halves[:, 0] - halves[:, 1]
     block_dims = min(block_dims, width)
-    budget = block_dims * (_SCALE * math.sqrt(2 - 2 * min_cosine) + math.sqrt(dims) + 1) ** 2
+    budget = block_dims * math.ceil(_SCALE * math.sqrt(2 - 2 * min_cosine) + math.sqrt(dims) + 1) ** 2
     return np.ascontiguousarray(rotated.reshape(-1, block_dims, count).transpose(0, 2, 1)), budget
 
 
@@ -122,7 +124,7 @@ def _places(embeddings: pa.Array, halvings: np.ndarray, min_cosine: float, block
     for length, depth in set(zip(lengths.tolist(), halvings.tolist())):
         alike = np.flatnonzero((lengths == length) & (halvings == depth))
         blocks, budget = _rotated_blocks(_unit_vectors(embeddings.take(alike)), min_cosine, block_dims)
-        for block, points in enumerate(blocks):
+        for block, points in enumerate(blocks) if depth else [(_ALL_BLOCKS, blocks[0])]:
             point, cell, at_home = _cells_within(points, budget, depth)
             found.append((alike[point], np.full(len(point), block, np.int32), cell, at_home))
     row, *fields = map(np.concatenate, zip(*found))
@@ -131,12 +133,14 @@ def _places(embeddings: pa.Array, halvings: np.ndarray, min_cosine: float, block
     return pa.ListArray.from_arrays(np.searchsorted(row[order], np.arange(len(lengths) + 1)), places)
 
 
-def _cells_within(points: np.ndarray, budget: float, halvings: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _cells_within(points: np.ndarray, budget: int, halvings: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(point, cell, at home) for each point's own cell and the higher-numbered ones within its budget.
 
-    The axes take turns in being halved, at the quantiles that a rotated unit vector's coordinates have.
+    The axes take turns in being halved, at the quantiles that a rotated unit vector's coordinates have,
+    until the narrowest cells span half the radius. Finer ones would only add guests.
     """
     count, axes = points.shape
+    halvings = min(halvings, axes * max(1, int(math.log2(5 * _SCALE / math.sqrt(budget)))))
     point, left = np.arange(count), np.full(count, budget + 1)
     home = cell = np.zeros(count, np.int64)
     for axis in range(min(axes, halvings)):
@@ -154,34 +158,53 @@ def _cells_within(points: np.ndarray, budget: float, halvings: int) -> tuple[np.
     return point[wanted], cell[wanted], (cell == home[point])[wanted]
 
 
-def _compare(min_cosine: float, block_dims: int, tile: pa.Table) -> pa.Table:
+def _compare(tile: pa.Table, min_cosine: float, block_dims: int) -> pa.Table:
     tile = tile.sort_by("node")
     nodes, copies, at_home = (tile[name].to_numpy() for name in ("node", "copies", "at_home"))
     hosts, probes = (np.flatnonzero(tile[name].to_numpy()) for name in ("is_host", "is_probe"))
     units = _unit_vectors(tile["embedding"].combine_chunks())
     blocks, budget = _rotated_blocks(units, min_cosine, block_dims)
-    block = tile["block"][0].as_py()
-    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for start in range(0, len(probes), _PROBES_AT_ONCE):
-        left = probes[start : start + _PROBES_AT_ONCE]
-        pairs = _within(blocks[block], left, hosts, budget) & (~at_home[left, None] | (left[:, None] < hosts))
-        rows, columns = pairs.any(axis=1), pairs.any(axis=0)
-        left, right = left[rows], hosts[columns]
-        pairs = pairs[rows][:, columns] & (units[left] @ units[right].T >= min_cosine)
-        for earlier in blocks[:block]:
-            if pairs.any():
+    links, roots, own = np.zeros(len(nodes), np.int64), np.arange(len(nodes)), tile["block"][0].as_py()
+    for block in range(len(blocks)) if own == _ALL_BLOCKS else [own]:
+        for left, right in _neighbourhoods(blocks[block], probes, hosts, budget):
+            pairs = _within(blocks[block], left, right, budget) & (~at_home[left, None] | (left[:, None] < right))
+            for earlier in blocks[:block]:
+                left, right, pairs = _occupied(left, right, pairs)
                 pairs &= ~_within(earlier, left, right, budget)
-        if pairs.any():
-            links[left] += pairs @ copies[right]
-            links[right] += copies[left] @ pairs
-            row, column = np.nonzero(pairs & (roots[left, None] != roots[right]))
-            roots = united(roots, left[row], right[column])
+            left, right, pairs = _occupied(left, right, pairs)
+            pairs &= units[left] @ units[right].T >= min_cosine
+            if pairs.any():
+                links[left] += pairs @ copies[right]
+                links[right] += copies[left] @ pairs
+                row, column = np.nonzero(pairs & (roots[left, None] != roots[right]))
+                roots = united(roots, left[row], right[column])
     return pa.table({"node": nodes, "parent": nodes[roots], "links": links}).filter(links > 0)
 
 
-def _within(points: np.ndarray, left: np.ndarray, right: np.ndarray, budget: float) -> np.ndarray:
+def _neighbourhoods(points: np.ndarray, probes: np.ndarray, hosts: np.ndarray, budget: int) -> Iterator[tuple]:
+    """Small boxes of probes, halved along their widest axis, each with the hosts within the budget of the box."""
+    if not len(probes) or not len(hosts):
+        return
+    ours, theirs = points[probes], points[hosts]
+    low, high = ours.min(axis=0), ours.max(axis=0)
+    theirs -= np.clip(theirs, low, high)
+    hosts = hosts[np.einsum("ij,ij->i", theirs, theirs) <= budget]
+    if len(probes) <= _PROBES_AT_ONCE:
+        yield probes, hosts
+        return
+    for half in np.array_split(probes[np.argsort(ours[:, np.argmax(high - low)])], 2):
+        yield from _neighbourhoods(points, half, hosts, budget)
+
+
+def _occupied(left: np.ndarray, right: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A matrix of pairs without its empty rows and columns."""
+    rows, columns = pairs.any(axis=1), pairs.any(axis=0)
+    return left[rows], right[columns], pairs[rows].compress(columns, axis=1)
+
+
+def _within(points: np.ndarray, left: np.ndarray, right: np.ndarray, budget: int) -> np.ndarray:
     """Which of the `left` points have a squared distance within the budget to which of the `right`."""
     ours, theirs = points[left], points[right]
     distances = (-2 * ours) @ theirs.T
     distances += np.square(theirs).sum(axis=1)
-    return distances <= (math.ceil(budget) - np.square(ours).sum(axis=1))[:, None]
+    return distances <= (budget - np.square(ours).sum(axis=1))[:, None]

@@ -26,7 +26,7 @@ def row_key(docs: DataFrame) -> Column:
     return record(doc_id=docs["doc_id"], text_hash=F.xxhash64(docs["text"]))
 
 
-def in_tiles(members: DataFrame, bucket: Sequence[str], member: str, tile_rows: int) -> DataFrame:
+def in_tiles(members: DataFrame, bucket: Sequence[str], member: str, tile_rows: int | Column) -> DataFrame:
     """Deal the members of each bucket over tiles of about `tile_rows` hosts and as many probes.
 
     Every member is a probe, and those that are `at_home` are hosts as well. Each host meets each

@@ -29,15 +29,18 @@ def all_pairs(rows: list[tuple], min_cosine: float = 0.93) -> list[tuple]:
     return [(node, counts[node], root, node == root) for node, root in smallest_reachable(counts, links).items()]
 
 
-@pytest.mark.parametrize(("dims", "min_cosine", "block_dims"), [(64, 0.93, 8), (21, 0.97, 2)])
-def test_no_pair_is_missed_or_counted_twice_on_a_fine_grid(spark, hot_keys, dims, min_cosine, block_dims):
+@pytest.mark.parametrize(
+    ("dims", "min_cosine", "block_dims", "cell_rows"), [(64, 0.93, 8, 50), (64, 0.93, 8, 1000), (21, 0.97, 2, 20)]
+)
+def test_no_pair_is_missed_or_counted_twice_on_any_grid(spark, hot_keys, dims, min_cosine, block_dims, cell_rows):
     chance = np.random.default_rng(dims)
     centres = chance.normal(size=(30, dims))[np.where(np.arange(900) < 300, 0, chance.integers(0, 30, 900))]
-    vectors = centres + chance.normal(size=centres.shape) * math.sqrt(1 / min_cosine - 1) * chance.uniform(0.5, 1.4, (900, 1))
+    around_the_threshold = math.sqrt(1 / min_cosine - 1) * chance.uniform(0.5, 1.4, (900, 1))
+    vectors = centres + chance.normal(size=centres.shape) * around_the_threshold
     vectors[::9] = vectors[0]
     vectors *= chance.choice([1, 1, 1, 40], (900, 1))
     rows = [(3 * number - 50, vector.tolist(), int(number % 7 == 0)) for number, vector in enumerate(vectors)]
-    found = embedding_groups(frame(spark, LAYOUT, rows), min_cosine, block_dims, cell_rows=50)
+    found = embedding_groups(frame(spark, LAYOUT, rows), min_cosine, block_dims, cell_values=cell_rows * dims)
     assert_rows(found, all_pairs(rows, min_cosine))
 
 
