@@ -37,8 +37,8 @@ def benchmark_matches(
 ) -> DataFrame:
     """The best window per `doc_id` and `item_id`: its `similarity`, bit `distance` and `first_word`, from 0.
 
-    `benchmark` has `item_id` and `text`. Every window within `max_distance` bits of an item is
-    verified; the earliest wins a tie. Words are runs of letters and digits, in lower case. A text of
+    `benchmark` has `item_id` and `text`. The index misses no fingerprint within `max_distance` bits,
+    and the earliest window wins a tie. Words are runs of letters and digits, in lower case. A text of
     fewer than `shingle_words` words is one shingle, so such an item matches only a document that
     says just the same. A document shorter than an item is one window. Null and wordless texts match
     nothing, null ids are carried along, and repeated rows change nothing.
@@ -91,14 +91,15 @@ def _shingles(width: int) -> Column:
     return let(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0), of_words)
 
 
-def _fingerprint(bag: Column) -> Column:
-    """The SimHash of an array of (`shingle`, `weight`); a tie on a bit gives 0."""
+def _with_fingerprint(rows: DataFrame, bag: str) -> DataFrame:
+    """Distinct rows with the SimHash of their array of (`shingle`, `weight`) in its place; a tie on a bit gives 0.
 
-    def vote(bit: Column) -> Column:
-        return F.aggregate(bag, _long(0), lambda votes, it: votes + it.weight * (2 * F.getbit(it.shingle, bit) - 1))
-
-    bits = F.sequence(F.lit(BITS - 1), F.lit(0))
-    return F.aggregate(bits, _long(0), lambda high, bit: F.shiftleft(high, 1).bitwiseOR((vote(bit) > 0).cast("long")))
+    Unlike array functions, aggregates are compiled, and this one can reuse the partitioning of `rows`.
+    """
+    keys = [column for column in rows.columns if column != bag]
+    majority = "shiftleft(bigint(sum(if(getbit(shingle, {0}) = 1, weight, 0)) * 2 > sum(weight)), {0})"
+    fingerprint = F.expr(" | ".join(map(majority.format, range(BITS))))
+    return rows.select(*keys, F.inline(bag)).groupBy(*keys).agg(fingerprint.alias("fingerprint"))
 
 
 def _long(number: int) -> Column:
@@ -114,7 +115,7 @@ def _items(benchmark: DataFrame, width: int) -> DataFrame:
     weighted = look_up(counts, weights, ["shingle"]).withColumn("weight", F.col("each") * F.col("count"))
     bag = F.collect_list(F.struct("shingle", "count", "each", "weight"))
     items = weighted.groupBy("item").agg(*named(size=F.sum("count"), total=F.sum("weight"), bag=bag))
-    return items.withColumn("fingerprint", _fingerprint(F.col("bag")))
+    return items.join(_with_fingerprint(items.select("item", "bag"), "bag"), "item")
 
 
 def _vocabulary(items: DataFrame) -> DataFrame:
@@ -124,20 +125,31 @@ def _vocabulary(items: DataFrame) -> DataFrame:
 
 
 def _windows(docs: DataFrame, vocabulary: DataFrame, width: int, min_similarity: float) -> DataFrame:
-    """Fingerprinted windows. Each starts at a known shingle, since sliding off a foreign one never hurts."""
+    """Fingerprinted windows.
+
+    Trading a foreign shingle for a known one never lowers a similarity. So each window starts at a
+    known shingle, and reaches one that the window before it does not.
+    """
     shingled = docs.select(row_key(docs).alias("document"), F.explode(F.array(_shingles(width))).alias("shingles"))
     positions = shingled.withColumn("length", F.size("shingles")).select(
         "document", "length", F.posexplode("shingles").alias("position", "shingle")
     )
-    known = positions.join(vocabulary, "shingle").repartition("document").distinct()
     rescaled = F.expr(f"(CAST(position AS BIGINT) * {_WINDOW_RANGE}) DIV size")
-    window = Window.partitionBy("document", "size").orderBy(rescaled).rangeBetween(0, _WINDOW_RANGE - 1)
-    contents = named(weight=F.sum("weight").over(window), bag=F.collect_list(F.struct("shingle", "weight")).over(window))
-    return (
+    known = positions.join(vocabulary, "shingle").repartition("document").distinct().withColumn("rescaled", rescaled)
+    in_order = Window.partitionBy("document", "size").orderBy("rescaled")
+    window = in_order.rangeBetween(0, _WINDOW_RANGE - 1)
+    previous = F.lag("position").over(in_order)
+    contents = named(
+        weight=F.sum("weight").over(window),
+        bag=F.collect_list(F.struct("shingle", "weight")).over(window),
+        reaches_further=previous.isNull() | (F.max("position").over(window) >= previous + F.col("size")),
+    )
+    promising = (
         known.select("document", "position", "size", F.least("size", "length").alias("slots"), "lightest", *contents)
-        .where(F.col("weight") / F.col("lightest") >= min_similarity)
-        .select("document", "position", "size", "slots", *named(window="bag.shingle", own=_fingerprint(F.col("bag"))))
+        .where(F.col("reaches_further") & (F.col("weight") / F.col("lightest") >= min_similarity))
+        .select("document", "position", "size", "slots", "bag", F.col("bag.shingle").alias("window"))
     )
+    return _with_fingerprint(promising, "bag").withColumnRenamed("fingerprint", "own")
 
 
 def _blocks(fingerprint: Column) -> list[Column]:

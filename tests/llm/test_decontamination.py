@@ -13,7 +13,14 @@ from tests.compare import assert_rows, executed_plan, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table_rows, with_clashes
 
 PREAMBLE = "answer the following question with one word only"
-ITEMS = [prose(1, 60), prose(2, 60), f"{PREAMBLE} {prose(3, 14)}", f"{PREAMBLE} {prose(4, 14)}", "la di da " * 8, "Yes."]
+ITEMS = [
+    prose(1, 60),
+    prose(2, 60),
+    f"{PREAMBLE} {prose(3, 14)}",
+    f"{PREAMBLE} {prose(4, 14)}",
+    "la di da " * 8,
+    "Yes.",
+]
 
 
 def benchmark(spark, texts=ITEMS):
@@ -57,7 +64,16 @@ def test_matches_are_those_of_comparing_every_window(spark, request, large):
     if large:
         request.getfixturevalue("as_if_large")
     shouted = ITEMS[1].upper().replace(" ", "!!\n")
-    texts = [*ODD_TEXTS, *damaged_copies(), shouted, f"{ITEMS[2]} {ITEMS[3]}", PREAMBLE, "la di da " * 40, "yes", "yes sir"]
+    texts = [
+        *ODD_TEXTS,
+        *damaged_copies(),
+        shouted,
+        f"{ITEMS[2]} {ITEMS[3]}",
+        PREAMBLE,
+        "la di da " * 40,
+        "yes",
+        "yes sir",
+    ]
     found = benchmark_matches(documents(spark, texts), benchmark(spark))
     assert_rows(found.select("doc_id", "item_id", "similarity"), every_window(texts, ITEMS, 0.8))
 
