@@ -6,7 +6,7 @@ many tasks.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from itertools import product
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lineloom.functions.columns import first_label, named, record
 from lineloom.operators.ordered import running_sum, with_previous, with_running
-from lineloom.operators.skew import by_key_size, look_up
+from lineloom.operators.skew import by_key_size
 
 ESCAPE = "\\"
 
@@ -100,24 +100,7 @@ def format_turns(turns: DataFrame, template: ChatTemplate = TEMPLATE) -> DataFra
     repeated ones too. Rows go by `turn`, nulls last, then by role and text. A null role or text is
     empty, and rows without `conv_id` form one conversation.
     """
-    rows = turns.select(
-        F.struct("conv_id").alias("conversation"),
-        *named(unnumbered=F.isnull("turn"), turn="turn"),
-        *[F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")],
-    )
-    key = ["conversation"]
-
-    def in_sequence(part: DataFrame, hot: bool) -> DataFrame:
-        counted = with_running(part, key, ["unnumbered", "turn", "role", "text"], hot, number=running_sum(F.lit(1)))
-        linked = with_previous(counted, key, ["number"], ["role"], hot)
-        if hot:
-            return look_up(linked, part.groupBy(*key).count(), key)
-        return linked.withColumn("count", F.count("*").over(Window.partitionBy(*key)))
-
-    return by_key_size(rows, key, in_sequence).select(
-        "conversation.conv_id",
-        *named(position=F.col("number") - 1, segments=_segments(template), violation=_violation(template.roles)),
-    )
+    return _in_sequence(turns, template, lambda formatted: formatted)
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate = TEMPLATE, part_turns: int = 1024) -> DataFrame:
@@ -125,9 +108,33 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = TEMPLATE, pa
 
     Joined in order, the parts are the whole conversation. See `format_turns` for odd rows.
     """
+    return _in_sequence(turns, template, lambda formatted: _in_parts(formatted, part_turns))
+
+
+def _in_sequence(turns: DataFrame, template: ChatTemplate, finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Format and `finish` ordinary conversations, which takes one shuffle, apart from the very long ones."""
+    key = ["conv_id"]
+    texts = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")]
+    rows = turns.select(*key, *named(unnumbered=F.isnull("turn"), turn="turn"), *texts)
+    results = named(position=F.col("number") - 1, segments=_segments(template), violation=_violation(template.roles))
+
+    def formatted(part: DataFrame, hot: bool) -> DataFrame:
+        counted = with_running(part, key, ["unnumbered", "turn", "role", "text"], hot, number=running_sum(F.lit(1)))
+        linked = with_previous(counted, key, ["number"], ["role"], hot)
+        if hot:
+            # At most one conversation per shuffle partition is hot.
+            sizes = F.broadcast(part.groupBy(F.struct(*key).alias("conversation")).count())
+            sized = linked.join(sizes, F.struct(*key) == F.col("conversation"))
+        else:
+            sized = linked.withColumn("count", F.count("*").over(Window.partitionBy(*key)))
+        return finish(sized.select(*key, *results))
+
+    return by_key_size(rows, key, formatted)
+
+
+def _in_parts(formatted: DataFrame, part_turns: int) -> DataFrame:
     parts = (
-        format_turns(turns, template)
-        .groupBy("conv_id", F.floor(F.col("position") / part_turns).alias("part"))
+        formatted.groupBy("conv_id", F.floor(F.col("position") / part_turns).alias("part"))
         .agg(F.sort_array(F.collect_list(F.struct("position", "violation", "segments"))).alias("turns"))
         .withColumn("segments", F.flatten("turns.segments"))
     )

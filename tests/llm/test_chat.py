@@ -50,7 +50,12 @@ def test_the_exact_text_and_loss_flags(spark):
 def test_the_machine_reports_each_turn_that_breaks_the_order(spark, request, hot):
     if hot:
         request.getfixturevalue("as_if_large")
-    conversations = ["system user assistant tool assistant", "assistant", "user user assistant user", "user bot assistant"]
+    conversations = [
+        "system user assistant tool assistant",
+        "assistant",
+        "user user assistant user",
+        "user bot assistant",
+    ]
     rows = [(n, turn, role, "") for n, roles in enumerate(conversations) for turn, role in enumerate(roles.split())]
     faults = format_turns(frame(spark, LAYOUT, rows)).dropna(subset="violation")
     expected = [(1, 0, "bad_opening"), (2, 1, "bad_transition"), (2, 3, "bad_ending"), (3, 1, "unknown_role")]
@@ -68,7 +73,12 @@ def test_a_template_declares_its_own_roles(spark):
 def test_hostile_and_odd_turns_survive_the_round_trip(spark, request, template, hot):
     if hot:
         request.getfixturevalue("as_if_large")
-    odd = [(None, 1, "user", None), (None, None, "assistant", "z"), (20, 1, None, "x" * 300_000), (21, 1, "<text>\\", "")]
+    odd = [
+        (None, 1, "user", None),
+        (None, None, "assistant", "z"),
+        (20, 1, None, "x" * 300_000),
+        (21, 1, "<text>\\", ""),
+    ]
     rows = [*hostile_turns(), *odd, *[(22, 5, "assistant", text) for text in "baa"]]
     rows += [(23, turn, "assistant", str(turn)) for turn in range(2500)]
     found = queries.chat_digests(with_clashes(frame(spark, LAYOUT, rows)), template)
@@ -82,7 +92,9 @@ def test_parts_are_bounded_and_hold_no_forged_marker(spark):
         assert "<|endoftext|>" not in text
 
 
-@pytest.mark.parametrize("markers", [("###", "<a>", "<b>"), ("<a>", "<a>", "<b>"), ("<a>", ">b]", "<c>"), ("<", "[b]", "(c)")])
+@pytest.mark.parametrize(
+    "markers", [("###", "<a>", "<b>"), ("<a>", "<a>", "<b>"), ("<a>", ">b]", "<c>"), ("<", "[b]", "(c)")]
+)
 def test_markers_that_could_be_misread_are_refused(markers):
     with pytest.raises(ValueError):
         ChatTemplate(*markers)
@@ -92,5 +104,6 @@ def test_the_sample_table_and_an_empty_one(spark, sample_dir):
     found = queries.chat_digests(spark.read.parquet(f"{sample_dir}/conversations.parquet"))
     expected = plain_digests(table_rows(sample_dir, "conversations", "conv_id", "turn", "role", "text"))
     assert_rows(found.select(found.columns[:5]), expected)
-    assert "Python" not in executed_plan(found)
+    plan = executed_plan(found)
+    assert "Python" not in plan and plan.count("ENSURE_REQUIREMENTS") == 1
     assert queries.chat_digests(frame(spark, LAYOUT, [])).count() == 0
