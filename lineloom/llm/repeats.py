@@ -16,6 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lineloom.functions.columns import named
 from lineloom.llm.batches import declared, map_batches, text_bytes
-from lineloom.llm.fragments import cut
+from lineloom.llm.fragments import Fragments, cut
 from lineloom.llm.joins import broadcast_if_small
 from lineloom.llm.run_length_index import RunLengthIndex
 from lineloom.operators.skew import look_up
@@ -34,7 +35,7 @@ SHARD_BYTES = 1 << 17
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 200, anchor_fragments: int = 8192) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 200, anchor_fragments: int = 1024) -> DataFrame:
     """Per document its `n_bytes`, the maximal removed `spans` (byte offsets, end exclusive) and the `kept` bytes.
 
     A byte goes if it is covered by a string of `min_bytes` that also starts anywhere else in the
@@ -59,11 +60,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, anchor_fragments: int
 def _repeated_spans(texts: DataFrame, window: int, anchor_sizes: Sequence[int], anchor_fragments: int) -> DataFrame:
     """(`id`, `start`, `end`), overlapping, for the repeated windows in rows of (`id`, `copies`, `text`)."""
     anchor_size, *longer = anchor_sizes
-    layout = f"{declared(texts, 'id')}, copies long, start int, size int, anchor long, anchor_count long, digest binary"
+    layout = f"{declared(texts, 'id')}, copies long, start int, size int, anchor long, digest binary"
     fragments = texts.mapInArrow(lambda batches: _describe(batches, window, anchor_size), layout)
-    uses = fragments.groupBy("anchor").agg(F.sum(F.col("anchor_count") * F.col("copies")).alias("uses"))
-    shared = uses.where("uses > 1").select("anchor")
-    candidates = stage_as_table(look_up(fragments.drop("anchor_count"), shared, ["anchor"]))
+    uses = texts.mapInArrow(lambda batches: _anchor_uses(batches, window, anchor_size), "anchor long, uses long")
+    shared = uses.groupBy("anchor").agg(F.sum("uses").alias("uses")).where("uses > 1").select("anchor")
+    candidates = stage_as_table(look_up(fragments, shared, ["anchor"]))
 
     distinct = stage_as_table(_one_copy_each(candidates, texts))
     crowded = stage_as_table(distinct.groupBy("anchor").count().where(F.col("count") > anchor_fragments))
@@ -79,16 +80,27 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_sizes: Sequence[int],
     )
 
 
-def _describe(batches: Iterator[pa.RecordBatch], window: int, anchor_size: int) -> Iterator[pa.RecordBatch]:
+def _cut_batches(batches: Iterator[pa.RecordBatch], window: int, anchor_size: int) -> Iterator[tuple]:
+    """Each batch that has fragments, with its texts and those `Fragments`."""
     for batch in batches:
-        texts = batch["text"].to_pylist()
-        stretches = list(cut(texts, window, anchor_size))
-        if stretches:
-            text, start, size, anchor, anchor_count = map(np.concatenate, zip(*stretches))
-            places = zip(text.tolist(), start.tolist(), (start + size).tolist())
-            digests = [xxhash.xxh3_128_digest(texts[number][begin:end]) for number, begin, end in places]
-            columns = {"start": start, "size": size, "anchor": anchor, "anchor_count": anchor_count, "digest": digests}
-            yield pa.record_batch({"id": batch["id"].take(text), "copies": batch["copies"].take(text), **columns})
+        texts = batch["text"].to_numpy(zero_copy_only=False).tolist()
+        if stretches := list(cut(texts, window, anchor_size)):
+            yield batch, texts, Fragments(*map(np.concatenate, zip(*stretches)))
+
+
+def _anchor_uses(batches: Iterator[pa.RecordBatch], window: int, anchor_size: int) -> Iterator[pa.RecordBatch]:
+    for batch, _, found in _cut_batches(batches, window, anchor_size):
+        copies = batch["copies"].to_numpy()[found.text]
+        yield pa.record_batch({"anchor": found.anchor, "uses": found.anchor_count * copies})
+
+
+def _describe(batches: Iterator[pa.RecordBatch], window: int, anchor_size: int) -> Iterator[pa.RecordBatch]:
+    for batch, texts, found in _cut_batches(batches, window, anchor_size):
+        places = zip(found.text.tolist(), found.start.tolist(), (found.start + found.size).tolist())
+        digests = [xxhash.xxh3_128_digest(texts[number][begin:end]) for number, begin, end in places]
+        of_text = {name: batch[name].take(found.text) for name in ("id", "copies")}
+        own = {"start": found.start, "size": found.size, "anchor": found.anchor}
+        yield pa.record_batch(of_text | own | {"digest": pa.array(digests, pa.binary())})
 
 
 def _compressed(texts: DataFrame) -> DataFrame:
@@ -119,7 +131,10 @@ def _one_copy_each(candidates: DataFrame, texts: DataFrame) -> DataFrame:
         digest, anchor, copies, start, size = batch["wanted"].flatten().flatten()
         places = (column.to_numpy().tolist() for column in (batch["wanted"].value_parent_indices(), start, size))
         parts = [whole[number][begin : begin + length] for number, begin, length in zip(*places)]
-        return {"id": digest, "anchor": anchor, "copies": copies, "text": pa.array(parts, pa.binary())}
+        # Another text under the same id gets the same requests, and must not answer them.
+        is_wanted = pc.equal(digest, pa.array(map(xxhash.xxh3_128_digest, parts), pa.binary()))
+        fetched = {"id": digest, "anchor": anchor, "copies": copies, "text": pa.array(parts, pa.binary())}
+        return {name: column.filter(is_wanted) for name, column in fetched.items()}
 
     requested = _compressed(texts).join(requests, "id")
     return map_batches(requested, fetch, "id binary, anchor long, copies long, text binary")

@@ -13,16 +13,18 @@ from lineloom.llm.batches import counting_up, differs_from_previous
 _SYMBOL_BITS = 9
 _KEY_SYMBOLS = 7
 
+_UP_TO_BIT = np.array([(2 << bit) - 1 for bit in range(64)], np.uint64)
+
 
 class RunLengthIndex:
     """The index of a collection that holds each of `strings` as often as `copies` says.
 
-    Copies only lengthen the runs, so they cost nothing. Positions count through `strings`, laid out
-    one after the other from `offsets`, each followed by an end mark.
+    Copies only lengthen the runs, and those beyond the second change no match. Positions count through
+    `strings`, laid out one after the other from `offsets`, each followed by an end mark.
     """
 
     def __init__(self, strings: list[bytes], copies: np.ndarray):
-        self.lengths = np.array([len(string) for string in strings])
+        self.lengths, copies = np.array([len(string) for string in strings]), np.minimum(copies, 2)
         self.offsets = np.cumsum(self.lengths + 1) - self.lengths - 1
         self.end_mark_row = np.cumsum(copies) - copies
         text = b"\0".join([*strings, bytes(8)])
@@ -37,6 +39,10 @@ class RunLengthIndex:
         first_sample, last_sample = suffixes[heads] - 1, suffixes[np.append(heads[1:], self.size) - 1] - 1
         self.last_row = np.cumsum(run_lengths) - 1
         self.first_row = self.last_row - run_lengths + 1
+        is_head = np.zeros((self.last_row[-1] // 64 + 1) * 64, bool)
+        is_head[self.first_row] = True
+        self.head_bits = np.packbits(is_head, bitorder="little").view("<u8")
+        self.run_before = np.cumsum(np.append(-1, np.bitwise_count(self.head_bits)))
         # Stepping one symbol back lays the runs side by side, in the order of their symbols.
         order = np.argsort(transform[heads], kind="stable")
         self.shift, self.match_above, self.match_below = np.zeros((3, len(heads)), np.int64)
@@ -57,13 +63,17 @@ class RunLengthIndex:
         still_walking = np.searchsorted(-self.lengths[longest_first], -np.arange(self.lengths.max()))
         for step, count in enumerate(still_walking.tolist(), 1):
             rows = rows[:count]
-            runs = self.last_row.searchsorted(rows)
+            runs = self._runs_of(rows)
             above = np.where(rows == self.first_row[runs], self.match_above[runs], above[:count] + 1)
             below = np.where(rows == self.last_row[runs], self.match_below[runs], below[:count] + 1)
             rows = rows + self.shift[runs]
             statistics[ends[:count] - step] = np.maximum(above, below)
         return statistics
 
+    def _runs_of(self, rows: np.ndarray) -> np.ndarray:
+        words = rows >> 6
+        return self.run_before[words] + np.bitwise_count(self.head_bits[words] & _UP_TO_BIT[rows & 63])
+
 
 def eight_bytes(data: bytes) -> np.ndarray:
     """The eight bytes from each position as one number, without copying them."""

@@ -41,7 +41,10 @@ def test_matching_statistics_are_the_longest_matches_elsewhere(collection):
     index = RunLengthIndex(list(strings), np.array(copies))
     suffixes = [(string[at:], count) for string, count in collection for at in range(len(string) + 1)]
     expected = [
-        max((len(commonprefix([suffix, other])) for at, (other, _) in enumerate(suffixes) if at != own or n > 1), default=0)
+        max(
+            (len(commonprefix([suffix, other])) for at, (other, _) in enumerate(suffixes) if at != own or n > 1),
+            default=0,
+        )
         for own, (suffix, n) in enumerate(suffixes)
     ]
     assert index.matching_statistics().tolist() == expected
@@ -86,11 +89,19 @@ def test_repeats_at_the_edges_of_the_definition(spark):
 
 def test_crowded_anchors_are_split_without_loss(spark, as_if_large):
     line, passage = prose(5, 20)[:62], prose(6, 30)
-    texts = [f"{prose(100 + n, 15)} {(line, passage, line[: 50 + n % 13])[n % 3]} {prose(300 + n, 15)}" for n in range(90)]
+    texts = [
+        f"{prose(100 + n, 15)} {(line, passage, line[: 50 + n % 13])[n % 3]} {prose(300 + n, 15)}" for n in range(90)
+    ]
     found = remove_repeats(documents(spark, texts), min_bytes=64, anchor_fragments=2)
     assert_rows(found, by_counting(list(enumerate(texts)), 64))
 
 
+def test_different_texts_under_one_id_make_no_false_match(spark):
+    text, other = prose(7, 100), prose(8, 200)
+    found = remove_repeats(documents(spark, [text, text], more=[(0, other), (0, "")]))
+    assert_rows(found.select("doc_id", "kept"), [(0, b""), (0, b""), (1, b""), (0, other[len(text) :].encode())])
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
 
