@@ -56,10 +56,10 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     """Join `rows`, of which one key may hold a large share, to a table with one row per key.
 
     Adaptive execution splits a hot partition only if both sides enter the join through a shuffle.
-    A table that has just been aggregated by `keys` would skip that shuffle; joining on the keys'
-    hash as well keeps it in the plan.
+    A table that has just been aggregated by `keys` would skip that shuffle; joining on one bit
+    of the keys' hash as well keeps it in the plan.
     """
-    key_hash = F.xxhash64(*keys)
+    key_hash = F.xxhash64(*keys) < 0
     left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
