@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineloom.llm.batches import STRETCH, text_bytes
+from lineloom.llm.batches import STRETCH, map_batches, text_bytes
 from lineloom.llm.sampling import sample_per_class
 
 UNDETERMINED = "und"
@@ -98,7 +98,7 @@ def train_language_model(
         return pa.table({"duel": [duel], "weights": [_fit_machine(examples.sort_by("draw"), duels[duel][0]).tobytes()]})
 
     takes_part = [F.when(F.col("class").isin(*first, *second), duel) for duel, (first, second) in enumerate(duels)]
-    sample = sample_per_class(labelled, sizes, max_training_rows // len(sizes))
+    sample = sample_per_class(labelled, sizes, max_training_rows // len(sizes), _with_profiles)
     examples = sample.withColumn("duel", F.explode(F.array_compact(F.array(*takes_part))))
     fitted = dict(examples.groupBy("duel").applyInArrow(fit, "duel long, weights binary").collect())
     return LanguageModel(groups, {sides: np.frombuffer(fitted[duel], np.float32) for duel, sides in enumerate(duels)})
@@ -115,7 +115,12 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The documents whose language the model names with at least `min_score`, which must be positive."""
+    """The documents whose language the model names with at least `min_score`, which must be positive.
+
+    A model that has learned no language rejects only the texts without a letter.
+    """
+    if not model.families:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(_predictor(docs, model)(text_bytes())["score"] >= min_score)
 
 
@@ -165,13 +170,29 @@ def _excerpts(text: str) -> Iterator[str]:
             yield text[start:end]
 
 
+def _with_profiles(texts: DataFrame) -> DataFrame:
+    """However long a text is, its profiles are no larger than the feature space."""
+
+    def packed(text: bytes) -> list[tuple[bytes, bytes]]:
+        profiles = filter(None, map(_profile, _excerpts(text.decode(errors="replace"))))
+        return [(features.astype(np.int16).tobytes(), values.tobytes()) for features, values in profiles]
+
+    def describe(batch: pa.RecordBatch) -> dict:
+        layout = pa.list_(pa.struct({"features": pa.binary(), "values": pa.binary()}))
+        profiles = pa.array(map(packed, batch["text"].to_pylist()), layout)
+        return {"class": batch["class"], "draw": batch["draw"], "profiles": profiles}
+
+    return map_batches(
+        texts, describe, "class string, draw long, profiles array<struct<features:binary,values:binary>>"
+    )
+
+
 def _fit_machine(examples: pa.Table, favoured: tuple[str, ...]) -> np.ndarray:
     """Squared hinge loss, by dual coordinate descent (Hsieh et al., 2008)."""
     cases = [
-        (1.0 if language in favoured else -1.0, profile[0].astype(np.int16), profile[1])
-        for language, text in zip(examples["class"].to_pylist(), examples["text"].to_pylist())
-        for profile in map(_profile, _excerpts(text.decode(errors="replace")))
-        if profile is not None
+        (1.0 if language in favoured else -1.0, np.frombuffer(features, np.int16), np.frombuffer(values, np.float32))
+        for language, profiles in zip(examples["class"].to_pylist(), examples["profiles"].to_pylist())
+        for features, values in map(dict.values, profiles)
     ]
     weights, duals, ridge = np.zeros(_FEATURES, np.float32), [0.0] * len(cases), 1 / (2 * _COST)
     shuffling = np.random.default_rng(0)

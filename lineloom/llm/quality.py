@@ -1,11 +1,10 @@
 """A quality classifier learned from trusted positives and unlabelled text, without negative examples.
 
-The share of good text among the unlabelled is estimated first (Garg et al., 2021). A logistic model
+The share of good text among the unlabelled is estimated first, after Garg et al. (2021). A logistic model
 then minimises the non-negative unbiased risk (Kiryo et al., 2017): the loss on bad text is that on
 unlabelled text less the positives' part of it, and is not allowed to fall below zero.
 """
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -25,6 +24,8 @@ _RIDGE = 0.004
 # The few measures are scaled up against the many word shares, so that the ridge restrains them less.
 _MEASURE_GAIN = 3.0
 _LEAST_SPREAD = 0.02
+_PRIOR_CUTS = 46
+_CLEAR_DEVIATIONS = 3.5
 _PRIOR_RANGE = (0.01, 0.99)
 
 
@@ -50,13 +51,8 @@ def train_quality_model(positives: DataFrame, unlabelled: DataFrame, max_trainin
     sides = {"positive": positives, "unlabelled": unlabelled}
     first, second = (rows.select(F.lit(name).alias("class"), text_bytes()) for name, rows in sides.items())
     sizes = {name: rows.count() for name, rows in sides.items()}
-    sample = sample_per_class(first.unionByName(second), sizes, max_training_rows // 2).repartition("draw")
-
-    def describe(batch: pa.RecordBatch) -> dict:
-        features = [text_features(text).tobytes() for text in batch["text"].to_pylist()]
-        return {"class": batch["class"], "draw": batch["draw"], "features": features}
-
-    described = map_batches(sample, describe, "class string, draw long, features binary").toArrow().sort_by("draw")
+    sample = sample_per_class(first.unionByName(second), sizes, max_training_rows // 2, _with_features)
+    described = sample.toArrow().sort_by("draw")
     features = np.frombuffer(b"".join(described["features"].to_pylist()), np.float32)
     features = features.reshape(-1, MEASURES + WORD_BUCKETS)
     is_positive = described["class"].to_numpy() == "positive"
@@ -97,7 +93,7 @@ def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
     """The share of positives in `mixed`: how common the most positive-looking rows are there, against in `good`.
 
     Rows are ranked by a model that tells the two samples apart and was fitted on the other half. The
-    cut is the one with the lowest upper confidence bound on that ratio.
+    cut is the loosest one whose ratio no stricter cut lowers by more than chance would (Lepski's rule).
     """
     of_good, of_mixed = [], []
     for half in (0, 1):
@@ -105,11 +101,24 @@ def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
         reference = np.sort(good[half::2] @ weights)
         of_good.append(np.searchsorted(reference, reference, "right") / len(reference))
         of_mixed.append(np.searchsorted(reference, mixed[half::2] @ weights, "right") / len(reference))
-    cuts, of_mixed = np.sort(np.concatenate(of_good)), np.sort(np.concatenate(of_mixed))
-    good_above, mixed_above = (1 - np.searchsorted(ranks, cuts) / len(ranks) for ranks in (cuts, of_mixed))
-    slack = sum(math.sqrt(math.log(40) / (2 * len(sample))) for sample in (good, mixed))
-    best = np.argmin((mixed_above + slack) / good_above)
-    return float(np.clip(mixed_above[best] / good_above[best], *_PRIOR_RANGE))
+    cuts = np.linspace(0, 0.9, _PRIOR_CUTS)[:, None]
+    good_above, mixed_above = ((np.concatenate(ranks) > cuts).mean(axis=1) for ranks in (of_good, of_mixed))
+    ratios = np.clip(mixed_above / good_above, *_PRIOR_RANGE)
+    for cut, ratio in enumerate(ratios):
+        # Each half taught the model that ranks the other, which doubles the variance.
+        per_row = 2 * (ratio**2 / len(good) + ratio / len(mixed))
+        noise = np.sqrt(per_row * (1 / good_above[cut:] - 1 / good_above[cut]))
+        if np.all(ratio - ratios[cut:] <= _CLEAR_DEVIATIONS * noise):
+            break
+    return float(ratio)
+
+
+def _with_features(texts: DataFrame) -> DataFrame:
+    def describe(batch: pa.RecordBatch) -> dict:
+        features = [text_features(text).tobytes() for text in batch["text"].to_pylist()]
+        return {"class": batch["class"], "draw": batch["draw"], "features": features}
+
+    return map_batches(texts, describe, "class string, draw long, features binary")
 
 
 def _design(features: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:

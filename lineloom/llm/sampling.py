@@ -1,6 +1,6 @@
 """Choosing the rows that models learn from."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,14 +15,17 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
-def sample_per_class(rows: DataFrame, sizes: Mapping, quota: int) -> DataFrame:
-    """At most `quota` distinct texts per class, as (`class`, `text`, `draw`); `sizes` has each class's row count.
+def sample_per_class(
+    rows: DataFrame, sizes: Mapping, quota: int, describe: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """At most `quota` distinct texts per class from rows of (`class`, `text`); `sizes` has each class's row count.
 
-    A text's `draw` is its hash, so the sample depends on neither ids nor partitioning. A filter
-    thins each class to about twice its quota and copies collapse before anything is shuffled.
+    A text's `draw` is its hash, so the sample depends on neither ids nor partitioning. A filter thins
+    each class to about twice its quota before anything is shuffled. `describe` then puts features of
+    bounded size in place of each `text`, before a class meets in one task.
     """
     ceilings = {name: min(1.0, 2 * quota / max(size, 1)) * _DRAWS for name, size in sizes.items()}
     drawn = rows.select("class", "text", F.pmod(F.xxhash64("class", "text"), _DRAWS).alias("draw"))
     thinned = drawn.where(F.col("draw") <= translate("class", ceilings)).distinct()
-    rank = F.row_number().over(Window.partitionBy("class").orderBy("draw", "text"))
-    return thinned.withColumn("rank", rank).where(F.col("rank") <= quota).drop("rank")
+    rank = F.row_number().over(Window.partitionBy("class").orderBy("draw"))
+    return describe(thinned).withColumn("rank", rank).where(F.col("rank") <= quota).drop("rank")

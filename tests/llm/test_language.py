@@ -53,6 +53,7 @@ def test_models_of_no_language_and_of_one(spark):
     nothing, one = (language.train_language_model(frame(spark, LAYOUT, rows)) for rows in ([], [(1, "ja", "de")]))
     assert nothing.predict(b"word") == ("und", 0.0) and one.predict(b"word") == ("de", 1.0)
     assert language.with_language(documents(spark, []), one).count() == 0
+    assert rows_of(language.keep_identified(documents(spark, [None, "12", "word"]), nothing), "text") == [("word",)]
 
 
 def test_a_tie_goes_to_the_language_that_sorts_first(spark):
@@ -62,7 +63,11 @@ def test_a_tie_goes_to_the_language_that_sorts_first(spark):
 
 def test_the_training_sample_is_bounded_and_free_of_copies(spark):
     rows = [("big", f"text {number % 500}") for number in range(1000)] + [("small", "only one")]
-    sample = rows_of(sample_per_class(frame(spark, "class string, text string", rows), {"big": 500, "small": 1}, 20))
+    sample = rows_of(
+        sample_per_class(
+            frame(spark, "class string, text string", rows), {"big": 500, "small": 1}, 20, lambda texts: texts
+        ),
+    )
     assert len({text for _, text, _ in sample}) == len(sample) == 21
 
 

@@ -52,4 +52,6 @@ def test_the_query_is_accurate_on_both_held_out_classes(spark, sample_dir):
     rows = queries.document_quality(spark, sample_dir).collect()
     assert len(rows) == 1000 and all(row.predicted == (row.score >= 0.7) for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]) > 0.9
+        assert np.mean(
+            [row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]
+        ) > 0.9
