@@ -12,16 +12,22 @@ from lineloom.llm.embedding_dedup import embedding_groups
 from lineloom.llm.joins import broadcast_if_small
 from lineloom.llm.sampling import is_held_out
 from lineloom.session import job
-from lineloom.sources.tables import read_table, spread
+from lineloom.sinks.files import stored_bytes
+from lineloom.sources.tables import read_table, table_path
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 QUALITY_THRESHOLD = 0.7
 
+# A Parquet file of up to this size is often a single row group, which one task reads however it is split.
+_ROW_GROUP = 128 << 20
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table `documents`, dealt over all cores if it is one small file."""
-    return spread(read_table(spark, data_dir, "documents"), "doc_id")
+    docs = read_table(spark, data_dir, "documents")
+    is_one_task = len(docs.inputFiles()) == 1 and stored_bytes(spark, table_path(data_dir, "documents")) <= _ROW_GROUP
+    return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id") if is_one_task else docs
 
 
 @job
@@ -126,6 +132,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", *named(held_out=is_held_out(), score="score", predicted=predicted))
 
 
+@job
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text with its loss mask, and the turns that break the order of roles."""
+    return chat.format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def chat_digests(turns: DataFrame, template: chat.ChatTemplate = chat.TEMPLATE) -> DataFrame:
     """Format conversations and read them back: per conversation, digests of its turns and of the text under the loss.
 
@@ -157,4 +169,5 @@ def chat_digests(turns: DataFrame, template: chat.ChatTemplate = chat.TEMPLATE)
 
 
 def _for_every_document(spark: SparkSession, data_dir: str, findings: DataFrame) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id").join(findings, "doc_id", "left")
+    """One row for each row of `documents` that has an id."""
+    return read_table(spark, data_dir, "documents").select("doc_id").dropna().join(findings, "doc_id", "left")

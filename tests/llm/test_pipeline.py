@@ -24,7 +24,14 @@ def corpus(tables):
 
 def test_each_stage_takes_effect_and_clean_documents_stay(spark, corpus):
     clean = {doc_id: prose(doc_id, 100) for doc_id in range(10)} | {10: prose(10, 60_000)}
-    unclean = {20: None, 21: "", 22: "1234 !?", 23: clean[1].upper(), 24: f"{clean[10]} more", 25: f"{prose(25, 9)} {ITEM}"}
+    unclean = {
+        20: None,
+        21: "",
+        22: "1234 !?",
+        23: clean[1].upper(),
+        24: f"{clean[10]} more",
+        25: f"{prose(25, 9)} {ITEM}",
+    }
     corpus.add("documents", rows(clean | unclean | {30: "my password: made-up-123 ok"}) + rows(clean)[:1], LAYOUT)
     expected = queries.pack(frame(spark, LAYOUT, rows(clean | {30: "my password: [REDACTED] ok"})))
     assert rows_of(corpus_pipeline.run(spark, corpus.data_dir)) == rows_of(expected)
