@@ -4,15 +4,14 @@ One index over a whole corpus would fit no machine, so the corpus is sharded by
 
 1. Texts are cut into fragments such that equal windows share an anchor (`fragments`). A fragment
    whose anchor occurs nowhere else cannot hold a repeat, and its text is never moved.
-2. The other fragments are counted by their 128-bit digest, and one copy of each is fetched.
+2. The other fragments are counted by anchor and digest, 64 bits each, and one copy of each is fetched.
 3. Fragments with the same anchor go to the same shard. Each shard is indexed with its copy counts,
    and its matching statistics mark the long matches (`run_length_index`).
 4. An anchor with too many different fragments for one shard has them cut again with longer anchors.
    The last anchor is the whole window, which leaves nothing crowded.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,7 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lineloom.functions.columns import named
 from lineloom.llm.batches import declared, map_batches, text_bytes
@@ -32,6 +32,8 @@ from lineloom.session import stage_as_table
 
 SHARD_BYTES = 1 << 17
 
+_FRAGMENT = ["anchor", "digest"]
+_OUTCOME = pa.schema(dict.fromkeys([*_FRAGMENT, "start", "end", "copies"], pa.int64()) | {"text": pa.binary()})
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
@@ -60,22 +62,26 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, anchor_fragments: int
 def _repeated_spans(texts: DataFrame, window: int, anchor_sizes: Sequence[int], anchor_fragments: int) -> DataFrame:
     """(`id`, `start`, `end`), overlapping, for the repeated windows in rows of (`id`, `copies`, `text`)."""
     anchor_size, *longer = anchor_sizes
-    layout = f"{declared(texts, 'id')}, copies long, start int, size int, anchor long, digest binary"
+    layout = f"{declared(texts, 'id')}, copies long, start int, size int, anchor long, digest long"
     fragments = texts.mapInArrow(lambda batches: _describe(batches, window, anchor_size), layout)
     uses = texts.mapInArrow(lambda batches: _anchor_uses(batches, window, anchor_size), "anchor long, uses long")
     shared = uses.groupBy("anchor").agg(F.sum("uses").alias("uses")).where("uses > 1").select("anchor")
     candidates = stage_as_table(look_up(fragments, shared, ["anchor"]))
 
-    distinct = stage_as_table(_one_copy_each(candidates, texts))
-    crowded = stage_as_table(distinct.groupBy("anchor").count().where(F.col("count") > anchor_fragments))
-    if longer and not crowded.isEmpty():
-        calm, busy = (distinct.join(broadcast_if_small(crowded), "anchor", how) for how in ("anti", "semi"))
-        finer = _repeated_spans(busy.drop("anchor"), window, longer, anchor_fragments)
-        matches = _long_matches(calm, window).unionByName(finer)
-    else:
-        matches = _long_matches(distinct, window)
-    placed = candidates.select("digest", "id", F.col("start").alias("offset"))
-    return placed.join(matches.withColumnRenamed("id", "digest"), "digest").select(
+    counted = named(first=F.min(F.struct("id", "start", "size")), copies=F.sum("copies"))
+    distinct = stage_as_table(candidates.groupBy(*_FRAGMENT).agg(*counted))
+    is_crowded = (F.col("count") > anchor_fragments) & F.lit(bool(longer))
+    crowded = stage_as_table(distinct.groupBy("anchor").count().where(is_crowded))
+    wanted = distinct.join(broadcast_if_small(crowded), "anchor", "left").withColumn("crowded", F.isnotnull("count"))
+    outcome = stage_as_table(_long_matches(_with_text(wanted, texts), window))
+
+    matches = outcome.where(F.isnull("text")).select(*_FRAGMENT, "start", "end")
+    if not crowded.isEmpty():
+        passed_on = outcome.where(F.isnotnull("text")).select(F.struct(*_FRAGMENT).alias("id"), "copies", "text")
+        finer = _repeated_spans(passed_on, window, longer, anchor_fragments)
+        matches = matches.unionByName(finer.select("id.*", "start", "end"))
+    placed = candidates.select(*_FRAGMENT, "id", F.col("start").alias("offset"))
+    return placed.join(matches, _FRAGMENT).select(
         "id", *named(start=F.col("offset") + F.col("start"), end=F.col("offset") + F.col("end"))
     )
 
@@ -96,11 +102,19 @@ def _anchor_uses(batches: Iterator[pa.RecordBatch], window: int, anchor_size: in
 
 def _describe(batches: Iterator[pa.RecordBatch], window: int, anchor_size: int) -> Iterator[pa.RecordBatch]:
     for batch, texts, found in _cut_batches(batches, window, anchor_size):
-        places = zip(found.text.tolist(), found.start.tolist(), (found.start + found.size).tolist())
-        digests = [xxhash.xxh3_128_digest(texts[number][begin:end]) for number, begin, end in places]
+        digests = _digests(_slices(texts, found.text, found.start, found.size))
         of_text = {name: batch[name].take(found.text) for name in ("id", "copies")}
-        own = {"start": found.start, "size": found.size, "anchor": found.anchor}
-        yield pa.record_batch(of_text | own | {"digest": pa.array(digests, pa.binary())})
+        own = {"start": found.start, "size": found.size, "anchor": found.anchor, "digest": digests}
+        yield pa.record_batch(of_text | own)
+
+
+def _slices(texts: list[bytes], numbers: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Iterator[bytes]:
+    places = zip(numbers.tolist(), starts.tolist(), (starts + sizes).tolist())
+    return (texts[number][start:end] for number, start, end in places)
+
+
+def _digests(strings: Iterable[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, strings), np.uint64).view(np.int64)
 
 
 def _compressed(texts: DataFrame) -> DataFrame:
@@ -117,58 +131,58 @@ def _decompressed(batch: pa.RecordBatch) -> list[bytes]:
     return list(map(zstandard.ZstdDecompressor().decompress, batch["text"].to_pylist()))
 
 
-def _one_copy_each(candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    """(`id`, `anchor`, `copies`, `text`) per distinct fragment, with its digest as the id."""
-    requests = (
-        candidates.groupBy("digest", "anchor", "size")
-        .agg(F.min(F.struct("id", "start")).alias("first"), F.sum("copies").alias("copies"))
-        .groupBy("first.id")
-        .agg(F.collect_list(F.struct("digest", "anchor", "copies", "first.start", "size")).alias("wanted"))
-    )
+def _with_text(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """Distinct fragments with their `text`, cut from their `first` occurrence."""
+    request = F.struct(*_FRAGMENT, "copies", "crowded", "first.start", "first.size")
+    requests = wanted.groupBy("first.id").agg(F.collect_list(request).alias("requests"))
 
     def fetch(batch: pa.RecordBatch) -> dict:
-        whole = _decompressed(batch)
-        digest, anchor, copies, start, size = batch["wanted"].flatten().flatten()
-        places = (column.to_numpy().tolist() for column in (batch["wanted"].value_parent_indices(), start, size))
-        parts = [whole[number][begin : begin + length] for number, begin, length in zip(*places)]
+        asked = pa.RecordBatch.from_struct_array(batch["requests"].flatten())
+        places = map(np.asarray, (batch["requests"].value_parent_indices(), asked["start"], asked["size"]))
+        parts = list(_slices(_decompressed(batch), *places))
         # Another text under the same id gets the same requests, and must not answer them.
-        is_wanted = pc.equal(digest, pa.array(map(xxhash.xxh3_128_digest, parts), pa.binary()))
-        fetched = {"id": digest, "anchor": anchor, "copies": copies, "text": pa.array(parts, pa.binary())}
-        return {name: column.filter(is_wanted) for name, column in fetched.items()}
+        is_right = _digests(parts) == asked["digest"].to_numpy()
+        fetched = asked.drop_columns(["start", "size"]).append_column("text", pa.array(parts, pa.binary()))
+        return dict(zip(fetched.column_names, fetched.filter(is_right).columns))
 
-    requested = _compressed(texts).join(requests, "id")
-    return map_batches(requested, fetch, "id binary, anchor long, copies long, text binary")
+    layout = "anchor long, digest long, copies long, crowded boolean, text binary"
+    return map_batches(_compressed(texts).join(requests, "id"), fetch, layout)
 
 
 def _long_matches(fragments: DataFrame, window: int) -> DataFrame:
-    by_anchor = fragments.repartition("anchor").sortWithinPartitions("anchor")
-    mark = partial(_mark_shard, window)
-    return by_anchor.mapInArrow(lambda batches: map(mark, _shards(batches)), "id binary, start long, end long")
-
-
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
-    """Lists of (id, copies, text) of about `SHARD_BYTES` that keep each anchor's fragments together."""
-    shard, held, previous = [], 0, None
-    for batch in batches:
-        columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in ("anchor", "id", "copies", "text"))
-        for anchor, digest, copies, text in zip(*columns):
-            if held >= SHARD_BYTES and anchor != previous:
-                yield shard
-                shard, held = [], 0
-            shard.append((digest, copies, text))
-            held, previous = held + len(text), anchor
-    if shard:
-        yield shard
-
-
-def _mark_shard(window: int, shard: list[tuple]) -> pa.RecordBatch:
-    ids, copies, strings = zip(*shard)
+    """The `start` and `end` of the matches in each fragment. A crowded one passes through with its `text`."""
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, held = [], 0
+        for batch in batches:
+            yield _outcome(**batch.filter(batch["crowded"]).drop_columns("crowded").to_pydict())
+            calm = batch.filter(pc.invert(batch["crowded"])).select([*_FRAGMENT, "copies", "text"])
+            for fragment in zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in calm.columns)):
+                if held >= SHARD_BYTES and fragment[0] != shard[-1][0]:
+                    yield _mark_shard(shard, window)
+                    shard, held = [], 0
+                shard.append(fragment)
+                held += len(fragment[-1])
+        if shard:
+            yield _mark_shard(shard, window)
+
+    dealt = fragments.repartition(F.when(F.col("crowded"), F.col("digest")).otherwise(F.col("anchor")))
+    return dealt.sortWithinPartitions("anchor").mapInArrow(index, from_arrow_schema(_OUTCOME))
+
+
+def _mark_shard(shard: list[tuple], window: int) -> pa.RecordBatch:
+    anchors, digests, copies, strings = zip(*shard)
     index = RunLengthIndex(list(strings), np.array(copies))
     repeated = np.flatnonzero(index.matching_statistics() >= window)
     starts, ends = _merged(repeated, repeated + window)
     string = np.searchsorted(index.offsets, starts, "right") - 1
-    offsets = index.offsets[string]
-    return pa.record_batch({"id": pa.array(ids).take(string), "start": starts - offsets, "end": ends - offsets})
+    anchor, digest, offset = (np.take(column, string) for column in (anchors, digests, index.offsets))
+    return _outcome(anchor=anchor, digest=digest, start=starts - offset, end=ends - offset)
+
+
+def _outcome(**columns) -> pa.RecordBatch:
+    rows = len(columns["anchor"])
+    return pa.record_batch([columns.get(field.name, pa.nulls(rows, field.type)) for field in _OUTCOME], _OUTCOME)
 
 
 def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
