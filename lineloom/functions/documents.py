@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from lineloom.functions.columns import ColumnOrName, as_column, bracket_depth, let, translate, with_computed
 from lineloom.functions.times import iso_time
 
-# Spark builds and prints variants by recursion; much deeper nesting would overflow a task's stack.
-MAX_DEPTH = 2_500
+# Spark builds and prints variants by recursion, at up to 1 kB of a task's stack for each level.
+MAX_DEPTH = 1_200
 
 # Spark's own fixed limits are 128 MB for a variant and 50,000 characters for a member's name.
 _SAFE_BYTES = 32 << 20

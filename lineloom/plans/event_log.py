@@ -26,15 +26,15 @@ def store_payloads(payloads: DataFrame, events_path: str, quarantine_path: str)
 def add_load(payloads: DataFrame, output_dir: str, load_no: int) -> DataFrame:
     """Add those inbox rows to `events` and `quarantine` whose id neither holds yet; stored rows never change.
 
-    Only ids are read from earlier loads. A load that was stopped is completed by running it again.
-    Returns what became of every payload so far.
+    Ids must be unique within a load, and only ids are read from earlier loads. A load that was stopped
+    is completed by running it again. Returns what became of every payload so far.
     """
     spark = payloads.sparkSession
     # A damaged log line has no id, and is known by its text.
     key = F.struct("inbox_id", F.when(F.isnull("inbox_id"), F.md5("payload")).alias("digest")).alias("key")
     stored, quarantine = _loaded_tables(spark, output_dir)
     taken = quarantine.unionByName(stored.select(*named(inbox_id="event_id")), allowMissingColumns=True)
-    new = payloads.select(*inbox.INBOX_COLUMNS, key).dropDuplicates(["key"]).join(taken.select(key), "key", "anti")
+    new = payloads.select(*inbox.INBOX_COLUMNS, key).join(taken.select(key), "key", "anti")
     validated = stage(inbox.validate(new))
     numbered = {"load_no": F.lit(load_no)}
     accepted, rejected = inbox.accepted_events(validated), inbox.rejected_payloads(validated)

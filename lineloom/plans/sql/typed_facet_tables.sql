@@ -15,9 +15,17 @@ WITH known AS (
     FROM {{latest_facets}} JOIN known USING (entity_kind, facet_name)
 ), judged AS (
     SELECT entity_kind, facet_name,
-        bool_and(coalesce(json_type(facet) = 'OBJECT', false) AND (
-            field IS NULL OR (facet ->> ('$.' || field)) IS NOT NULL
-            OR (field = 'sourceCode' AND (facet ->> '$.source') IS NOT NULL))) AS usable
+        bool_and(coalesce(json_type(facet) = 'OBJECT' AND CASE
+            WHEN field IS NULL THEN true
+            WHEN field = 'nominalStartTime'
+                THEN TRY_CAST(facet ->> '$.nominalStartTime' AS TIMESTAMPTZ) IS NOT NULL
+            WHEN field IN ('rowCount', 'size')
+                THEN TRY_CAST(CAST(facet -> ('$.' || field) AS VARCHAR) AS DOUBLE) % 1 = 0
+            WHEN field = 'assertions' THEN json_type(facet, '$.assertions') = 'ARRAY'
+            WHEN field = 'columnMetrics' THEN json_type(facet, '$.columnMetrics') = 'OBJECT'
+            WHEN field = 'sourceCode' THEN coalesce(facet ->> '$.sourceCode', facet ->> '$.source') IS NOT NULL
+            ELSE (facet ->> ('$.' || field)) IS NOT NULL
+        END, false)) AS usable
     FROM parsed LEFT JOIN {{required_fields}} USING (facet_name)
     GROUP BY entity_kind, run_id, namespace, name, facet_name
 )

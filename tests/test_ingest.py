@@ -3,7 +3,7 @@
 import json
 from pathlib import Path
 
-from lineloom.functions.documents import nesting_depth
+from lineloom.functions.documents import MAX_DEPTH, nesting_depth
 from lineloom.plans import event_log
 from lineloom.sources import inbox as raw
 from tests.builders import at, evaluate, frame, inbox, payload, uuid
@@ -26,7 +26,7 @@ REJECTED = {
     payload() + "}] junk": ["malformed"],
     payload() + ',"x"]': ["malformed"],
     payload().replace('"', "'"): ["malformed"],
-    payload(extra="here").replace('"here"', "[" * 5000 + "]" * 5000): ["beyond_limits"],
+    payload(extra="here").replace('"here"', "[" * MAX_DEPTH + "]" * MAX_DEPTH): ["beyond_limits"],
     payload(run={"runId": ""}, eventType="start"): ["bad_run_id", "bad_event_type"],
     payload(run=..., job={"name": "job"}, eventTime=None): ["missing_run_id", "missing_job", "missing_time"],
     payload(eventTime="2024-13-01T00:00:00", producer=...): ["bad_time", "missing_producer"],
@@ -48,7 +48,8 @@ def test_every_payload_ends_up_once_in_the_table_or_unchanged_in_quarantine(tabl
 
 
 def test_long_deep_and_string_facets_are_kept_as_they_are(tables):
-    sent = {"long": json.dumps("x" * 20_000_001), "deep": "[" * 2400 + "]" * 2400, "number": "1", "none": None}
+    depth = MAX_DEPTH - 3
+    sent = {"long": json.dumps("x" * 20_000_001), "deep": "[" * depth + "]" * depth, "number": "1", "none": None}
     sent |= {text: json.dumps(text) for text in ("123", "true", "{oops")}
     members = ",".join(f'"{name}":{text or "null"}' for name, text in sent.items())
     tables.add(

@@ -190,7 +190,10 @@ def test_execution_events_carry_datasets_statistics_and_errors(platform):
         "tableProvider": {"provider": "delta", "format": "parquet"},
         "outputStatistics": {"rowCount": 10, "size": 80},
     }
-    assert fields_of(events[2, "FAIL"].run_facets) == {"spark.exception": {"message": "no space"}}
+    assert fields_of(events[2, "FAIL"].run_facets) == {
+        "spark.exception": {"message": "no space"},
+        "spark.logicalPlan": {"plan": [{"class": "AlterTableRenameCommand", "num-children": 0}]},
+    }
     rename = fields_of(events[2, "FAIL"].outputs[0].facets)["lifecycleStateChange"]
     assert rename["previousIdentifier"] == {"namespace": "s3://lake", "name": "/tables/old"}
 
