@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lineloom.functions.columns import named
 from lineloom.llm.batches import declared, map_batches, text_bytes
 from lineloom.llm.tokens import ID_BYTES, as_bytes, load_encoder
+from lineloom.operators.skew import shuffle_width
 
 
 def pack_documents(
@@ -38,7 +39,7 @@ def pack_documents(
     pieces = _pieces(docs, tokenizer_file, end_id, window)
     in_order = (
         pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "ids"), groups))
-        .repartition("group")
+        .repartitionById(shuffle_width(docs), (F.col("group") % shuffle_width(docs)).cast("int"))
         .sortWithinPartitions("group", F.desc("length"), "doc_id", "start", "doc_tokens", "ids")
     )
 
