@@ -110,8 +110,8 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only `text` is looked at, all of it. A text that is null or has no letter is undetermined, with
     score 0. A tie goes to the language that sorts first.
     """
-    verdict = _predictor(docs, model)(text_bytes())
-    return docs.withColumns({"lang_pred": verdict["lang"], "score": verdict["score"]})
+    guess = _predictor(docs, model)(text_bytes())
+    return docs.withColumns({"lang_pred": guess["lang"], "score": guess["score"]})
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
@@ -128,8 +128,8 @@ def _predictor(docs: DataFrame, model: LanguageModel):
     shared = docs.sparkSession.sparkContext.broadcast((model.families, model.machines))
 
     def predict(texts: pa.Array) -> pa.Array:
-        verdicts = map(LanguageModel(*shared.value).predict, texts.to_pylist())
-        return pa.array(verdicts, pa.struct({"lang": pa.string(), "score": pa.float64()}))
+        guesses = map(LanguageModel(*shared.value).predict, texts.to_pylist())
+        return pa.array(guesses, pa.struct({"lang": pa.string(), "score": pa.float64()}))
 
     return F.arrow_udf(predict, "lang string, score double")
 
