@@ -29,6 +29,9 @@ BLOCKS = 6
 _FULL_WEIGHT = 1000
 # Positions are rescaled so that a window of any size spans this range, which a frame can name.
 _WINDOW_RANGE = 1 << 30
+# This many bare hashes count as one row against the broadcast limit. So even for a benchmark whose
+# tables are too large to broadcast, unknown shingles are dropped before any shuffle.
+_HASHES_A_ROW = 16
 _BLOCK_BOUNDS = list(pairwise(BITS * block // BLOCKS for block in range(BLOCKS + 1)))
 
 
@@ -66,8 +69,10 @@ def _matches(
     vocabulary = broadcast_if_small(_vocabulary(items), shingle_count)
     index = broadcast_if_small(_multi_index(items, max_distance), item_count * sum(map(len, _flips(max_distance))))
     contents = broadcast_if_small(items.select("item", "total", F.col("bag").alias("item_bag")), shingle_count)
+    hashes = broadcast_if_small(items.select(F.explode("bag.shingle").alias("shingle")), shingle_count // _HASHES_A_ROW)
 
-    windows = _windows(docs, vocabulary, shingle_words, min_similarity)
+    known = _positions(docs, shingle_words).join(hashes, "shingle", "semi").join(vocabulary, "shingle")
+    windows = _windows(known, min_similarity)
     candidates = _within_radius(windows, index, max_distance).join(contents, "item")
     # The threshold follows the aggregate, so that the similarity is not also computed inside the join.
     ranked = F.struct(*named(similarity=_similarity(), earliness=-F.col("position"), distance="distance"))
@@ -124,18 +129,22 @@ def _vocabulary(items: DataFrame) -> DataFrame:
     return uses.groupBy("shingle", "size").agg(*named(weight=F.min("each"), lightest=F.min("total")))
 
 
-def _windows(docs: DataFrame, vocabulary: DataFrame, width: int, min_similarity: float) -> DataFrame:
+def _positions(docs: DataFrame, width: int) -> DataFrame:
+    """Every `shingle` of each `document`, with its `position` and the document's `length` in shingles."""
+    shingled = docs.select(row_key(docs).alias("document"), F.explode(F.array(_shingles(width))).alias("shingles"))
+    return shingled.withColumn("length", F.size("shingles")).select(
+        "document", "length", F.posexplode("shingles").alias("position", "shingle")
+    )
+
+
+def _windows(known: DataFrame, min_similarity: float) -> DataFrame:
     """Fingerprinted windows.
 
     Trading a foreign shingle for a known one never lowers a similarity. So each window starts at a
     known shingle, and reaches one that the window before it does not.
     """
-    shingled = docs.select(row_key(docs).alias("document"), F.explode(F.array(_shingles(width))).alias("shingles"))
-    positions = shingled.withColumn("length", F.size("shingles")).select(
-        "document", "length", F.posexplode("shingles").alias("position", "shingle")
-    )
     rescaled = F.expr(f"(CAST(position AS BIGINT) * {_WINDOW_RANGE}) DIV size")
-    known = positions.join(vocabulary, "shingle").repartition("document").distinct().withColumn("rescaled", rescaled)
+    known = known.repartition("document").distinct().withColumn("rescaled", rescaled)
     in_order = Window.partitionBy("document", "size").orderBy("rescaled")
     window = in_order.rangeBetween(0, _WINDOW_RANGE - 1)
     previous = F.lag("position").over(in_order)
