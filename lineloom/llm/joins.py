@@ -1,12 +1,13 @@
 """Joins whose cost per task stays bounded: checked broadcasts, and buckets cut into tiles."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineloom.functions.columns import named, record
 from lineloom.operators.skew import look_up
+from lineloom.session import stage_as_table
 
 # Tables of at most this many narrow rows are broadcast; larger ones are joined through a shuffle.
 BROADCAST_ROWS_SETTING = "spark.lineloom.broadcastRows"
@@ -17,8 +18,25 @@ TILE = ("host_slice", "probe_slice")
 
 def broadcast_if_small(table: DataFrame, rows: int | None = None) -> DataFrame:
     """Mark a staged table for broadcast if its count, or the given bound on it, is within the session's limit."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return F.broadcast(table) if (table.count() if rows is None else rows) <= limit else table
+    return F.broadcast(table) if (table.count() if rows is None else rows) <= _broadcast_rows(table) else table
+
+
+def merge_repeated(rows: DataFrame, key: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The result of `merge`, an aggregate by `key` that leaves a lone row as it is, without shuffling lone rows.
+
+    The keys, null included, are counted on their own, so `rows` is read up to three times. If the
+    repeated ones are too many to broadcast, all rows go through `merge`.
+    """
+    counts = rows.groupBy(record(key=key).alias("repeated")).count()
+    repeated = stage_as_table(counts.where("count > 1").select("repeated"))
+    keys = repeated.count()
+    if not keys:
+        return rows
+    if keys > _broadcast_rows(rows):
+        return merge(rows)
+    is_repeated = record(key=rows[key]) == repeated["repeated"]
+    lone, others = (rows.join(F.broadcast(repeated), is_repeated, how) for how in ("anti", "semi"))
+    return lone.unionByName(merge(others))
 
 
 def row_key(docs: DataFrame) -> Column:
@@ -47,3 +65,7 @@ def in_tiles(members: DataFrame, bucket: Sequence[str], member: str, tile_rows:
     )
     tiled = look_up(members, sizes, bucket).select("*", F.inline(F.concat(as_probe, as_host)))
     return tiled.select(*members.columns, *TILE, *roles)
+
+
+def _broadcast_rows(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from lineloom.functions.columns import named
 from lineloom.llm.batches import declared, map_batches, text_bytes
 from lineloom.llm.fragments import Fragments, cut
-from lineloom.llm.joins import broadcast_if_small
+from lineloom.llm.joins import broadcast_if_small, merge_repeated, row_key
 from lineloom.llm.run_length_index import RunLengthIndex
 from lineloom.operators.skew import look_up
 from lineloom.session import stage_as_table
@@ -42,21 +42,29 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, anchor_fragments: int
 
     A byte goes if it is covered by a string of `min_bytes` that also starts anywhere else in the
     corpus, so no occurrence stays. Matches may overlap and lie in one document, but never cross
-    documents. `kept` is binary, since a cut may fall inside a character. A null text is empty, and
-    rows without an id are left out. Every row is a text: repeated rows repeat each other, and rows
-    that share an id are cut at the same places.
+    documents. `kept` is binary, since a cut may fall inside a character. A null text is empty.
+    Every row is a text of its own, even if its id is null or shared, so repeated rows repeat each other.
 
     An anchor with more than `anchor_fragments` different fragments is split; results do not depend on it.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
-    texts = docs.select(F.col("doc_id").alias("id"), F.lit(1).cast("long").alias("copies"), text_bytes())
-    texts = texts.dropna(subset="id")
+    # Every fragment carries its text's key, so the bare id serves wherever it tells the rows apart.
+    ids_suffice = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").count() == 0
+    key, doc_id = ("doc_id", "id") if ids_suffice else (row_key(docs), "id.doc_id")
+    rows = docs.select(*named(id=key, copies=F.lit(1).cast("long")), text_bytes())
+    texts = rows if ids_suffice else merge_repeated(rows, "id", _counted_once)
     anchor_sizes = sorted({max(8, min_bytes // 4), min_bytes - min_bytes // 16, min_bytes})
     marks = _repeated_spans(texts, min_bytes, anchor_sizes, anchor_fragments)
     per_text = marks.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("marks"))
     layout = f"{declared(docs, 'doc_id')}, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
-    return map_batches(_compressed(texts).join(per_text, "id", "left"), _cut_out, layout)
+    marked = look_up(_compressed(rows), per_text, ["id"], "left")
+    return map_batches(marked.withColumn("id", F.col(doc_id)), _cut_out, layout)
+
+
+def _counted_once(repeated: DataFrame) -> DataFrame:
+    """One row for all repeats of a row, so that they do not all answer for its fragments and crowd one shard."""
+    return stage_as_table(repeated.groupBy("id").agg(*named(copies=F.count("*"), text=F.first("text"))))
 
 
 def _repeated_spans(texts: DataFrame, window: int, anchor_sizes: Sequence[int], anchor_fragments: int) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter
 from os.path import commonprefix
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -82,8 +83,8 @@ def test_repeats_at_the_edges_of_the_definition(spark):
         "ab " * 900,
         f"{long_text} {long_text[262_000:262_400]}",
     ]
-    rows = [*enumerate(texts), (50, prose(4, 60)), (50, prose(4, 60))]
-    found = remove_repeats(documents(spark, texts, more=[*rows[-2:], (None, passage)]))
+    rows = [*enumerate(texts), (50, prose(4, 60)), (50, prose(4, 60)), (None, prose(9, 60))]
+    found = remove_repeats(documents(spark, texts, more=rows[-3:]))
     assert_rows(found, by_counting(rows, 200))
 
 
@@ -96,10 +97,14 @@ def test_crowded_anchors_are_split_without_loss(spark, as_if_large):
     assert_rows(found, by_counting(list(enumerate(texts)), 64))
 
 
-def test_different_texts_under_one_id_make_no_false_match(spark):
-    text, other = prose(7, 100), prose(8, 200)
-    found = remove_repeats(documents(spark, [text, text], more=[(0, other), (0, "")]))
-    assert_rows(found.select("doc_id", "kept"), [(0, b""), (0, b""), (1, b""), (0, other[len(text) :].encode())])
+@pytest.mark.parametrize("large", [False, True])
+def test_each_row_is_cut_by_its_own_text_whatever_its_id(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    text, other, quoted = prose(7, 100), prose(8, 200), prose(10, 80)
+    more = [(0, other), (0, ""), (None, f"<{quoted}>"), (None, prose(11, 80)), (None, None), *[(7, prose(12, 60))] * 40]
+    found = remove_repeats(documents(spark, [text, text, quoted], more=more))
+    assert_rows(found, by_counting([*enumerate([text, text, quoted]), *more], 200))
 
 
 def test_no_documents_give_no_rows(spark):
