@@ -12,53 +12,46 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineloom.llm.batches import map_batches, text_bytes, word_stretches
+from lineloom.functions.columns import named, quoted, record
+from lineloom.llm.batches import declared, map_batches, text_bytes, word_stretches
 from lineloom.llm.components import connected_components, united
-from lineloom.llm.joins import TILE, broadcast_if_small, in_tiles
+from lineloom.llm.joins import TILE, broadcast_if_small, in_tiles, merge_repeated, row_key
 from lineloom.operators.skew import look_up
 from lineloom.session import stage_as_table
 
 BITS = 64
 SEED = 42
+TILE_ROWS = 1024
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, tile_rows: int = 1024
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """One row per `doc_id`: its 64-bit `fingerprint`, its `component_id` and the number of input `rows` with that id.
+    """One row per document: `doc_id`, its 64-bit `fingerprint`, its `component_id` and its number of input `rows`.
 
     Fingerprints that differ in at most `max_distance` bits are linked, without exception, and a
     component is named by its smallest id. Words are split at ASCII white space, with A-Z lowered. A
     text of fewer than `shingle_words` words is one shingle; a null or wordless one has fingerprint
-    0, and a tie on a bit gives 0. Rows without an id are left out. Rows that share one are one
-    document, with the least of their fingerprints.
+    0, and a tie on a bit gives 0. Rows with the same id and text are one document; different texts
+    are different documents even under one id. A document without an id links like any other, and
+    a component in which none has an id is named null.
 
     Texts are read once and never shuffled. Equal fingerprints collapse before any pairing, and a
     crowded bucket is compared in tiles of `tile_rows` that return a spanning forest, not pairs.
     """
-    if shingle_words < 1 or not 0 <= max_distance <= 10:
-        raise ValueError("shingle_words must be positive, and max_distance between 0 and 10")
-    texts = docs.select(F.col("doc_id").cast("long"), text_bytes()).dropna(subset="doc_id")
-    hashed = map_batches(texts, partial(_fingerprints, shingle_words), "doc_id long, fingerprint long")
-    documents = stage_as_table(
-        hashed.groupBy("doc_id").agg(F.min("fingerprint").alias("fingerprint"), F.count("*").alias("rows"))
-    )
-    distinct = documents.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    components = connected_components(_links(distinct, max_distance, tile_rows))
-    classes = distinct.join(components, "node", "left").select(
-        "fingerprint", F.coalesce("component_id", "node").alias("component_id")
-    )
-    return look_up(documents, classes, ["fingerprint"]).select("doc_id", "fingerprint", "component_id", "rows")
+    groups = _groups(docs, shingle_words, max_distance, tile_rows)
+    return groups.select("document.doc_id", "fingerprint", *named(component_id="first.doc_id"), "rows")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id, once. Rows without an id stay."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    is_first = F.col("doc_id") == F.col("component_id")
-    surplus = stage_as_table(groups.where(~is_first | (F.col("rows") > 1)))
-    dropped = broadcast_if_small(surplus.where(~is_first).select("doc_id"))
-    kept = docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "anti")
-    return kept if surplus.where(is_first).isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    """Exactly one row of each component of `near_duplicate_groups`: that with the smallest id, null last.
+
+    A hash of the content settles ties, so the same row stays whatever the order of the input.
+    """
+    groups = _groups(docs, shingle_words, max_distance, TILE_ROWS)
+    dropped = broadcast_if_small(stage_as_table(groups.where(F.col("document") != F.col("first")).select("document")))
+    once = merge_repeated(docs, "doc_id", _one_row_each)
+    return once.join(dropped, row_key(once) == dropped["document"], "anti")
 
 
 def covering_masks(radius: int) -> list[int]:
@@ -95,29 +88,50 @@ def _as_long(bits: np.ndarray) -> int:
 
 def _fingerprints(shingle_words: int, batch: pa.RecordBatch) -> dict:
     prints = [fingerprint(text, shingle_words) for text in batch["text"].to_pylist()]
-    return {"doc_id": batch["doc_id"], "fingerprint": pa.array(prints, pa.int64())}
+    return {"document": batch["document"], "fingerprint": pa.array(prints, pa.int64())}
+
+
+def _groups(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows: int) -> DataFrame:
+    """Each `document` with its `fingerprint`, its number of `rows` and the `first` document of its component."""
+    if shingle_words < 1 or not 0 <= max_distance <= 10:
+        raise ValueError("shingle_words must be positive, and max_distance between 0 and 10")
+    texts = docs.select(row_key(docs).alias("document"), text_bytes())
+    layout = f"{declared(texts, 'document')}, fingerprint long"
+    hashed = map_batches(texts, partial(_fingerprints, shingle_words), layout)
+    documents = stage_as_table(hashed.groupBy("document", "fingerprint").agg(F.count("*").alias("rows")))
+    links = _links(documents.select("fingerprint").distinct(), max_distance, tile_rows)
+    roots = broadcast_if_small(connected_components(links).toDF("fingerprint", "root"))
+    rooted = look_up(documents, roots, ["fingerprint"], "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    first = F.min(record(has_no_id=F.isnull("document.doc_id"), document="document"))["document"]
+    return look_up(rooted, rooted.groupBy("root").agg(first.alias("first")), ["root"])
+
+
+def _one_row_each(docs: DataFrame) -> DataFrame:
+    rows = docs.select(row_key(docs).alias("document"), F.struct(*map(quoted, docs.columns)).alias("row"))
+    return rows.groupBy("document").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")).select("row.*")
 
 
 def _links(distinct: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
+    """(`node`, `parent`) links between fingerprints that connect all those within `max_distance` bits."""
     masked = F.array(*[F.col("fingerprint").bitwiseAND(mask) for mask in covering_masks(max_distance)])
     bucket = ["table", "masked"]
     members = distinct.select("*", F.posexplode(masked).alias(*bucket), F.lit(True).alias("at_home"))
     tiles = (
         in_tiles(members, bucket, "fingerprint", tile_rows)
         .groupBy(*bucket, *TILE)
-        .agg(F.sort_array(F.collect_list(F.struct("node", "fingerprint", "is_host", "is_probe"))).alias("members"))
+        .agg(F.sort_array(F.collect_list(F.struct("fingerprint", "is_host", "is_probe"))).alias("members"))
     )
     return map_batches(tiles.select("members"), partial(_spanning_links, max_distance), "node long, parent long")
 
 
 def _spanning_links(max_distance: int, tiles: pa.RecordBatch) -> dict:
-    """Link each member of a tile to the smallest id that it can reach inside the tile."""
+    """Link each fingerprint of a tile to the smallest that it can reach inside the tile."""
     fields = tiles["members"].flatten().flatten()
-    nodes, prints, is_host, is_probe = (field.to_numpy(zero_copy_only=False) for field in fields)
-    offsets, parents = tiles["members"].offsets.to_numpy(), nodes.copy()
+    prints, is_host, is_probe = (field.to_numpy(zero_copy_only=False) for field in fields)
+    offsets, parents = tiles["members"].offsets.to_numpy(), prints.copy()
     for start, end in pairwise(offsets - offsets[0]):
         hosts, probes = np.flatnonzero(is_host[start:end]), np.flatnonzero(is_probe[start:end])
         left, right = np.nonzero(np.bitwise_count(prints[start + hosts, None] ^ prints[start + probes]) <= max_distance)
-        parents[start:end] = nodes[start + united(np.arange(end - start), hosts[left], probes[right])]
-    linked = nodes != parents
-    return {"node": nodes[linked], "parent": parents[linked]}
+        parents[start:end] = prints[start + united(np.arange(end - start), hosts[left], probes[right])]
+    linked = prints != parents
+    return {"node": prints[linked], "parent": parents[linked]}

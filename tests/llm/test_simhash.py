@@ -5,8 +5,10 @@ from itertools import combinations
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from lineloom.llm import batches, queries, simhash
+from tests.builders import frame
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, smallest_reachable, table_rows
 
@@ -49,12 +51,35 @@ def test_crowded_buckets_lose_no_link(spark, as_if_large):
     assert_rows(groups, plain_groups(list(enumerate(texts))))
 
 
-def test_one_document_of_each_group_stays_with_all_its_columns(spark):
-    text, other = prose(4, 50), prose(5, 50)
-    docs = documents(spark, [text, text.upper(), other, None, ""], more=[(2, other), (None, text)])
+@pytest.mark.parametrize("large", [False, True])
+def test_one_document_of_each_group_stays_with_all_its_columns(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    text, other, same_id, no_id = (prose(seed, 50) for seed in range(4, 8))
+    more = [(2, other), (None, text), (1, same_id), (None, no_id), (None, no_id)]
+    docs = documents(spark, [text, text.upper(), other, None, ""], more)
+    docs = docs.withColumns({"a.map": F.create_map(F.lit(1), "text"), "repeated": F.lit(0), "first": F.lit(0)})
     kept = simhash.drop_near_duplicates(docs)
-    assert kept.columns == docs.columns
-    assert_rows(kept.select("doc_id", "text"), [(0, text), (2, other), (3, None), (None, text)])
+    assert kept.dtypes == docs.dtypes
+    assert_rows(kept.select("doc_id", "text"), [(0, text), (1, same_id), (2, other), (3, None), (None, no_id)])
+
+
+def test_a_shared_or_missing_id_neither_makes_nor_loses_a_link(spark):
+    one, other, alone = (prose(seed, 50) for seed in range(4, 7))
+    docs = documents(spark, [], more=[(5, one), (5, other), (2, one), (9, other), (None, other), (None, alone)])
+    found = simhash.near_duplicate_groups(docs)
+    groups = [(doc_id, number % 2**64, root) for doc_id, number, root, _ in rows_of(found)]
+    expected = [(5, one, 2), (5, other, 5), (2, one, 2), (9, other, 5), (None, other, 5), (None, alone, None)]
+    assert_rows(groups, [(doc_id, plain_fingerprint(text), root) for doc_id, text, root in expected])
+
+
+def test_the_row_that_stays_does_not_depend_on_the_order_of_tied_rows(spark):
+    tied = [(1, "same text", source) for source in ("a", "b", None)]
+    forwards, backwards = (
+        rows_of(simhash.drop_near_duplicates(frame(spark, "doc_id long, text string, source string", rows)))
+        for rows in (tied, tied[::-1])
+    )
+    assert forwards == backwards and len(forwards) == 1
 
 
 def test_no_documents_give_no_groups(spark):
