@@ -26,8 +26,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose fingerprints over 3-word shingles link within 3 bits.
 
-    The first is the one with the smallest id, and a repeated row stays once. Null and empty texts form
-    one group. Rows without an id stay.
+    The first is the one with the smallest id, null last, and a repeated row stays once. Null and empty
+    texts form one group. Each row is judged by its own text, even if its id is null or shared.
     """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
