@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lineloom.functions.columns import finite, named
 from lineloom.llm.batches import counting_up
 from lineloom.llm.components import connected_components, united
-from lineloom.llm.joins import TILE, in_tiles
+from lineloom.llm.joins import TILE, broadcast_if_small, in_tiles, merge_repeated
 from lineloom.operators.skew import look_up
 from lineloom.session import stage_as_table
 
@@ -45,13 +45,16 @@ def embedding_groups(
 
     Equal vectors are compared once. The grid grows with each label, so that the vectors at home in a
     cell have about `cell_values` components in all, and a crowded cell is cut into tiles of that size.
-    A label that needs only one cell is shuffled once for all its blocks.
+    A label that needs only one cell is shuffled once for all its blocks. Repeated ids and copies are
+    found on narrow columns, for which `vectors` is read several times.
     """
     if not -1 <= min_cosine <= 1 or block_dims.bit_count() != 1:
         raise ValueError("min_cosine must be between -1 and 1, and block_dims a power of two")
     rows = _with_content_key(vectors)
-    shared = named(node=F.min("vec_id"), copies=F.count("*"), label=F.first("label"), embedding=F.first("embedding"))
-    distinct = stage_as_table(rows.dropna(subset="content").groupBy("content").agg(*shared))
+    alone = named(node="vec_id", copies=F.lit(1).cast("long"), label="label", embedding="embedding")
+    shared = named(node=F.min("node"), copies=F.count("*"), label=F.first("label"), embedding=F.first("embedding"))
+    linkable = rows.dropna(subset="content").select("content", *alone)
+    distinct = stage_as_table(merge_repeated(linkable, "content", lambda equal: equal.groupBy("content").agg(*shared)))
     found = stage_as_table(_pigeonhole_join(distinct, min_cosine, block_dims, cell_values))
     classes = (
         distinct.select("content", "node", "copies")
@@ -67,14 +70,17 @@ def embedding_groups(
 
 def _with_content_key(vectors: DataFrame) -> DataFrame:
     """One row per id, with a digest of its label and vector that is null if it cannot link."""
-    rows = (
-        vectors.where(F.col("vec_id").isNotNull())
-        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.max(F.struct("label", "embedding")).alias("row"))
-        .select("vec_id", "row.*")
-    )
-    is_finite = F.forall("embedding", lambda value: finite(value).isNotNull())
-    can_link = F.col("label").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0)
+
+    def greatest(sharing: DataFrame) -> DataFrame:
+        row = F.max(F.struct("label", "embedding")).alias("row")
+        return sharing.groupBy("vec_id").agg(row).select("vec_id", "row.*")
+
+    identified = vectors.select(F.col("vec_id").cast("long"), "label", "embedding").dropna(subset="vec_id")
+    rows = merge_repeated(identified, "vec_id", greatest)
+    # These functions are compiled, unlike lambdas. NaN is the greatest value, and a null component makes a miss null.
+    largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
+    has_no_null = F.array_contains("embedding", F.lit(math.inf).cast("float")).isNotNull()
+    can_link = F.col("label").isNotNull() & has_no_null & (finite(largest) > 0)
     digest = F.struct(*named(high=F.xxhash64("label", "embedding"), low=F.xxhash64("embedding", "label", F.lit(1))))
     return rows.withColumn("content", F.when(can_link, digest))
 
@@ -89,7 +95,8 @@ def _pigeonhole_join(distinct: DataFrame, min_cosine: float, block_dims: int, ce
     def places(embedding: pa.Array, halvings: pa.Array) -> pa.Array:
         return _places(embedding, halvings.to_numpy(), min_cosine, block_dims)
 
-    members = look_up(vectors, vectors.groupBy(*group).agg(halvings), group).select(
+    grids = broadcast_if_small(stage_as_table(vectors.groupBy(*group).agg(halvings)))
+    members = look_up(vectors, grids, group).select(
         *vectors.columns, F.inline(F.arrow_udf(places, _PLACES)("embedding", "halvings"))
     )
     cell = [*group, "block", "cell"]

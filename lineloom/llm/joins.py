@@ -54,6 +54,7 @@ def in_tiles(members: DataFrame, bucket: Sequence[str], member: str, tile_rows:
     """
     slices = named(hosts=F.ceil(F.count_if("at_home") / tile_rows), probes=F.ceil(F.count("*") / tile_rows))
     sizes = members.groupBy(*bucket).agg(*slices, F.count("*").alias("size")).where("size > 1 AND hosts > 0")
+    sizes = broadcast_if_small(stage_as_table(sizes.drop("size")))
 
     own_host, own_probe = (F.pmod(F.xxhash64(member), count) for count in ("hosts", "probes"))
     every_host, every_probe = (F.sequence(F.lit(0), F.col(count) - 1) for count in ("hosts", "probes"))
