@@ -44,10 +44,11 @@ def benchmark_matches(
     and the earliest window wins a tie. Words are runs of letters and digits, in lower case. A text of
     fewer than `shingle_words` words is one shingle, so such an item matches only a document that
     says just the same. A document shorter than an item is one window. Null and wordless texts match
-    nothing, null ids are carried along, and repeated rows change nothing.
+    nothing, null ids are carried along, and repeated rows change nothing. Different texts under one id
+    have matches of their own, told apart by `text_hash`.
     """
     matches = _matches(docs, benchmark, shingle_words, min_similarity, max_distance)
-    return matches.select("document.doc_id", "item_id", "similarity", "distance", "first_word")
+    return matches.select("document.doc_id", "item_id", "similarity", "distance", "first_word", "document.text_hash")
 
 
 def drop_contaminated(

@@ -44,6 +44,11 @@ def row_key(docs: DataFrame) -> Column:
     return record(doc_id=docs["doc_id"], text_hash=F.xxhash64(docs["text"]))
 
 
+def ids_are_unique(docs: DataFrame) -> bool:
+    """Whether every row has a `doc_id` of its own, which can then stand for its `row_key`."""
+    return docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").count() == 0
+
+
 def in_tiles(members: DataFrame, bucket: Sequence[str], member: str, tile_rows: int | Column) -> DataFrame:
     """Deal the members of each bucket over tiles of about `tile_rows` hosts and as many probes.
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from lineloom.functions.columns import named, record, translate
 from lineloom.llm import chat, decontamination, language, packing, quality, repeats, secret_scan, sharding, simhash
 from lineloom.llm.embedding_dedup import embedding_groups
-from lineloom.llm.joins import broadcast_if_small
+from lineloom.llm.joins import broadcast_if_small, ids_are_unique, row_key
 from lineloom.llm.sampling import is_held_out
+from lineloom.operators.skew import look_up
 from lineloom.session import job
 from lineloom.sinks.files import stored_bytes
 from lineloom.sources.tables import read_table, table_path
@@ -70,8 +71,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
     )
     closest = F.min_by("item_id", F.struct(-F.col("similarity"), "item_id"))
-    leaks = matches.groupBy("doc_id").agg(*named(n=F.count("*"), item_id=closest, similarity=F.max("similarity")))
-    return _for_every_document(spark, data_dir, leaks).select(
+    summary = named(n=F.count("*"), item_id=closest, similarity=F.max("similarity"))
+    return _for_every_document(spark, data_dir, matches, *summary).select(
         "doc_id",
         *named(contaminated=F.isnotnull("n"), n_items=F.zeroifnull("n"), item_id="item_id"),
         F.zeroifnull("similarity").alias("similarity"),
@@ -100,17 +101,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_list(spans))["written"], ",")
 
-    found = (
-        secret_scan.find_secrets(read_documents(spark, data_dir))
-        .groupBy("doc_id")
-        .agg(
-            *[F.count_if(F.col("kind") == kind).alias(kind) for kind in secret_scan.KINDS],
-            *named(base=listed(F.when(F.col("kind") != secret_scan.RANDOM, span)), spans=listed(span)),
-        )
-    )
+    found = secret_scan.find_secrets(read_documents(spark, data_dir))
+    counts = [F.count_if(F.col("kind") == kind).alias(kind) for kind in secret_scan.KINDS]
+    lists = named(base=listed(F.when(F.col("kind") != secret_scan.RANDOM, span)), spans=listed(span))
+    summarised = _for_every_document(spark, data_dir, found, *counts, *lists)
     *base_counts, random_count = [F.zeroifnull(kind).alias(f"n_{kind}") for kind in secret_scan.KINDS]
     texts = named(base_sha256=F.sha2(F.coalesce("base", F.lit("")), 256), spans=F.coalesce("spans", F.lit("")))
-    return _for_every_document(spark, data_dir, found).select("doc_id", *base_counts, *texts, random_count)
+    return summarised.select("doc_id", *base_counts, *texts, random_count)
 
 
 @job
@@ -168,6 +165,12 @@ def chat_digests(turns: DataFrame, template: chat.ChatTemplate = chat.TEMPLATE)
     return conversations.select("conv_id", "n_turns", *digests, "formatted_chars", is_valid, "first_violation")
 
 
-def _for_every_document(spark: SparkSession, data_dir: str, findings: DataFrame) -> DataFrame:
-    """One row for each row of `documents` that has an id."""
-    return read_table(spark, data_dir, "documents").select("doc_id").dropna().join(findings, "doc_id", "left")
+def _for_every_document(spark: SparkSession, data_dir: str, findings: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row for each row of `documents`, with aggregates of the findings in its own text; null if it has none.
+
+    The texts are read a second time only if some id is null or shared.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    document = (F.struct("doc_id") if ids_are_unique(docs) else F.struct("doc_id", "text_hash")).alias("document")
+    rows = docs.select(row_key(docs).alias("key")).select("key.*").select("doc_id", document)
+    return look_up(rows, findings.groupBy(document).agg(*aggregates), ["document"], "left")

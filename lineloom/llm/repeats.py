@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from lineloom.functions.columns import named
 from lineloom.llm.batches import declared, map_batches, text_bytes
 from lineloom.llm.fragments import Fragments, cut
-from lineloom.llm.joins import broadcast_if_small, merge_repeated, row_key
+from lineloom.llm.joins import broadcast_if_small, ids_are_unique, merge_repeated, row_key
 from lineloom.llm.run_length_index import RunLengthIndex
 from lineloom.operators.skew import look_up
 from lineloom.session import stage_as_table
@@ -50,7 +50,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, anchor_fragments: int
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
     # Every fragment carries its text's key, so the bare id serves wherever it tells the rows apart.
-    ids_suffice = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").count() == 0
+    ids_suffice = ids_are_unique(docs)
     key, doc_id = ("doc_id", "id") if ids_suffice else (row_key(docs), "id.doc_id")
     rows = docs.select(*named(id=key, copies=F.lit(1).cast("long")), text_bytes())
     texts = rows if ids_suffice else merge_repeated(rows, "id", _counted_once)

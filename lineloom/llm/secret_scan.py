@@ -39,10 +39,10 @@ def find_secrets(docs: DataFrame, min_token_length: int = 20, false_discovery_ra
 
     Spans of one kind are leftmost and do not overlap; those of different kinds may. The secrets
     themselves are not returned, shuffled or staged. Null and empty texts have no spans, null ids
-    are carried along, and repeated rows give their spans once.
+    are carried along, and repeated rows give their spans once. `text_hash` tells texts of one id apart.
     """
     spans = _spans(docs, min_token_length, false_discovery_rate)
-    return spans.select("document.doc_id", "kind", "start", "end", "encoding", "p_value")
+    return spans.select("document.doc_id", "kind", "start", "end", "encoding", "p_value", "document.text_hash")
 
 
 def redact_secrets(
