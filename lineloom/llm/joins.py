@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineloom.functions.columns import named, record
-from lineloom.operators.skew import look_up
+from lineloom.operators.skew import look_up, shuffle_width
 from lineloom.session import stage_as_table
 
 # Tables of at most this many narrow rows are broadcast; larger ones are joined through a shuffle.
@@ -49,6 +49,26 @@ def ids_are_unique(docs: DataFrame) -> bool:
     return docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").count() == 0
 
 
+def numbered_repeats(docs: DataFrame, block_rows: int = 4096) -> DataFrame:
+    """Each row's `doc_id` and `text`, with a `repeat` number from 0 that tells equal rows apart, alike in every retry.
+
+    Equal rows are counted and then made anew in blocks of `block_rows`, so they never meet in one task.
+    """
+
+    def numbered(sharing: DataFrame) -> DataFrame:
+        first, last = F.col("first"), F.col("count") - 1
+        repeat = F.explode(F.sequence(first, F.least(first + block_rows - 1, last)))
+        return (
+            sharing.groupBy("doc_id", "text")
+            .count()
+            .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(block_rows).cast("long"))))
+            .repartition(shuffle_width(docs), "doc_id", "text", "first")
+            .select("doc_id", "text", repeat.alias("repeat"))
+        )
+
+    return merge_repeated(docs.select("doc_id", "text", F.lit(0).cast("long").alias("repeat")), "doc_id", numbered)
+
+
 def in_tiles(members: DataFrame, bucket: Sequence[str], member: str, tile_rows: int | Column) -> DataFrame:
     """Deal the members of each bucket over tiles of about `tile_rows` hosts and as many probes.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lineloom.functions.columns import named
 from lineloom.llm.batches import declared, map_batches, text_bytes
+from lineloom.llm.joins import numbered_repeats
 from lineloom.llm.tokens import ID_BYTES, as_bytes, load_encoder
 from lineloom.operators.skew import shuffle_width
 
@@ -30,15 +31,16 @@ def pack_documents(
     on partitioning or retries. Sequence ids are unique, with some gaps.
 
     Texts are tokenized once and their ids shuffled once. A group holds the pieces of about
-    `group_docs` documents, and its task keeps only the fill levels of the group's windows.
-    `tokenizer_file` needs to exist only where the job is started.
+    `group_docs` documents, however often one row is repeated, and its task keeps only the fill levels
+    of the group's windows. `tokenizer_file` needs to exist only where the job is started.
     """
     if window < 1 or group_docs < 1:
         raise ValueError("window and group_docs must be positive")
     groups = max(1, math.ceil(docs.count() / group_docs))
-    pieces = _pieces(docs, tokenizer_file, end_id, window)
+    pieces = _pieces(numbered_repeats(docs), tokenizer_file, end_id, window)
     in_order = (
-        pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "ids"), groups))
+        pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "repeat", "start", "ids"), groups))
+        .drop("repeat")
         .repartitionById(shuffle_width(docs), (F.col("group") % shuffle_width(docs)).cast("int"))
         .sortWithinPartitions("group", F.desc("length"), "doc_id", "start", "doc_tokens", "ids")
     )
@@ -56,7 +58,7 @@ def pack_documents(
             placed = batch.drop_columns("group").append_column("sequence_id", pa.array(sequences, pa.int64()))
             yield placed.append_column("offset", pa.array(offsets, pa.int64()))
 
-    return in_order.mapInArrow(place, f"{pieces.schema.toDDL()}, sequence_id long, offset long")
+    return in_order.mapInArrow(place, f"{in_order.drop('group').schema.toDDL()}, sequence_id long, offset long")
 
 
 def to_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -122,8 +124,9 @@ def _pieces(docs: DataFrame, tokenizer_file: str, end_id: int, window: int) -> D
                 length = min(window, tokens - start)
                 pieces.append((row, start, length, ids[start * ID_BYTES : (start + length) * ID_BYTES], tokens))
         rows, *columns = map(pa.array, zip(*pieces))
-        return {"doc_id": batch["doc_id"].take(rows), **dict(zip(("start", "length", "ids", "doc_tokens"), columns))}
+        of_row = {name: batch[name].take(rows) for name in ("doc_id", "repeat")}
+        return of_row | dict(zip(("start", "length", "ids", "doc_tokens"), columns))
 
-    layout = f"{declared(docs, 'doc_id')}, start long, length long, ids binary, doc_tokens long"
+    layout = f"{declared(docs, 'doc_id')}, repeat long, start long, length long, ids binary, doc_tokens long"
     text = F.make_valid_utf8(text_bytes().cast("string")).alias("text")
-    return map_batches(docs.select("doc_id", text), cut, layout)
+    return map_batches(docs.select("doc_id", "repeat", text), cut, layout)

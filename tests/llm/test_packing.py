@@ -3,7 +3,7 @@
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -14,9 +14,10 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from lineloom.llm import queries
+from lineloom.llm.joins import numbered_repeats
 from lineloom.llm.packing import OpenWindows, pack_documents, to_sequences
 from lineloom.llm.tokens import WordEncoder, as_bytes, load_encoder
-from tests.compare import rows_of
+from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table_rows
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
@@ -83,6 +84,19 @@ def test_ties_and_repeated_rows_are_packed_alike_however_they_are_partitioned(sp
     assert pack_documents(documents(spark, []), WORD_LEVEL, 1).count() == 0
 
 
+def test_equal_rows_are_numbered_across_blocks(spark):
+    copies = {(None, "one"): 7, (None, None): 3, (1, "one"): 2, (1, "two"): 1, (2, "one"): 1}
+    numbered = numbered_repeats(documents(spark, [], more=Counter(copies).elements()), block_rows=3)
+    assert_rows(numbered, [(*row, repeat) for row, count in copies.items() for repeat in range(count)])
+
+
+def test_the_repeats_of_one_row_are_spread_over_all_groups(spark):
+    docs = documents(spark, [], more=[(None, "one two six")] * 600)
+    pieces = pack_documents(docs, WORD_LEVEL, end_id=1, window=8, group_docs=100)
+    per_group = Counter(sequence_id % 6 for (sequence_id,) in rows_of(pieces, "sequence_id"))
+    assert per_group.total() == 600 and max(per_group.values()) < 150
+
+
 def test_the_query_fills_its_sequences_without_gaps(spark, sample_dir):
     ids = expected_ids(table_rows(sample_dir, "documents", "doc_id", "text"))
     filled = defaultdict(int)
