@@ -145,7 +145,8 @@ def _windows(known: DataFrame, min_similarity: float) -> DataFrame:
     known shingle, and reaches one that the window before it does not.
     """
     rescaled = F.expr(f"(CAST(position AS BIGINT) * {_WINDOW_RANGE}) DIV size")
-    known = known.repartition("document").distinct().withColumn("rescaled", rescaled)
+    # The repeats of a row shrink to one in each task, before a document's positions meet.
+    known = known.distinct().repartition("document").withColumn("rescaled", rescaled)
     in_order = Window.partitionBy("document", "size").orderBy("rescaled")
     window = in_order.rangeBetween(0, _WINDOW_RANGE - 1)
     previous = F.lag("position").over(in_order)

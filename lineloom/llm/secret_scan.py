@@ -83,7 +83,7 @@ def _spans(docs: DataFrame, min_token_length: int, false_discovery_rate: float)
 
 
 def _matches(docs: DataFrame, rules: dict[str, Rule]) -> DataFrame:
-    """The matches of all rules from one scan, the tokens among them tested."""
+    """The matches of all rules from one scan, the tokens among them tested. Repeats shrink before the shuffle."""
     listed = F.concat(*[_in_order(kind, rule) for kind, rule in rules.items()])
     found = docs.select(row_key(docs).alias("document"), "text").select("document", F.inline(listed))
     token = F.rtrim("secret", F.lit("="))
@@ -94,7 +94,6 @@ def _matches(docs: DataFrame, rules: dict[str, Rule]) -> DataFrame:
     so_far = Window.partitionBy("document", "kind").orderBy("number")
     return (
         measured.drop("secret")
-        .repartition("document")
         .dropDuplicates(["document", "kind", "number"])
         .withColumn("end", F.sum("advance.chars").over(so_far).cast("int"))
         .withColumn("end_byte", F.sum("advance.bytes").over(so_far).cast("int"))
