@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lineloom.functions.columns import ColumnOrName, count_of, let, named, record, translate
-from lineloom.functions.documents import Json, json_of, nesting_depth
+from lineloom.functions.documents import Json, json_of, may_exceed_limits, nesting_depth
 
 _NODES = "array<struct<path:string,value:variant>>"
 
@@ -16,6 +16,7 @@ def leaves(text: ColumnOrName) -> Column:
     """All leaves of a JSON object as (`path`, `value`); null for any other text.
 
     A list element appears in the path under its name if it has one, and else under its position.
+    An object too deep or too large for Spark's parser is a single leaf without a value.
     """
 
     def descend(state: Column, _: Column) -> Column:
@@ -28,7 +29,8 @@ def leaves(text: ColumnOrName) -> Column:
     def from_root(root: Column) -> Column:
         start = record(level=F.array(record(path=F.lit("$"), value=root)), leaves=F.array().cast(_NODES))
         walked = F.aggregate(F.array_repeat(F.lit(True), nesting_depth(text) + 1), start, descend)
-        return F.when(Json(root).is_object, walked["leaves"])
+        unread = F.when(root.isNull() & may_exceed_limits(text), start["level"])
+        return F.when(Json(root).is_object, walked["leaves"]).otherwise(unread)
 
     return let(json_of(text).read("variant"), from_root)
 
@@ -37,7 +39,7 @@ def leaf_columns(value: ColumnOrName) -> list[Column]:
     """The `value_type` of a leaf, and its `text_value` or `number_value` if it has one."""
     kind = F.coalesce(translate(F.schema_of_variant(value), _LEAF_TYPES), F.lit("number"))
     return named(
-        value_type=kind,
+        value_type=F.when(F.isnull(value), "beyond_limits").otherwise(kind),
         text_value=F.when(kind.isin("string", "boolean"), Json(value).text),
         number_value=F.when(kind == "number", Json(value).read("double")),
     )

@@ -197,7 +197,8 @@ def flatten_event_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaf of every received document as a path and a value, for searching and comparing.
 
     Reads `event_inbox`, whether or not a payload is a valid event. List elements with a name appear under it,
-    as in `$.inputs[sales].namespace`, so paths do not depend on the order of a list.
+    as in `$.inputs[sales].namespace`, so paths do not depend on the order of a list. A document too deep or too
+    large to read gives one row, of `value_type` 'beyond_limits'.
     """
     return matching.flatten(_inbox(spark, data_dir), "inbox_id", "payload")
 

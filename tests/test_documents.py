@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from lineloom.functions.documents import json_of
+from lineloom.functions.documents import MAX_DEPTH, json_of
 from lineloom.functions.json_matching import ANY_DATE_TIME, ANY_VALUE
 from lineloom.functions.times import epoch_time, event_time, iso_text
 from lineloom.plans import event_log
@@ -67,6 +67,13 @@ def test_flattening_reaches_any_depth(tables):
     assert_rows(tables.run(event_log.flatten_event_json), [(1, "$" + ".a[0]" * 100, "number", None, 0.1)])
 
 
+def test_flattening_reports_a_document_that_is_beyond_the_parser(tables):
+    deep, long_name = '{"a":' * (MAX_DEPTH + 1) + "1" + "}" * (MAX_DEPTH + 1), json.dumps({"a" * 60_000: 1})
+    tables.add("event_inbox", inbox(deep, long_name, f"[{deep}]", '{"a": oops}', '{"a": null}'))
+    expected = [(1, "$", "beyond_limits"), (2, "$", "beyond_limits"), (5, "$.a", "null")]
+    assert_rows(tables.run(event_log.flatten_event_json).select("inbox_id", "path", "value_type"), expected)
+
+
 def test_export_sorts_keys_and_drops_nulls_at_every_depth(tables):
     odd_facets = facets(z={"b": [None, {"x": None}, [], 1], "a": {"x": None}}, é="no\njson", a=None, n=" null ", A=[])
     full = event("r", None, 0, run_facets=odd_facets, job_facets=[], inputs=[None, {}, dataset('t"')], outputs=[])
