@@ -94,9 +94,12 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 
 @job
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document its secrets' count by kind, a digest of the pattern matches, and all `spans` as kind:start:end."""
+    """Per document its secrets' count by kind, a digest of the pattern matches, and all `spans` as kind:start:end.
+
+    A span is a whole match, so that of an assignment starts at its name.
+    """
     rank = translate("kind", {kind: rank for rank, kind in enumerate(secret_scan.KINDS)})
-    span = record(start="start", rank=rank, written=F.concat_ws(":", "kind", "start", "end"))
+    span = record(start="match_start", rank=rank, written=F.concat_ws(":", "kind", "match_start", "end"))
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_list(spans))["written"], ",")

@@ -40,9 +40,12 @@ def find_secrets(docs: DataFrame, min_token_length: int = 20, false_discovery_ra
     Spans of one kind are leftmost and do not overlap; those of different kinds may. The secrets
     themselves are not returned, shuffled or staged. Null and empty texts have no spans, null ids
     are carried along, and repeated rows give their spans once. `text_hash` tells texts of one id apart.
+    The whole match runs from `match_start` to `end`; for an assignment it includes the name before the value.
     """
     spans = _spans(docs, min_token_length, false_discovery_rate)
-    return spans.select("document.doc_id", "kind", "start", "end", "encoding", "p_value", "document.text_hash")
+    return spans.select(
+        "document.doc_id", "kind", "start", "end", "encoding", "p_value", "document.text_hash", "match_start"
+    )
 
 
 def redact_secrets(
@@ -100,7 +103,8 @@ def _matches(docs: DataFrame, rules: dict[str, Rule]) -> DataFrame:
         .withColumn("end_byte", F.sum("advance.bytes").over(so_far).cast("int"))
         .where(F.col("length") >= F.col("min_length"))
         .withColumn("start", F.col("end") - F.col("length"))
-        .drop("number", "advance", "min_length")
+        .withColumn("match_start", F.col("end") - F.col("match_length"))
+        .drop("number", "advance", "match_length", "min_length")
     )
 
 
@@ -116,8 +120,8 @@ def _in_order(kind: str, rule: Rule) -> Column:
     def described(piece: Column, number: Column) -> Column:
         passed = F.concat(piece.gap, piece.match)
         advance = record(chars=F.length(passed), bytes=F.octet_length(passed))
-        least = F.lit(rule.min_length)
-        return record(kind=F.lit(kind), number=number, advance=advance, secret=piece.secret, min_length=least)
+        lengths = {"match_length": F.length(piece.match), "min_length": F.lit(rule.min_length)}
+        return record(kind=F.lit(kind), number=number, advance=advance, secret=piece.secret, **lengths)
 
     matches = F.transform(F.filter(pieces, lambda piece: piece.match.isNotNull()), described)
     return F.when(F.rlike("text", pattern), matches).otherwise(F.array())

@@ -1,5 +1,7 @@
 """The reports over whole tables, on rows with null, shared and repeated ids. The password is made up for the test."""
 
+import hashlib
+
 import pytest
 
 from lineloom.llm import queries
@@ -39,10 +41,26 @@ def test_a_leak_is_reported_only_for_the_rows_that_hold_it(spark, corpus):
 
 def test_a_secret_is_reported_only_for_the_rows_that_hold_it(spark, corpus):
     secrets = queries.secret_spans(spark, corpus(ROWS))
-    expected = [(doc_id, "assign:10:21" if text == UNCLEAN else "") for doc_id, text in ROWS]
+    expected = [(doc_id, "assign:0:21" if text == UNCLEAN else "") for doc_id, text in ROWS]
     assert_rows(secrets.select("doc_id", "spans"), expected)
 
 
+def test_an_assignment_is_reported_and_ordered_from_its_name(spark, corpus):
+    # These keys are made up for the test.
+    cases = {
+        f'😀 Token = "{"0" * 24}"': (1, 0, 1, "assign:2:35,hex:11:35"),
+        f"AKIA{'Z' * 16}SECRET=abcdef": (1, 1, 0, "access:0:26,assign:20:33"),
+        f"{'0' * 23}api_key:abcdef": (1, 0, 1, "hex:0:24,assign:23:37"),
+        "password = 12345 passwd=123456": (1, 0, 0, "assign:17:30"),
+    }
+    secrets = queries.secret_spans(spark, corpus(list(enumerate(cases))))
+    expected = [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest())
+        for doc_id, (*counts, spans) in enumerate(cases.values())
+    ]
+    assert_rows(secrets.select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256"), expected)
+
+
 @pytest.mark.parametrize("report", ROW_BY_ROW)
 def test_every_row_is_reported(spark, corpus, report):
     assert_rows(report(spark, corpus(ROWS)).select("doc_id"), [(doc_id,) for doc_id, _ in ROWS])

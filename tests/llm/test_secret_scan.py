@@ -37,9 +37,9 @@ ORDINARY = [
 ]
 
 
-def plain_spans(text: str | None) -> list[tuple]:
+def plain_spans(text: str | None, whole_matches: bool = False) -> list[tuple]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in PATTERNS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -123,7 +123,7 @@ def test_no_documents_give_no_rows(spark):
 def test_the_query_lists_and_digests_the_base_spans(spark, data_dir):
     reported = {row.doc_id: row for row in queries.secret_spans(spark, data_dir).collect()}
     for doc_id, text in table_rows(data_dir, "documents", "doc_id", "text"):
-        row, spans = reported.pop(doc_id), plain_spans(text)
+        row, spans = reported.pop(doc_id), plain_spans(text, whole_matches=True)
         written = ["{}:{}:{}".format(*span) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(written).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span and not span.startswith("random")] == written
