@@ -3,15 +3,17 @@
 An id is settled if the backend stored the event under it, or an earlier merge gave it.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineloom.functions import facets
-from lineloom.functions.columns import named, present, record
+from lineloom.functions.columns import named, present, record, union_all
 from lineloom.operators.events import DATASET, EVENT_KEY, JOB, ROLES
 from lineloom.operators.ordered import latest_present, running_sum, with_running
-from lineloom.operators.skew import look_up
-from lineloom.session import stage
+from lineloom.operators.skew import by_key_size, look_up
+from lineloom.session import stage_as_table
 
 # Trust, from the highest: stored by the backend, sent but not stored, and derived from raw metadata.
 STORED, SENT, DERIVED = range(3)
@@ -21,6 +23,11 @@ FIRST_ADDED_ID = 1 << 62
 
 _HEADER = ("event_id", "received_at", *JOB, "producer", "schema_url", "source")
 
+# The versions that one task sorts; fewer where they are taken apart. Events compress so well that
+# partitions sized by their shuffled bytes would not fit into memory.
+_WHOLE_PER_TASK = 50_000
+_TAKEN_APART_PER_TASK = 10_000
+
 
 def without_doubles(versions: DataFrame, last_id: int = 0) -> DataFrame:
     """One event per run, type and time, with every facet key and every dataset of all its versions.
@@ -30,29 +37,40 @@ def without_doubles(versions: DataFrame, last_id: int = 0) -> DataFrame:
     arrival wins. The header is that of the most trusted version that arrived first. Settled ids stay;
     other events are numbered by arrival, after those and after `last_id`.
 
-    Versions are matched on narrow columns, and only those that collide are taken apart.
+    Versions are matched on narrow columns and then shuffled whole only once, into ranges of time.
+    Only those that collide move again and are taken apart. Each partition of the result holds one
+    such range, so it can be written by day without another shuffle.
     """
-    targets = stage(_with_targets(versions.drop(*facets.METADATA_COLUMNS)))
-    merged_key = ["run_id", "event_type", "merged_time"]
-    precedence = F.struct("trust", "received_at", ~F.col("settled"), "event_id", "source", *JOB)
-    headers = targets.groupBy(*merged_key).agg(
-        *named(header=F.min_by(F.struct(*_HEADER, "settled"), precedence), versions=F.count("*"))
-    )
-    routes = targets.select(*EVENT_KEY, "merged_time").distinct()
-    plan = stage(look_up(routes, _numbered(stage(headers), last_id), merged_key))
+    plan = _plan(versions, last_id)
+    routed = _routed(versions.dropna(subset=EVENT_KEY), plan)
+    event_id = F.when(F.col("settled"), F.col("event_id")).otherwise(F.col("added_id")).alias("event_id")
 
     # Among sent versions an earlier merge is the fuller one; among derived ones it is the older.
     is_sent = F.col("trust") != DERIVED
     arrival = ("received_at", F.when(is_sent, F.col("event_id")))
-    rank = F.struct(is_sent, *arrival, F.col("is_merged") == is_sent, "source").alias("rank")
-    routed = versions.select(*EVENT_KEY, *facets.METADATA_COLUMNS, rank).join(plan, list(EVENT_KEY))
-    identity = [*merged_key, "header"]
-    single = routed.where(F.col("versions") == 1).select(*identity, *facets.METADATA_COLUMNS)
-    united = _united(routed.where(F.col("versions") > 1), identity)
-    metadata = facets.event_metadata(*facets.METADATA_COLUMNS)
-    return single.unionByName(united).select(
-        "run_id", "event_type", *named(event_time="merged_time"), *[f"header.{name}" for name in _HEADER], *metadata
+    moved_to = F.when(~is_sent, F.col("sent_time"))
+    ranked = routed.select(
+        "run_id",
+        "event_type",
+        *facets.METADATA_COLUMNS,
+        *named(
+            event_time=F.coalesce(moved_to, "event_time"),
+            header=F.struct(event_id, *_HEADER[1:]),
+            precedence=F.struct(_precedence(), "source", *JOB),
+            rank=F.struct(is_sent, *arrival, F.col("is_merged") == is_sent, "source"),
+            collides=F.isnotnull(moved_to) | (F.zeroifnull("versions") > 1),
+        ),
     )
+    single = ranked.where("NOT collides").select(*EVENT_KEY, "header", *facets.METADATA_COLUMNS)
+    sizes = plan.where("versions > 1").select(*EVENT_KEY, "_rows")
+    colliding = sizes.agg(F.sum("_rows")).first()[0] or 0
+
+    def unite(part: DataFrame, hot: bool) -> DataFrame:
+        return _united(part if hot else _in_time_ranges(part, colliding / _TAKEN_APART_PER_TASK))
+
+    united = by_key_size(ranked.where("collides"), EVENT_KEY, unite, sizes)
+    metadata = facets.event_metadata(*facets.METADATA_COLUMNS)
+    return single.unionByName(united).select(*EVENT_KEY, "header.*", *metadata)
 
 
 def as_versions(events: DataFrame, trust: Column, is_merged: bool = False) -> DataFrame:
@@ -68,24 +86,68 @@ def as_versions(events: DataFrame, trust: Column, is_merged: bool = False) -> Da
     )
 
 
-def _with_targets(headers: DataFrame) -> DataFrame:
-    """Add `merged_time`, the time of the event that each version belongs to."""
-    is_sent, kind = F.col("trust") != DERIVED, ["run_id", "event_type"]
-    first_sent = F.min(F.struct("received_at", "event_time"))["event_time"].alias("sent_time")
-    timed = look_up(headers, headers.where(is_sent).groupBy(*kind).agg(first_sent), kind, "left")
-    return timed.withColumn("merged_time", F.coalesce(F.when(~is_sent, F.col("sent_time")), "event_time"))
+def _precedence() -> Column:
+    """The least of an event's versions by this decides its id and its arrival."""
+    return record(trust="trust", received_at="received_at", added=~F.col("settled"), event_id="event_id")
+
+
+def _plan(versions: DataFrame, last_id: int) -> DataFrame:
+    """Notes on the keys whose versions do not stay as they are, each with the `_rows` that it concerns.
+
+    A note has either the `sent_time` to which the key's derived versions move, or the number of
+    `versions` that end up under the key and, if the event needs one, its `added_id`.
+    """
+    is_sent, kind = F.col("lead.trust") != DERIVED, ["run_id", "event_type"]
+    keys = versions.select(*EVENT_KEY, _precedence().alias("lead"))
+    first_sent = F.min(F.struct("lead.received_at", "event_time"))["event_time"].alias("sent_time")
+    sent = keys.where(is_sent)
+    derived = stage_as_table(look_up(keys.where(~is_sent), sent.groupBy(*kind).agg(first_sent), kind, "left"))
+    moves = derived.where(F.isnotnull("sent_time")).groupBy(*EVENT_KEY, "sent_time").agg(F.count("*").alias("_rows"))
+    events = stage_as_table(
+        union_all([sent, derived.withColumn("event_time", F.coalesce("sent_time", "event_time"))])
+        .groupBy(*EVENT_KEY)
+        .agg(*named(lead=F.min("lead"), versions=F.count("*")))
+    )
+    changed = union_all([events.where("NOT lead.added AND versions > 1"), _numbered(events, last_id)])
+    return stage_as_table(union_all([changed.drop("lead").withColumn("_rows", F.col("versions")), moves]))
+
+
+def _numbered(events: DataFrame, last_id: int) -> DataFrame:
+    """The events that have no settled id, with their `added_id`."""
+    settled, added = events.where("NOT lead.added"), events.where("lead.added")
+    last_id = max(last_id, FIRST_ADDED_ID - 1, settled.agg(F.max("lead.event_id")).first()[0] or 0)
+    arrival = ["lead.received_at", "lead.event_id", F.col("event_type") != "START", *EVENT_KEY]
+    counted = with_running(added, [], arrival, added_id=running_sum(F.lit(1)))
+    return counted.withColumn("added_id", F.col("added_id") + last_id)
+
+
+def _routed(versions: DataFrame, plan: DataFrame) -> DataFrame:
+    """Give each version the notes on its key.
+
+    A join would scatter the versions by hash, so the notes travel with them into ranges of time
+    instead. Only keys too large for one task are joined.
+    """
+    notes, partitions = ("sent_time", "versions", "added_id"), versions.count() / _WHOLE_PER_TASK
+
+    def route(part: DataFrame, hot: bool) -> DataFrame:
+        if hot:
+            by_key = plan.groupBy(*EVENT_KEY).agg(*[F.max(name).alias(name) for name in notes])
+            return look_up(part, by_key, EVENT_KEY, "left")
+        both = _in_time_ranges(union_all([part, plan.drop("_rows")]), partitions)
+        noted = both.withColumns({name: F.max(name).over(Window.partitionBy(*EVENT_KEY)) for name in notes})
+        # Lone and colliding versions share the shuffle only if both read every column, this one included.
+        return noted.where(F.isnotnull("is_merged"))
+
+    return by_key_size(versions, EVENT_KEY, route, plan.select(*EVENT_KEY, "_rows"))
 
 
-def _numbered(headers: DataFrame, last_id: int) -> DataFrame:
-    settled, added = headers.where("header.settled"), headers.where("NOT header.settled")
-    last_id = max(last_id, FIRST_ADDED_ID - 1, settled.agg(F.max("header.event_id")).first()[0] or 0)
-    arrival = ["header.received_at", "header.event_id", F.col("event_type") != "START", "run_id", "event_type"]
-    counted = with_running(added, [], [*arrival, "merged_time"], number=running_sum(F.lit(1)))
-    numbered = counted.withColumn("header", F.col("header").withField("event_id", F.col("number") + last_id))
-    return settled.unionByName(numbered.drop("number"))
+def _in_time_ranges(rows: DataFrame, partitions: float) -> DataFrame:
+    """At least one range for each core. A key is never cut, while a busy moment may be."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionByRange(max(cores, math.ceil(partitions)), "event_time", "run_id", "event_type")
 
 
-def _united(colliding: DataFrame, identity: list[str]) -> DataFrame:
+def _united(colliding: DataFrame) -> DataFrame:
     """Facet by facet, so that any number of repeats shrinks before the shuffle."""
 
     def owner(role: str, own: Column, entry: Column | None = None) -> Column:
@@ -104,15 +166,19 @@ def _united(colliding: DataFrame, identity: list[str]) -> DataFrame:
         return F.first(F.when(F.col("role") == role, F.col("entry.facets")), ignorenulls=True).alias(f"{role}_facets")
 
     run_and_job = F.array(*[owner(role, F.col(f"{role}_facets")) for role in ("run", "job")])
-    owners = [*identity, "role", *DATASET]
+    owners = [*EVENT_KEY, "role", *DATASET]
+    # A run's second map is empty, which gives each version exactly one row to carry its header.
+    lead = F.when((F.col("role") == "run") & (F.col("map") == 1), F.struct("precedence", "header")).alias("lead")
+    entry = record(namespace="namespace", name="name", facets=facet_map(0), role_facets=facet_map(1))
+    parts = F.inline(F.flatten(present(run_and_job, *map(datasets, ROLES))))
     return (
-        colliding.select(*identity, "rank", F.inline(F.flatten(present(run_and_job, *map(datasets, ROLES)))))
-        .select(*owners, "rank", F.posexplode("maps").alias("map", "entries"))
-        .select(*owners, "rank", "map", F.explode_outer("entries").alias("key", "text"))
+        colliding.select(*EVENT_KEY, "rank", "precedence", "header", parts)
+        .select(*owners, "rank", "precedence", "header", F.posexplode("maps").alias("map", "entries"))
+        .select(*owners, "rank", lead, "map", F.explode_outer("entries").alias("key", "text"))
         .groupBy(*owners, "map", "key")
-        .agg(latest_present("text", ["rank", "text"]).alias("text"))
+        .agg(*named(text=latest_present("text", ["rank", "text"]), lead=F.min("lead")))
         .groupBy(*owners)
-        .agg(record(namespace="namespace", name="name", facets=facet_map(0), role_facets=facet_map(1)).alias("entry"))
-        .groupBy(*identity)
-        .agg(own("run"), own("job"), *facets.gather_datasets("role", "entry"))
+        .agg(*named(entry=entry, lead=F.min("lead")))
+        .groupBy(*EVENT_KEY)
+        .agg(F.min("lead")["header"].alias("header"), own("run"), own("job"), *facets.gather_datasets("role", "entry"))
     )

@@ -12,6 +12,7 @@ from lineloom.functions.columns import named, translate, union_all
 from lineloom.functions.facets import HEADER_COLUMNS
 from lineloom.operators import lineage
 from lineloom.operators.event_merge import DERIVED, SENT, STORED, as_versions, without_doubles
+from lineloom.operators.events import JOB
 from lineloom.session import job, output_folder, run_together, stage
 from lineloom.sinks import files
 from lineloom.sources.command_rules import CommandRule
@@ -26,6 +27,9 @@ TRUST = {"run_events": STORED, "event_inbox": SENT, "live_events": SENT}
 
 _WITH_SOURCE = f"{SCHEMAS['run_events']}, source string"
 
+# Facets are JSON texts, which this stores in little more than half the space that Snappy needs.
+_COMPRESSION = "zstd"
+
 
 @job
 def cross_source_lineage(
@@ -74,7 +78,7 @@ def all_sources_backfill(
         if files.matching_paths(spark, folder, "incomplete_events/*/_SUCCESS"):
             _merge_into(path, versions.where(is_whole), f"{folder}/merged/{load}")
         else:
-            files.replace_table(_stored_layout(without_doubles(versions.where(is_whole))), path, [files.EVENT_DATE])
+            _store(without_doubles(versions.where(is_whole)), path)
         # Written last, this also tells that the load is done.
         files.replace_table(versions.where(~is_whole).hint("rebalance"), receipt)
     return _summary(files.read_if_stored(spark, path, _WITH_SOURCE))
@@ -94,7 +98,7 @@ def merge_live_events(spark: SparkSession, data_dir: str, output_dir: str | None
     renamed = under_sent_run_ids(union_all(_from_source(name, events) for name, events in derived.items()), live)
     merged = without_doubles(_versions(stage(renamed.unionByName(_from_source("live_events", live)))))
     path = f"{output_folder(spark, output_dir)}/completed_events"
-    return _summary(files.replace_table(_stored_layout(merged), path, [files.EVENT_DATE]))
+    return _summary(_store(merged, path))
 
 
 def _merge_into(path: str, versions: DataFrame, work_folder: str) -> None:
@@ -113,8 +117,8 @@ def _merge_into(path: str, versions: DataFrame, work_folder: str) -> None:
         others = earlier.join(days, files.EVENT_DATE, "semi").join(runs, "run_id", "anti")
         files.replace_table(union_all([merged, others]), rows_path)
     rows = files.read_if_stored(spark, rows_path, _WITH_SOURCE)
-    writer = _stored_layout(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, partitionBy=files.EVENT_DATE)
+    writer = files.by_event_date(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, partitionBy=files.EVENT_DATE, compression=_COMPRESSION)
     # A day loses its last event only where a derived event has joined a sent one across midnight.
     for (emptied,) in spark.read.parquet(days_path).subtract(rows.select(day)).toLocalIterator():
         files.replace_table(rows.limit(0), f"{path}/{files.EVENT_DATE}={emptied}")
@@ -128,8 +132,11 @@ def _versions(events: DataFrame, is_merged: bool = False) -> DataFrame:
     return as_versions(events, F.coalesce(translate("source", TRUST), F.lit(DERIVED)), is_merged)
 
 
-def _stored_layout(events: DataFrame) -> DataFrame:
-    return files.by_event_date(events.select(*StructType.fromDDL(_WITH_SOURCE).names))
+def _store(merged: DataFrame, path: str) -> DataFrame:
+    """Write events that lie in ranges of time by day. Those of one job are alike, and compress best side by side."""
+    dated = merged.select(*StructType.fromDDL(_WITH_SOURCE).names, F.to_date("event_time").alias(files.EVENT_DATE))
+    ordered = dated.sortWithinPartitions(files.EVENT_DATE, *JOB, "event_time")
+    return files.replace_table(ordered, path, [files.EVENT_DATE], _COMPRESSION)
 
 
 def _summary(events: DataFrame) -> DataFrame:

@@ -31,10 +31,12 @@ def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store `rows` in place of what an earlier run stored in this table."""
+def replace_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str | None = None
+) -> DataFrame:
+    """Store `rows` in place of what an earlier run stored in this table, by default with the session's codec."""
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-        path, partitionBy=list(partition_by)
+        path, partitionBy=list(partition_by), compression=compression
     )
     return read_back(rows.sparkSession, path, rows.schema)
 

@@ -1,15 +1,18 @@
 """Merging the events of several sources and loads without losing any metadata."""
 
 import json
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from lineloom.operators.event_merge import DERIVED, FIRST_ADDED_ID, SENT, STORED, as_versions, without_doubles
 from lineloom.plans import all_sources, facet_reports, lineage_graph
 from lineloom.sinks import files
 from lineloom.sources.tables import SCHEMAS, read_table
 from tests import small_platform
-from tests.builders import Tables, at, dataset, event, facets, inbox, payload, uuid
-from tests.compare import assert_rows, rows_of
+from tests.builders import Tables, at, dataset, event, facets, frame, inbox, payload, uuid
+from tests.compare import assert_rows, executed_plan, rows_of
 
 MIDNIGHT = 24 * 60
 
@@ -70,6 +73,54 @@ def test_versions_unite_and_two_loads_equal_one(spark, tmp_path, monkeypatch):
     assert [row.run_id for row in others] == ["aside", uuid(7), uuid(9), uuid(8)]
 
 
+def test_events_without_doubles_are_shuffled_only_once(spark, tmp_path, settings, monkeypatch):
+    plans = []
+
+    def keep_plan(rows, path, *more, replace=files.replace_table):
+        if path.endswith("run_events.parquet"):
+            rows.collect()
+            plans.append(executed_plan(rows))
+        return replace(rows, path, *more)
+
+    monkeypatch.setattr(files, "replace_table", keep_plan)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    texts = {uuid(number): f"{number:05}" * 4000 for number in range(200)}
+    stored = [event(run, "START", 60 * n, run_facets=facets(bulk=text)) for n, (run, text) in enumerate(texts.items())]
+    tables = raw_data(spark, tmp_path, str(tmp_path / "output"), run_events=stored)
+    tables.run(all_sources.all_sources_backfill)
+
+    # Only a shuffle that carries the facets reaches a megabyte.
+    (plan,) = plans
+    assert len(re.findall(r"sizeInBytes=[\d.]+ MiB.*\n.*- Exchange", plan)) == 1
+    assert_rows(tables.stored("run_events.parquet").select("run_id", "run_facets.bulk"), texts.items())
+
+
+@pytest.mark.parametrize("hot", [False, True])
+def test_each_version_reaches_one_event_however_often_it_is_repeated(spark, request, hot):
+    def version(run: str, minutes: float, trust: int, event_id: int | None = None, **own: str) -> dict:
+        return event(run, "START", minutes, event_id=event_id, run_facets=facets(**own), source=str(trust))
+
+    if hot:
+        request.getfixturevalue("hot_keys")
+    rows = [
+        *[version("repeated", 1, STORED, number, last=str(number)) for number in range(1, 6)],
+        version("repeated", 2, STORED, 6, again="1"),
+        *[version("repeated", 2, DERIVED, derived="1")] * 3,
+        version("moved", MIDNIGHT + 1, SENT, 1, both="sent"),
+        version("moved", MIDNIGHT - 1, DERIVED, both="derived", derived="1"),
+        version("lone", 3, DERIVED),
+    ]
+    events = frame(spark, f"{SCHEMAS['run_events']}, source string", rows)
+    merged = without_doubles(as_versions(events, F.col("source").cast("int"))).collect()
+    merged.sort(key=lambda it: it.event_id)
+    assert [(it.event_id, it.run_id, it.event_time, int(it.source), it.run_facets) for it in merged] == [
+        (1, "repeated", at(1), STORED, {"last": "5", "derived": "1"}),
+        (6, "repeated", at(2), STORED, {"again": "1"}),
+        (FIRST_ADDED_ID, "lone", at(3), DERIVED, {}),
+        (FIRST_ADDED_ID + 1, "moved", at(MIDNIGHT + 1), SENT, {"both": "sent", "derived": "1"}),
+    ]
+
+
 def test_the_sample_keeps_its_facets_datasets_and_ids(spark, sample_dir, tmp_path):
     def survives(job, *columns: str) -> bool:
         return set(rows_of(job(spark, sample_dir), *columns)) < set(rows_of(job(spark, str(tmp_path)), *columns))
